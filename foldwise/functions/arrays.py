@@ -22,6 +22,11 @@ def logistic(margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-margin))
 
 
+def softplus(margin: np.ndarray) -> np.ndarray:
+    """log(1 + exp(margin)), without overflow."""
+    return np.maximum(margin, 0) + np.log1p(np.exp(-np.abs(margin)))
+
+
 def mix(*keys: np.ndarray | int) -> np.ndarray:
     """Hash integers, broadcast against each other, to 64 bits with the SplitMix64 finaliser."""
     state = np.zeros(1, np.uint64)

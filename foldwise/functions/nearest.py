@@ -13,6 +13,7 @@ from foldwise.functions.values import TIE_DECIMALS
 
 RARE_CELL = -1
 """The cell of points whose pattern of missing values is too rare to get cells of its own."""
+APPROXIMATE_REACH = 0.75
 QUERY_BATCH = 256
 MAX_PAIRS = 2_000_000
 
@@ -21,13 +22,13 @@ class Metric(NamedTuple):
     """The sum of |difference| ** p over the features, rounded so that ties are exact.
 
     With ``skip_missing`` it covers the features that both sides have, scaled up to all features.
-    A ``reach`` below 1 makes the search approximate: a box is opened only if it could hold a point
-    nearer than that share of the current k-th distance.
+    Without ``exact``, a box is opened only if it could hold a point within three quarters of the
+    current k-th distance, so no neighbour found is more than a third farther than the true one.
     """
 
     p: int = 2
     skip_missing: bool = False
-    reach: float = 1.0
+    exact: bool = True
 
 
 class Cells(NamedTuple):
@@ -51,7 +52,7 @@ def _distance(gaps: Iterable[np.ndarray], metric: Metric) -> np.ndarray:
             total, width = total + term, width + 1
         if metric.skip_missing:
             total = width * (total / shared)
-        rounded = np.floor(total * 10**TIE_DECIMALS + 0.5) / 10**TIE_DECIMALS
+        rounded = np.round(total, TIE_DECIMALS)
     return np.fmin(np.minimum(rounded, np.finfo(float).max), np.inf)
 
 
@@ -60,9 +61,9 @@ def _gap(value: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 
 def _worth_opening(bound: np.ndarray, radius: np.ndarray, metric: Metric) -> np.ndarray:
-    if metric.reach < 1:
-        return bound < radius * metric.reach
-    return (bound <= radius) & (bound < np.inf)
+    if metric.exact:
+        return (bound <= radius) & (bound < np.inf)
+    return bound < radius * APPROXIMATE_REACH**metric.p
 
 
 def _median_cut(vectors: np.ndarray) -> tuple[int, float] | None:

@@ -1,6 +1,5 @@
 """Expressions on single values: missing data, clipping, decisions and rounding."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,7 +31,7 @@ def finite(name: str) -> Column:
 
 def is_finite(name: str) -> Column:
     """The same test as a range, which a Parquet scan can use. Spark sorts NaN above infinity."""
-    return (column(name) > -math.inf) & (column(name) < math.inf)
+    return F.expr(f"{quoted(name)} > double('-Infinity') AND {quoted(name)} < double('Infinity')")
 
 
 def is_label(name: str) -> Column:
@@ -58,13 +57,12 @@ def is_complete(names: Sequence[str]) -> Column:
 
 def double(value: float | None) -> Column:
     """A fitted figure as a literal that is a double even when it is undefined."""
-    return F.lit(value).cast("double")
+    return F.expr("double(NULL)") if value is None else F.lit(float(value))
 
 
-def clip(value: Column, lower: float | None, upper: float | None) -> Column:
-    """Move a value to the nearer bound. Null stays null, and an undefined bound clips nothing."""
-    lower, upper = double(lower), double(upper)
-    return F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
+def clipped(name: str, lower: float | None, upper: float | None) -> Column:
+    """A finite value moved to the nearer bound, else null. An undefined bound clips nothing."""
+    return F.when(is_finite(name), F.least(F.greatest(column(name), double(lower)), double(upper)))
 
 
 def decide(score: Column, threshold: float = 0.5, inclusive: bool = False) -> Column:

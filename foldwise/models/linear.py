@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import logistic
+from foldwise.functions.arrays import logistic, softplus
 from foldwise.functions.values import finite, sigmoid
 from foldwise.models.base import Classifier, Folds, Scorer, Settings
 from foldwise.models.blocks import (
@@ -60,11 +60,11 @@ def derivatives(loss: Loss, weights: np.ndarray, held_out: np.ndarray, block: Bl
     """Each fit's summed loss, gradient and Hessian, over the rows outside its held-out fold."""
     counted, sign = block["fold_no"] != held_out[:, None], 2 * block["y"] - 1
     shortfall = (loss.goal - sign * margins(weights, block["x"])) / loss.softness
-    softplus = np.maximum(shortfall, 0) + np.log1p(np.exp(-np.abs(shortfall)))
+    value = loss.softness * (softplus(shortfall) * counted).sum(axis=1)
     pull = logistic(shortfall) * counted
     x = np.column_stack([block["x"], np.ones(len(sign))])
     hessians = [(x.T * curvature) @ x for curvature in pull * (1 - pull) / loss.softness]
-    return loss.softness * (softplus * counted).sum(axis=1), -(pull * sign) @ x, np.stack(hessians)
+    return value, -(pull * sign) @ x, np.stack(hessians)
 
 
 def newton_steps(gradients: np.ndarray, hessians: np.ndarray, ridge: np.ndarray) -> np.ndarray:

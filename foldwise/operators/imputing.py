@@ -17,8 +17,6 @@ from foldwise.session import materialize
 
 log = logging.getLogger(__name__)
 
-APPROXIMATE_REACH = 0.5
-
 
 @dataclass
 class ImputerModel(Stage):
@@ -57,7 +55,7 @@ class ImputerModel(Stage):
         """
         require_numeric(frame, self.columns, "KnnImputer")
         incomplete = frame.where(~is_complete(self.columns))
-        incomplete = incomplete.withColumn("_vector", feature_vector(self.columns))
+        incomplete = materialize(incomplete.withColumn("_vector", feature_vector(self.columns)))
         queries = (
             incomplete.select("_vector")
             .distinct()
@@ -65,7 +63,7 @@ class ImputerModel(Stage):
             .where("isnan(value)")
             .drop("value")
         )
-        metric = Metric(skip_missing=True, reach=1.0 if self.exact else APPROXIMATE_REACH)
+        metric = Metric(skip_missing=True, exact=self.exact)
         total = "aggregate(_neighbors, 0D, (total, donor) -> total + donor.value)"
         donor_mean = F.expr(f"try_divide({total}, size(_neighbors))")
         column_mean = F.array(*map(double, self.means))[F.col("_wants")]

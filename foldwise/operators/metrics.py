@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.checks import require_numeric
 from foldwise.functions.values import (
     TIE_DECIMALS,
-    clip,
+    clipped,
     column,
     is_finite,
     is_label,
@@ -74,7 +74,7 @@ def confusion(scored: DataFrame, by: Sequence[str] = (), threshold: float = 0.5)
 
 def cross_entropy() -> Column:
     """A row's log loss. The score is kept off 0 and 1, so the loss is always finite."""
-    chance = clip(F.col("score"), PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR)
+    chance = clipped("score", PROBABILITY_FLOOR, 1 - PROBABILITY_FLOOR)
     return -F.log(F.when(F.col("label") == 1, chance).otherwise(1 - chance))
 
 

@@ -61,7 +61,9 @@ class NeighborIndex:
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
         lacks = ", ".join(f"isnan(values[{place}])" for place in range(n_values))
-        equal = Window.partitionBy("vector", F.expr(f"array({lacks})")).orderBy("id")
+        # The hash comes first because sorting by it is far cheaper than comparing arrays.
+        keys = F.xxhash64("vector"), "vector", F.expr(f"array({lacks})")
+        equal = Window.partitionBy(*keys).orderBy("id")
         copies = points.select("id", "vector", "values", F.row_number().over(equal).alias("copy"))
         kept = materialize(copies.where(f"copy <= {k}").drop("copy"))
         return cls(kept, k, kept.count(), n_features, n_values)

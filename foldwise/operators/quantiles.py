@@ -22,9 +22,22 @@ MAX_LISTED_VALUES = 100_000
 class Quartiles(NamedTuple):
     """All three are None for a column without values."""
 
-    q1: float | None
-    median: float | None
-    q3: float | None
+    q1: float | None = None
+    median: float | None = None
+    q3: float | None = None
+
+
+class Between(NamedTuple):
+    """An exact quantile: ``share`` of the way from one of the sorted values to the next."""
+
+    below: float
+    above: float
+    share: float
+
+    def value(self, lower: float = -math.inf, upper: float = math.inf) -> float:
+        """The quantile or, given bounds, what it becomes once the column is clipped to them."""
+        below, above = (min(max(end, lower), upper) for end in (self.below, self.above))
+        return below + (above - below) * self.share
 
 
 class _Bracket(NamedTuple):
@@ -50,17 +63,17 @@ def quartiles(frame: DataFrame, names: Sequence[str], exact: bool = True) -> dic
     Estimates take one scan instead of two and are off by at most 0.01% of the rows in rank.
     """
     if exact:
-        found = exact_quantiles(frame, names, QUARTILES).values()
+        found = [map(Between.value, own) for own in exact_quantiles(frame, names).values()]
     else:
         sketches = [F.percentile_approx(finite(n), QUARTILES, SKETCH_ACCURACY) for n in names]
         found = frame.agg(*sketches).first()
-    return {name: Quartiles(*(three or [None] * 3)) for name, three in zip(names, found)}
+    return {name: Quartiles(*(three or [])) for name, three in zip(names, found)}
 
 
 def exact_quantiles(
-    frame: DataFrame, names: Sequence[str], shares: Sequence[float]
-) -> dict[str, list[float] | None]:
-    """Quantiles of each column's finite values, interpolated linearly at position (n - 1) * q."""
+    frame: DataFrame, names: Sequence[str], shares: Sequence[float] = QUARTILES
+) -> dict[str, list[Between]]:
+    """Quantiles of each column's finite values, at position (n - 1) * q; none without values."""
     brackets = dict(zip(names, _sketch(frame, [(finite(name), shares) for name in names])))
     positions = [
         (name, bracket, (bracket.n - 1) * share)
@@ -70,8 +83,8 @@ def exact_quantiles(
     searches = [(bracket, [math.floor(at), math.ceil(at)]) for _, bracket, at in positions]
     found = {name: [] for name in names}
     for (name, _, at), (below, above) in zip(positions, _values_at(frame, searches)):
-        found[name].append(below + (above - below) * (at - math.floor(at)))
-    return {name: values or None for name, values in found.items()}
+        found[name].append(Between(below, above, at - math.floor(at)))
+    return found
 
 
 def _sketch(

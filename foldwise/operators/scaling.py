@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.checks import as_names, require_choice, require_numeric
-from foldwise.functions.values import clip, double, finite
-from foldwise.operators.quantiles import Quartiles, quartiles
-from foldwise.operators.stages import Learner, Stage
+from foldwise.functions.values import clipped, double, finite
+from foldwise.operators.quantiles import Quartiles, exact_quantiles, quartiles
+from foldwise.operators.stages import FittedChain, Learner, Stage
 from foldwise.session import local_table
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ class ClipModel(Stage):
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         require_numeric(frame, self.bounds, "ClipModel")
-        return frame.withColumns({n: clip(finite(n), *ends) for n, ends in self.bounds.items()})
+        return frame.withColumns({n: clipped(n, *ends) for n, ends in self.bounds.items()})
 
 
 @dataclass
@@ -118,6 +118,31 @@ class RobustScale(Learner):
         return ScaleModel.from_quartiles(quartiles(frame, names, self.exact))
 
 
+@dataclass
+class ClipAndScale(Learner):
+    """``TukeyClip`` and then ``RobustScale``, in half the scans.
+
+    Clipping keeps the order of the values, so the quartiles after it follow from those before.
+    """
+
+    columns: str | Sequence[str]
+    fence: str = "outer"
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        require_choice(self.fence, FENCES, "ClipAndScale: fence")
+
+    def _fit(self, frame: DataFrame) -> FittedChain:
+        names = as_names(self.columns)
+        require_numeric(frame, names, "ClipAndScale")
+        bounds, after = {}, {}
+        for name, three in exact_quantiles(frame, names).items():
+            bounds[name] = fence_bounds(Quartiles(*[one.value() for one in three]), self.fence)
+            after[name] = Quartiles(*[one.value(*bounds[name]) for one in three])
+        scale = ScaleModel.from_quartiles(after)
+        return FittedChain([("clip", ClipModel(bounds)), ("scale", scale)])
+
+
 def compare_clip_rules(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     """The bounds that each rule learns per column, and how many values lie beyond them."""
     sigma, found = SigmaClip(names).fit(frame).bounds, quartiles(frame, names)

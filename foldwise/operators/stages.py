@@ -6,10 +6,12 @@ All are ``pyspark.ml`` transformers and estimators, so they mix with MLlib's own
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 
+from foldwise.session import concurrently
 from foldwise.sources.saved import Saveable
 
 
@@ -90,7 +92,19 @@ class Chain(Learner):
         for name, step in self.steps:
             if isinstance(step, Estimator):
                 frame, applied = FittedChain(fitted[applied:]).transform(frame), len(fitted)
-                with _blaming(name):
-                    step = step.fit(frame)
-            fitted.append((name, step))
+            fitted.append(_fit_step(frame, (name, step)))
         return FittedChain(fitted)
+
+
+@dataclass
+class SideBySide(Chain):
+    """Named steps that each change other columns, so that all can be fitted at the same time."""
+
+    def _fit(self, frame: DataFrame) -> FittedChain:
+        return FittedChain(concurrently(frame.sparkSession, partial(_fit_step, frame), self.steps))
+
+
+def _fit_step(frame: DataFrame, named: tuple[str, Transformer | Estimator]) -> tuple:
+    name, step = named
+    with _blaming(name):
+        return name, step.fit(frame) if isinstance(step, Estimator) else step

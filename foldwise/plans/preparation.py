@@ -10,9 +10,9 @@ from foldwise.functions.values import column
 from foldwise.operators.columns import DropColumns, RenameColumns, first_of_duplicates
 from foldwise.operators.imputing import KnnImputer
 from foldwise.operators.mapping import AuditedMapValues
-from foldwise.operators.scaling import RobustScale, TukeyClip
+from foldwise.operators.scaling import ClipAndScale
 from foldwise.operators.splits import Split, stratified_split
-from foldwise.operators.stages import Chain, FittedChain
+from foldwise.operators.stages import Chain, FittedChain, SideBySide
 from foldwise.operators.target_encoding import TargetEncoder
 from foldwise.plans.outputs import Outputs, job_outputs
 from foldwise.sources import files
@@ -138,15 +138,15 @@ def load_customers(spark: SparkSession, source: Source, folder: str) -> DataFram
 def _standard_steps(
     recipe: Recipe, codes: dict[str, dict], category: str, measures: Sequence[str], fence: str
 ) -> Chain:
-    return Chain(
+    to_numbers = SideBySide(
         [
             ("map", AuditedMapValues(codes, unmapped="null")),
+            ("clip_and_scale", ClipAndScale(measures, fence)),
             ("encode", TargetEncoder(category, recipe.label)),
-            ("clip", TukeyClip(measures, fence)),
-            ("scale", RobustScale(measures)),
-            ("impute", KnnImputer(recipe.features, recipe.id_column)),
         ]
     )
+    impute = KnnImputer(recipe.features, recipe.id_column)
+    return Chain([("to_numbers", to_numbers), ("impute", impute)])
 
 
 def passenger_steps(recipe: Recipe) -> Chain:
