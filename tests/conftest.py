@@ -26,11 +26,6 @@ def folder() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def small_folder() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def odd_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     odd = tmp_path_factory.mktemp("odd")
