@@ -1,7 +1,9 @@
 """Training rows as blocks of arrays, for learners that scan them many times.
 
-Rows are dealt to blocks of bounded size by a hash of their id. In each scan every block reports
-sums, such as gradients or histograms, and only these are merged. Many models can share a scan.
+Spark deals the rows to blocks of bounded size by a hash of their id. A block is cached as one
+binary value, because converting rows to arrays anew in each of hundreds of scans would cost more
+than the arithmetic. In a scan every block reports sums, such as gradients or histograms, and only
+those are shuffled and merged. Many models can share a scan.
 """
 
 import math
@@ -13,40 +15,43 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from foldwise.functions.arrays import as_matrix
 from foldwise.models.base import FOLD_SCORES, Folds
-from foldwise.session import materialize
+from foldwise.session import materialize, task_count
 
 BLOCK_ROWS = 32_768
-BLOCK_VALUES = 2_000_000
-SMALL_BLOCK_ROWS = 4096
-BLOCKS_PER_WAVE = 8
-BLOCKS_PER_PARTITION = 64
-UNSHARED_PARTITIONS = 1024
-MERGE_FAN_IN = 64
+BLOCK_VALUES = 1_000_000
+MIN_PARTITION_ROWS = 4096
+MAX_PARTITION_ROWS = 64 * BLOCK_ROWS
+PARTITIONS_PER_WAVE = 8
+ENOUGH_PARTITIONS = 4096
+MERGE_FAN_IN = 32
 MAX_PENDING_CHANGES = 8
 CACHES_PER_CHECKPOINT = 4
-_PARTS = "part bigint, payload binary"
+NO_FOLD = -1
+_PARTS = StructType().add("part", LongType()).add("payload", BinaryType())
 
 Block = dict[str, np.ndarray]
 """``id``, ``x``, ``y`` and ``fold_no`` of some rows in id order, plus what a learner adds."""
+Change = Callable[[Block], Block]
 Sums = tuple
-Predict = Callable[[np.ndarray, int], np.ndarray]
-"""Scores rows of one held-out fold: one line of scores per candidate."""
+Measure = Callable[[Block], Sums]
+Merge = Callable[[Sums, Sums], Sums]
 
 
-def block_layout(n_rows: int, values_per_row: int) -> tuple[int, int]:
-    """The numbers of blocks and partitions. They follow the data alone, never the cluster."""
-    block_rows = max(1, min(BLOCK_ROWS, BLOCK_VALUES // values_per_row))
-    n_blocks = max(2, math.ceil(n_rows / block_rows))
-    if n_blocks <= BLOCKS_PER_WAVE:
-        n_blocks = max(n_blocks, min(BLOCKS_PER_WAVE, n_rows // SMALL_BLOCK_ROWS))
-    else:
-        n_blocks += -n_blocks % BLOCKS_PER_WAVE
-    return n_blocks, min(n_blocks, max(UNSHARED_PARTITIONS, n_blocks // BLOCKS_PER_PARTITION))
+def partition_count(n_rows: int) -> int:
+    """How many partitions to train on. It follows the data alone, so any cluster fits alike.
+
+    Small tables fill one wave of tasks. Larger ones get more partitions, and then larger ones.
+    """
+    if n_rows <= PARTITIONS_PER_WAVE * BLOCK_ROWS:
+        return max(2, min(PARTITIONS_PER_WAVE, n_rows // MIN_PARTITION_ROWS))
+    in_waves = PARTITIONS_PER_WAVE * math.ceil(n_rows / BLOCK_ROWS / PARTITIONS_PER_WAVE)
+    return max(min(in_waves, ENOUGH_PARTITIONS), math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
 def add_sums(first: Sums, second: Sums) -> Sums:
@@ -68,16 +73,27 @@ def _packed(part: int, value: object) -> pa.RecordBatch:
     return pa.record_batch({"part": [part], "payload": [pickle.dumps(value)]})
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch], changes: Sequence = ()) -> Iterator[tuple]:
+def _unpacked(batches: Iterable[pa.RecordBatch], changes: Sequence[Change] = ()) -> Iterator[tuple]:
     for batch in batches:
         for part, payload in zip(batch["part"].to_pylist(), batch["payload"]):
-            value = pickle.loads(payload.as_py())
-            yield part, reduce(lambda block, change: change(block), changes, value)
+            value = pickle.loads(payload.as_buffer())
+            for change in changes:
+                value = change(value)
+            yield part, value
+
 
+def _in_order(parts: pa.Table) -> Iterator[Sums]:
+    """Float sums come out the same in every run only if they are merged in a fixed order."""
+    return (sums for _, sums in _unpacked(parts.sort_by("part").to_batches()))
 
-def _merged(parts: pa.Table, merge: Callable) -> Sums:
-    """Merge in a fixed order, so that float sums come out the same in every run."""
-    return reduce(merge, (sums for _, sums in _unpacked(parts.sort_by("part").to_batches())))
+
+def _reduce_groups(groups: GroupedData, summary_of: Callable[[pa.Table], object]) -> DataFrame:
+    """Turn each group into one packed value, numbered by its ``group`` column."""
+
+    def summarise(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([_packed(group["group"][0].as_py(), summary_of(group))])
+
+    return groups.applyInArrow(summarise, _PARTS)
 
 
 @dataclass(frozen=True)
@@ -87,20 +103,19 @@ class Blocks:
     frame: DataFrame
     n_partitions: int
     stored: list[DataFrame]
-    pending: tuple[Callable[[Block], Block], ...] = ()
+    pending: tuple[Change, ...] = ()
 
     @classmethod
     @contextmanager
     def of(cls, examples: DataFrame, n_rows: int, values_per_row: int) -> Iterator["Blocks"]:
         """Deal the rows, in blocks small enough for a learner that needs ``values_per_row``."""
-        n_blocks, n_partitions = block_layout(n_rows, values_per_row)
-
-        def pack(rows: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([_packed(rows["part"][0].as_py(), _as_block(rows))])
-
-        dealt = examples.withColumn("part", F.expr(f"int(pmod(xxhash64(id), {n_blocks}))"))
-        dealt = dealt.repartitionById(n_partitions, "part")
-        packed = materialize(dealt.groupBy("part").applyInArrow(pack, _PARTS))
+        n_partitions = partition_count(n_rows)
+        block_rows = min(BLOCK_ROWS, BLOCK_VALUES / values_per_row)
+        n_blocks = n_partitions * math.ceil(n_rows / n_partitions / block_rows)
+        dealt = examples.withColumn("group", F.expr(f"pmod(xxhash64(id), {n_blocks})"))
+        dealt = dealt.withColumn("place", F.expr(f"int(group % {n_partitions})"))
+        groups = dealt.repartitionById(n_partitions, "place").groupBy("place", "group")
+        packed = materialize(_reduce_groups(groups, _as_block))
         blocks = cls(packed.persist(), n_partitions, stored=[])
         try:
             yield blocks
@@ -108,7 +123,7 @@ class Blocks:
             for cached in [*blocks.stored[-1:], packed]:
                 cached.unpersist()
 
-    def then(self, change: Callable[[Block], Block]) -> "Blocks":
+    def then(self, change: Change) -> "Blocks":
         """The blocks after a change. It starts no job: later scans apply it as they go."""
         return replace(self, pending=(*self.pending, change))
 
@@ -126,7 +141,7 @@ class Blocks:
         return replace(self, frame=changed, pending=())
 
     def emit(
-        self, rows_of: Callable[[int, Block], Iterable[pa.RecordBatch]], schema: str
+        self, rows_of: Callable[[int, Block], Iterable[pa.RecordBatch]], schema: StructType | str
     ) -> DataFrame:
         """Turn each block, given with its number, into rows of a table."""
         changes = self.pending
@@ -137,8 +152,8 @@ class Blocks:
 
         return self.frame.mapInArrow(scan, schema)
 
-    def total(self, measure: Callable[[Block], Sums], merge: Callable = add_sums) -> Sums:
-        """One scan: measure every block, and merge the results level by level across tasks."""
+    def total(self, measure: Measure, merge: Merge = add_sums) -> Sums:
+        """One scan for a few sums. They are merged in each task and then level by level."""
         changes, n_parts = self.pending, self.n_partitions
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,38 +163,68 @@ class Blocks:
             if sums is not None:
                 yield _packed(part % n_parts, sums)
 
-        def merge_group(parts: pa.Table) -> pa.Table:
-            group = parts["group"][0].as_py()
-            return pa.Table.from_batches([_packed(group, _merged(parts, merge))])
-
         partials, remaining = self.frame.mapInArrow(scan, _PARTS), n_parts
         while remaining > MERGE_FAN_IN:
-            grouped = partials.selectExpr("*", f"part div {MERGE_FAN_IN} AS group").groupBy("group")
-            partials = grouped.applyInArrow(merge_group, _PARTS)
+            groups = partials.selectExpr("*", f"part div {MERGE_FAN_IN} AS group").groupBy("group")
+            partials = _reduce_groups(groups, lambda parts: reduce(merge, _in_order(parts)))
             remaining = math.ceil(remaining / MERGE_FAN_IN)
-        return _merged(partials.toArrow(), merge)
+        return reduce(merge, _in_order(partials.toArrow()))
+
+    def total_by_cell(
+        self, measure: Measure, n_stats: int, cells_per_group: int, conclude: Callable
+    ) -> list:
+        """One scan for more sums than one process could merge, measured as (cells, stats).
+
+        Spark adds them up by cell, and ``conclude`` reduces each run of cells where it lies.
+        """
+        stats = [f"stat_{number}" for number in range(n_stats)]
+
+        def cell_rows(_: int, block: Block) -> Iterator[pa.RecordBatch]:
+            cells, sums = measure(block)
+            yield pa.record_batch([cells, *sums], ["cell", *stats])
+
+        def conclusion(rows: pa.Table) -> object:
+            rows = rows.sort_by("cell")
+            return conclude((rows["cell"].to_numpy(), np.array([rows[s].to_numpy() for s in stats])))
+
+        schema = ", ".join(["cell bigint", *[f"{name} double" for name in stats]])
+        groups = (
+            self.emit(cell_rows, schema)
+            .groupBy("cell")
+            .agg(*[F.sum(name).alias(name) for name in stats])
+            .withColumn("group", F.expr(f"cell div {cells_per_group}"))
+            .repartition(task_count(self.frame.sparkSession), "group")
+            .groupBy("group")
+        )
+        return list(_in_order(_reduce_groups(groups, conclusion).toArrow()))
 
 
 @dataclass(frozen=True)
 class OneBlock:
-    """The same interface inside a task, for a search sample that is no larger than a block."""
+    """The same interface inside a task, for rows that Spark has already cut down to a bound."""
 
     block: Block
 
-    def then(self, change: Callable[[Block], Block]) -> "OneBlock":
+    def then(self, change: Change) -> "OneBlock":
         return OneBlock(change(self.block))
 
     def settled(self) -> "OneBlock":
         return self
 
-    def total(self, measure: Callable[[Block], Sums], merge: Callable = add_sums) -> Sums:
+    def total(self, measure: Measure, merge: Merge = add_sums) -> Sums:
         return measure(self.block)
 
+    def total_by_cell(
+        self, measure: Measure, n_stats: int, cells_per_group: int, conclude: Callable
+    ) -> list:
+        return [conclude(measure(self.block))]
+
 
 AnyBlocks = Blocks | OneBlock
+Predict = Callable[[np.ndarray, int], np.ndarray]
+"""Scores rows of one held-out fold: one line of scores per candidate."""
 Train = Callable[[AnyBlocks, Sequence[int]], Predict]
 """Fits some candidates once per given fold, each time leaving that fold out."""
-NO_FOLD = -1
 
 
 def _scored_fold(

@@ -63,7 +63,8 @@ def derivatives(loss: Loss, weights: np.ndarray, held_out: np.ndarray, block: Bl
     value = loss.softness * (softplus(shortfall) * counted).sum(axis=1)
     pull = logistic(shortfall) * counted
     x = np.column_stack([block["x"], np.ones(len(sign))])
-    hessians = [(x.T * curvature) @ x for curvature in pull * (1 - pull) / loss.softness]
+    weighted = (x * root[:, None] for root in np.sqrt(pull * (1 - pull) / loss.softness))
+    hessians = [rows.T @ rows for rows in weighted]
     return value, -(pull * sign) @ x, np.stack(hessians)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.values import feature_vector, is_complete
 from foldwise.models.base import Classifier, Scorer, Settings
-from foldwise.models.blocks import block_layout
+from foldwise.models.blocks import partition_count
 from foldwise.session import materialize
 
 _COLUMNS = {
@@ -47,7 +47,7 @@ class MLlibClassifier(Classifier):
 
     def _fit(self, frame: DataFrame) -> MLlibModel:
         # MLlib draws its random numbers per partition, so a repeatable fit needs a fixed layout.
-        _, n_partitions = block_layout(self._count_examples(frame), len(self.features))
+        n_partitions = partition_count(self._count_examples(frame))
         laid_out = self._examples(frame).repartition(n_partitions, "id").sortWithinPartitions("id")
         rows = materialize(laid_out).select(
             array_to_vector(F.col("x")).alias("_features"),

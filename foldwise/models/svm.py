@@ -147,15 +147,20 @@ class SupportVectors(Classifier):
     def _settings(self) -> tuple:
         return self.kernel, self.c, self.gamma, self.n_landmarks, self.seed
 
+    @property
+    def _values_per_row(self) -> int:
+        """A row's kernels are held raw, whitened and weighted."""
+        return len(self.features) + 3 * self.n_landmarks
+
     def _fit(self, frame: DataFrame) -> SupportVectorModel:
-        n_rows, per_row = self._count_examples(frame), len(self.features) + self.n_landmarks
+        n_rows, per_row = self._count_examples(frame), self._values_per_row
         with Blocks.of(self._examples(frame), n_rows, per_row) as blocks:
             return SupportVectorModel(self.features, *_fit_machine(blocks, *self._settings()))
 
     def _shared_fold_scores(self, folds: Folds, variants: Sequence["SupportVectors"]) -> DataFrame:
         train = partial(_train_on_folds, [variant._settings() for variant in variants])
         examples = folds._replace(rows=self._examples(folds.rows, "fold_no"))
-        per_row = len(self.features) + max(variant.n_landmarks for variant in variants)
+        per_row = max(variant._values_per_row for variant in variants)
         return block_fold_scores(examples, [(range(len(variants)), train)], per_row)
 
 

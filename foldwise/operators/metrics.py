@@ -19,7 +19,6 @@ from foldwise.functions.values import (
     ratio_or_zero,
     round_half_even,
 )
-from foldwise.operators.joins import LookupTable
 from foldwise.operators.quantiles import SKETCH_ACCURACY
 from foldwise.operators.ranking import numbered, with_range
 from foldwise.session import materialize, task_count
@@ -112,8 +111,7 @@ def accuracy_by_outcomes(
         for i, threshold in enumerate(thresholds)
     ]
     return (
-        LookupTable.of(known, [key])
-        .attach(counted)
+        counted.join(known, key, "left")
         .groupBy(*groups)
         .agg(
             F.sum("n_all").alias("n_all"),

@@ -6,12 +6,12 @@ nor on how the table is stored. Ids must be unique. Only rows labelled 0 or 1 ta
 
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.checks import require_columns, require_numeric
@@ -21,10 +21,9 @@ from foldwise.operators.ranking import numbered
 log = logging.getLogger(__name__)
 
 LABELS = (0, 1)
-DIGEST_DIGITS = 32
-DIGITS_PER_SCAN = 2
+N_DIGESTS = 2**128
 MAX_LISTED_DIGESTS = 200_000
-_AFTER_ANY_DIGIT = "g"
+BAND_DEVIATIONS = 4
 
 
 def _labelled(frame: DataFrame, label: str, id_column: str, stage: str) -> DataFrame:
@@ -58,49 +57,108 @@ def held_out_quotas(sizes: Sequence[int], test_share: float) -> list[int]:
     return label_quotas(math.ceil(sum(sizes) * _exact_share(test_share)), sizes)
 
 
+def _digest_text(number: int) -> str:
+    """A point on the line of digests, as text that compares with them. "g" follows them all."""
+    return f"{number:032x}" if number < N_DIGESTS else "g"
+
+
+class _Span(NamedTuple):
+    """The digests from ``low`` up to ``high``: ``quota`` of their ``n_rows`` precede the cutoff."""
+
+    low: int
+    high: int
+    n_rows: int
+    quota: int
+
+    @property
+    def is_open(self) -> bool:
+        return 0 < self.quota < self.n_rows and self.high - self.low > 1
+
+    @property
+    def margin_rows(self) -> int:
+        """By how many rows chance can move the cutoff from where uniform digests would put it."""
+        return 2 + int(BAND_DEVIATIONS * math.sqrt(self.quota * (1 - self.quota / self.n_rows)))
+
+    def edges(self) -> list[int]:
+        """The span's ends and, between them, the band in which the cutoff is expected."""
+        ranks = max(self.quota - self.margin_rows, 0), min(self.quota + self.margin_rows, self.n_rows)
+        band = [self.low + (self.high - self.low) * rank // self.n_rows for rank in ranks]
+        return [self.low, *band, self.high]
+
+    def narrowed(self, counts: dict[int, int], band_is_listed: bool) -> "_Span":
+        """The part that holds the cutoff, given the rows of each part by its first digest."""
+        quota, edges = self.quota, self.edges()
+        for start, n_rows in sorted(counts.items()):
+            if quota <= n_rows:
+                is_one_digest = band_is_listed and edges[1] <= start < edges[2]
+                end = start + 1 if is_one_digest else min(edge for edge in edges if edge > start)
+                return _Span(start, end, n_rows, quota)
+            quota -= n_rows
+        raise RuntimeError("the table changed while it was being split")
+
+
+def _count_parts(digests: DataFrame, spans: Sequence[_Span], list_bands: bool) -> dict[int, dict]:
+    """Per open span: its rows below, inside and above the band, each part by its first digest."""
+    edges = [f"array{tuple(map(_digest_text, s.edges()))}" if s.is_open else "NULL" for s in spans]
+    part = F.expr(
+        "CASE WHEN digest >= edges[3] THEN NULL WHEN digest >= edges[2] THEN edges[2] "
+        f"WHEN digest >= edges[1] THEN {'digest' if list_bands else 'edges[1]'} "
+        "WHEN digest >= edges[0] THEN edges[0] END AS start"
+    )
+    edged = digests.selectExpr("*", f"array({', '.join(edges)})[span] AS edges")
+    counts = {number: {} for number, span in enumerate(spans) if span.is_open}
+    for row in edged.groupBy("span", part).count().toArrow().drop_null().to_pylist():
+        counts[row["span"]][int(row["start"], 16)] = row["count"]
+    return counts
+
+
 def digest_cutoffs(
-    rows: DataFrame, label: str, id_column: str, seeds: Sequence[int], quotas: Sequence[int]
+    rows: DataFrame,
+    label: str,
+    id_column: str,
+    seeds: Sequence[int],
+    sizes: Sequence[int],
+    quotas: Sequence[int],
 ) -> list[list[str]]:
     """Per seed and label, a text below which exactly the label's quota of digests lies.
 
-    Digests are uniform, so counting them by prefix narrows each cutoff 256-fold per scan. Only
-    counts are shuffled; the rows are never sorted.
+    Digests are uniform, so a cutoff is known beforehand to within about the root of the number of
+    rows. One scan finds it in that band, or two beyond a billion rows. Nothing is sorted.
     """
     digests = rows.select(
         column(label).cast("int").alias("label"),
-        column(id_column).alias("id"),
+        column(id_column).cast("string").alias("id"),
         F.posexplode(F.expr(f"array({', '.join(map(str, seeds))})")).alias("number", "seed"),
     ).select(
-        F.expr("2 * number + label AS stratum"),
-        shuffle_key(F.col("seed"), F.col("id")).alias("digest"),
+        F.expr("2 * number + label AS span"), shuffle_key(F.col("seed"), F.col("id")).alias("digest")
     )
-    cutoffs = [""] * (2 * len(seeds))
-    wanted = {stratum: quotas[stratum % 2] for stratum in range(len(cutoffs))}
-    wanted = {stratum: quota for stratum, quota in wanted.items() if quota}
-    digits, undecided = 0, math.inf
-    while wanted:
-        prefixes = [repr(text) if i in wanted else "NULL" for i, text in enumerate(cutoffs)]
-        nearby = digests.where(f"startswith(digest, array({', '.join(prefixes)})[stratum])")
-        digits = DIGEST_DIGITS if undecided <= MAX_LISTED_DIGESTS else digits + DIGITS_PER_SCAN
-        counts = nearby.groupBy("stratum", F.substring("digest", 1, digits)).count().toArrow()
-        buckets = defaultdict(list)
-        for stratum, prefix, count in zip(*(values.to_pylist() for values in counts.columns)):
-            buckets[stratum].append((prefix, count))
-        still_wanted, undecided = {}, 0
-        for stratum, quota in wanted.items():
-            for prefix, count in sorted(buckets[stratum]):
-                if quota <= count:
-                    break
-                quota -= count
-            if quota == count or digits >= DIGEST_DIGITS:
-                cutoffs[stratum] = prefix + _AFTER_ANY_DIGIT
-            else:
-                cutoffs[stratum], still_wanted[stratum] = prefix, quota
-                undecided += count
-        wanted = still_wanted
+    spans = [_Span(0, N_DIGESTS, *own) for _ in seeds for own in zip(sizes, quotas)]
+    while band_rows := sum(2 * span.margin_rows for span in spans if span.is_open):
+        listed = band_rows <= max(MAX_LISTED_DIGESTS, 50 * len(spans))
+        for number, counts in _count_parts(digests, spans, listed).items():
+            spans[number] = spans[number].narrowed(counts, listed)
+    cutoffs = [_digest_text(span.high if span.quota else span.low) for span in spans]
     return [cutoffs[first : first + 2] for first in range(0, len(cutoffs), 2)]
 
 
+def in_sample(
+    rows: DataFrame,
+    label: str,
+    id_column: str,
+    seed: int,
+    sizes: Sequence[int],
+    quotas: Sequence[int],
+) -> Column:
+    """A test that passes exactly the first ``quotas`` of each label's shuffled ``sizes`` rows."""
+    (cutoffs,) = digest_cutoffs(rows, label, id_column, [seed], sizes, quotas)
+    cutoff = F.when(column(label) == 0, cutoffs[0]).otherwise(cutoffs[1])
+    return shuffle_key(seed, column(id_column)) < cutoff
+
+
+def _side(is_test: Column) -> Column:
+    return F.when(is_test, "test").otherwise("train")
+
+
 @dataclass
 class Split:
     """Labelled rows with a ``side`` column, and the number of rows that were left out."""
@@ -128,9 +186,7 @@ def stratified_split(
     if n_unlabelled:
         log.warning("%d rows are left out because %r is neither 0 nor 1", n_unlabelled, label)
     quotas = held_out_quotas(sizes, test_share)
-    (cutoffs,) = digest_cutoffs(rows, label, id_column, [seed], quotas)
-    cutoff = F.when(column(label) == 0, cutoffs[0]).otherwise(cutoffs[1])
-    side = F.when(shuffle_key(seed, column(id_column)) < cutoff, "test").otherwise("train")
+    side = _side(in_sample(rows, label, id_column, seed, sizes, quotas))
     return Split(rows.withColumn("side", side), sum(sizes) - sum(quotas), sum(quotas), n_unlabelled)
 
 
@@ -139,9 +195,8 @@ def stable_split(
 ) -> DataFrame:
     """Add a ``side`` that a row keeps as the table grows. Shares are only about right."""
     rows = _labelled(frame, label, id_column, "stable_split")
-    cutoff = f"{int(_exact_share(test_share) * 16**DIGEST_DIGITS):0{DIGEST_DIGITS}x}"
-    in_test = shuffle_key(seed, column(id_column)) < cutoff
-    return rows.withColumn("side", F.when(in_test, "test").otherwise("train"))
+    cutoff = _digest_text(int(_exact_share(test_share) * N_DIGESTS))
+    return rows.withColumn("side", _side(shuffle_key(seed, column(id_column)) < cutoff))
 
 
 def stratified_folds(

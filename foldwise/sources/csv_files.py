@@ -27,25 +27,31 @@ def write_csv(frame: DataFrame, path: str, one_folder_per: Sequence[str] = ()) -
     has_text = any(kind == "string" for name, kind in frame.dtypes if name not in one_folder_per)
     # Left to itself the writer does not quote a field that holds a lone carriage return.
     writer = frame.write.options(**_DIALECT, quoteAll=has_text)
-    writer.partitionBy(*one_folder_per).csv(path) if one_folder_per else writer.csv(path)
+    writer.partitionBy(*one_folder_per).csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str | None = None, row_id: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    row_id: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read CSV files that share a header. Empty fields, NA, N/A, NaN and null become null.
 
     A ``schema`` picks columns by name, and a field that does not fit its type fails the job.
     Without one, each column gets the narrowest type that holds all its values. If the files have
     no column called ``row_id``, one is added that numbers the rows in file order.
+
+    A file whose fields may span lines is read by one task. Turn ``multi_line`` off to split it.
     """
-    raw = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    raw = raw.csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    raw = reader.csv(path, enforceSchema=False, mode="FAILFAST")
     names = raw.columns
     added = [row_id] if row_id and row_id not in names else []
     if added:
-        raw = raw.withColumn("_file", F.col("_metadata.file_path"))
-        raw = numbered_as_stored(raw, ["_file"], row_id)
+        located = raw.select("*", "_metadata.file_path", "_metadata.file_block_start")
+        raw = numbered_as_stored(located.toDF(*names, "_file", "_split"), ["_file", "_split"], row_id)
     texts = raw.select(*map(column, added), *[field_value(column(n)).alias(n) for n in names])
     if schema is None:
         kinds = texts.agg(*[F.max(narrowest_type(column(name))) for name in names]).first()

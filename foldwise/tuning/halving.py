@@ -18,11 +18,11 @@ from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.checks import require_choice
-from foldwise.functions.values import TIE_DECIMALS, column
+from foldwise.functions.checks import require_choice, require_numeric
+from foldwise.functions.values import TIE_DECIMALS, column, is_label
 from foldwise.models.base import Classifier, Folds, Settings
 from foldwise.operators import metrics
-from foldwise.operators.splits import label_counts, label_quotas, stratified_folds
+from foldwise.operators.splits import in_sample, label_counts, label_quotas, stratified_folds
 from foldwise.session import local_table, materialize
 
 log = logging.getLogger(__name__)
@@ -102,13 +102,13 @@ class HalvingSearch:
 
     def run(self, frame: DataFrame) -> SearchResult:
         label, candidates = self.classifier.label, parameter_grid(self.grid)
-        dealt = stratified_folds(
-            frame, label, self.classifier.id_column, self.seed, self.n_folds, position="_place"
-        )
-        dealt = materialize(dealt)
-        *sizes, _ = label_counts(dealt, label)
+        require_numeric(frame, [label], "HalvingSearch")
+        labelled = frame.where(is_label(label))
+        *sizes, _ = label_counts(labelled, label)
+        sample_sizes = self.sample_sizes(len(candidates), sum(sizes))
+        dealt = self._deal(labelled, sizes, max(sample_sizes, default=0))
         trials, running, winner = [], range(len(candidates)), 0
-        for round_no, n_rows in enumerate(self.sample_sizes(len(candidates), sum(sizes))):
+        for round_no, n_rows in enumerate(sample_sizes):
             negatives, positives = label_quotas(n_rows, sizes)
             quota = F.when(column(label) == 0, negatives).otherwise(positives)
             sample = dealt.where(F.col("_place") <= quota).drop("_place")
@@ -122,7 +122,13 @@ class HalvingSearch:
             running, winner = ranked[: math.ceil(len(ranked) / self.factor)], ranked[0]
             log.info("%d rows: %s is best of %d", n_rows, candidates[winner], len(ranked))
         best = self.classifier.with_settings(candidates[winner])
-        return SearchResult(trials, candidates[winner], best.fit(dealt.drop("_place", "fold_no")))
+        return SearchResult(trials, candidates[winner], best.fit(labelled))
+
+    def _deal(self, labelled: DataFrame, sizes: Sequence[int], n_rows: int) -> DataFrame:
+        """The largest sample in folds. ``_place`` tells which smaller samples a row is in."""
+        shuffle = self.classifier.label, self.classifier.id_column, self.seed
+        sample = labelled.where(in_sample(labelled, *shuffle, sizes, label_quotas(n_rows, sizes)))
+        return materialize(stratified_folds(sample, *shuffle, self.n_folds, position="_place"))
 
     def _mean_scores(self, folds: Folds, candidates: Sequence[Settings]) -> list[float | None]:
         """Cross-validate the candidates. Those that would give the same model are fitted once."""

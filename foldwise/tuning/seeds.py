@@ -118,7 +118,7 @@ def rate_split_seeds(
     quotas = held_out_quotas(sizes, test_share)
     n_voters, f1 = min(k, sum(sizes) - sum(quotas)), {}
     if n_voters:
-        cutoffs = digest_cutoffs(rows, "label", "id", seeds, quotas)
+        cutoffs = digest_cutoffs(rows, "label", "id", seeds, sizes, quotas)
         rows = materialize(rows.withColumn("in_train", _train_bits(seeds, cutoffs)))
         bit = f"[number div {WORD_BITS}], number % {WORD_BITS}"
         outcomes = (

@@ -70,7 +70,7 @@ def test_one_label_only(spark):
 
 def test_sums_are_right_when_blocks_share_partitions_and_merge_in_levels(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 40)
-    monkeypatch.setattr(blocks, "UNSHARED_PARTITIONS", 10)
+    monkeypatch.setattr(blocks, "ENOUGH_PARTITIONS", 10)
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 3)
     model = Logistic(*XOR_COLUMNS, c=0.5).fit(to_spark(spark, TRAIN))
     expected = brute_force.logistic_weights(TRAIN[XOR_COLUMNS[0]], TRAIN.label, 0.5)
@@ -87,10 +87,11 @@ def test_blocks_survive_the_loss_of_every_cache(spark, monkeypatch):
         assert rows.total(lambda block: (block["y"].sum(),)) == (100 * len(rows.stored),)
 
 
-def test_a_tree_is_the_same_when_a_level_takes_several_scans(spark, monkeypatch):
+def test_a_tree_is_the_same_when_spark_sums_its_histograms(spark, monkeypatch):
     tree, rows = DecisionTree(*XOR_COLUMNS, max_depth=4, n_bins=8), to_spark(spark, TRAIN)
     at_once = tree.fit(rows).nodes_table(spark).collect()
-    monkeypatch.setattr(growing, "MAX_CELLS_PER_SCAN", 50)
+    monkeypatch.setattr(growing, "MAX_MERGED_CELLS", 0)
+    monkeypatch.setattr(growing, "CELLS_PER_GROUP", 50)
     assert tree.fit(rows).nodes_table(spark).collect() == at_once
 
 
@@ -100,8 +101,9 @@ def test_a_forest_is_the_same_wherever_its_crowns_end(spark, monkeypatch):
     learner, rows = RandomForest(*XOR_COLUMNS, n_estimators=4), to_spark(spark, hot)
     shallow = learner.fit(rows)
     monkeypatch.setattr(forest, "MAX_BRANCH_ROWS", 100)
+    monkeypatch.setattr(forest, "BRANCHES_PER_GROVE", 20)
     deep = learner.fit(rows)
-    assert deep.crowns.sums[0, deep.is_branch].max() <= 100
+    assert [grove.crowns.sums[0, grove.is_branch].max() <= 100 for grove in deep.groves] == [True] * 2
     np.testing.assert_array_equal(_scores(spark, deep, TEST), _scores(spark, shallow, TEST))
 
 

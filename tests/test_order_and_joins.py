@@ -95,8 +95,9 @@ def test_quotas_add_up_and_stay_in_proportion(sizes, share):
     assert all(abs(q * sum(sizes) - total * n) <= sum(sizes) / 2 for q, n in zip(quotas, sizes))
 
 
-@pytest.mark.parametrize("listed", [200_000, 0])
-def test_a_split_has_exact_shares_in_any_layout(labelled, monkeypatch, listed):
+@pytest.mark.parametrize(("listed", "deviations"), [(200_000, 4), (0, 4), (0, 0)])
+def test_a_split_has_exact_shares_in_any_layout(labelled, monkeypatch, listed, deviations):
+    monkeypatch.setattr(splits, "BAND_DEVIATIONS", deviations)
     monkeypatch.setattr(splits, "MAX_LISTED_DIGESTS", listed)
     split = splits.stratified_split(labelled.repartition(5), "label", "id", seed=107)
     found = to_pandas(split.rows, "id")
