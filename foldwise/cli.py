@@ -1,10 +1,11 @@
-"""Run a job from the command line: ``python -m foldwise <job> --source ... --output ...``."""
+"""Run a job from the command line: python -m foldwise JOB --source ... --output ..."""
 
 import argparse
 import dataclasses
+import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +14,22 @@ from foldwise.plans.preparation import CUSTOMERS, PASSENGER_FILES, PASSENGERS, s
 from foldwise.session import build_session
 from foldwise.sources.csv_lines import read_lines
 from foldwise.sources.published import latest
+from foldwise.streaming import starters
 
-RECIPES = {"passengers": PASSENGERS, "customers": CUSTOMERS}
-RECIPE_OPTIONS = {"label": str, "seed": int, "test_share": float}
-STUDIES = (
+
+def ingest(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Load passenger CSV files into a typed table, quarantining the lines that cannot be read."""
+    return PASSENGER_FILES.publish(read_lines(spark, source), output).groupBy("status").count()
+
+
+def score(spark: SparkSession, source: str, output: str, model: str, id_column: str) -> DataFrame:
+    """Add the Parquet rows that a predictions table lacks, scored by a published model."""
+    loaded = scoring.load_model(spark, model)
+    return scoring.score_new_rows(spark.read.parquet(source), loaded, output, id_column)
+
+
+BATCH_JOBS = (
+    ingest,
     set_up,
     studies.regress_fare,
     studies.train_logistic,
@@ -30,53 +43,70 @@ STUDIES = (
     studies.compare_tree_models,
     studies.train_network,
     studies.search_networks,
+    score,
 )
+STREAM_JOBS = (
+    starters.watch_files,
+    starters.watch_bookings,
+    starters.watch_unknown_values,
+    starters.watch_thresholds,
+    starters.watch_daily_metrics,
+    starters.watch_entries,
+    starters.watch_providers,
+    starters.watch_line,
+)
+REQUIRED_OPTIONS = {
+    "source": {"help": "the CSV or Parquet files to read"},
+    "output": {"help": "the folder for the results"},
+    "model": {"help": "the output folder of a study"},
+    "id_column": {"help": "the column that identifies a row"},
+    "passengers": {"help": "the Parquet files of the training passengers"},
+    "row": {"help": "prepared features by name, as JSON", "type": json.loads},
+}
+RECIPES = {"passengers": PASSENGERS, "customers": CUSTOMERS}
+RECIPE_OPTIONS = {"label": str, "seed": int, "test_share": float}
 
 
-def ingest(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Load passenger CSV files into a typed table, quarantining the lines that cannot be read."""
-    return PASSENGER_FILES.publish(read_lines(spark, source), output).groupBy("status").count()
-
-
-def score(spark: SparkSession, source: str, output: str, model: str, id_column: str) -> DataFrame:
-    """Add the Parquet rows that a predictions table lacks, scored by a published model."""
-    loaded = scoring.load_model(spark, model)
-    return scoring.score_new_rows(spark.read.parquet(source), loaded, output, id_column)
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
 
 
 def _parser() -> argparse.ArgumentParser:
+    """One command per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="foldwise", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="job")
-
-    def command(job: Callable) -> argparse.ArgumentParser:
-        own = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
-        own.add_argument("--source", required=True, help="CSV or Parquet files")
-        own.add_argument("--output", required=True, help="the folder to publish results in")
-        own.set_defaults(job=job)
-        return own
-
-    command(ingest)
-    for job in STUDIES:
-        study = command(job)
-        study.add_argument("--recipe", choices=RECIPES, default="passengers")
-        for name, kind in RECIPE_OPTIONS.items():
-            study.add_argument(f"--{name.replace('_', '-')}", type=kind, default=argparse.SUPPRESS)
-        if job is studies.explain_logistic:
-            study.add_argument("--row", type=json.loads, required=True, help="features as JSON")
-    scorer = command(score)
-    scorer.add_argument("--model", required=True, help="the output folder of a study")
-    scorer.add_argument("--id-column", required=True)
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job in (*BATCH_JOBS, *STREAM_JOBS):
+        name, parameters = job.__name__.replace("_", "-"), inspect.signature(job).parameters
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for option, details in REQUIRED_OPTIONS.items():
+            if option in parameters:
+                command.add_argument(_flag(option), required=True, **details)
+        if "recipe" in parameters:
+            command.add_argument("--recipe", choices=RECIPES, default="passengers")
+            for option, kind in RECIPE_OPTIONS.items():
+                command.add_argument(_flag(option), type=kind, default=argparse.SUPPRESS)
+        if job in STREAM_JOBS:
+            command.add_argument("--once", action="store_true", help="stop when caught up")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job = options.pop("job")
+    job, once = options.pop("job"), options.pop("once", False)
     if "recipe" in options:
         changes = {name: options.pop(name) for name in RECIPE_OPTIONS if name in options}
         options["recipe"] = dataclasses.replace(RECIPES[options["recipe"]], **changes)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    job(spark, **options).show(25, truncate=False)
-    print(f"published {latest(spark, options['output'])}")
+
+    if job in BATCH_JOBS:
+        job(spark, **options).show(25)
+        print(f"published {latest(spark, options['output'])}")
+        return
+    watcher, stream = job(spark, **options)
+    if once:
+        watcher.catch_up(stream).show(25)
+    else:
+        watcher.start(stream).awaitTermination()

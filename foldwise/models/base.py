@@ -25,6 +25,8 @@ from foldwise.session import concurrently, local_table
 log = logging.getLogger(__name__)
 
 FOLD_SCORES = "candidate int, fold_no int, label int, score double"
+REFUSALS = ValueError, IllegalArgumentException
+"""What a classifier raises for settings or rows that it cannot fit."""
 
 Settings = dict[str, object]
 
@@ -111,7 +113,7 @@ class Classifier(Learner):
             try:
                 classifier = self.with_settings(candidates[candidate])
                 model = classifier.fit(folds.rows.where(f"fold_no != {fold_no}"))
-            except (ValueError, IllegalArgumentException) as refusal:
+            except REFUSALS as refusal:
                 log.warning("cannot fit %s: %s", candidates[candidate], refusal)
                 return None
             return model.transform(folds.rows.where(f"fold_no = {fold_no}")).select(
@@ -141,6 +143,8 @@ class Classifier(Learner):
         """Count the training rows, refusing a table that has not been prepared."""
         name = type(self).__name__
         require_numeric(frame, [*self.features, self.label], name)
+        if not self.features:
+            raise ValueError(f"{name}: there are no features to learn from")
         ready = F.count_if(is_complete(self.features) & is_label(self.label))
         n_rows, n_ready = frame.agg(F.count("*"), ready).first()
         if n_ready < n_rows:

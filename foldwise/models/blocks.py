@@ -30,7 +30,7 @@ MAX_PARTITION_ROWS = 64 * BLOCK_ROWS
 PARTITIONS_PER_WAVE = 8
 ENOUGH_PARTITIONS = 4096
 MERGE_FAN_IN = 32
-MAX_PENDING_CHANGES = 8
+REPEATED_VALUES = 4_000_000
 CACHES_PER_CHECKPOINT = 4
 NO_FOLD = -1
 _PARTS = StructType().add("part", LongType()).add("payload", BinaryType())
@@ -102,6 +102,7 @@ class Blocks:
 
     frame: DataFrame
     n_partitions: int
+    values_per_partition: float
     stored: list[DataFrame]
     pending: tuple[Change, ...] = ()
 
@@ -110,13 +111,14 @@ class Blocks:
     def of(cls, examples: DataFrame, n_rows: int, values_per_row: int) -> Iterator["Blocks"]:
         """Deal the rows, in blocks small enough for a learner that needs ``values_per_row``."""
         n_partitions = partition_count(n_rows)
+        partition_rows = n_rows / n_partitions
         block_rows = min(BLOCK_ROWS, BLOCK_VALUES / values_per_row)
-        n_blocks = n_partitions * math.ceil(n_rows / n_partitions / block_rows)
+        n_blocks = n_partitions * math.ceil(partition_rows / block_rows)
         dealt = examples.withColumn("group", F.expr(f"pmod(xxhash64(id), {n_blocks})"))
         dealt = dealt.withColumn("place", F.expr(f"int(group % {n_partitions})"))
         groups = dealt.repartitionById(n_partitions, "place").groupBy("place", "group")
         packed = materialize(_reduce_groups(groups, _as_block))
-        blocks = cls(packed.persist(), n_partitions, stored=[])
+        blocks = cls(packed.persist(), n_partitions, partition_rows * values_per_row, stored=[])
         try:
             yield blocks
         finally:
@@ -128,8 +130,11 @@ class Blocks:
         return replace(self, pending=(*self.pending, change))
 
     def settled(self) -> "Blocks":
-        """Cache the changed blocks, in place of the last such copy, once changes have piled up."""
-        if len(self.pending) < MAX_PENDING_CHANGES:
+        """Cache the changed blocks, in place of the last such copy, if that has become worth a job.
+
+        Every scan repeats all pending changes, so their cost grows with the square of their number.
+        """
+        if len(self.pending) ** 2 / 2 * self.values_per_partition < REPEATED_VALUES:
             return self
         changed = self.emit(lambda part, block: [_packed(part, block)], _PARTS)
         if (len(self.stored) + 1) % CACHES_PER_CHECKPOINT == 0:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from foldwise.functions.values import double
 from foldwise.models.linear import Logistic
 from foldwise.models.voting import NearestNeighbors
-from foldwise.operators.stages import FittedChain
 from foldwise.plans import scoring, studies
 from foldwise.plans.preparation import (
     CUSTOMER_CODES,
@@ -87,16 +86,17 @@ SELECT ((row_key - 1) // 2)::BIGINT AS request_id, * EXCLUDE (row_key, side, sur
 FROM {_prepared_sql(_TRAIN_AND_REQUESTS, "row_key")} WHERE side = 'new'"""
 
 
-def saved_logistic_model(spark: SparkSession, source: str) -> FittedChain:
-    """Publish the passenger preparation with a logistic model, and load the two again."""
+def publish_logistic_model(spark: SparkSession, source: str) -> str:
+    """Publish the passenger preparation with a logistic model, and say where."""
     output = scratch_folder(spark, "model")
     scoring.publish_model(spark, source, output, lambda columns: Logistic(*columns, c=1.0))
-    return scoring.load_model(spark, output)
+    return output
 
 
 def saved_model_batch_score(spark: SparkSession, folder: str) -> DataFrame:
     """Score all requests with a saved model, into a table that a rerun completes."""
-    model = saved_logistic_model(spark, table_path(folder, "passengers"))
+    published = publish_logistic_model(spark, table_path(folder, "passengers"))
+    model = scoring.load_model(spark, published)
     requests = read_table(spark, folder, "passenger_requests")
     table = scratch_folder(spark, "predictions")
     return scoring.score_new_rows(requests, model, table, "request_id", ["booking_id"])

@@ -1,35 +1,35 @@
 """The streaming jobs, run on a table's files until they have caught up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.functions.values import is_label
-from foldwise.operators.target_encoding import TargetEncoder
-from foldwise.plans.preparation import PASSENGER_CODES
 from foldwise.queries import sql_parts as sql
 from foldwise.queries.encoding import COUNTED_ENTRIES
-from foldwise.queries.jobs import saved_logistic_model
+from foldwise.queries.jobs import publish_logistic_model
 from foldwise.queries.lines import LEAST_SQUARES_SQL
 from foldwise.session import scratch_folder
-from foldwise.sources.tables import read_table, stream_table, table_path
-from foldwise.streaming.learning import RunningEncoding, RunningLine
-from foldwise.streaming.loading import DistinctEntries
-from foldwise.streaming.monitoring import DailyMetrics, ThresholdMonitor, UnknownValues
-from foldwise.streaming.scoring import BookingScores
+from foldwise.sources.tables import table_path
+from foldwise.streaming import starters
 
 _USABLE_SCORES = f"(FROM {sql.DISTINCT_SCORES} WHERE {sql.USABLE})"
 
 
+def _caught_up(starter: Callable, spark: SparkSession, source: str, *arguments: str) -> DataFrame:
+    job, stream = starter(spark, source, scratch_folder(spark, starter.__name__), *arguments)
+    return job.catch_up(stream)
+
+
 def stream_score_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each booking's latest prediction, despite late and repeated requests."""
-    model = saved_logistic_model(spark, table_path(folder, "passengers"))
-    job = BookingScores(scratch_folder(spark, "bookings"), model)
-    return job.catch_up(stream_table(spark, folder, "passenger_requests")).drop("sent_at")
+    model = publish_logistic_model(spark, table_path(folder, "passengers"))
+    requests = table_path(folder, "passenger_requests")
+    return _caught_up(starters.watch_bookings, spark, requests, model).drop("sent_at")
 
 
 def stream_threshold_table(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every model's threshold table current."""
-    job = ThresholdMonitor(scratch_folder(spark, "thresholds"))
-    return job.catch_up(stream_table(spark, folder, "model_scores"))
+    return _caught_up(starters.watch_thresholds, spark, table_path(folder, "model_scores"))
 
 
 STREAM_THRESHOLD_TABLE_SQL = f"FROM {sql.threshold_rates(_USABLE_SCORES, 'model_name,')}"
@@ -37,8 +37,7 @@ STREAM_THRESHOLD_TABLE_SQL = f"FROM {sql.threshold_rates(_USABLE_SCORES, 'model_
 
 def stream_daily_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Track each model's accuracy, F1 and log loss per day."""
-    job = DailyMetrics(scratch_folder(spark, "days"))
-    return job.catch_up(stream_table(spark, folder, "model_scores"))
+    return _caught_up(starters.watch_daily_metrics, spark, table_path(folder, "model_scores"))
 
 
 STREAM_DAILY_METRICS_SQL = f"""
@@ -51,10 +50,8 @@ FROM (SELECT *, (score > 0.5)::INT AS predicted FROM {_USABLE_SCORES}) GROUP BY
 
 def stream_mapping_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Watch requests for values that the mappings and the port encoding do not know."""
-    ports = read_table(spark, folder, "passengers").where(is_label("survived")).select("joined")
-    known = {**PASSENGER_CODES, "joined": ports.dropna()}
-    job = UnknownValues(scratch_folder(spark, "audit"), known)
-    return job.catch_up(stream_table(spark, folder, "passenger_requests"))
+    requests, known = table_path(folder, "passenger_requests"), table_path(folder, "passengers")
+    return _caught_up(starters.watch_unknown_values, spark, requests, known)
 
 
 STREAM_MAPPING_AUDIT_SQL = f"""
@@ -66,9 +63,7 @@ FROM {sql.items(sql.REQUESTS)} ANTI JOIN known USING (column_name, item) GROUP B
 
 def stream_drop_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Merge arriving customer entries into a table without duplicates."""
-    entries = stream_table(spark, folder, "app_customers").drop("customer_id")
-    job = DistinctEntries(scratch_folder(spark, "entries"), entries.schema.toDDL(), "entry_id")
-    return job.catch_up(entries)
+    return _caught_up(starters.watch_entries, spark, table_path(folder, "app_customers"))
 
 
 STREAM_DROP_DUPLICATES_SQL = COUNTED_ENTRIES
@@ -76,8 +71,7 @@ STREAM_DROP_DUPLICATES_SQL = COUNTED_ENTRIES
 
 def stream_target_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the target encoding of providers current."""
-    job = RunningEncoding(scratch_folder(spark, "encoding"), TargetEncoder("isp", "rating"))
-    codes = job.catch_up(stream_table(spark, folder, "app_customers"))
+    codes = _caught_up(starters.watch_providers, spark, table_path(folder, "app_customers"))
     return codes.toDF("isp", "n_rows", "mean_rating", "isp_code")
 
 
@@ -89,8 +83,7 @@ FROM {sql.target_codes("rated", "isp", "rating")}"""
 
 def stream_least_squares(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the least-squares line and its error current."""
-    job = RunningLine(scratch_folder(spark, "line"), "x", "y")
-    return job.catch_up(stream_table(spark, folder, "regression_points"))
+    return _caught_up(starters.watch_line, spark, table_path(folder, "regression_points"))
 
 
 STREAM_LEAST_SQUARES_SQL = f"""

@@ -53,10 +53,3 @@ def read_requests(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 def read_scores(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Some columns of the score log, with a score that was delivered twice only once."""
     return read_table(spark, folder, "model_scores").select("score_id", *columns).distinct()
-
-
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table as a stream of its files, whether it is one file or a folder that gains files."""
-    # A file stream takes a folder or a pattern, and a pattern can match a single file too.
-    pattern = table_path(folder, "{" + name + "}")
-    return spark.readStream.schema(SCHEMAS[name]).parquet(pattern)

@@ -1,10 +1,12 @@
 """What the streaming jobs share: starting and resuming, and upserting into Parquet tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,20 @@ def utc_day(frame: DataFrame, name: str) -> Column:
     return column(name).cast("date")
 
 
+def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each integer id's first row in a stream.
+
+    Unlike an aggregation, Spark's streaming de-duplication shuffles every copy. So copies are
+    thinned out where they are read, and a row that is repeated very often cannot swamp one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, kept as a snapshot and the batches of changes since.

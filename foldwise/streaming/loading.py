@@ -15,6 +15,13 @@ from foldwise.streaming.jobs import AggregatingJob, KeyedTable, StreamJob
 LINES_PER_BATCH = 2**40
 
 
+def arriving_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a folder that gains Parquet files, or of a single file."""
+    # A file stream takes a folder or a pattern, and only a pattern can match a single file.
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return spark.readStream.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+
+
 def arriving_files(spark: SparkSession, path: str, per_batch: int | None = None) -> DataFrame:
     """The lines of the text files that appear, each whole, anywhere below a folder."""
     reader = spark.readStream.schema("value string").options(lineSep="\n", recursiveFileLookup=True)

@@ -8,18 +8,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.values import column
 from foldwise.operators import metrics
 from foldwise.operators.joins import LookupTable
 from foldwise.operators.mapping import Keys, column_items, key_items
 from foldwise.session import materialize
-from foldwise.streaming.jobs import AggregatingJob, utc_day
+from foldwise.streaming.jobs import AggregatingJob, first_deliveries, utc_day
 
 
-def _distinct_scores(stream: DataFrame) -> DataFrame:
-    return metrics.usable(stream).dropDuplicates(["score_id"])
+def _distinct_scores(stream: DataFrame, *carried: Column) -> DataFrame:
+    scores = metrics.usable(stream).select("score_id", "model_name", "label", "score", *carried)
+    return first_deliveries(scores, "score_id")
 
 
 @dataclass
@@ -49,8 +51,8 @@ class DailyMetrics(AggregatingJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return (
-            _distinct_scores(stream)
-            .groupBy("model_name", utc_day(stream, "scored_at").alias("score_day"))
+            _distinct_scores(stream, utc_day(stream, "scored_at").alias("score_day"))
+            .groupBy(*self.KEYS)
             .agg(
                 F.count("*").alias("n_rows"),
                 F.avg(metrics.cross_entropy()).alias("log_loss"),
@@ -71,9 +73,12 @@ class UnknownValues(AggregatingJob):
     KEYS = ("column_name", "item")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        items = column_items(stream.dropDuplicates(["request_id"]), self.known, "sent_at")
-        return items.groupBy(*self.KEYS).agg(
-            F.count("*").alias("n_requests"), F.min(utc_day(items, "sent_at")).alias("first_day")
+        day = utc_day(stream, "sent_at").alias("day")
+        requests = stream.select("request_id", day, *map(column, self.known))
+        return (
+            column_items(first_deliveries(requests, "request_id"), self.known, "day")
+            .groupBy(*self.KEYS)
+            .agg(F.count("*").alias("n_requests"), F.min("day").alias("first_day"))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

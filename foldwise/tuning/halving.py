@@ -7,28 +7,28 @@ until the winner is refitted on all rows.
 import json
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.checks import require_choice, require_numeric
-from foldwise.functions.values import TIE_DECIMALS, column, is_label
-from foldwise.models.base import Classifier, Folds, Settings
+from foldwise.functions.values import TIE_DECIMALS, column, finite, is_label
+from foldwise.models.base import REFUSALS, Classifier, Folds, Settings
 from foldwise.operators import metrics
 from foldwise.operators.splits import in_sample, label_counts, label_quotas, stratified_folds
 from foldwise.session import local_table, materialize
+from foldwise.tuning.logs import FitLog, FoldScores
 
 log = logging.getLogger(__name__)
 
 FIT = ["candidate", "fold_no"]
 METRICS = ("roc_auc", "neg_log_loss", *metrics.RATES)
+MIN_ROWS_PER_FOLD = 4
 
 Metric = Callable[[DataFrame, Sequence[str]], DataFrame]
 """Reduces scored rows to the ``by`` columns and one figure, of which more is better."""
@@ -39,6 +39,10 @@ def parameter_grid(grid: Mapping[str, Iterable]) -> list[Settings]:
     return [dict(zip(grid, values)) for values in product(*grid.values())]
 
 
+def as_params(settings: Settings) -> str:
+    return json.dumps(settings, sort_keys=True, default=str)
+
+
 class Trial(NamedTuple):
     """One candidate on one sample. The mean is None unless every fold gave a score."""
 
@@ -62,11 +66,13 @@ class SearchResult:
 
     def history(self, spark: SparkSession) -> DataFrame:
         """The trials as a table, with each candidate as JSON in ``params``."""
-        rows = [t._replace(settings=json.dumps(t.settings, sort_keys=True)) for t in self.trials]
-        schema = "round_no int, n_resources bigint, params string, mean_test_score double, place int"
+        table = local_table(
+            spark,
+            [trial._replace(settings=as_params(trial.settings)) for trial in self.trials],
+            "round_no int, n_resources bigint, params string, mean_test_score double, place int",
+        )
         last = self.trials[-1].round_no if self.trials else 0
-        is_winner = F.expr(f"round_no = {last} AND place = 1")
-        return local_table(spark, rows, schema).withColumn("is_winner", is_winner)
+        return table.withColumn("is_winner", F.expr(f"round_no = {last} AND place = 1"))
 
 
 @dataclass
@@ -96,64 +102,69 @@ class HalvingSearch:
         growths = [1]
         while growths[-1] * self.factor <= n_candidates:
             growths.append(growths[-1] * self.factor)
-        # At least two rows of each label in each fold, on average.
-        start = self.start_rows or max(4 * self.n_folds, n_rows // growths[-1])
+        start = self.start_rows or max(MIN_ROWS_PER_FOLD * self.n_folds, n_rows // growths[-1])
         return [start * growth for growth in growths if start * growth <= n_rows]
 
-    def run(self, frame: DataFrame) -> SearchResult:
-        label, candidates = self.classifier.label, parameter_grid(self.grid)
-        require_numeric(frame, [label], "HalvingSearch")
-        labelled = frame.where(is_label(label))
-        *sizes, _ = label_counts(labelled, label)
-        sample_sizes = self.sample_sizes(len(candidates), sum(sizes))
-        dealt = self._deal(labelled, sizes, max(sample_sizes, default=0))
-        trials, running, winner = [], range(len(candidates)), 0
+    def run(self, frame: DataFrame, fit_log: FitLog | None = None) -> SearchResult:
+        """Search the labelled rows. With a ``fit_log``, a rerun repeats no sample that is done."""
+        require_numeric(frame, [self.classifier.label], "HalvingSearch")
+        spark, labelled = frame.sparkSession, frame.where(is_label(self.classifier.label))
+        *label_sizes, _ = label_counts(labelled, self.classifier.label)
+        candidates = parameter_grid(self.grid)
+        sample_sizes = self.sample_sizes(len(candidates), sum(label_sizes))
+        dealt = self._deal(labelled, label_sizes, max(sample_sizes, default=0))
+
+        trials, running = [], range(len(candidates))
         for round_no, n_rows in enumerate(sample_sizes):
-            negatives, positives = label_quotas(n_rows, sizes)
-            quota = F.when(column(label) == 0, negatives).otherwise(positives)
-            sample = dealt.where(F.col("_place") <= quota).drop("_place")
-            folds = Folds(sample, n_rows, self.n_folds)
-            means = dict(zip(running, self._mean_scores(folds, [candidates[i] for i in running])))
-            ranked = sorted(running, key=lambda i: (*_worst_last(means[i]), i))
-            trials += [
-                Trial(round_no, n_rows, candidates[i], means[i], place)
-                for place, i in enumerate(ranked, start=1)
-            ]
-            running, winner = ranked[: math.ceil(len(ranked) / self.factor)], ranked[0]
-            log.info("%d rows: %s is best of %d", n_rows, candidates[winner], len(ranked))
-        best = self.classifier.with_settings(candidates[winner])
-        return SearchResult(trials, candidates[winner], best.fit(labelled))
-
-    def _deal(self, labelled: DataFrame, sizes: Sequence[int], n_rows: int) -> DataFrame:
+            scores = fit_log.read(spark, round_no) if fit_log else None
+            if scores is None:
+                folds = self._sample(dealt, label_sizes, n_rows)
+                scores = self._cross_validate(folds, [candidates[number] for number in running])
+                if fit_log:
+                    fit_log.write(spark, round_no, n_rows, scores)
+            means = {number: _mean(scores[as_params(candidates[number])]) for number in running}
+            ranked = sorted(running, key=lambda number: (_shortfall(means[number]), number))
+            for place, number in enumerate(ranked, start=1):
+                trials.append(Trial(round_no, n_rows, candidates[number], means[number], place))
+            running = ranked[: math.ceil(len(ranked) / self.factor)]
+            log.info("%d rows: %s is best of %d", n_rows, candidates[ranked[0]], len(ranked))
+        best = candidates[running[0]]
+        return SearchResult(trials, best, self.classifier.with_settings(best).fit(labelled))
+
+    def _deal(self, labelled: DataFrame, label_sizes: Sequence[int], n_rows: int) -> DataFrame:
         """The largest sample in folds. ``_place`` tells which smaller samples a row is in."""
         shuffle = self.classifier.label, self.classifier.id_column, self.seed
-        sample = labelled.where(in_sample(labelled, *shuffle, sizes, label_quotas(n_rows, sizes)))
+        quotas = label_quotas(n_rows, label_sizes)
+        sample = labelled.where(in_sample(labelled, *shuffle, label_sizes, quotas))
         return materialize(stratified_folds(sample, *shuffle, self.n_folds, position="_place"))
 
-    def _mean_scores(self, folds: Folds, candidates: Sequence[Settings]) -> list[float | None]:
-        """Cross-validate the candidates. Those that would give the same model are fitted once."""
+    def _sample(self, dealt: DataFrame, label_sizes: Sequence[int], n_rows: int) -> Folds:
+        negatives, positives = label_quotas(n_rows, label_sizes)
+        quota = F.when(column(self.classifier.label) == 0, negatives).otherwise(positives)
+        return Folds(dealt.where(F.col("_place") <= quota).drop("_place"), n_rows, self.n_folds)
+
+    def _cross_validate(self, folds: Folds, candidates: Sequence[Settings]) -> FoldScores:
+        """Score every candidate on every fold. Those that give the same model are fitted once."""
         effective = [self.classifier.effective(settings) for settings in candidates]
-        distinct = {repr(sorted(settings.items())): settings for settings in effective}
-        valid = {key: settings for key, settings in distinct.items() if self._is_valid(settings)}
-        scores = defaultdict(list)
-        if valid:
-            keys, scored = list(valid), self.classifier.fold_scores(folds, list(valid.values()))
-            judged = self._judge(scored, folds.n_rows).toArrow().sort_by("fold_no")
-            for candidate, _, score in zip(*(values.to_pylist() for values in judged.columns)):
-                if score is not None and math.isfinite(score):
-                    scores[keys[candidate]].append(score)
-        found = (scores[repr(sorted(settings.items()))] for settings in effective)
-        return [sum(own) / len(own) if len(own) == self.n_folds else None for own in found]
+        keys = [as_params(settings) for settings in effective]
+        distinct = dict(zip(keys, effective))
+        scores = {key: [None] * self.n_folds for key in distinct}
+        if valid := [key for key, settings in distinct.items() if self._is_valid(settings)]:
+            scored = self.classifier.fold_scores(folds, [distinct[key] for key in valid])
+            rated = self._rate(scored, folds.n_rows).toDF(*FIT, "rating")
+            for fit in rated.withColumn("rating", finite("rating")).toArrow().to_pylist():
+                scores[valid[fit["candidate"]]][fit["fold_no"]] = fit["rating"]
+        return {as_params(settings): scores[key] for settings, key in zip(candidates, keys)}
 
     def _is_valid(self, settings: Settings) -> bool:
         try:
             self.classifier.with_settings(settings)
-        except (ValueError, IllegalArgumentException) as refusal:
+        except REFUSALS as refusal:
             log.warning("cannot fit %s: %s", settings, refusal)
             return False
         return True
 
-    def _judge(self, scored: DataFrame, n_rows: int) -> DataFrame:
+    def _rate(self, scored: DataFrame, n_rows: int) -> DataFrame:
         if callable(self.metric):
             return self.metric(scored, FIT)
         if self.metric == "roc_auc":
@@ -163,5 +174,10 @@ class HalvingSearch:
         return metrics.confusion(scored, FIT).select(*FIT, self.metric)
 
 
-def _worst_last(mean: float | None) -> tuple[bool, float]:
-    return mean is None, -round(mean or 0.0, TIE_DECIMALS)
+def _mean(fold_scores: Sequence[float | None]) -> float | None:
+    return None if None in fold_scores else sum(fold_scores) / len(fold_scores)
+
+
+def _shortfall(mean: float | None) -> float:
+    """Sorts the highest mean first and a missing one last."""
+    return math.inf if mean is None else -round(mean, TIE_DECIMALS)

@@ -1,21 +1,59 @@
-"""Reports on a log of single fits: (search_id, round_no, n_resources, params, fold_no, score).
+"""A log of single fits, and reports on it.
 
+Its rows are (search_id, round_no, n_resources, params, fold_no, score).
 A candidate is its ``params`` text. A fit that was logged twice counts once, and a null or
 non-finite score means that it failed.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.values import TIE_DECIMALS, finite
 from foldwise.operators.joins import LookupTable
 from foldwise.operators.ranking import numbered
 from foldwise.operators.summaries import describe_groups
-from foldwise.session import materialize
+from foldwise.session import local_table, materialize
+from foldwise.sources.published import publishing, versions
+from foldwise.sources.tables import SCHEMAS
 
 STAGE = ["search_id", "round_no"]
 TRIAL = [*STAGE, "params"]
 
+FoldScores = dict[str, list[float | None]]
+"""Per ``params``, its score on each fold."""
+
+
+@dataclass(frozen=True)
+class FitLog:
+    """Where one search of one table logs its fits, a whole sample at a time."""
+
+    folder: str
+    search_id: int = 1
+
+    def write(self, spark: SparkSession, round_no: int, n_rows: int, scores: FoldScores) -> None:
+        fits = [
+            (self.search_id, round_no, n_rows, params, fold_no, score)
+            for params, own in scores.items()
+            for fold_no, score in enumerate(own)
+        ]
+        with publishing(spark, self.folder, round_no) as path:
+            local_table(spark, fits, SCHEMAS["fold_scores"]).coalesce(1).write.parquet(path)
+
+    def read(self, spark: SparkSession, round_no: int) -> FoldScores | None:
+        """The scores of one sample, or None if it has not been logged."""
+        if (path := versions(spark, self.folder).get(round_no)) is None:
+            return None
+        scores = {}
+        for fit in spark.read.parquet(path).toArrow().sort_by("fold_no").to_pylist():
+            scores.setdefault(fit["params"], []).append(fit["score"])
+        return scores
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """All logged fits, in the form that this module's reports take."""
+        return spark.read.parquet(*versions(spark, self.folder).values())
+
 
 def _distinct_fits(log: DataFrame) -> DataFrame:
     return log.groupBy(*TRIAL, "fold_no").agg(

@@ -78,7 +78,7 @@ def test_sums_are_right_when_blocks_share_partitions_and_merge_in_levels(spark,
 
 
 def test_blocks_survive_the_loss_of_every_cache(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_PENDING_CHANGES", 1)
+    monkeypatch.setattr(blocks, "REPEATED_VALUES", 0)
     examples = spark.range(100).selectExpr("id", "array(1D) AS x", "0D AS y")
     with blocks.Blocks.of(examples, n_rows=100, values_per_row=1) as rows:
         for _ in range(blocks.CACHES_PER_CHECKPOINT + 2):

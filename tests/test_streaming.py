@@ -8,15 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.ml.feature import SQLTransformer
 
-from foldwise.operators.target_encoding import TargetEncoder
-from foldwise.plans.preparation import PASSENGER_CODES, PASSENGER_FILES
+from foldwise.plans.preparation import PASSENGER_FILES
 from foldwise.queries import streams
-from foldwise.sources.tables import read_table, stream_table, table_path
-from foldwise.streaming import jobs
-from foldwise.streaming.learning import RunningEncoding, RunningLine
-from foldwise.streaming.loading import CsvIngest, DistinctEntries, arriving_files
-from foldwise.streaming.monitoring import DailyMetrics, ThresholdMonitor, UnknownValues
-from foldwise.streaming.scoring import BookingScores
+from foldwise.sources.tables import table_path
+from foldwise.streaming import jobs, starters
+from foldwise.streaming.loading import CsvIngest, arriving_files
 from tests.helpers import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import HEADER
 
@@ -39,60 +35,50 @@ def load_by_load(spark, odd_folder, tmp_path, monkeypatch):
     """Deliver a table file by file, with a new job for each and a crash in the second."""
     monkeypatch.setattr(jobs, "BATCHES_PER_SNAPSHOT", 2)
 
-    def run(table: str, new_job, expected_sql: str) -> jobs.StreamJob:
-        landing, state = Path(table_path(tmp_path, table)), str(tmp_path / "state")
+    def run(table: str, starter, expected_sql: str, *arguments: str) -> jobs.StreamJob:
+        landing = tmp_path / "landing"
         landing.mkdir()
         for number, part in enumerate(sorted(Path(table_path(odd_folder, table)).iterdir())):
             shutil.copy(part, landing)
-            stream = stream_table(spark, str(tmp_path), table)
+            job, stream = starter(spark, str(landing), str(tmp_path / "state"), *arguments)
             if number == 1:
-                _crash_after_storing(new_job(state), stream)
+                _crash_after_storing(job, stream)
             else:
-                result = new_job(state).catch_up(stream)
+                job.catch_up(stream)
         expected = run_sql(odd_folder, expected_sql)
-        assert_same_rows(result.toDF(*expected.column_names).toArrow(), expected)
-        return new_job(state)
+        assert_same_rows(job.read(spark).toDF(*expected.column_names).toArrow(), expected)
+        return job
 
     return run
 
 
-def test_threshold_tables(load_by_load):
-    load_by_load("model_scores", ThresholdMonitor, streams.STREAM_THRESHOLD_TABLE_SQL)
+@pytest.mark.parametrize(
+    ("table", "starter", "expected_sql"),
+    [
+        ("model_scores", starters.watch_thresholds, streams.STREAM_THRESHOLD_TABLE_SQL),
+        ("model_scores", starters.watch_daily_metrics, streams.STREAM_DAILY_METRICS_SQL),
+        ("regression_points", starters.watch_line, streams.STREAM_LEAST_SQUARES_SQL),
+        ("app_customers", starters.watch_providers, streams.STREAM_TARGET_ENCODING_SQL),
+        ("app_customers", starters.watch_entries, streams.STREAM_DROP_DUPLICATES_SQL),
+    ],
+    ids=["thresholds", "daily_metrics", "line", "providers", "entries"],
+)
+def test_a_running_aggregate(load_by_load, table, starter, expected_sql):
+    load_by_load(table, starter, expected_sql)
 
 
-def test_daily_metrics(load_by_load):
-    load_by_load("model_scores", DailyMetrics, streams.STREAM_DAILY_METRICS_SQL)
+def test_unknown_values(odd_folder, load_by_load):
+    expected, passengers = streams.STREAM_MAPPING_AUDIT_SQL, table_path(odd_folder, "passengers")
+    load_by_load("passenger_requests", starters.watch_unknown_values, expected, passengers)
 
 
-def test_running_line(load_by_load):
-    expected = streams.STREAM_LEAST_SQUARES_SQL
-    load_by_load("regression_points", lambda state: RunningLine(state, "x", "y"), expected)
-
-
-def test_running_encoding(load_by_load):
-    encoder, expected = TargetEncoder("isp", "rating"), streams.STREAM_TARGET_ENCODING_SQL
-    load_by_load("app_customers", lambda state: RunningEncoding(state, encoder), expected)
-
-
-def test_distinct_entries(spark, odd_folder, load_by_load):
-    schema = read_table(spark, odd_folder, "app_customers").drop("customer_id").schema.toDDL()
-    expected = streams.STREAM_DROP_DUPLICATES_SQL
-    load_by_load("app_customers", lambda state: DistinctEntries(state, schema, "entry_id"), expected)
-
-
-def test_unknown_values(spark, odd_folder, load_by_load):
-    labelled = read_table(spark, odd_folder, "passengers").where("survived IN (0, 1)")
-    known = {**PASSENGER_CODES, "joined": labelled.select("joined").dropna()}
-    expected = streams.STREAM_MAPPING_AUDIT_SQL
-    load_by_load("passenger_requests", lambda state: UnknownValues(state, known), expected)
-
-
-def test_each_booking_keeps_its_latest_request(spark, odd_folder, load_by_load):
+def test_each_booking_keeps_its_latest_request(spark, odd_folder, load_by_load, monkeypatch):
     model = SQLTransformer(statement="SELECT *, double(length(joined)) AS score FROM __THIS__")
     expected = """
         SELECT DISTINCT ON (booking_id) booking_id, sent_at, request_id, length(joined) AS score
         FROM passenger_requests WHERE booking_id IS NOT NULL ORDER BY sent_at DESC, request_id DESC"""
-    job = load_by_load("passenger_requests", lambda state: BookingScores(state, model), expected)
+    monkeypatch.setattr(starters, "load_model", lambda spark, output: model)
+    job = load_by_load("passenger_requests", starters.watch_bookings, expected, "model")
     unbooked = "SELECT DISTINCT * FROM passenger_requests WHERE booking_id IS NULL"
     assert_same_rows(job.set_aside.read(spark).toArrow(), run_sql(odd_folder, unbooked))
 

@@ -4,11 +4,16 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
+from foldwise.models.linear import Logistic
 from foldwise.models.mllib import MLlibClassifier
+from foldwise.models.prepared import WithPreparation
 from foldwise.models.tree import DecisionTree
+from foldwise.operators.stages import Chain, FunctionStage
+from foldwise.operators.target_encoding import TargetEncoder
 from foldwise.plans import presets
 from foldwise.queries import searching
 from foldwise.sources.tables import MATRIX_FEATURES
+from foldwise.tuning import logs
 from foldwise.tuning.comparing import random_designs
 from foldwise.tuning.halving import HalvingSearch, parameter_grid
 from tests import brute_force
@@ -63,6 +68,41 @@ def test_an_mllib_classifier_is_tuned_by_its_own_names(spark):
     assert [trial.settings["maxDepth"] for trial in result.trials] == [3, 1, 99]
 
 
+def test_a_stopped_search_resumes_from_its_log(spark, tmp_path):
+    rows, fit_log, calls = to_spark(spark, xor_rows(800, seed=0)), logs.FitLog(str(tmp_path)), []
+
+    def stopping_once(scored, by):
+        calls.append(by)
+        if len(calls) == 2:
+            raise KeyboardInterrupt
+        return _closeness(scored, by)
+
+    tree = DecisionTree(*XOR_COLUMNS, n_bins=2)
+    search = HalvingSearch(tree, {"max_depth": [1, 3]}, metric=stopping_once)
+    with pytest.raises(KeyboardInterrupt):
+        search.run(rows, fit_log)
+    due = rows_of(logs.fits_to_resume(fit_log.table(spark)), "fold_no")
+    assert due == [(1, 1, '{"max_depth": 3}', fold_no) for fold_no in range(5)]
+
+    result = search.run(rows, fit_log)
+    (winner,) = logs.search_winners(fit_log.table(spark)).collect()
+    assert (len(calls), winner.n_fits) == (3, 15)
+    assert winner.best_score == pytest.approx(result.trials[-1].mean_test_score)
+
+
+def test_preparing_within_folds_stops_an_encoding_from_leaking(spark):
+    rows = to_spark(spark, xor_rows(400, seed=0)).selectExpr("id", "label", "string(id) AS name")
+    encoder, classifier = TargetEncoder("name", "label"), Logistic(["name"], "label", "id")
+
+    def rating(classifier, table) -> float:
+        (trial,) = HalvingSearch(classifier, {"c": [1.0]}, n_folds=2).run(table).trials
+        return trial.mean_test_score
+
+    filled = Chain([("encode", encoder), ("fill", FunctionStage(lambda frame: frame.fillna(0.5)))])
+    assert rating(classifier, encoder.fit_transform(rows)) == 1
+    assert rating(WithPreparation.of(filled, classifier), rows) == 0.5
+
+
 def test_random_designs_repeat_and_stay_in_their_space():
     designs = random_designs(40, seed=1234)
     assert designs == random_designs(40, seed=1234) != random_designs(40, seed=1)
