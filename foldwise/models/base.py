@@ -106,7 +106,8 @@ class Classifier(Learner):
         Returns (candidate, fold_no, label, score), without scores for a fit that was refused.
         """
         if all(settings and settings.keys() <= self.SHARED_SETTINGS for settings in candidates):
-            return self._shared_fold_scores(folds, [*map(self.with_settings, candidates)])
+            examples = folds._replace(rows=self._examples(folds.rows, "fold_no"))
+            return self._shared_fold_scores(examples, [*map(self.with_settings, candidates)])
 
         def score_fold(fit: tuple[int, int]) -> DataFrame | None:
             candidate, fold_no = fit
@@ -126,7 +127,7 @@ class Classifier(Learner):
         return reduce(DataFrame.union, scored, local_table(spark, [], FOLD_SCORES))
 
     def _shared_fold_scores(self, folds: Folds, variants: Sequence["Classifier"]) -> DataFrame:
-        """``fold_scores`` with all fits sharing their scans, instead of a job each."""
+        """``fold_scores`` on ``_examples``, with all fits sharing their scans."""
         raise NotImplementedError
 
     def _examples(self, frame: DataFrame, *carried: str) -> DataFrame:

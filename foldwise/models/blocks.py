@@ -190,7 +190,8 @@ class Blocks:
 
         def conclusion(rows: pa.Table) -> object:
             rows = rows.sort_by("cell")
-            return conclude((rows["cell"].to_numpy(), np.array([rows[s].to_numpy() for s in stats])))
+            sums = np.array([rows[name].to_numpy() for name in stats])
+            return conclude((rows["cell"].to_numpy(), sums))
 
         schema = ", ".join(["cell bigint", *[f"{name} double" for name in stats]])
         groups = (

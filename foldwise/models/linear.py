@@ -44,11 +44,14 @@ class OneLabelOnly(ValueError):
 class Loss(NamedTuple):
     """softness * log(1 + exp((goal - margin) / softness)), for a margin signed by the label.
 
-    The defaults give the log loss. A goal of 1 and a small softness give the hinge loss.
+    A goal of 1 and a small softness give the hinge loss.
     """
 
-    goal: float = 0.0
-    softness: float = 1.0
+    goal: float
+    softness: float
+
+
+LOG_LOSS = Loss(goal=0.0, softness=1.0)
 
 
 def margins(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -78,7 +81,7 @@ def minimise(
     c: np.ndarray,
     held_out: np.ndarray,
     start: np.ndarray,
-    loss: Loss = Loss(),
+    loss: Loss = LOG_LOSS,
     tolerance: float = 1e-11,
 ) -> np.ndarray:
     """For each fit, minimise half the squared weights plus c times the loss; the intercept is free.
@@ -169,9 +172,8 @@ class Logistic(Classifier):
             weights = dict(zip(fold_numbers, _fit_grid(blocks, width, strengths, fold_numbers)))
             return lambda x, fold_no: logistic(margins(weights[fold_no], x))
 
-        examples = folds._replace(rows=self._examples(folds.rows, "fold_no"))
         groups = [(range(len(variants)), train)]
-        return block_fold_scores(examples, groups, width + folds.n_folds * len(variants))
+        return block_fold_scores(folds, groups, width + folds.n_folds * len(variants))
 
 
 @dataclass

@@ -6,8 +6,10 @@ every training row counts in the loss. The hinge is smoothed so that Newton's me
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import suppress
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -26,96 +28,144 @@ from foldwise.models.blocks import (
     Sums,
     block_fold_scores,
 )
-from foldwise.models.linear import Loss, OneLabelOnly, minimise
+from foldwise.models.linear import LOG_LOSS, Loss, OneLabelOnly, minimise
 
 KERNELS = ("sigmoid", "linear", "poly", "rbf")
 POLY_DEGREE = 3
-SOFTNESS_STAGES = (1.0, 0.3, 0.1, 0.03)
+EVER_SHARPER_HINGES = tuple(Loss(goal=1.0, softness=s) for s in (1.0, 0.3, 0.1, 0.03))
+HINGE_TOLERANCE = 1e-3
 EIGENVALUE_FLOOR = 1e-10
 CALIBRATION_C = 100.0
-
-
-def _kernel(name: str, gamma: float, landmarks: np.ndarray, x: np.ndarray) -> np.ndarray:
-    # Unlike a BLAS product, einsum gives equal rows equal results wherever they lie in a batch.
-    products = np.einsum("ij,jk->ik", x, np.ascontiguousarray(landmarks.T))
-    if name == "rbf":
-        squares = (x * x).sum(axis=1)[:, None] + (landmarks * landmarks).sum(axis=1)
-        return np.exp(gamma * (2 * products - squares))
-    if name == "poly":
-        return (gamma * products) ** POLY_DEGREE
-    return np.tanh(gamma * products) if name == "sigmoid" else products
+CALIBRATION_TOLERANCE = 1e-5
 
 
 @dataclass
-class KernelMachine:
-    """A margin that is a weighted sum of kernels around landmarks."""
+class Kernel:
+    """A kernel function around fixed landmarks."""
 
-    kernel: str
+    name: str
     gamma: float
     landmarks: np.ndarray
+
+    def __call__(self, x: np.ndarray) -> np.ndarray:
+        # Unlike a BLAS product, einsum gives equal rows equal results wherever they lie in a batch.
+        products = np.einsum("ij,jk->ik", x, np.ascontiguousarray(self.landmarks.T))
+        if self.name == "rbf":
+            squares = (x**2).sum(axis=1)[:, None] + (self.landmarks**2).sum(axis=1)
+            return np.exp(self.gamma * (2 * products - squares))
+        if self.name == "poly":
+            return (self.gamma * products) ** POLY_DEGREE
+        return np.tanh(self.gamma * products) if self.name == "sigmoid" else products
+
+    def whitening(self) -> np.ndarray:
+        """The map from kernels to features whose inner products approximate the kernel.
+
+        The sigmoid kernel is not positive definite, so only its positive part is kept.
+        """
+        eigenvalues, eigenvectors = np.linalg.eigh(self(self.landmarks))
+        kept = eigenvalues > EIGENVALUE_FLOOR * np.abs(eigenvalues).max()
+        return eigenvectors[:, kept] / np.sqrt(eigenvalues[kept])
+
+
+@dataclass
+class Machine:
+    """A margin that is a weighted sum of kernels, and the line that turns it into log-odds."""
+
+    kernel: Kernel
     weights: np.ndarray
     intercept: float
+    slope: float = 1.0
+    offset: float = 0.0
 
     def margin(self, x: np.ndarray) -> np.ndarray:
-        kernels = _kernel(self.kernel, self.gamma, self.landmarks, x)
-        return (kernels * self.weights).sum(axis=1) + self.intercept
-
-
-def _lowest(keys: np.ndarray, x: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    kept = np.argsort(keys)[:count]
-    return keys[kept], x[kept]
-
-
-def _fit_machine(
-    blocks: AnyBlocks, kernel: str, c: float, gamma: str | float, n_landmarks: int, seed: int
-) -> tuple[KernelMachine, float, float]:
-    """The machine, and the slope and offset of its calibration."""
-
-    def overview(block: Block) -> Sums:
-        x, y = block["x"], block["y"]
-        sums = np.array([len(y), y.sum(), x.sum(), (x * x).sum()])
-        return sums, *_lowest(mix(seed, block["id"]), x, n_landmarks)
-
-    def merge(one: Sums, other: Sums) -> Sums:
-        keys, x = np.append(one[1], other[1]), np.vstack([one[2], other[2]])
-        return one[0] + other[0], *_lowest(keys, x, n_landmarks)
-
-    (n_rows, positives, total, squares), _, landmarks = blocks.total(overview, merge)
-    if positives in (0, n_rows):
-        raise OneLabelOnly("SupportVectors: the rows hold only one label")
-    width = landmarks.shape[1]
-    if isinstance(gamma, str):
-        variance = squares / (n_rows * width) - (total / (n_rows * width)) ** 2
-        gamma = 1 / (width * variance) if gamma == "scale" and variance > 0 else 1 / width
-
-    # The sigmoid kernel is not positive definite, so only its positive part is kept.
-    around = partial(_kernel, kernel, gamma, landmarks)
-    eigenvalues, eigenvectors = np.linalg.eigh(around(landmarks))
-    kept = eigenvalues > EIGENVALUE_FLOOR * np.abs(eigenvalues).max()
-    whitening = eigenvectors[:, kept] / np.sqrt(eigenvalues[kept])
-    mapped = blocks.then(lambda block: {**block, "x": around(block["x"]) @ whitening})
-    every_row, weights = np.array([NO_FOLD]), np.zeros((1, kept.sum() + 1))
-    for softness in SOFTNESS_STAGES:
-        weights = minimise(mapped, np.array([c]), every_row, weights, Loss(1.0, softness), 1e-3)
-    machine = KernelMachine(kernel, gamma, landmarks, whitening @ weights[0, :-1], weights[0, -1])
-
-    by_margin = blocks.then(lambda block: {**block, "x": machine.margin(block["x"])[:, None]})
-    start = np.array([[1.0, 0.0]])
-    (curve,) = minimise(by_margin, np.array([CALIBRATION_C]), every_row, start, tolerance=1e-5)
-    return machine, *curve.tolist()
+        return (self.kernel(x) * self.weights).sum(axis=1) + self.intercept
+
+
+def _moments(block: Block) -> Sums:
+    x, y = block["x"], block["y"]
+    return len(y), y.sum(), x.mean(axis=1).sum(), (x**2).mean(axis=1).sum()
+
+
+def _landmarks(blocks: AnyBlocks, count: int, seed: int) -> np.ndarray:
+    """A random choice of rows: those whose ids hash lowest."""
+
+    def lowest(*parts: Sums) -> Sums:
+        hashes, rows = map(np.concatenate, zip(*parts))
+        kept = np.argsort(hashes)[:count]
+        return hashes[kept], rows[kept]
+
+    return blocks.total(lambda block: lowest((mix(seed, block["id"]), block["x"])), lowest)[1]
+
+
+def _minimise_one(
+    blocks: AnyBlocks, c: float, start: Sequence[float], loss: Loss, tolerance: float
+) -> np.ndarray:
+    every_row = np.array([NO_FOLD])
+    return minimise(blocks, np.array([c]), every_row, np.array([start]), loss, tolerance)[0]
+
+
+class _Setup(NamedTuple):
+    """The settings of one fit, in a form that can be sent to tasks."""
+
+    kernel: str
+    c: float
+    gamma: str | float
+    n_landmarks: int
+    seed: int
+
+    def fit(self, blocks: AnyBlocks) -> Machine:
+        kernel = self._learn_kernel(blocks)
+        whitening = kernel.whitening()
+        mapped = blocks.then(lambda block: {**block, "x": kernel(block["x"]) @ whitening})
+        weights = np.zeros(whitening.shape[1] + 1)
+        for hinge in EVER_SHARPER_HINGES:
+            weights = _minimise_one(mapped, self.c, weights, hinge, HINGE_TOLERANCE)
+        machine = Machine(kernel, whitening @ weights[:-1], weights[-1])
+
+        by_margin = blocks.then(lambda block: {**block, "x": machine.margin(block["x"])[:, None]})
+        curve = _minimise_one(by_margin, CALIBRATION_C, [1.0, 0.0], LOG_LOSS, CALIBRATION_TOLERANCE)
+        return replace(machine, slope=float(curve[0]), offset=float(curve[1]))
+
+    def _learn_kernel(self, blocks: AnyBlocks) -> Kernel:
+        n_rows, positives, total, squares = blocks.total(_moments)
+        if positives in (0, n_rows):
+            raise OneLabelOnly("SupportVectors: the rows hold only one label")
+        landmarks, gamma = _landmarks(blocks, self.n_landmarks, self.seed), self.gamma
+        if isinstance(gamma, str):
+            variance = squares / n_rows - (total / n_rows) ** 2
+            gamma = 1 / landmarks.shape[1] / (variance if gamma == "scale" and variance > 0 else 1)
+        return Kernel(self.kernel, gamma, landmarks)
+
+
+def _without_fold(fold_no: int, block: Block) -> Block:
+    return {name: values[block["fold_no"] != fold_no] for name, values in block.items()}
+
+
+def _train_on_folds(setups: Sequence[_Setup], blocks: AnyBlocks, folds: Sequence[int]) -> Predict:
+    machines = {}
+    for fold_no in folds:
+        others = blocks.then(partial(_without_fold, fold_no))
+        with suppress(OneLabelOnly):
+            machines[fold_no] = [setup.fit(others) for setup in setups]
+
+    def predict(x: np.ndarray, fold_no: int) -> np.ndarray:
+        if fold_no not in machines:
+            return np.full((len(setups), len(x)), np.nan)
+        return logistic(np.array([m.slope * m.margin(x) + m.offset for m in machines[fold_no]]))
+
+    return predict
 
 
 @dataclass
 class SupportVectorModel(Scorer):
     """Also adds the signed ``margin``, whose sign is the prediction."""
 
-    machine: KernelMachine
-    slope: float
-    offset: float
+    machine: Machine
 
     def _score(self, frame: DataFrame) -> DataFrame:
         scored = frame.withColumn("margin", by_batches(self.machine.margin, self.features))
-        return scored.withColumn("score", sigmoid(F.col("margin") * self.slope + self.offset))
+        log_odds = F.col("margin") * self.machine.slope + self.machine.offset
+        return scored.withColumn("score", sigmoid(log_odds))
 
     def _prediction(self) -> Column:
         return decide(F.col("margin"), 0.0)
@@ -134,7 +184,7 @@ class SupportVectors(Classifier):
     n_landmarks: int = 256
     seed: int = 1
 
-    SHARED_SETTINGS = frozenset({"kernel", "c", "gamma", "n_landmarks", "seed"})
+    SHARED_SETTINGS = frozenset(_Setup._fields)
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -144,8 +194,8 @@ class SupportVectors(Classifier):
         if not self.c > 0:
             raise ValueError(f"SupportVectors: c must be positive, not {self.c}")
 
-    def _settings(self) -> tuple:
-        return self.kernel, self.c, self.gamma, self.n_landmarks, self.seed
+    def _setup(self) -> _Setup:
+        return _Setup(*(getattr(self, name) for name in _Setup._fields))
 
     @property
     def _values_per_row(self) -> int:
@@ -153,33 +203,11 @@ class SupportVectors(Classifier):
         return len(self.features) + 3 * self.n_landmarks
 
     def _fit(self, frame: DataFrame) -> SupportVectorModel:
-        n_rows, per_row = self._count_examples(frame), self._values_per_row
-        with Blocks.of(self._examples(frame), n_rows, per_row) as blocks:
-            return SupportVectorModel(self.features, *_fit_machine(blocks, *self._settings()))
+        n_rows = self._count_examples(frame)
+        with Blocks.of(self._examples(frame), n_rows, self._values_per_row) as blocks:
+            return SupportVectorModel(self.features, self._setup().fit(blocks))
 
     def _shared_fold_scores(self, folds: Folds, variants: Sequence["SupportVectors"]) -> DataFrame:
-        train = partial(_train_on_folds, [variant._settings() for variant in variants])
-        examples = folds._replace(rows=self._examples(folds.rows, "fold_no"))
+        train = partial(_train_on_folds, [variant._setup() for variant in variants])
         per_row = max(variant._values_per_row for variant in variants)
-        return block_fold_scores(examples, [(range(len(variants)), train)], per_row)
-
-
-def _without_fold(fold_no: int, block: Block) -> Block:
-    return {name: values[block["fold_no"] != fold_no] for name, values in block.items()}
-
-
-def _train_on_folds(candidates: Sequence[tuple], blocks: AnyBlocks, folds: Sequence[int]) -> Predict:
-    fits = {}
-    for fold_no in folds:
-        others = blocks.then(partial(_without_fold, fold_no))
-        try:
-            fits[fold_no] = [_fit_machine(others, *settings) for settings in candidates]
-        except OneLabelOnly:
-            continue
-
-    def predict(x: np.ndarray, fold_no: int) -> np.ndarray:
-        if fold_no not in fits:
-            return np.full((len(candidates), len(x)), np.nan)
-        return logistic(np.array([a * machine.margin(x) + b for machine, a, b in fits[fold_no]]))
-
-    return predict
+        return block_fold_scores(folds, [(range(len(variants)), train)], per_row)

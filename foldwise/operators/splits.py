@@ -81,7 +81,8 @@ class _Span(NamedTuple):
 
     def edges(self) -> list[int]:
         """The span's ends and, between them, the band in which the cutoff is expected."""
-        ranks = max(self.quota - self.margin_rows, 0), min(self.quota + self.margin_rows, self.n_rows)
+        margin = self.margin_rows
+        ranks = max(self.quota - margin, 0), min(self.quota + margin, self.n_rows)
         band = [self.low + (self.high - self.low) * rank // self.n_rows for rank in ranks]
         return [self.low, *band, self.high]
 
@@ -130,7 +131,8 @@ def digest_cutoffs(
         column(id_column).cast("string").alias("id"),
         F.posexplode(F.expr(f"array({', '.join(map(str, seeds))})")).alias("number", "seed"),
     ).select(
-        F.expr("2 * number + label AS span"), shuffle_key(F.col("seed"), F.col("id")).alias("digest")
+        F.expr("2 * number + label AS span"),
+        shuffle_key(F.col("seed"), F.col("id")).alias("digest"),
     )
     spans = [_Span(0, N_DIGESTS, *own) for _ in seeds for own in zip(sizes, quotas)]
     while band_rows := sum(2 * span.margin_rows for span in spans if span.is_open):

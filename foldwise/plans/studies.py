@@ -1,4 +1,4 @@
-"""Studies: prepare a raw table, train on its train side, and judge on its test side.
+"""Studies: prepare a raw table, train on its train side, and evaluate on its test side.
 
 Every study takes a source (CSV or Parquet), an output folder and a recipe. It publishes the
 prepared rows, ``model`` (preparation and classifier together), ``thresholds`` as CSV and
@@ -58,7 +58,7 @@ class Study:
         return Study(self.data, self.outputs.part(name))
 
     def run(self, method: Estimator | HalvingSearch) -> Outcome:
-        """Fit or tune on the train side, save the model and judge it on the test side."""
+        """Fit or tune on the train side, save the model and evaluate it on the test side."""
         spark, settings = self.data.rows.sparkSession, {}
         if isinstance(method, HalvingSearch):
             result = method.run(self.data.train)
@@ -72,9 +72,9 @@ class Study:
         kept = [self.data.id_column, self.data.label, "score", "prediction"]
         scored = model.transform(self.data.test).select(*map(column, kept))
         scored = self.outputs.write_rows("test_scores", scored)
-        return Outcome(model, settings, scored, *self._judge(scored))
+        return Outcome(model, settings, scored, *self._evaluate(scored))
 
-    def _judge(self, scored: DataFrame) -> tuple[DataFrame, dict]:
+    def _evaluate(self, scored: DataFrame) -> tuple[DataFrame, dict]:
         spark, scored = scored.sparkSession, metrics.with_scores(scored, self.data.label)
         hits = [decide(F.col("score"), t) == F.col("label") for t in REPORTED_THRESHOLDS]
         tables = [
@@ -297,7 +297,7 @@ def regress_fare(
         study.outputs.write_summary("epochs", local_table(spark, history, EPOCH_SCHEMA), ["epoch"])
         train, test = Moments.of(study.data.train, x, y), Moments.of(study.data.test, x, y)
 
-        def judged(method: str, line: Line | None, epoch: int | None = None) -> tuple:
+        def tested(method: str, line: Line | None, epoch: int | None = None) -> tuple:
             w, b = line or (None, None)
             return method, w, b, epoch, train.mse(line), test.mse(line), test.r2(line)
 
@@ -305,7 +305,7 @@ def regress_fare(
         descended = (Line(best.w, best.b), best.epoch) if best else (None,)
         table = local_table(
             spark,
-            [judged("least_squares", train.least_squares()), judged("descent", *descended)],
+            [tested("least_squares", train.least_squares()), tested("descent", *descended)],
             "method string, w double, b double, best_epoch int, train_mse double, "
             "test_mse double, test_r2 double",
         )

@@ -51,7 +51,8 @@ def read_csv(
     added = [row_id] if row_id and row_id not in names else []
     if added:
         located = raw.select("*", "_metadata.file_path", "_metadata.file_block_start")
-        raw = numbered_as_stored(located.toDF(*names, "_file", "_split"), ["_file", "_split"], row_id)
+        split = ["_file", "_start"]
+        raw = numbered_as_stored(located.toDF(*names, *split), split, row_id)
     texts = raw.select(*map(column, added), *[field_value(column(n)).alias(n) for n in names])
     if schema is None:
         kinds = texts.agg(*[F.max(narrowest_type(column(name))) for name in names]).first()

@@ -100,7 +100,7 @@ def rate_split_seeds(
     k: int = 5,
     test_share: float = 0.2,
 ) -> DataFrame:
-    """Per seed of ``stratified_split``: train and test F1 under k-neighbour voting, and their ratio.
+    """Per split seed: the train and test F1 under k-neighbour voting, and their ratio.
 
     ``is_chosen`` marks the first seed whose ratio is nearest the mean ratio. A train row competes
     as its own neighbour. Features must be complete.

@@ -21,8 +21,8 @@ def threshold_rates(labels, scores) -> np.ndarray:
     for step in range(21):
         said = np.asarray(scores) >= step / 20
         hits = (said & actual).sum()
-        fractions = [(hits, said.sum()), (hits, actual.sum()), (2 * hits, said.sum() + actual.sum())]
-        table.append([a / b if b else 0.0 for a, b in fractions] + [(said == actual).mean()])
+        divisors = said.sum(), actual.sum(), (said.sum() + actual.sum()) / 2
+        table.append([hits / n if n else 0.0 for n in divisors] + [(said == actual).mean()])
     return np.round(table, 2)
 
 

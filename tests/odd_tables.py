@@ -19,7 +19,8 @@ from foldwise.sources.tables import SCHEMAS
 
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -0.0, -3.5, 900.0]
 ODD_TEXTS = [None, "", " ", "NaN", "nan", "NA", "\u00e9", "e\u0301", "\uffee", "🚢", " C1", "male"]
-ODD_TEXTS += ['a,"b"', "line\nfeed", "lone\rreturn", "two\r\nends", "back\\slash\\", "#", "x" * 5000]
+ODD_TEXTS += ['a,"b"', "line\nfeed", "lone\rreturn", "two\r\nends", "back\\slash\\"]
+ODD_TEXTS += ["#", "x" * 5000]
 ODD_LABELS = [None, -1, 9]
 HEADER = "Age,Gender,Class,Joined,Married,Fare,Survived"
 ODD_LINES = [

@@ -23,7 +23,8 @@ def _local_fit(bins, row: np.ndarray, weights: np.ndarray, random) -> np.ndarray
         while (outside := (value < drawn.lower_edge) | (value > drawn.upper_edge)).any():
             value = np.where(outside, random.normal(drawn["mean"], drawn["std"]), value)
         values.append([own_value, *value])
-        same.append([1, *(drawn.bin_no == own.bin_no.iloc[(own.upper_edge[:-1] < own_value).sum()])])
+        own_bin = own.bin_no.iloc[(own.upper_edge[:-1] < own_value).sum()]
+        same.append([1, *(drawn.bin_no == own_bin)])
     scores, same = brute_force.logistic_scores(np.transpose(values), weights), np.transpose(same)
     weighted = same.T * np.exp(-(same == 0).sum(axis=1) / 6.75)
     return np.linalg.solve(weighted @ same + np.diag([0] + [1] * 6), weighted @ scores)

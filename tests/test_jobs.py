@@ -54,7 +54,7 @@ def test_a_customer_sheet_as_csv_is_prepared_like_the_table(spark, folder, tmp_p
     recipe = dataclasses.replace(CUSTOMERS, seed=5, test_share=0.5)
 
     def prepared(kind: str):
-        return set_up(spark, str(tmp_path / f"sheet.{kind}"), str(tmp_path / kind), recipe).toArrow()
+        return set_up(spark, f"{tmp_path}/sheet.{kind}", f"{tmp_path}/{kind}", recipe).toArrow()
 
     assert_same_rows(*concurrently(spark, prepared, ["csv", "parquet"]))
     report = read_report(spark, str(tmp_path / "csv"))
@@ -103,7 +103,8 @@ def test_the_logistic_study(spark, folder, sides, tmp_path):
 def test_saved_models_score_requests_in_batch_and_as_a_stream(spark, folder, sides):
     requests = run_sql(folder, jobs.SAVED_PREPARATION_APPLY_SQL).to_pandas().set_index("request_id")
     queries = [jobs.saved_model_batch_score, streams.stream_score_upsert]
-    batch, stream = concurrently(spark, lambda q: to_pandas(q(spark, folder), "request_id"), queries)
+    results = concurrently(spark, lambda query: query(spark, folder), queries)
+    batch, stream = (to_pandas(result, "request_id") for result in results)
     assert (len(batch), len(stream)) == (len(requests), batch.booking_id.nunique())
     for found in (batch, stream):
         expected = _logistic(sides[0], requests.loc[found.request_id])
@@ -116,7 +117,8 @@ def test_a_new_passenger_is_explained_by_name(spark, folder, sides):
     row = pd.DataFrame([jobs.NEW_PASSENGER])
     np.testing.assert_allclose(found.model_score, _logistic(train, row, found.c.iloc[0])[0])
     for name, value in jobs.NEW_PASSENGER.items():
-        assert found.bin_no[name] == (train[name].quantile([0.25, 0.5, 0.75]).unique() < value).sum()
+        cuts = train[name].quantile([0.25, 0.5, 0.75]).unique()
+        assert found.bin_no[name] == (cuts < value).sum()
     assert found.index[0] == "gender" and found.weight["gender"] < 0
 
 
@@ -129,7 +131,8 @@ def test_fare_regression(spark, folder, sides):
     epochs = [(0.5, 0.05)]
     for _ in range(100):
         epochs.append(brute_force.descend(train.age, train.fare, 1, epochs[-1])[-1])
-    lines = [min(epochs[1:], key=lambda line: mse(train, line)), np.polyfit(train.age, train.fare, 1)]
+    descended = min(epochs[1:], key=lambda line: mse(train, line))
+    lines = [descended, np.polyfit(train.age, train.fare, 1)]
     found = to_pandas(jobs.fare_regression_job(spark, folder), "method")
     for row, line in zip(found.drop(columns=["method", "best_epoch"]).values, lines):
         errors = mse(train, line), mse(test, line), 1 - mse(test, line) / test.fare.var(ddof=0)
@@ -145,7 +148,8 @@ def test_neighbor_tuning(spark, folder, sides):
     scores = brute_force.vote(labels[order], sums, p, weights).round(9)
     found = to_pandas(jobs.knn_tuning_job(spark, folder), "threshold")
     assert tuple(found.loc[0, ["k", "p", "weights"]]) == (k, p, weights)
-    np.testing.assert_allclose(found[list(RATES)], brute_force.threshold_rates(test.survived, scores))
+    expected = brute_force.threshold_rates(test.survived, scores)
+    np.testing.assert_allclose(found[list(RATES)], expected)
 
 
 def test_svm_tuning(spark, folder, sides, linear_auc):

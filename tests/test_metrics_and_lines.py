@@ -29,6 +29,23 @@ def test_thresholds_are_inclusive_and_keep_their_order(scored):
     assert rows_of(table) == [(1.0, 0, 0, 0, 0.5), (0.5, 0.67, 1, 0.8, 0.75)]
 
 
+def test_a_table_whose_scores_all_lie_on_thresholds(spark):
+    # How many of 114 positives and of 149 negatives score at least 0, 0.05, ..., 1.
+    tp = [114, 112, 112, 109, 109, 104, 96, 83, 83, 70, 67, 60, 60, 55, 49, 44, 44, 37, 28, 16, 16]
+    fp = [149, 142, 124, 100, 100, 79, 58, 44, 44, 29, 19, 17, 17, 11, 5, 4, 4, 2, 1, 0, 0]
+    rows = [
+        (label, score)
+        for label, counts in enumerate([fp, tp])
+        for score in np.repeat(metrics.THRESHOLDS, -np.diff([*counts, 0]))
+    ]
+    table = metrics.threshold_table(local_table(spark, rows, "label int, score double"))
+    found = to_pandas(table, "threshold")
+    assert (list(found.tp), list(found.fp)) == (tp, fp)
+    rates = found[list(metrics.RATES)].values
+    np.testing.assert_array_equal(rates, brute_force.threshold_rates(*zip(*rows)))
+    assert list(rates[10]) == [0.78, 0.59, 0.67, 0.75] and list(rates[20]) == [1, 0.14, 0.25, 0.63]
+
+
 def test_auc_counts_ties_half_and_needs_both_labels(scored):
     assert rows_of(metrics.roc_auc(scored)) == [(2, 2, 0.875)]
     assert rows_of(metrics.roc_auc(scored.where("label = 1"))) == [(2, 0, None)]
@@ -66,7 +83,8 @@ def test_estimated_summaries_of_the_logged_models(spark, folder):
         assert (n, minimum, maximum) == (len(own), own[0], own[-1])
         assert (mean, std) == pytest.approx((own.mean(), own.std(ddof=1)))
         for estimate, share in zip(three, (0.25, 0.5, 0.75)):
-            assert own[max(int((share - 0.001) * n) - 1, 0)] <= estimate <= own[int((share + 0.001) * n)]
+            lowest, highest = max(int((share - 0.001) * n) - 1, 0), int((share + 0.001) * n)
+            assert own[lowest] <= estimate <= own[highest]
 
 
 def test_least_squares_and_errors_from_moments(points):
@@ -85,7 +103,12 @@ def test_no_line_fits_a_constant_x(spark):
 
 @pytest.mark.parametrize(
     ("batch_size", "line"),
-    [(1, (0.9395108, 0.2349236)), (2, (0.88463, 0.19771)), (3, (0.658, 0.115667)), (None, (0.658, 0.115667))],
+    [
+        (1, (0.9395108, 0.2349236)),
+        (2, (0.88463, 0.19771)),
+        (3, (0.658, 0.115667)),
+        (None, (0.658, 0.115667)),
+    ],
 )
 def test_one_epoch_on_three_points(points, batch_size, line):
     (epoch,) = Descent("x", "y", "id", batch_size, learning_rate=0.01).epochs(points, 1)

@@ -30,7 +30,8 @@ def _logistic(train, rows, c: float = 1.0) -> np.ndarray:
 
 
 def _votes(train, rows, k: int, p: int) -> np.ndarray:
-    order, _ = brute_force.nearest(rows[FEATURES].values, train[FEATURES].values, train.row_id, k, p)
+    queries, points = rows[FEATURES].values, train[FEATURES].values
+    order, _ = brute_force.nearest(queries, points, train.row_id, k, p)
     return train.label.values[order].mean(axis=1)
 
 
@@ -66,8 +67,9 @@ def test_tree_nodes_hold_true_counts_and_nearly_the_best_splits(spark, folder, t
         assert (node.n_rows, node.n_positive) == (len(rows), rows.label.sum())
         for name in FEATURES if node.feature else []:
             n, ones = rows.groupby(name).label.agg(["size", "sum"]).cumsum().values[:-1].T
-            lowest = np.min(_bits(n, ones) + _bits(len(rows) - n, node.n_positive - ones), initial=1e9)
-            assert bits[2 * node.node_no] + bits[2 * node.node_no + 1] <= lowest + 0.01 * len(rows)
+            possible = _bits(n, ones) + _bits(len(rows) - n, node.n_positive - ones)
+            chosen = bits[2 * node.node_no] + bits[2 * node.node_no + 1]
+            assert (chosen <= possible + 0.01 * len(rows)).all()
 
 
 def test_penalised_leaves_follow_from_their_rows(spark, folder, train):
@@ -79,12 +81,14 @@ def test_penalised_leaves_follow_from_their_rows(spark, folder, train):
         merits = {}
         for node in nodes[::-1].itertuples():
             rows = reached[node.node_no]
-            gradient, hessian = (chance - train.label)[rows].sum(), (chance * (1 - chance))[rows].sum()
+            gradient = (chance - train.label)[rows].sum()
+            hessian = (chance * (1 - chance))[rows].sum()
             pull = np.sign(gradient) * max(abs(gradient) - 1, 0)
             merits[node.node_no] = pull**2 / (hessian + 10)
             assert node.n_rows == rows.sum()
             if node.feature:
-                assert merits[2 * node.node_no] + merits[2 * node.node_no + 1] > merits[node.node_no]
+                children = merits[2 * node.node_no] + merits[2 * node.node_no + 1]
+                assert children > merits[node.node_no]
             else:
                 assert node.leaf_value == pytest.approx(-0.1 * pull / (hessian + 10), abs=1e-10)
                 margin[rows] += node.leaf_value

@@ -26,7 +26,7 @@ CLASSIFIERS = {
     "neighbors": lambda: NearestNeighbors(*XOR_COLUMNS, k=15),
     "tree": lambda: DecisionTree(*XOR_COLUMNS, max_depth=8, n_bins=8),
     "forest": lambda: RandomForest(*XOR_COLUMNS, n_estimators=12),
-    "boosting": lambda: Boosting(*XOR_COLUMNS, n_estimators=9, max_depth=4, subsample=0.5, n_bins=8),
+    "boosting": lambda: Boosting(*XOR_COLUMNS, 9, max_depth=4, subsample=0.5, n_bins=8),
     "dart": lambda: Boosting(*XOR_COLUMNS, 5, 4, booster="dart", drop_rate=0.4, n_bins=4),
     "svm": lambda: SupportVectors(*XOR_COLUMNS, n_landmarks=64),
     "network": lambda: Network(*XOR_COLUMNS, learning_rate=0.02, batch_size=20, max_epochs=12),
@@ -103,7 +103,8 @@ def test_a_forest_is_the_same_wherever_its_crowns_end(spark, monkeypatch):
     monkeypatch.setattr(forest, "MAX_BRANCH_ROWS", 100)
     monkeypatch.setattr(forest, "BRANCHES_PER_GROVE", 20)
     deep = learner.fit(rows)
-    assert [grove.crowns.sums[0, grove.is_branch].max() <= 100 for grove in deep.groves] == [True] * 2
+    assert len(deep.groves) == 2
+    assert all(grove.crowns.n_rows[grove.is_branch].max() <= 100 for grove in deep.groves)
     np.testing.assert_array_equal(_scores(spark, deep, TEST), _scores(spark, shallow, TEST))
 
 
@@ -145,8 +146,8 @@ def test_fits_that_share_scans_equal_single_fits(spark, monkeypatch, name):
 
 def test_dropping_trees_shares_their_weight_with_the_new_one(spark):
     stumps, rows = Boosting(*XOR_COLUMNS, n_estimators=1, max_depth=2), to_spark(spark, TRAIN)
-    (first,) = stumps.fit(rows).steps
-    old, new = replace(stumps, n_estimators=2, booster="dart", drop_rate=1.0).fit(rows).steps
+    (first,) = stumps.fit(rows).path.steps
+    old, new = replace(stumps, n_estimators=2, booster="dart", drop_rate=1.0).fit(rows).path.steps
     np.testing.assert_allclose(old.values, first.values / 1.3)
     np.testing.assert_allclose(new.values, first.values / 1.3)
 

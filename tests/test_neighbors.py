@@ -34,8 +34,8 @@ def _tied_rows(n_rows: int, seed: int, missing: float = 0.0) -> pd.DataFrame:
     values = np.round(random.normal(size=(n_rows, 4)) * [9, 9, 1, 0.5]) / 10
     values[::3], values[1] = 0.1, 1e6
     values[random.random(values.shape) < missing] = np.nan
-    ids = random.permutation(n_rows) + 2**62
-    return pd.DataFrame(values, columns=FEATURES).assign(id=ids, label=random.integers(0, 2, n_rows))
+    ids, labels = random.permutation(n_rows) + 2**62, random.integers(0, 2, n_rows)
+    return pd.DataFrame(values, columns=FEATURES).assign(id=ids, label=labels)
 
 
 @pytest.mark.parametrize(("k", "p", "weights"), [(5, 2, "uniform"), (150, 1, "distance")])
@@ -50,7 +50,8 @@ def test_neighbors_and_votes_are_exact(spark, either_join, tiny_cells, k, p, wei
 
 
 def test_imputing_is_exact_for_every_pattern_of_gaps(spark, either_join, tiny_cells):
-    train, new = _tied_rows(2400, 3, missing=0.15), _tied_rows(400, 4, missing=0.5).sort_values("id")
+    train = _tied_rows(2400, seed=3, missing=0.15)
+    new = _tied_rows(400, seed=4, missing=0.5).sort_values("id")
     model = KnnImputer(FEATURES, "id").fit(to_spark(spark, train))
     found = to_pandas(model.transform(to_spark(spark, new)), "id")
     expected = brute_force.impute(new[FEATURES].values, train[FEATURES].values, train.id.values, 5)
@@ -75,8 +76,10 @@ def test_fewer_than_k_rows_all_vote_and_a_gap_gives_no_score(spark, either_join)
 def test_approximate_neighbors_are_mostly_the_true_ones(spark, folder, either_join):
     train, test = (read_pandas(folder, f"matrix_{side}") for side in ("train", "test"))
     points, queries = (t.set_index("row_id")[list(MATRIX_FEATURES)] for t in (train, test))
-    listed = np.stack(to_pandas(classifying.approx_knn_classify(spark, folder), "row_id").neighbor_ids)
-    sums = ((points.loc[listed.ravel()].values.reshape(-1, 5, 6) - queries.values[:, None]) ** 2).sum(2)
+    found = to_pandas(classifying.approx_knn_classify(spark, folder), "row_id")
+    listed = np.stack(found.neighbor_ids)
+    gaps = points.loc[listed.ravel()].values.reshape(-1, 5, 6) - queries.values[:, None]
+    sums = (gaps**2).sum(axis=2)
     fifth = brute_force.nearest(queries.values, points.values, train.row_id, 5)[1][:, 4:]
     assert (sums <= fifth + 1e-9).mean() > 0.95
     assert (np.diff(sums) > -1e-9).all() and (np.diff(np.sort(listed)) > 0).all()
@@ -106,7 +109,8 @@ def test_seed_ratings_stay_exact_when_lists_run_short(spark, monkeypatch):
         test = brute_force.sampled(rows.id, labels, seed, 19)
         order, _ = brute_force.nearest(x, x[~test], rows.id[~test], 5)
         said = labels[~test][order].mean(axis=1) > 0.5
-        expected.append([2 * (said * labels)[s].sum() / (said + labels)[s].sum() for s in (~test, test)])
+        hits, mentions = said * labels, said + labels
+        expected.append([2 * hits[side].sum() / mentions[side].sum() for side in (~test, test)])
     found = to_pandas(found, "seed")
     np.testing.assert_allclose(found[["train_f1", "test_f1"]], expected)
     assert list(found.index[found.is_chosen]) == [(found.ratio - found.ratio.mean()).abs().idxmin()]

@@ -101,7 +101,8 @@ def test_a_split_has_exact_shares_in_any_layout(labelled, monkeypatch, listed, d
     monkeypatch.setattr(splits, "MAX_LISTED_DIGESTS", listed)
     split = splits.stratified_split(labelled.repartition(5), "label", "id", seed=107)
     found = to_pandas(split.rows, "id")
-    assert (split.n_train, split.n_test, found[found.side == "test"].label.sum()) == (1050, 263, 114)
+    assert (split.n_train, split.n_test) == (1050, 263)
+    assert found[found.side == "test"].label.sum() == 114
     assert ((found.side == "test") == brute_force.sampled(found.id, found.label, 107, 263)).all()
 
 

@@ -32,7 +32,7 @@ def series(spark):
 
 @pytest.fixture
 def mixed(spark):
-    rows = [(n, "pq"[n % 2], None if n == 3 else float(n * n), n * 1.5, n % 3 % 2) for n in range(9)]
+    rows = [(n, "pq"[n % 2], None if n == 3 else n * n, n * 1.5, n % 3 % 2) for n in range(9)]
     return local_table(spark, rows, "id int, `the kind` string, `a. b` double, c double, label int")
 
 
@@ -86,7 +86,8 @@ def test_assembling_refuses_text(mixed):
 
 def test_removing_duplicates_twice_changes_nothing(series):
     once = first_of_duplicates(series("double", 1.0, math.nan, 1.0, None), "id")
-    assert rows_of(once, "id") == rows_of(first_of_duplicates(once, "id"), "id") == [(0, 1), (1, None)]
+    twice = first_of_duplicates(once, "id")
+    assert rows_of(once, "id") == rows_of(twice, "id") == [(0, 1), (1, None)]
 
 
 @pytest.mark.parametrize(
@@ -177,10 +178,11 @@ def test_a_chain_names_the_step_that_refuses(mixed):
 
 
 def _every_kind_of_step(spark):
+    dictionary = local_table(spark, [("p", "r")], "old string, new string")
     return [
         ("rename", RenameColumns({"label": "outcome"})),
         ("function", FunctionStage(doubled)),
-        ("table", MapValuesByTable("the kind", local_table(spark, [("p", "r")], "k string, v string"))),
+        ("table", MapValuesByTable("the kind", dictionary)),
         ("encode", TargetEncoder("the kind", "outcome")),
         ("map", MapValues({"outcome": {0: 5, None: 6}})),
         ("one_hot", OneHot("outcome")),

@@ -76,7 +76,8 @@ def test_each_booking_keeps_its_latest_request(spark, odd_folder, load_by_load,
     model = SQLTransformer(statement="SELECT *, double(length(joined)) AS score FROM __THIS__")
     expected = """
         SELECT DISTINCT ON (booking_id) booking_id, sent_at, request_id, length(joined) AS score
-        FROM passenger_requests WHERE booking_id IS NOT NULL ORDER BY sent_at DESC, request_id DESC"""
+        FROM passenger_requests WHERE booking_id IS NOT NULL
+        ORDER BY sent_at DESC, request_id DESC"""
     monkeypatch.setattr(starters, "load_model", lambda spark, output: model)
     job = load_by_load("passenger_requests", starters.watch_bookings, expected, "model")
     unbooked = "SELECT DISTINCT * FROM passenger_requests WHERE booking_id IS NULL"
@@ -87,9 +88,10 @@ def test_files_are_ingested_once_and_the_tally_is_readable_meanwhile(spark, tmp_
     # The faulty lines are made up for the test.
     landing, state = tmp_path / "landing", str(tmp_path / "state")
     landing.mkdir()
-    (landing / "a.csv").write_text(f"\n{HEADER}\r\n3,Male,C1,Ash,0,9,1\r\nold,Male,C1,Ash,0,9,1\r\n")
+    (landing / "a.csv").write_text(f"\n{HEADER}\r\n3,Male,C1,Ash,0,9,1\r\nold,,,,,,1\r\n")
     (landing / "b.csv").write_text("Age\n3\n")
-    stream, job = arriving_files(spark, str(landing), per_batch=1), CsvIngest(state, PASSENGER_FILES)
+    stream = arriving_files(spark, str(landing), per_batch=1)
+    job = CsvIngest(state, PASSENGER_FILES)
     assert job.read(spark).isEmpty()
     _crash_after_storing(CsvIngest(state, PASSENGER_FILES), stream)
     running = job.start(stream)
