@@ -14,7 +14,8 @@ from foldwise.functions.values import TIE_DECIMALS
 RARE_CELL = -1
 """The cell of points whose pattern of missing values is too rare to get cells of its own."""
 APPROXIMATE_REACH = 0.75
-QUERY_BATCH = 256
+MIN_PAGE_ROWS = 16
+QUERY_BATCH = 64
 MAX_PAIRS = 2_000_000
 
 
@@ -155,66 +156,76 @@ def cells_to_visit(
     return query[order], cell[order]
 
 
-def into_pages(ids: np.ndarray, vectors: np.ndarray, values: np.ndarray) -> dict[str, np.ndarray]:
-    """Group one cell's points into about sqrt(n) pages of close points, padded to equal length."""
-    by_id = np.argsort(ids, kind="stable")
-    ids, vectors, values = ids[by_id], vectors[by_id], values[by_id]
-    length = max(16, int(0.6 * np.sqrt(len(ids))))
-    leaves = cut_into_cells(vectors, values, length)[1]
-    pages = [leaf[at : at + length] for leaf in leaves for at in range(0, len(leaf), length)]
-    rows = np.full((len(pages), length), -1)
-    for page, members in zip(rows, pages):
-        page[: len(members)] = members
-    features = np.ascontiguousarray(np.where(rows >= 0, vectors.T[:, rows], np.nan))
-    return {
-        "ids": ids,
-        "values": values,
-        "rows": rows,
-        "features": features,
-        "low": np.fmin.reduce(features, axis=2),
-        "high": np.fmax.reduce(features, axis=2),
-        "lacks": np.isnan(values[rows[:, 0]]).T,
-    }
-
-
-def _nearest_of_batch(pages, queries, wants, radius, k: int, metric: Metric) -> np.ndarray:
-    """Open each query's pages from the nearest on, until the next cannot hold a neighbour.
-
-    A candidate is the complex number (distance, row), since those sort by distance and then by id.
+class Pages(NamedTuple):
+    """One cell's points in id order, grouped into about sqrt(n) pages of points that lie close.
+
+    ``rows`` and ``features`` hold each page's points, padded to equal length with -1 and NaN.
+    ``low`` and ``high`` are each page's box, and ``lacks`` the values that its points do not have.
     """
-    features = range(queries.shape[1])
-    gaps = (_gap(queries[:, j, None], pages["low"][j], pages["high"][j]) for j in features)
-    bounds = np.where(pages["lacks"][wants], np.inf, _distance(gaps, metric))
-    order = np.argsort(bounds, axis=1)
-    n_pages, length = pages["rows"].shape
-    best = np.full((len(queries), k), complex(np.inf, 0))
-    active, opened = np.arange(len(queries)), 0
-    while opened < n_pages:
-        kth = np.minimum(best[active, k - 1].real, radius[active])
-        active = active[_worth_opening(bounds[active, order[active, opened]], kth, metric)]
-        if not active.size:
-            break
-        wave = min(2 + 2 * k // length + opened // 3, 1 + MAX_PAIRS // (active.size * length))
-        page = order[active, opened : opened + wave]
-        gaps = (pages["features"][j][page] - queries[active, j, None, None] for j in features)
-        candidates = np.empty((*page.shape, length), complex)
-        candidates.real, candidates.imag = _distance(gaps, metric), pages["rows"][page]
-        candidates[np.isinf(bounds[active[:, None], page])] = np.inf
-        pooled = np.hstack([best[active], candidates.reshape(active.size, -1)])
-        pooled.partition(k - 1, axis=1)
-        best[active], opened = pooled[:, :k], opened + wave
-    return np.sort(best, axis=1)
-
-
-def nearest_in_pages(
-    pages: dict, queries: np.ndarray, wants: np.ndarray, radius: np.ndarray, k: int, metric: Metric
-) -> tuple[np.ndarray, ...]:
-    """Up to k neighbours within the radius: their number per query, distances, ids and values."""
-    best = np.empty((len(queries), k), complex)
-    for start in range(0, len(queries), QUERY_BATCH):
-        part = slice(start, start + QUERY_BATCH)
-        best[part] = _nearest_of_batch(pages, queries[part], wants[part], radius[part], k, metric)
-    real = (best.real < np.inf) & (best.real <= radius[:, None])
-    lengths, rows = real.sum(axis=1), best.imag[real].astype(int)
-    values = pages["values"][rows, np.repeat(wants, lengths)]
-    return lengths, best.real[real], pages["ids"][rows], values
+
+    ids: np.ndarray
+    values: np.ndarray
+    rows: np.ndarray
+    features: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    lacks: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, vectors: np.ndarray, values: np.ndarray) -> "Pages":
+        by_id = np.argsort(ids)
+        ids, vectors, values = ids[by_id], vectors[by_id], values[by_id]
+        length = max(MIN_PAGE_ROWS, int(0.6 * np.sqrt(len(ids))))
+        _, leaves = cut_into_cells(vectors, values, length)
+        pages = [leaf[at : at + length] for leaf in leaves for at in range(0, len(leaf), length)]
+        rows = np.full((len(pages), length), -1)
+        for padded, page in zip(rows, sorted(pages, key=lambda page: page[0])):
+            padded[: len(page)] = page
+        features = np.ascontiguousarray(np.where(rows >= 0, vectors.T[:, rows], np.nan))
+        low, high = np.fmin.reduce(features, axis=2), np.fmax.reduce(features, axis=2)
+        return cls(ids, values, rows, features, low, high, np.isnan(values[rows[:, 0]]).T)
+
+    def nearest(
+        self, queries: np.ndarray, wants: np.ndarray, radius: np.ndarray, k: int, metric: Metric
+    ) -> tuple[np.ndarray, ...]:
+        """Up to k neighbours within the radius: their number per query, distances, ids, values."""
+        best = np.empty((len(queries), k), complex)
+        for start in range(0, len(queries), QUERY_BATCH):
+            part = slice(start, start + QUERY_BATCH)
+            best[part] = self._best(queries[part], wants[part], radius[part], k, metric)
+        is_found = (best.real < np.inf) & (best.real <= radius[:, None])
+        lengths, rows = is_found.sum(axis=1), best.imag[is_found].astype(int)
+        values = self.values[rows, np.repeat(wants, lengths)]
+        return lengths, best.real[is_found], self.ids[rows], values
+
+    def _best(
+        self, queries: np.ndarray, wants: np.ndarray, radius: np.ndarray, k: int, metric: Metric
+    ) -> np.ndarray:
+        """Open each query's pages from the nearest on, until the next cannot hold a neighbour.
+
+        A candidate is the complex number (distance, row), as those sort by distance and then id.
+        """
+        features, (n_pages, length) = range(queries.shape[1]), self.rows.shape
+        gaps = (_gap(queries[:, j, None], self.low[j], self.high[j]) for j in features)
+        bounds = np.where(self.lacks[wants], np.inf, _distance(gaps, metric))
+        order = np.argsort(bounds, axis=1, kind="stable")
+        best = np.full((len(queries), k), complex(np.inf, 0))
+        active, opened = np.arange(len(queries)), 0
+        while opened < n_pages:
+            kth, page = best[active, k - 1], order[active, opened]
+            bound = bounds[active, page]
+            # Equally near pages come by their lowest id, so a huge tie ends after a few of them.
+            loses_tie = (bound == kth.real) & (self.rows[page, 0] > kth.imag)
+            is_in_reach = _worth_opening(bound, np.minimum(kth.real, radius[active]), metric)
+            if not (active := active[is_in_reach & ~loses_tie]).size:
+                break
+            wave = min(2 + 2 * k // length + opened // 3, 1 + MAX_PAIRS // (active.size * length))
+            pages = order[active, opened : opened + wave]
+            gaps = (self.features[j][pages] - queries[active, j, None, None] for j in features)
+            candidates = np.empty((*pages.shape, length), complex)
+            candidates.real, candidates.imag = _distance(gaps, metric), self.rows[pages]
+            candidates[np.isinf(bounds[active[:, None], pages])] = np.inf
+            pooled = np.hstack([best[active], candidates.reshape(active.size, -1)])
+            pooled.partition(k - 1, axis=1)
+            best[active], opened = pooled[:, :k], opened + wave
+        return np.sort(best, axis=1)

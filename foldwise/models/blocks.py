@@ -23,15 +23,17 @@ from foldwise.functions.arrays import as_matrix
 from foldwise.models.base import FOLD_SCORES, Folds
 from foldwise.session import materialize, task_count
 
-BLOCK_ROWS = 32_768
+BLOCK_ROWS = 65_536
 BLOCK_VALUES = 1_000_000
 MIN_PARTITION_ROWS = 4096
-MAX_PARTITION_ROWS = 64 * BLOCK_ROWS
+MAX_PARTITION_ROWS = 32 * BLOCK_ROWS
 PARTITIONS_PER_WAVE = 8
 ENOUGH_PARTITIONS = 4096
 MERGE_FAN_IN = 32
 REPEATED_VALUES = 4_000_000
 CACHES_PER_CHECKPOINT = 4
+MAX_COPIED_ROWS = 250_000
+COPIED_ROWS_PER_RIVAL = 32_000
 NO_FOLD = -1
 _PARTS = StructType().add("part", LongType()).add("payload", BinaryType())
 
@@ -248,16 +250,21 @@ def _scored_fold(
     )
 
 
+def is_worth_copying(folds: Folds, n_candidates: int) -> bool:
+    """Many fits on few rows are best split by fit, and few fits on many rows by row."""
+    return folds.n_rows <= min(MAX_COPIED_ROWS, COPIED_ROWS_PER_RIVAL * max(n_candidates - 1, 1))
+
+
 def block_fold_scores(
     folds: Folds, groups: Sequence[tuple[Sequence[int], Train]], values_per_row: int
 ) -> DataFrame:
     """Cross-validate groups of candidates, each given by their numbers and one way to train them.
 
-    A sample within one block is copied to a task per group and fold, so thousands of small fits
-    run side by side. A larger one is split by rows, and a group's fits share each scan.
+    A small sample is copied to a task per group and fold, so that thousands of small fits run side
+    by side. A larger one is split by rows, and a group's fits share each scan.
     """
     fold_numbers = range(folds.n_folds)
-    if folds.n_rows <= BLOCK_ROWS:
+    if is_worth_copying(folds, sum(len(candidates) for candidates, _ in groups)):
         tasks = [(*group, fold_no) for group in groups for fold_no in fold_numbers]
 
         def run_task(rows: pa.Table) -> pa.Table:

@@ -21,11 +21,10 @@ from foldwise.functions.nearest import (
     RARE_CELL,
     Cells,
     Metric,
+    Pages,
     cells_to_visit,
     cut_into_cells,
     home_cells,
-    into_pages,
-    nearest_in_pages,
 )
 from foldwise.operators.joins import LookupTable, meet_in_cells
 from foldwise.session import fits_broadcast, materialize, task_count
@@ -90,14 +89,15 @@ class NeighborIndex:
     @cached_property
     def _pages(self) -> Broadcast:
         pages = _pages_of(self.points.toArrow(), self.n_features, self.n_values)
-        return self.points.sparkSession.sparkContext.broadcast(pages)
+        return self.points.sparkSession.sparkContext.broadcast(tuple(pages))
 
     def _search_in_place(self, rows: DataFrame, metric: Metric) -> DataFrame:
-        pages, k = self._pages, self.k
+        arrays, k = self._pages, self.k
 
         @F.arrow_udf(NEIGHBORS)
         def nearest(vectors: pa.Array, wants: pa.Array) -> pa.Array:
-            return _answers(pages.value, vectors, wants, np.full(len(wants), np.inf), k, metric)
+            anywhere = np.full(len(wants), np.inf)
+            return _answers(Pages(*arrays.value), vectors, wants, anywhere, k, metric)
 
         # Not deterministic in Spark's eyes, so that later filters do not repeat the search.
         found = nearest.asNondeterministic()(*QUERY)
@@ -164,14 +164,14 @@ def _router(cells: Cells, metric: Metric, widen: bool) -> Callable[..., Column]:
     return route
 
 
-def _pages_of(points: pa.Table, n_features: int, n_values: int) -> dict:
+def _pages_of(points: pa.Table, n_features: int, n_values: int) -> Pages:
     vectors, values = as_matrix(points["vector"], n_features), as_matrix(points["values"], n_values)
-    return into_pages(points["id"].to_numpy(), vectors, values)
+    return Pages.of(points["id"].to_numpy(), vectors, values)
 
 
 def _answers(
-    pages: dict, vectors: pa.Array, wants: pa.Array, radius: np.ndarray, k: int, metric: Metric
+    pages: Pages, vectors: pa.Array, wants: pa.Array, radius: np.ndarray, k: int, metric: Metric
 ) -> pa.ListArray:
-    queries = as_matrix(vectors, len(pages["features"]))
-    lengths, *fields = nearest_in_pages(pages, queries, wants.to_numpy(), radius, k, metric)
+    queries = as_matrix(vectors, len(pages.features))
+    lengths, *fields = pages.nearest(queries, wants.to_numpy(), radius, k, metric)
     return as_lists(lengths, pa.StructArray.from_arrays(fields, ["distance", "id", "value"]))

@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from foldwise.models.base import Classifier
 from foldwise.operators.metrics import RATES, THRESHOLDS, threshold_table
@@ -11,14 +12,21 @@ from foldwise.sources.csv_files import export_csv
 from foldwise.tuning.comparing import side_by_side
 
 
+def _folder_name(text: Column) -> Column:
+    """A name that any file system accepts, and that differs wherever the texts differ."""
+    readable = F.substring(F.regexp_replace(text, r"\W+", "_"), 1, 60)
+    return F.concat_ws("-", readable, F.substring(F.md5(text), 1, 16))
+
+
 def report_thresholds(
     scored: DataFrame, output: str, thresholds: Sequence[float] = THRESHOLDS
 ) -> DataFrame:
     """Publish one threshold CSV per ``model_name``, in place of the earlier ones."""
     table = threshold_table(scored, ["model_name"], thresholds)
     table = materialize(table.select("model_name", "threshold", *RATES))
-    by_model = table.repartition(task_count(scored.sparkSession), "model_name")
-    export_csv(by_model.sortWithinPartitions("model_name", "threshold"), output, ["model_name"])
+    named = table.withColumn("model", _folder_name(F.col("model_name")))
+    by_model = named.repartition(task_count(scored.sparkSession), "model")
+    export_csv(by_model.sortWithinPartitions("model", "threshold"), output, ["model"])
     return table
 
 

@@ -45,7 +45,8 @@ def read_csv(
 
     A file whose fields may span lines is read by one task. Turn ``multi_line`` off to split it.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    # Unless told otherwise, the reader takes a NUL character next to a quote for an escape.
+    reader = spark.read.options(**_DIALECT, charToEscapeQuoteEscaping='"', multiLine=multi_line)
     raw = reader.csv(path, enforceSchema=False, mode="FAILFAST")
     names = raw.columns
     added = [row_id] if row_id and row_id not in names else []

@@ -140,7 +140,7 @@ def test_fits_that_share_scans_equal_single_fits(spark, monkeypatch, name):
     alone = classifier.fit_each(folds.rows.where("fold_no = 0"), candidates)
     expected = [np.sort(_scores(spark, model, table[table.fold_no == 1])) for model in alone]
     np.testing.assert_allclose(second_fold(), np.ravel(expected), atol=1e-7)
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 300)
+    monkeypatch.setattr(blocks, "MAX_COPIED_ROWS", 0)
     np.testing.assert_allclose(second_fold(), np.ravel(expected), atol=1e-7)
 
 

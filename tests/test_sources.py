@@ -1,6 +1,7 @@
 """CSV files, published results and the shared folder."""
 
 import math
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -43,6 +44,15 @@ def test_an_export_replaces_the_earlier_one_and_spares_other_files(spark, tmp_pa
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_any_text_and_number_survives_an_export(spark, tmp_path):
+    draw, pieces = random.Random(0), [*'a ,"\\\n\r\t#\0\x1a\x85\ufeff\u2028\uffff', "🚢", '""']
+    texts = ["".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(5000)]
+    rows = [(text, n, math.exp(draw.uniform(-740, 700))) for n, text in enumerate(texts)]
+    schema = "text string, id int, number double"
+    export_csv(local_table(spark, rows, schema), str(tmp_path))
+    assert rows_of(read_export(spark, str(tmp_path), schema), "id") == rows
+
+
 def test_a_run_that_fails_leaves_the_earlier_result_in_force(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         latest(spark, str(tmp_path))
@@ -56,12 +66,14 @@ def test_a_run_that_fails_leaves_the_earlier_result_in_force(spark, tmp_path):
 def test_each_model_gets_one_sorted_threshold_file(spark, tmp_path):
     schema = "model_name string, label int, score double"
     report_thresholds(local_table(spark, [("old", 1, 0.5)], schema), str(tmp_path))
-    scored = local_table(spark, [("a/b", 1, 0.5), ("A/b", 0, 0.5)], schema)
+    names = ["a/b", "A/b", "a b", "", "é" * 999]
+    scored = local_table(spark, [(name, 1, 0.5) for name in names], schema)
     report_thresholds(scored, str(tmp_path), thresholds=[0.9, 0.1, 0.5])
-    written = list(Path(urlparse(latest(spark, str(tmp_path))).path).glob("*/*.csv"))
-    assert len(written) == 2
-    for table in map(pd.read_csv, written):
-        assert list(table) == ["threshold", "precision", "recall", "f1", "accuracy"]
+    written = Path(urlparse(latest(spark, str(tmp_path))).path).glob("*/*.csv")
+    tables = [pd.read_csv(path, keep_default_na=False) for path in written]
+    assert sorted(table.model_name[0] for table in tables) == sorted(names)
+    for table in tables:
+        assert list(table) == ["model_name", "threshold", "precision", "recall", "f1", "accuracy"]
         assert list(table.threshold) == [0.1, 0.5, 0.9]
 
 
