@@ -98,7 +98,6 @@ class KnnImputer(Learner):
         points = frame.select(
             column(self.id_column).cast("bigint").alias("id"),
             feature_vector(self.columns).alias("vector"),
-        ).withColumn("values", F.col("vector"))
-        width = len(self.columns)
-        donors = NeighborIndex.build(points, self.k, n_features=width, n_values=width)
+        )
+        donors = NeighborIndex.build(points, self.k, len(self.columns))
         return ImputerModel(list(self.columns), donors, means, self.exact)

@@ -6,9 +6,10 @@ distance. The lists from all its visits are merged. The result is exact, with ti
 lower id. Points that fit the broadcast threshold are searched where the queries lie instead.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,9 @@ SAMPLE_ROWS_PER_CELL = 128
 
 @dataclass
 class NeighborIndex:
-    """Points to search: ``id``, ``vector`` and ``values``, the arrays with NaN for what is missing.
+    """Points to search: an ``id``, a ``vector`` and the ``values`` to offer, NaN where missing.
 
+    With ``n_values`` of 0 the points have no such column and offer their own features.
     A query has a ``_vector`` and ``_wants``, the position of the value that it needs from its
     neighbours. The answer ``_neighbors`` lists up to k (distance, id, value), nearest first.
     """
@@ -52,18 +54,17 @@ class NeighborIndex:
     n_values: int
 
     @classmethod
-    def build(cls, points: DataFrame, k: int, n_features: int, n_values: int) -> "NeighborIndex":
+    def build(cls, points: DataFrame, k: int, n_features: int, n_values: int = 0) -> Self:
         """Keep the k lowest ids of each set of equal points, as no other can ever be a neighbour.
 
         Spark applies that limit before the shuffle too, so heavy repeats never gather in one task.
         """
         if k < 1:
             raise ValueError(f"k must be at least 1, not {k}")
-        lacks = ", ".join(f"isnan(values[{place}])" for place in range(n_values))
+        lacks = [F.expr(f"isnan(values[{place}])") for place in range(n_values)]
         # The hash comes first because sorting by it is far cheaper than comparing arrays.
-        keys = F.xxhash64("vector"), "vector", F.expr(f"array({lacks})")
-        equal = Window.partitionBy(*keys).orderBy("id")
-        copies = points.select("id", "vector", "values", F.row_number().over(equal).alias("copy"))
+        equal = Window.partitionBy(F.xxhash64("vector"), "vector", *lacks).orderBy("id")
+        copies = points.withColumn("copy", F.row_number().over(equal))
         kept = materialize(copies.where(f"copy <= {k}").drop("copy"))
         return cls(kept, k, kept.count(), n_features, n_values)
 
@@ -113,18 +114,18 @@ class NeighborIndex:
         sample = self.points.sample(n_sampled / max(self.n_points, n_sampled), seed=0).toArrow()
         per_cell = n_sampled / n_cells
         cells, _ = cut_into_cells(
-            as_matrix(sample["vector"], n_features),
-            as_matrix(sample["values"], n_values),
+            *_matrices(sample, n_features, n_values),
             cell_rows=int(1.4 * per_cell),
             min_rows=int(per_cell / 2),
         )
 
-        @F.arrow_udf("int")
-        def home(vectors: pa.Array, values: pa.Array) -> pa.Array:
-            found = home_cells(cells, as_matrix(vectors, n_features), as_matrix(values, n_values))
-            return pa.array(found, pa.int32())
+        def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                homes = home_cells(cells, *_matrices(batch, n_features, n_values))
+                yield batch.append_column("cell", pa.array(homes, pa.int32()))
 
-        placed = materialize(self.points.withColumn("cell", home("vector", "values")))
+        schema = ", ".join([*map(" ".join, self.points.dtypes), "cell int"])
+        placed = materialize(self.points.mapInArrow(with_cells, schema))
         return cells, placed, dict(placed.groupBy("cell").count().collect())
 
     def _visit(self, found: DataFrame, metric: Metric, widen: bool) -> DataFrame:
@@ -164,9 +165,13 @@ def _router(cells: Cells, metric: Metric, widen: bool) -> Callable[..., Column]:
     return route
 
 
+def _matrices(points: pa.Table, n_features: int, n_values: int) -> tuple[np.ndarray, np.ndarray]:
+    vectors = as_matrix(points["vector"], n_features)
+    return vectors, as_matrix(points["values"], n_values) if n_values else vectors
+
+
 def _pages_of(points: pa.Table, n_features: int, n_values: int) -> Pages:
-    vectors, values = as_matrix(points["vector"], n_features), as_matrix(points["values"], n_values)
-    return Pages.of(points["id"].to_numpy(), vectors, values)
+    return Pages.of(points["id"].to_numpy(), *_matrices(points, n_features, n_values))
 
 
 def _answers(

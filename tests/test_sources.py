@@ -45,6 +45,7 @@ def test_an_export_replaces_the_earlier_one_and_spares_other_files(spark, tmp_pa
 
 
 def test_any_text_and_number_survives_an_export(spark, tmp_path):
+    # The garbled texts are made up for the test.
     draw, pieces = random.Random(0), [*'a ,"\\\n\r\t#\0\x1a\x85\ufeff\u2028\uffff', "🚢", '""']
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(5000)]
     rows = [(text, n, math.exp(draw.uniform(-740, 700))) for n, text in enumerate(texts)]
