@@ -33,12 +33,14 @@ class Metric(NamedTuple):
 
 
 class Cells(NamedTuple):
-    """Nested boxes, one tree per pattern of missing values. Leaves are cells; right is left + 1."""
+    """Nested boxes whose leaves are the cells. Box i is the root for ``patterns[i]``.
+
+    A box sends points up to ``cut`` on its ``axis`` to box ``left`` and the others to the next box.
+    """
 
-    low: np.ndarray
-    high: np.ndarray
-    left: np.ndarray
     axis: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
     patterns: np.ndarray
 
 
@@ -97,23 +99,21 @@ def cut_into_cells(
     patterns, pattern_of = _patterns(vectors, values)
     common = np.flatnonzero(np.bincount(pattern_of) >= min_rows)
     members = [np.flatnonzero(pattern_of == pattern) for pattern in common]
-    everywhere = np.full(vectors.shape[1], np.inf)
-    low, high = [-everywhere] * len(members), [everywhere] * len(members)
-    left, axes, leaves = [], [], []
+    axes, cuts, left, leaves = [], [], [], []
     for box, rows in enumerate(members):
         members[box] = None
-        cut = _median_cut(vectors[rows]) if len(rows) > cell_rows else None
-        left.append(len(members) if cut else -1)
-        axes.append(cut[0] if cut else 0)
-        if cut is None:
+        found = _median_cut(vectors[rows]) if len(rows) > cell_rows else None
+        axis, cut = found or (0, 0.0)
+        axes.append(axis)
+        cuts.append(cut)
+        left.append(len(members) if found else -1)
+        if found:
+            goes_left = vectors[rows, axis] <= cut
+            members += [rows[goes_left], rows[~goes_left]]
+        else:
             leaves.append(rows)
-            continue
-        on_axis, goes_left = np.arange(len(everywhere)) == cut[0], vectors[rows, cut[0]] <= cut[1]
-        members += [rows[goes_left], rows[~goes_left]]
-        low += [low[box], np.where(on_axis, cut[1], low[box])]
-        high += [np.where(on_axis, cut[1], high[box]), high[box]]
-    low, high = (np.reshape(ends, (-1, len(everywhere))).T.copy() for ends in (low, high))
-    return Cells(low, high, np.array(left, int), np.array(axes, int), patterns[common]), leaves
+    boxes = np.array(axes, np.int32), np.array(cuts), np.array(left, np.int32)
+    return Cells(*boxes, patterns[common]), leaves
 
 
 def home_cells(cells: Cells, vectors: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -124,8 +124,8 @@ def home_cells(cells: Cells, vectors: np.ndarray, values: np.ndarray) -> np.ndar
     box = box[pattern_of]
     moving = np.flatnonzero(box != RARE_CELL)
     while (moving := moving[cells.left[box[moving]] >= 0]).size:
-        axis, left = cells.axis[box[moving]], cells.left[box[moving]]
-        box[moving] = left + (vectors[moving, axis] > cells.high[axis, left])
+        at = box[moving]
+        box[moving] = cells.left[at] + (vectors[moving, cells.axis[at]] > cells.cut[at])
     return box
 
 
@@ -134,23 +134,26 @@ def cells_to_visit(
 ) -> tuple[np.ndarray, np.ndarray]:
     """(query, cell) pairs by query: the cells that it touches or, given a radius, the others."""
     width = queries.shape[1]
-    pending = [np.nonzero(cells.patterns[:, width + wants].T)]
-    found = []
+    query, root = np.nonzero(cells.patterns[:, width + wants].T)
+    no_gaps = np.where(cells.patterns[root, :width], 0 * queries[query], np.nan)
+    pending, found = [(query, root, no_gaps)], []
     while pending:
-        query, box = pending.pop()
-        gaps = (
-            _gap(queries[query, j], cells.low[j, box], cells.high[j, box]) for j in range(width)
-        )
-        bound = _distance(gaps, metric)
+        query, box, gaps = pending.pop()
+        bound, is_cell = _distance(gaps.T, metric), cells.left[box] < 0
         near = bound == 0 if radius is None else _worth_opening(bound, radius[query], metric)
-        is_cell = cells.left[box] < 0
-        arrived = near & is_cell & ((bound > 0) == (radius is not None))
+        arrived = near & is_cell & (radius is None or bound > 0)
         found.append(np.stack([query[arrived], box[arrived]]))
-        query, left = query[near & ~is_cell], cells.left[box[near & ~is_cell]]
-        if len(query) > MAX_PAIRS:
-            pending += [(query, left), (query, left + 1)]
-        elif len(query):
-            pending.append((np.tile(query, 2), np.concatenate([left, left + 1])))
+
+        query, box, gaps = (part[near & ~is_cell] for part in (query, box, gaps))
+        # The half that a query faces is as near as the whole box; the other lies beyond the cut.
+        past_cut, far_gaps = queries[query, cells.axis[box]] - cells.cut[box], gaps.copy()
+        far_gaps[np.arange(len(box)), cells.axis[box]] = past_cut
+        facing = query, cells.left[box] + (past_cut > 0), gaps
+        beyond = query, cells.left[box] + ~(past_cut > 0), far_gaps
+        if gaps.size > MAX_PAIRS:
+            pending += [facing, beyond]
+        elif gaps.size:
+            pending.append(tuple(map(np.concatenate, zip(facing, beyond))))
     query, cell = np.hstack(found)
     order = np.argsort(query, kind="stable")
     return query[order], cell[order]

@@ -3,9 +3,10 @@
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -15,7 +16,8 @@ from foldwise.session import fits_broadcast, local_table, task_count
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 20_000
 HOT_KEY_PROBE = 0.01
-VISITORS_PER_TASK = 50_000
+SALTS_PER_TASK = 4
+MIN_VISITORS_PER_TASK = 50_000
 HOSTS_PER_TASK = 1_000_000
 
 
@@ -31,8 +33,7 @@ def _bytes_sql(value: str, kind: DataType) -> str:
     return "8L"
 
 
-def _row_hash_sql(frame: DataFrame) -> str:
-    names = [name for name, kind in frame.dtypes if "map<" not in kind and "variant" not in kind]
+def _hash_sql(names: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, names))})"
 
 
@@ -46,7 +47,7 @@ class LookupTable:
     n_bytes: int
 
     @classmethod
-    def of(cls, frame: DataFrame, keys: Sequence[str]) -> "LookupTable":
+    def of(cls, frame: DataFrame, keys: Sequence[str]) -> Self:
         """Measure a table. It is computed again when joined, so materialize a costly one first."""
         row_bytes = " + ".join(_bytes_sql(quoted(f.name), f.dataType) for f in frame.schema)
         size = frame.selectExpr("count(*)", f"coalesce(sum(8L + {row_bytes}), 0)").first()
@@ -63,21 +64,32 @@ class LookupTable:
         same_key = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in renamed.items())
         if fits_broadcast(rows.sparkSession, self.n_bytes):
             return rows.join(F.broadcast(table), F.expr(same_key), how).drop(*renamed.values())
-
-        types = {key: rows.schema[key].dataType.simpleString() for key in self.keys}
-        row_key = f"xxhash64({', '.join(map(quoted, self.keys))})"
-        table_key = ", ".join(f"try_cast({renamed[key]} AS {types[key]})" for key in self.keys)
-        hot = ", ".join(f"{key}L" for key in _hot_keys(rows, row_key)) or "NULL"
-        salts = task_count(rows.sparkSession)
-        salted = rows.selectExpr(
-            "*", f"if({row_key} IN ({hot}), pmod({_row_hash_sql(rows)}, {salts}), 0) AS _salt"
-        )
-        last_copy = f"if(xxhash64({table_key}) IN ({hot}), {salts - 1}L, 0L)"
-        copies = table.selectExpr("*", f"explode(sequence(0L, {last_copy})) AS _copy")
-        joined = salted.join(copies.hint("merge"), F.expr(f"{same_key} AND _salt = _copy"), how)
+        if hot_keys := _hot_keys(rows, _hash_sql(self.keys)):
+            rows, table = _salted(rows, table, renamed, hot_keys)
+            same_key += " AND _salt = _copy"
+        joined = rows.join(table.hint("merge"), F.expr(same_key), how)
         return joined.drop("_salt", "_copy", *renamed.values())
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, key_names: Mapping[str, str], hot_keys: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Give the rows of hot keys a ``_salt``, and the table a ``_copy`` of those keys per salt.
+
+    The salt is the partition that a row comes from, which spreads even identical rows and is the
+    same when a task is retried.
+    """
+    n_salts, types = SALTS_PER_TASK * task_count(rows.sparkSession), dict(rows.dtypes)
+    hot = ", ".join(f"{key}L" for key in hot_keys)
+    as_in_rows = ", ".join(f"try_cast({own} AS {types[key]})" for key, own in key_names.items())
+    salt = f"if({_hash_sql(key_names)} IN ({hot}), spark_partition_id() % {n_salts}, 0)"
+    copies = f"sequence(0, if(xxhash64({as_in_rows}) IN ({hot}), {n_salts - 1}, 0))"
+    return (
+        rows.withColumn("_salt", F.expr(salt)),
+        table.withColumn("_copy", F.explode(F.expr(copies))),
+    )
+
+
 def _hot_keys(rows: DataFrame, key_hash: str) -> list[int]:
     """Hashes of the most frequent keys. They steer the salting only, never the result."""
     counts = rows.sample(HOT_KEY_PROBE, seed=0).groupBy(F.expr(key_hash)).count()
@@ -101,8 +113,9 @@ def meet_in_cells(
     pieces, n_tasks, n_rows = [], 0, 0
     for cell, n_visitors in visitors.groupBy("cell").count().collect():
         if cell in host_rows:
-            salts = math.ceil(n_visitors / VISITORS_PER_TASK)
             chunks = math.ceil(host_rows[cell] / HOSTS_PER_TASK)
+            # With at least as many visitors as hosts in a task, copying hosts never dominates.
+            salts = math.ceil(n_visitors / max(MIN_VISITORS_PER_TASK, host_rows[cell] / chunks))
             pieces.append((cell, n_tasks, salts, chunks))
             n_tasks += salts * chunks
             n_rows += n_visitors * chunks + host_rows[cell] * salts
@@ -113,14 +126,14 @@ def meet_in_cells(
     layout = LookupTable(table, ["cell"], n_rows=len(pieces), n_bytes=40 * len(pieces))
     partitions = min(n_tasks, max(task_count(spark), n_rows // HOSTS_PER_TASK))
 
-    def dealt(side: DataFrame, copies: str, task: str):
+    def dealt(side: DataFrame, copies: str, task: str) -> GroupedData:
         copied = layout.attach(side, "inner").selectExpr(
             "*", f"explode(sequence(0, {copies} - 1)) AS _piece"
         )
         tasks = copied.selectExpr(*map(quoted, side.columns), f"int(_first + {task}) AS task")
         return tasks.repartitionById(partitions, "task").groupBy("task")
 
-    by_visitor = f"pmod({_row_hash_sql(visitors)}, _salts) * _chunks + _piece"
-    by_host = f"_piece * _chunks + pmod({_row_hash_sql(hosts)}, _chunks)"
+    by_visitor = f"pmod({_hash_sql(visitors.columns)}, _salts) * _chunks + _piece"
+    by_host = f"_piece * _chunks + pmod({_hash_sql(hosts.columns)}, _chunks)"
     met = dealt(visitors, "_chunks", by_visitor).cogroup(dealt(hosts, "_salts", by_host))
     return met.applyInArrow(meet, schema)

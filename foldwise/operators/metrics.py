@@ -28,6 +28,7 @@ RATES = ("precision", "recall", "f1", "accuracy")
 RATE_DECIMALS = 2
 PROBABILITY_FLOOR = 1e-7
 SCORES_PER_WINDOW = 200_000
+RANGES_PER_TASK = 4
 SKETCH_POINTS = 1000
 
 
@@ -192,21 +193,38 @@ def best_thresholds(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _merge_wins(tallies: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Merge ordered tallies into one, adding the pairs that positives win across tallies."""
-    earlier = Window.partitionBy(*map(column, by) if by else [F.lit(0)]).orderBy(order)
+def _wins_within(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's positives and negatives, and the pairs of them that the positive wins."""
+    earlier = Window.partitionBy(*map(column, by)).orderBy("score")
     below = F.sum("negatives").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (
         tallies.withColumn("below", below)
         .groupBy(*map(column, by))
         .agg(
-            F.expr("coalesce(sum(positives), 0) AS positives"),
-            F.expr("coalesce(sum(negatives), 0) AS negatives"),
-            F.expr("sum(wins + double(positives) * coalesce(below, 0)) AS wins"),
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+            F.expr("sum(positives * (coalesce(below, 0) + negatives / 2)) AS wins"),
         )
     )
 
 
+def _merge_ranges(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge each group's few ranges. A positive also beats all negatives of the ranges below."""
+    wins = """aggregate(
+        sort_array(collect_list(struct(range, positives, negatives, wins))),
+        struct(0D AS below, 0D AS wins),
+        (sum, one) -> struct(
+            sum.below + one.negatives AS below,
+            sum.wins + one.wins + one.positives * sum.below AS wins
+        )
+    ).wins AS wins"""
+    return ranges.groupBy(*map(column, by)).agg(
+        F.expr("coalesce(sum(positives), 0) AS n_positive"),
+        F.expr("coalesce(sum(negatives), 0) AS n_negative"),
+        F.expr(wins),
+    )
+
+
 def auc_from_tallies(
     tallies: DataFrame, by: Sequence[str] = (), group_rows: int | None = None
 ) -> DataFrame:
@@ -216,21 +234,14 @@ def auc_from_tallies(
     then between the ranges. A caller who knows that no group exceeds ``group_rows`` can say so;
     small groups need no ranges.
     """
-    tallies = tallies.withColumn("wins", F.expr("double(positives) * negatives / 2"))
-    order = "score"
+    bounds = []
     if group_rows is None or group_rows > SCORES_PER_WINDOW:
-        tallies = materialize(tallies)
-        n_ranges = 4 * task_count(tallies.sparkSession)
+        tallies, n_ranges = materialize(tallies), RANGES_PER_TASK * task_count(tallies.sparkSession)
         shares = [step / n_ranges for step in range(1, n_ranges)]
-        bounds = tallies.approxQuantile("score", shares, 0.25 / n_ranges)
-        tallies = _merge_wins(with_range(tallies, "score", bounds, "range"), [*by, "range"], order)
-        order = "range"
-    return _merge_wins(tallies, by, order).select(
-        *map(column, by),
-        F.col("positives").alias("n_positive"),
-        F.col("negatives").alias("n_negative"),
-        F.expr("try_divide(wins, double(positives) * negatives) AS auc"),
-    )
+        bounds = tallies.approxQuantile("score", shares, relativeError=0.25 / n_ranges)
+    ranges = _wins_within(with_range(tallies, "score", bounds, "range"), [*by, "range"])
+    auc = F.expr("try_divide(wins, double(n_positive) * n_negative)")
+    return _merge_ranges(ranges, by).withColumn("auc", auc).drop("wins")
 
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = (), group_rows: int | None = None) -> DataFrame:

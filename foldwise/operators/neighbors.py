@@ -28,13 +28,13 @@ from foldwise.functions.nearest import (
     home_cells,
 )
 from foldwise.operators.joins import LookupTable, meet_in_cells
-from foldwise.session import fits_broadcast, materialize, task_count
+from foldwise.session import fits_broadcast, materialize, spread_out, task_count
 
 NEIGHBORS = "array<struct<distance: double, id: bigint, value: double>>"
 QUERY = ["_vector", "_wants"]
 CELL_ROWS = 65_536
-MAX_CELLS = 65_536
-MAX_SAMPLE_ROWS = 16 * MAX_CELLS
+MAX_CELLS = 500_000
+MAX_SAMPLE_ROWS = 8 * MAX_CELLS
 SAMPLE_ROWS_PER_CELL = 128
 
 
@@ -102,7 +102,7 @@ class NeighborIndex:
 
         # Not deterministic in Spark's eyes, so that later filters do not repeat the search.
         found = nearest.asNondeterministic()(*QUERY)
-        return rows.repartition(task_count(rows.sparkSession)).withColumn("_neighbors", found)
+        return spread_out(rows).withColumn("_neighbors", found)
 
     @cached_property
     def _partitioned(self) -> tuple[Cells, DataFrame, dict[int, int]]:
@@ -139,7 +139,7 @@ class NeighborIndex:
             return queries.select(QUERY).append_column("_neighbors", answers)
 
         radius = F.expr(f"coalesce(get(_neighbors, {k - 1}).distance, double('Infinity'))")
-        route = _router(cells, metric, widen)(*QUERY, "radius")
+        route = _router(cells, n_features, metric, widen)(*QUERY, "radius")
         if not widen and RARE_CELL in sizes:
             route = F.array_append(route, RARE_CELL)
         routed = materialize(found.withColumn("radius", radius).withColumn("cells", route))
@@ -155,10 +155,10 @@ class NeighborIndex:
         return lists.groupBy(*QUERY).agg(F.expr(merged))
 
 
-def _router(cells: Cells, metric: Metric, widen: bool) -> Callable[..., Column]:
+def _router(cells: Cells, n_features: int, metric: Metric, widen: bool) -> Callable[..., Column]:
     @F.arrow_udf("array<int>")
     def route(vectors: pa.Array, wants: pa.Array, radius: pa.Array) -> pa.Array:
-        queries, within = as_matrix(vectors, len(cells.low)), radius.to_numpy() if widen else None
+        queries, within = as_matrix(vectors, n_features), radius.to_numpy() if widen else None
         query, cell = cells_to_visit(cells, queries, wants.to_numpy(), within, metric)
         return as_lists(np.bincount(query, minlength=len(queries)), pa.array(cell, pa.int32()))
 

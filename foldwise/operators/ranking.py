@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.values import column
 from foldwise.operators.joins import LookupTable
-from foldwise.session import materialize
+from foldwise.session import local_table, materialize
 
 
 def numbered(
@@ -43,20 +44,34 @@ def numbered_as_stored(
     Only the lengths of the runs are summed across tasks.
     """
     placed = materialize(frame.withColumn("_slot", F.monotonically_increasing_id()))
-    keys = [*map(column, by), *map(column, run)]
-    group = Window.partitionBy(*map(column, by) if by else [F.lit(0)])
+    lengths = placed.groupBy(*map(column, [*by, *run])).agg(
+        F.count("*").alias("_rows"), F.max("_slot").alias("_last")
+    )
+    shifts = _shifts_within_groups(lengths, run, by) if by else _shifts(lengths, run)
+    shifted = shifts.attach(placed).withColumn(name, F.expr("_slot + _shift"))
+    shifted = shifted.withColumnRenamed("_size", size) if size else shifted
+    return shifted.drop("_slot", "_shift", "_size")
+
+
+def _shifts(lengths: DataFrame, run: Sequence[str]) -> LookupTable:
+    """What turns each run's slots into positions. There is one run per task or file split."""
+    runs, shifts = sorted(lengths.collect()), []
+    through_run = list(accumulate(n_rows for *_, n_rows, _ in runs))
+    for (*key, _, last_slot), position in zip(runs, through_run):
+        shifts.append((*key, position - last_slot, through_run[-1]))
+    schema = f"{lengths.select(*map(column, run)).schema.toDDL()}, _shift bigint, _size bigint"
+    return LookupTable.of(local_table(lengths.sparkSession, shifts, schema), run)
+
+
+def _shifts_within_groups(lengths: DataFrame, run: Sequence[str], by: Sequence[str]) -> LookupTable:
+    group = Window.partitionBy(*map(column, by))
     through_run = F.sum("_rows").over(group.orderBy(*map(column, run)))
-    shifts = (
-        placed.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), F.max("_slot").alias("_last"))
-        .select(
-            *keys,
-            (through_run - F.col("_last")).alias("_shift"),
-            *([F.sum("_rows").over(group).alias(size)] if size else []),
-        )
+    shifts = lengths.select(
+        *map(column, [*by, *run]),
+        (through_run - F.col("_last")).alias("_shift"),
+        F.sum("_rows").over(group).alias("_size"),
     )
-    shifted = LookupTable.of(shifts, [*by, *run]).attach(placed)
-    return shifted.withColumn(name, F.expr("_slot + _shift")).drop("_slot", "_shift")
+    return LookupTable.of(shifts, [*by, *run])
 
 
 def with_range(frame: DataFrame, value: str, bounds: Sequence[float], name: str) -> DataFrame:

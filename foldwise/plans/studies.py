@@ -79,7 +79,7 @@ class Study:
         hits = [decide(F.col("score"), t) == F.col("label") for t in REPORTED_THRESHOLDS]
         tables = [
             metrics.threshold_table(scored).select("threshold", *metrics.RATES),
-            metrics.roc_auc(scored, group_rows=self.data.n_test),
+            metrics.roc_auc(scored),
             scored.agg(F.avg(metrics.cross_entropy()), *[F.avg(hit.cast("int")) for hit in hits]),
         ]
         rates, (area,), ((loss, *accuracies),) = concurrently(spark, lambda t: t.collect(), tables)

@@ -79,6 +79,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, partitions)
 
 
+def spread_out(frame: DataFrame) -> DataFrame:
+    """Ready a table for costly work on each row. One that comes from many files is left alone."""
+    n_tasks = task_count(frame.sparkSession)
+    return frame if len(frame.inputFiles()) >= n_tasks else frame.repartition(n_tasks)
+
+
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether a measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

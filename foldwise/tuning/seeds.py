@@ -22,7 +22,7 @@ from foldwise.operators import metrics
 from foldwise.operators.joins import LookupTable
 from foldwise.operators.neighbors import NeighborIndex
 from foldwise.operators.splits import digest_cutoffs, held_out_quotas, label_counts
-from foldwise.session import local_table, materialize, task_count
+from foldwise.session import local_table, materialize, spread_out
 
 WORD_BITS = 64
 LIST_LENGTH_PER_NEIGHBOR = 4
@@ -109,11 +109,11 @@ def rate_split_seeds(
     spark, labelled = frame.sparkSession, frame.where(is_label(label))
     if not labelled.where(~is_complete(features)).isEmpty():
         raise ValueError("rate_split_seeds: some rows lack a feature; impute them first")
-    rows = labelled.select(
+    rows = spread_out(labelled).select(
         column(id_column).cast("bigint").alias("id"),
         column(label).cast("int").alias("label"),
         feature_vector(features).alias("_vector"),
-    ).repartition(task_count(spark), "id")
+    )
     *sizes, _ = label_counts(labelled, label)
     quotas = held_out_quotas(sizes, test_share)
     n_voters, f1 = min(k, sum(sizes) - sum(quotas)), {}

@@ -23,7 +23,7 @@ def tiny_cells(monkeypatch):
     """Many cells, with both sides of a cell cut into several pieces."""
     monkeypatch.setattr(neighbors, "SAMPLE_ROWS_PER_CELL", 16)
     monkeypatch.setattr(neighbors, "CELL_ROWS", 64)
-    monkeypatch.setattr(joins, "VISITORS_PER_TASK", 60)
+    monkeypatch.setattr(joins, "MIN_VISITORS_PER_TASK", 60)
     monkeypatch.setattr(joins, "HOSTS_PER_TASK", 70)
     monkeypatch.setattr(nearest, "MAX_PAIRS", 50)
 

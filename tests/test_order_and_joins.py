@@ -43,7 +43,8 @@ def test_a_hot_group_is_numbered_by_many_tasks(spark, no_coalescing):
 
 def test_a_hot_key_is_joined_by_many_tasks(spark, no_broadcast, no_coalescing, monkeypatch):
     monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1000)
-    rows = spark.range(30_000).selectExpr("id", "int(array(7, NULL, id)[int(id % 3)]) AS key")
+    rows = spark.range(0, 30_000, numPartitions=8)
+    rows = rows.selectExpr("id", "int(array(7, NULL, id)[int(id % 3)]) AS key")
     table = spark.range(20_000).selectExpr("id AS key", "-id AS value")
     joined = LookupTable.of(table, ["key"]).attach(rows)
     found = to_pandas(joined, "id")
