@@ -12,7 +12,7 @@ import numpy as np
 from foldwise.functions.values import TIE_DECIMALS
 
 RARE_CELL = -1
-"""The cell of points whose pattern of missing values is too rare to get cells of its own."""
+"""The cell of points whose pattern of missing features is too rare to get cells of its own."""
 APPROXIMATE_REACH = 0.75
 MIN_PAGE_ROWS = 16
 QUERY_BATCH = 64
@@ -83,9 +83,9 @@ def _median_cut(vectors: np.ndarray) -> tuple[int, float] | None:
     return axis, middle if values[below] <= middle < values[below + 1] else values[below]
 
 
-def _patterns(vectors: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct patterns of present features and values, and each point's pattern."""
-    present = ~np.isnan(np.hstack([vectors, values]))
+def _patterns(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct patterns of present features, and each point's pattern."""
+    present = ~np.isnan(vectors)
     packed = np.ascontiguousarray(np.packbits(present, axis=1))
     keys = packed.view(f"S{packed.shape[1]}").ravel()
     _, first, pattern_of = np.unique(keys, return_index=True, return_inverse=True)
@@ -93,10 +93,10 @@ def _patterns(vectors: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def cut_into_cells(
-    vectors: np.ndarray, values: np.ndarray, cell_rows: int, min_rows: int = 1
+    vectors: np.ndarray, cell_rows: int, min_rows: int = 1
 ) -> tuple[Cells, list[np.ndarray]]:
     """Halve each pattern's points until cells are small enough. Also gives each cell's points."""
-    patterns, pattern_of = _patterns(vectors, values)
+    patterns, pattern_of = _patterns(vectors)
     common = np.flatnonzero(np.bincount(pattern_of) >= min_rows)
     members = [np.flatnonzero(pattern_of == pattern) for pattern in common]
     axes, cuts, left, leaves = [], [], [], []
@@ -116,10 +116,10 @@ def cut_into_cells(
     return Cells(*boxes, patterns[common]), leaves
 
 
-def home_cells(cells: Cells, vectors: np.ndarray, values: np.ndarray) -> np.ndarray:
+def home_cells(cells: Cells, vectors: np.ndarray) -> np.ndarray:
     """The one cell that each point belongs to."""
     roots = {pattern.tobytes(): root for root, pattern in enumerate(cells.patterns)}
-    patterns, pattern_of = _patterns(vectors, values)
+    patterns, pattern_of = _patterns(vectors)
     box = np.array([roots.get(pattern.tobytes(), RARE_CELL) for pattern in patterns], int)
     box = box[pattern_of]
     moving = np.flatnonzero(box != RARE_CELL)
@@ -130,12 +130,19 @@ def home_cells(cells: Cells, vectors: np.ndarray, values: np.ndarray) -> np.ndar
 
 
 def cells_to_visit(
-    cells: Cells, queries: np.ndarray, wants: np.ndarray, radius: np.ndarray | None, metric: Metric
+    cells: Cells,
+    queries: np.ndarray,
+    needs: np.ndarray | None,
+    radius: np.ndarray | None,
+    metric: Metric,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """(query, cell) pairs by query: the cells that it touches or, given a radius, the others."""
-    width = queries.shape[1]
-    query, root = np.nonzero(cells.patterns[:, width + wants].T)
-    no_gaps = np.where(cells.patterns[root, :width], 0 * queries[query], np.nan)
+    """(query, cell) pairs by query: the cells that it touches or, given a radius, the others.
+
+    ``needs`` may give, per query, a feature that the cell's points must have.
+    """
+    anywhere = np.ones((len(queries), len(cells.patterns)), bool)
+    query, root = np.nonzero(anywhere if needs is None else cells.patterns[:, needs].T)
+    no_gaps = np.where(cells.patterns[root], 0 * queries[query], np.nan)
     pending, found = [(query, root, no_gaps)], []
     while pending:
         query, box, gaps = pending.pop()
@@ -163,7 +170,7 @@ class Pages(NamedTuple):
     """One cell's points in id order, grouped into about sqrt(n) pages of points that lie close.
 
     ``rows`` and ``features`` hold each page's points, padded to equal length with -1 and NaN.
-    ``low`` and ``high`` are each page's box, and ``lacks`` the values that its points do not have.
+    ``lacks`` marks, per value, the points without it. ``low`` and ``high`` are each page's box.
     """
 
     ids: np.ndarray
@@ -173,20 +180,22 @@ class Pages(NamedTuple):
     low: np.ndarray
     high: np.ndarray
     lacks: np.ndarray
+    page_lacks: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, values: np.ndarray) -> "Pages":
         by_id = np.argsort(ids)
         ids, vectors, values = ids[by_id], vectors[by_id], values[by_id]
         length = max(MIN_PAGE_ROWS, int(0.6 * np.sqrt(len(ids))))
-        _, leaves = cut_into_cells(vectors, values, length)
+        _, leaves = cut_into_cells(vectors, length)
         pages = [leaf[at : at + length] for leaf in leaves for at in range(0, len(leaf), length)]
         rows = np.full((len(pages), length), -1)
         for padded, page in zip(rows, sorted(pages, key=lambda page: page[0])):
             padded[: len(page)] = page
         features = np.ascontiguousarray(np.where(rows >= 0, vectors.T[:, rows], np.nan))
         low, high = np.fmin.reduce(features, axis=2), np.fmax.reduce(features, axis=2)
-        return cls(ids, values, rows, features, low, high, np.isnan(values[rows[:, 0]]).T)
+        lacks = np.ascontiguousarray(np.isnan(values.T[:, rows]) | (rows < 0))
+        return cls(ids, values, rows, features, low, high, lacks, lacks.all(axis=2))
 
     def nearest(
         self, queries: np.ndarray, wants: np.ndarray, radius: np.ndarray, k: int, metric: Metric
@@ -210,7 +219,7 @@ class Pages(NamedTuple):
         """
         features, (n_pages, length) = range(queries.shape[1]), self.rows.shape
         gaps = (_gap(queries[:, j, None], self.low[j], self.high[j]) for j in features)
-        bounds = np.where(self.lacks[wants], np.inf, _distance(gaps, metric))
+        bounds = np.where(self.page_lacks[wants], np.inf, _distance(gaps, metric))
         order = np.argsort(bounds, axis=1, kind="stable")
         best = np.full((len(queries), k), complex(np.inf, 0))
         active, opened = np.arange(len(queries)), 0
@@ -227,7 +236,7 @@ class Pages(NamedTuple):
             gaps = (self.features[j][pages] - queries[active, j, None, None] for j in features)
             candidates = np.empty((*pages.shape, length), complex)
             candidates.real, candidates.imag = _distance(gaps, metric), self.rows[pages]
-            candidates[np.isinf(bounds[active[:, None], pages])] = np.inf
+            candidates[self.lacks[wants[active, None], pages]] = np.inf
             pooled = np.hstack([best[active], candidates.reshape(active.size, -1)])
             pooled.partition(k - 1, axis=1)
             best[active], opened = pooled[:, :k], opened + wave

@@ -17,8 +17,10 @@ MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 20_000
 HOT_KEY_PROBE = 0.01
 SALTS_PER_TASK = 4
-MIN_VISITORS_PER_TASK = 50_000
 HOSTS_PER_TASK = 1_000_000
+MIN_VISITORS_PER_TASK = 10_000
+VISITORS_PER_PARTITION = 50_000
+HOST_COPIES_PER_VISITOR = 8
 
 
 def _bytes_sql(value: str, kind: DataType) -> str:
@@ -110,21 +112,21 @@ def meet_in_cells(
     for one task it is cut by hash, and each visitor still meets each host exactly once.
     """
     spark = visitors.sparkSession
-    pieces, n_tasks, n_rows = [], 0, 0
+    pieces, n_tasks, n_visits = [], 0, 0
     for cell, n_visitors in visitors.groupBy("cell").count().collect():
         if cell in host_rows:
             chunks = math.ceil(host_rows[cell] / HOSTS_PER_TASK)
-            # With at least as many visitors as hosts in a task, copying hosts never dominates.
-            salts = math.ceil(n_visitors / max(MIN_VISITORS_PER_TASK, host_rows[cell] / chunks))
+            worth_a_copy = host_rows[cell] / chunks / HOST_COPIES_PER_VISITOR
+            salts = math.ceil(n_visitors / max(MIN_VISITORS_PER_TASK, worth_a_copy))
             pieces.append((cell, n_tasks, salts, chunks))
             n_tasks += salts * chunks
-            n_rows += n_visitors * chunks + host_rows[cell] * salts
+            n_visits += n_visitors * chunks
     if not pieces:
         return local_table(spark, [], schema)
 
     table = local_table(spark, pieces, "cell int, _first int, _salts int, _chunks int")
     layout = LookupTable(table, ["cell"], n_rows=len(pieces), n_bytes=40 * len(pieces))
-    partitions = min(n_tasks, max(task_count(spark), n_rows // HOSTS_PER_TASK))
+    partitions = min(n_tasks, max(task_count(spark), n_visits // VISITORS_PER_PARTITION))
 
     def dealt(side: DataFrame, copies: str, task: str) -> GroupedData:
         copied = layout.attach(side, "inner").selectExpr(

@@ -6,7 +6,6 @@ distance. The lists from all its visits are merged. The result is exact, with ti
 lower id. Points that fit the broadcast threshold are searched where the queries lie instead.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -14,7 +13,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import as_lists, as_matrix
@@ -107,25 +106,23 @@ class NeighborIndex:
     @cached_property
     def _partitioned(self) -> tuple[Cells, DataFrame, dict[int, int]]:
         """Cells cut from a bounded sample, the points with their ``cell``, and each cell's size."""
-        n_features, n_values = self.n_features, self.n_values
+        n_features = self.n_features
         n_cells = max(task_count(self.points.sparkSession), self.n_points // CELL_ROWS)
         n_cells = min(n_cells, MAX_CELLS, 1 + self.n_points // (4 * SAMPLE_ROWS_PER_CELL))
         n_sampled = min(n_cells * SAMPLE_ROWS_PER_CELL, MAX_SAMPLE_ROWS)
         sample = self.points.sample(n_sampled / max(self.n_points, n_sampled), seed=0).toArrow()
         per_cell = n_sampled / n_cells
         cells, _ = cut_into_cells(
-            *_matrices(sample, n_features, n_values),
+            as_matrix(sample["vector"], n_features),
             cell_rows=int(1.4 * per_cell),
             min_rows=int(per_cell / 2),
         )
 
-        def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                homes = home_cells(cells, *_matrices(batch, n_features, n_values))
-                yield batch.append_column("cell", pa.array(homes, pa.int32()))
+        @F.arrow_udf("int")
+        def home(vectors: pa.Array) -> pa.Array:
+            return pa.array(home_cells(cells, as_matrix(vectors, n_features)), pa.int32())
 
-        schema = ", ".join([*map(" ".join, self.points.dtypes), "cell int"])
-        placed = materialize(self.points.mapInArrow(with_cells, schema))
+        placed = materialize(self.points.withColumn("cell", home("vector")))
         return cells, placed, dict(placed.groupBy("cell").count().collect())
 
     def _visit(self, found: DataFrame, metric: Metric, widen: bool) -> DataFrame:
@@ -133,13 +130,21 @@ class NeighborIndex:
         cells, placed, sizes = self._partitioned
         k, n_features, n_values = self.k, self.n_features, self.n_values
 
+        @F.arrow_udf("array<int>")
+        def cells_of(vectors: pa.Array, wants: pa.Array, radius: pa.Array) -> pa.Array:
+            needs = None if n_values else wants.to_numpy()
+            within = radius.to_numpy() if widen else None
+            queries = as_matrix(vectors, n_features)
+            query, cell = cells_to_visit(cells, queries, needs, within, metric)
+            return as_lists(np.bincount(query, minlength=len(queries)), pa.array(cell, pa.int32()))
+
         def search_cell(queries: pa.Table, points: pa.Table) -> pa.Table:
             pages, radius = _pages_of(points, n_features, n_values), queries["radius"].to_numpy()
             answers = _answers(pages, queries["_vector"], queries["_wants"], radius, k, metric)
             return queries.select(QUERY).append_column("_neighbors", answers)
 
         radius = F.expr(f"coalesce(get(_neighbors, {k - 1}).distance, double('Infinity'))")
-        route = _router(cells, n_features, metric, widen)(*QUERY, "radius")
+        route = cells_of(*QUERY, "radius")
         if not widen and RARE_CELL in sizes:
             route = F.array_append(route, RARE_CELL)
         routed = materialize(found.withColumn("radius", radius).withColumn("cells", route))
@@ -155,23 +160,10 @@ class NeighborIndex:
         return lists.groupBy(*QUERY).agg(F.expr(merged))
 
 
-def _router(cells: Cells, n_features: int, metric: Metric, widen: bool) -> Callable[..., Column]:
-    @F.arrow_udf("array<int>")
-    def route(vectors: pa.Array, wants: pa.Array, radius: pa.Array) -> pa.Array:
-        queries, within = as_matrix(vectors, n_features), radius.to_numpy() if widen else None
-        query, cell = cells_to_visit(cells, queries, wants.to_numpy(), within, metric)
-        return as_lists(np.bincount(query, minlength=len(queries)), pa.array(cell, pa.int32()))
-
-    return route
-
-
-def _matrices(points: pa.Table, n_features: int, n_values: int) -> tuple[np.ndarray, np.ndarray]:
-    vectors = as_matrix(points["vector"], n_features)
-    return vectors, as_matrix(points["values"], n_values) if n_values else vectors
-
-
 def _pages_of(points: pa.Table, n_features: int, n_values: int) -> Pages:
-    return Pages.of(points["id"].to_numpy(), *_matrices(points, n_features, n_values))
+    vectors = as_matrix(points["vector"], n_features)
+    values = as_matrix(points["values"], n_values) if n_values else vectors
+    return Pages.of(points["id"].to_numpy(), vectors, values)
 
 
 def _answers(

@@ -25,7 +25,7 @@ from foldwise.operators.splits import digest_cutoffs, held_out_quotas, label_cou
 from foldwise.session import local_table, materialize, spread_out
 
 WORD_BITS = 64
-LIST_LENGTH_PER_NEIGHBOR = 4
+LIST_LENGTH_PER_NEIGHBOR = 5
 
 
 def _train_bits(seeds: Sequence[int], cutoffs: Sequence[Sequence[str]]) -> Column:
