@@ -56,6 +56,7 @@ def _distance(gaps: Iterable[np.ndarray], metric: Metric) -> np.ndarray:
         if metric.skip_missing:
             total = width * (total / shared)
         rounded = np.round(total, TIE_DECIMALS)
+    # ``minimum`` keeps an overflow finite and passes NaN on, which ``fmin`` turns into infinity.
     return np.fmin(np.minimum(rounded, np.finfo(float).max), np.inf)
 
 
@@ -100,6 +101,7 @@ def cut_into_cells(
     common = np.flatnonzero(np.bincount(pattern_of) >= min_rows)
     members = [np.flatnonzero(pattern_of == pattern) for pattern in common]
     axes, cuts, left, leaves = [], [], [], []
+    # The list grows as boxes are split, so the loop goes on to their halves.
     for box, rows in enumerate(members):
         members[box] = None
         found = _median_cut(vectors[rows]) if len(rows) > cell_rows else None
@@ -231,6 +233,7 @@ class Pages(NamedTuple):
             is_in_reach = _worth_opening(bound, np.minimum(kth.real, radius[active]), metric)
             if not (active := active[is_in_reach & ~loses_tie]).size:
                 break
+            # Start with pages enough for 2k points, and open more at a time as a search drags on.
             wave = min(2 + 2 * k // length + opened // 3, 1 + MAX_PAIRS // (active.size * length))
             pages = order[active, opened : opened + wave]
             gaps = (self.features[j][pages] - queries[active, j, None, None] for j in features)

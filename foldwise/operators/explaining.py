@@ -5,7 +5,7 @@ is drawn and scored, and every row reuses it: the model is run once per row, not
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from statistics import NormalDist
 
@@ -80,19 +80,19 @@ class Explainer(Saveable):
             .collect()
         )
         bins = {}
-        for place, (name, own) in enumerate(cuts.items()):
-            found = sorted(summary[1:] for summary in summaries if summary[0] == place)
-            total = sum(summary[1] for summary in found)
-            bins[name] = [
-                Bin(no, *[least, *own, most][no : no + 2], n, n / total, mean, std)
-                for no, n, least, most, mean, std in found
-            ]
+        for place, (name, own_cuts) in enumerate(cuts.items()):
+            found = sorted(summary[1:] for summary in summaries if summary.place == place)
+            total, bins[name] = sum(n_rows for _, n_rows, *_ in found), []
+            for bin_no, n_rows, least, most, mean, std in found:
+                # The outer bins have no cut on one side, and end at the feature's extremes.
+                lower, upper = [least, *own_cuts, most][bin_no : bin_no + 2]
+                bins[name].append(Bin(bin_no, lower, upper, n_rows, n_rows / total, mean, std))
         return cls(cuts, bins)
 
     def bins_table(self, spark: SparkSession) -> DataFrame:
         return local_table(
             spark,
-            [(name, *vars(one).values()) for name, own in self.bins.items() for one in own],
+            [(name, *astuple(one)) for name, own in self.bins.items() for one in own],
             "feature string, bin_no int, lower_edge double, upper_edge double, n_rows bigint, "
             "frequency double, mean double, std double",
         )

@@ -91,6 +91,31 @@ def _predict_all(rows: DataFrame, width: int, n_seeds: int, k: int) -> DataFrame
     return reduce(DataFrame.union, parts)
 
 
+def _f1_scores(
+    rows: DataFrame, width: int, seeds: Sequence[int], k: int, test_share: float
+) -> list[tuple[float, float]]:
+    """Per seed, the F1 on its train side and on its test side."""
+    *sizes, _ = label_counts(rows, "label")
+    quotas = held_out_quotas(sizes, test_share)
+    if not (n_train := sum(sizes) - sum(quotas)):
+        return [(0.0, 0.0)] * len(seeds)
+    rows = spread_out(rows)
+    cutoffs = digest_cutoffs(rows, "label", "id", seeds, sizes, quotas)
+    rows = materialize(rows.withColumn("in_train", _train_bits(seeds, cutoffs)))
+
+    def bit_of_seed(words: str) -> Column:
+        return F.expr(f"bit_get({words}[number div {WORD_BITS}], number % {WORD_BITS})")
+
+    outcomes = (
+        _predict_all(rows, width, len(seeds), min(k, n_train))
+        .selectExpr("*", f"explode(sequence(0, {len(seeds) - 1})) AS number")
+        .withColumns({"is_train": bit_of_seed("in_train"), "score": bit_of_seed("predicted")})
+    )
+    sides = metrics.confusion(outcomes, ["number", "is_train"]).collect()
+    f1 = {(side.number, side.is_train): side.f1 for side in sides}
+    return [(f1[number, 1], f1[number, 0]) for number in range(len(seeds))]
+
+
 def rate_split_seeds(
     frame: DataFrame,
     features: Sequence[str],
@@ -109,32 +134,12 @@ def rate_split_seeds(
     spark, labelled = frame.sparkSession, frame.where(is_label(label))
     if not labelled.where(~is_complete(features)).isEmpty():
         raise ValueError("rate_split_seeds: some rows lack a feature; impute them first")
-    rows = spread_out(labelled).select(
+    rows = labelled.select(
         column(id_column).cast("bigint").alias("id"),
         column(label).cast("int").alias("label"),
         feature_vector(features).alias("_vector"),
     )
-    *sizes, _ = label_counts(labelled, label)
-    quotas = held_out_quotas(sizes, test_share)
-    n_voters, f1 = min(k, sum(sizes) - sum(quotas)), {}
-    if n_voters:
-        cutoffs = digest_cutoffs(rows, "label", "id", seeds, sizes, quotas)
-        rows = materialize(rows.withColumn("in_train", _train_bits(seeds, cutoffs)))
-        bit = f"[number div {WORD_BITS}], number % {WORD_BITS}"
-        outcomes = (
-            _predict_all(rows, len(features), len(seeds), n_voters)
-            .selectExpr("*", f"explode(sequence(0, {len(seeds) - 1})) AS number")
-            .selectExpr(
-                "number",
-                "label",
-                f"bit_get(in_train{bit}) AS is_train",
-                f"bit_get(predicted{bit}) AS score",
-            )
-        )
-        judged = metrics.confusion(outcomes, ["number", "is_train"]).collect()
-        f1 = {(row["number"], row["is_train"]): row["f1"] for row in judged}
-
-    scores = [(f1.get((n, 1), 0.0), f1.get((n, 0), 0.0)) for n in range(len(seeds))]
+    scores = _f1_scores(rows, len(features), seeds, k, test_share)
     ratios = {seed: test / train for seed, (train, test) in zip(seeds, scores) if train}
     mean = sum(ratios.values()) / len(ratios) if ratios else None
     chosen = min(ratios, key=lambda seed: abs(ratios[seed] - mean), default=None)
