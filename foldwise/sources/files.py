@@ -8,6 +8,15 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and give its full URI. One that holds anything already is an error."""
+    system, location = _open(spark, path)
+    if system.exists(location) and len(system.listStatus(location)):
+        raise FileExistsError(f"{path} is not empty")
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. One that exists already is an error."""
     system, location = _open(spark, path)
