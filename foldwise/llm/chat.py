@@ -72,7 +72,8 @@ class TurnOrder:
 
 
 def _run(state: Column, took: Column) -> Column:
-    return F.struct(state.alias("state"), took.cast("bigint").alias("took"))
+    """The cast makes the state nullable; else a shuffle would turn a stopped machine's into 0."""
+    return F.struct(state, took).cast("struct<state: int, took: bigint>")
 
 
 def _literal_map(entries: Mapping[str, object], value_type: str) -> Column:
