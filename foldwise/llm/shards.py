@@ -11,6 +11,7 @@ file of fixed-stride records. A trainer reads the files front to back and resume
 
 import json
 import math
+import os
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -18,6 +19,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate, batched, groupby
 from typing import Self
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,10 @@ INDEX_ROWS_PER_BATCH = 4096
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def _file_system(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+def _file_system(folder: str) -> tuple[FileSystem, str]:
+    """Open a path as Spark writes it: unescaped, and local if it has no scheme."""
+    uri = folder if ":/" in folder else f"file:{os.path.abspath(folder)}"
+    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
 @dataclass(frozen=True)
