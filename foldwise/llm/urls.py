@@ -62,15 +62,19 @@ def _lineage(host: Column, shared_hosts: Sequence[str]) -> list[Column]:
 
 
 def _dispersion(tallies: DataFrame, parent: Sequence[str]) -> float:
-    """The beta-binomial correlation, 1 / (prior strength + 1), by the method of moments."""
-    families = tallies.groupBy(*parent).agg(
-        F.expr("count(*) - 1 AS freedom"),
-        F.expr("sum(bad) / sum(n) * (1 - sum(bad) / sum(n)) AS variance"),
-        F.expr("sum(bad * bad / n) - pow(sum(bad), 2) / sum(n) AS spread"),
-        F.expr("sum(n) - sum(n * n) / sum(n) AS reach"),
+    """The beta-binomial correlation, 1 / (prior strength + 1), by moments (Kleinman 1973).
+
+    Weights level off with size, so that one huge host does not decide it for all.
+    """
+    weighted = tallies.withColumn("w", _for_parent("n", DEFAULT_DISPERSION))
+    families = weighted.withColumn("rate", F.expr("bad / n")).groupBy(*parent).agg(
+        F.expr("sum(w * rate) / sum(w) * (1 - sum(w * rate) / sum(w)) AS variance"),
+        F.expr("sum(w * rate * rate) - pow(sum(w * rate), 2) / sum(w) AS spread"),
+        F.expr("sum(w / n) - sum(w * w / n) / sum(w) AS by_chance"),
+        F.expr("sum(w) - sum(w * w) / sum(w) AS at_most"),
     )
-    excess, scale = families.where("freedom > 0").selectExpr(
-        "sum(spread - variance * freedom)", "sum(variance * (reach - freedom))"
+    excess, scale = families.selectExpr(
+        "sum(spread - variance * by_chance)", "sum(variance * (at_most - by_chance))"
     ).first()
     if scale is None or scale < 1:
         return DEFAULT_DISPERSION
