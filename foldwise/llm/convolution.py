@@ -19,6 +19,7 @@ from foldwise.llm.letters import letters_of
 PREFIX_LENGTHS = (4, 5, 6, 7)
 SUFFIX_LENGTH = 6
 WORDS_PER_BLOCK = 1 << 14
+PRIOR_TEXTS = 40
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -33,7 +34,7 @@ class CnnSettings:
     steps: int = 300
     batch_size: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.5
+    embedding_rate: float = 0.2
     seed: int = 0
 
 
@@ -173,8 +174,7 @@ class TextCnn:
         Max pooling passes a gradient to one position only. From a random start that is seldom a
         telling word, and the network learns its training texts by heart instead.
         """
-        embeddings = np.zeros((1 << settings.bucket_bits, settings.dimensions), np.float32)
-        embeddings[:, 0] = _log_count_ratios(texts, labels, len(embeddings)) / 6
+        embeddings = _initial_embeddings(texts, labels, settings, random)
         widths = np.repeat(settings.widths, settings.filters_per_width)
         kernels = random.normal(0, 0.1, (widths.max(), len(widths), settings.dimensions))
         kernels[:, :, 0] += 1 / widths
@@ -183,14 +183,26 @@ class TextCnn:
         return cls(settings, embeddings, *(np.array(weights, np.float32) for weights in dense))
 
 
-def _log_count_ratios(texts: Sequence[np.ndarray], labels: np.ndarray, n_rows: int) -> np.ndarray:
-    """How much likelier each embedding row is in a text of label 1, smoothed towards even."""
-    counts = np.zeros((2, n_rows))
+def _initial_embeddings(
+    texts: Sequence[np.ndarray],
+    labels: np.ndarray,
+    settings: CnnSettings,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """The first dimension says how much likelier a row is under label 1; the others are random.
+
+    Both fade for rows in few texts, so that rare and unseen words start out neutral.
+    """
+    counts = np.zeros((2, 1 << settings.bucket_bits), np.float32)
     for text, label in zip(texts, labels):
         counts[label, text.ravel()] += 1
+    n_texts = counts.sum(axis=0)[:, None]
+    embeddings = random.standard_normal((len(n_texts), settings.dimensions), np.float32)
+    embeddings *= 0.1 * n_texts / (n_texts + 2 * PRIOR_TEXTS)
     shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-    rates = counts / shares + 8
-    return np.log(rates[1] / rates[0])
+    under_0, under_1 = counts / shares + PRIOR_TEXTS
+    embeddings[:, 0] = np.log(under_1 / under_0) / 2
+    return embeddings
 
 
 def _without_near_copies(
