@@ -10,7 +10,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from foldwise.functions.arrays import as_matrix
+from foldwise.functions.arrays import as_matrix, mix
 from foldwise.models.base import FOLD_SCORES, Folds
 from foldwise.session import materialize, task_count
 
@@ -30,10 +30,7 @@ MAX_PARTITION_ROWS = 32 * BLOCK_ROWS
 PARTITIONS_PER_WAVE = 8
 ENOUGH_PARTITIONS = 4096
 MERGE_FAN_IN = 32
-REPEATED_VALUES = 4_000_000
-CACHES_PER_CHECKPOINT = 4
-MAX_COPIED_ROWS = 250_000
-COPIED_ROWS_PER_RIVAL = 32_000
+UPDATES_PER_CHECKPOINT = 4
 NO_FOLD = -1
 _PARTS = StructType().add("part", LongType()).add("payload", BinaryType())
 
@@ -46,7 +43,7 @@ Merge = Callable[[Sums, Sums], Sums]
 
 
 def partition_count(n_rows: int) -> int:
-    """How many partitions to train on. It follows the data alone, so any cluster fits alike.
+    """Over how many partitions to spread training rows. No model depends on it.
 
     Small tables fill one wave of tasks. Larger ones get more partitions, and then larger ones.
     """
@@ -75,13 +72,10 @@ def _packed(part: int, value: object) -> pa.RecordBatch:
     return pa.record_batch({"part": [part], "payload": [pickle.dumps(value)]})
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch], changes: Sequence[Change] = ()) -> Iterator[tuple]:
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for part, payload in zip(batch["part"].to_pylist(), batch["payload"]):
-            value = pickle.loads(payload.as_buffer())
-            for change in changes:
-                value = change(value)
-            yield part, value
+            yield part, pickle.loads(payload.as_buffer())
 
 
 def _in_order(parts: pa.Table) -> Iterator[Sums]:
@@ -98,84 +92,79 @@ def _reduce_groups(groups: GroupedData, summary_of: Callable[[pa.Table], object]
     return groups.applyInArrow(summarise, _PARTS)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Blocks:
-    """The blocks of a table, cached across the cluster on top of a reliable checkpoint."""
+    """A persisted DataFrame with one row per block, on top of a reliable checkpoint."""
 
     frame: DataFrame
     n_partitions: int
-    values_per_partition: float
-    stored: list[DataFrame]
-    pending: tuple[Change, ...] = ()
+    n_updates: int = 0
+
+    SCANS_PER_UPDATE = 6
+    """Storing a cheap change costs about as much as repeating it in this many scans."""
 
     @classmethod
     @contextmanager
-    def of(cls, examples: DataFrame, n_rows: int, values_per_row: int) -> Iterator["Blocks"]:
-        """Deal the rows, in blocks small enough for a learner that needs ``values_per_row``."""
-        n_partitions = partition_count(n_rows)
-        partition_rows = n_rows / n_partitions
+    def of(
+        cls, examples: DataFrame, n_rows: int, values_per_row: int, n_blocks: int | None = None
+    ) -> Iterator["Blocks"]:
+        """Deal the rows to ``n_blocks``, or to blocks small enough to hold ``values_per_row``."""
+        n_partitions = min(n_blocks, ENOUGH_PARTITIONS) if n_blocks else partition_count(n_rows)
         block_rows = min(BLOCK_ROWS, BLOCK_VALUES / values_per_row)
-        n_blocks = n_partitions * math.ceil(partition_rows / block_rows)
+        n_blocks = n_blocks or n_partitions * math.ceil(n_rows / n_partitions / block_rows)
         dealt = examples.withColumn("group", F.expr(f"pmod(xxhash64(id), {n_blocks})"))
         dealt = dealt.withColumn("place", F.expr(f"int(group % {n_partitions})"))
         groups = dealt.repartitionById(n_partitions, "place").groupBy("place", "group")
-        packed = materialize(_reduce_groups(groups, _as_block))
-        blocks = cls(packed.persist(), n_partitions, partition_rows * values_per_row, stored=[])
+        blocks = cls(materialize(_reduce_groups(groups, _as_block)).persist(), n_partitions)
         try:
             yield blocks
         finally:
-            for cached in [*blocks.stored[-1:], packed]:
-                cached.unpersist()
-
-    def then(self, change: Change) -> "Blocks":
-        """The blocks after a change. It starts no job: later scans apply it as they go."""
-        return replace(self, pending=(*self.pending, change))
-
-    def settled(self) -> "Blocks":
-        """Cache the changed blocks, in place of the last such copy, if that has become worth a job.
-
-        Every scan repeats all pending changes, so their cost grows with the square of their number.
-        """
-        if len(self.pending) ** 2 / 2 * self.values_per_partition < REPEATED_VALUES:
-            return self
-        changed = self.emit(lambda part, block: [_packed(part, block)], _PARTS)
-        if (len(self.stored) + 1) % CACHES_PER_CHECKPOINT == 0:
-            changed = materialize(changed)
-        changed.persist().write.format("noop").mode("append").save()
-        if self.stored:
-            self.stored[-1].unpersist()
-        self.stored.append(changed)
-        return replace(self, frame=changed, pending=())
+            blocks.frame.unpersist()
+
+    def update(self, change: Change) -> None:
+        """Change every block and persist the result in place of the old blocks."""
+        changed = self.emit(lambda part, block: [_packed(part, change(block))], _PARTS)
+        self.n_updates += 1
+        if self.n_updates % UPDATES_PER_CHECKPOINT:
+            changed.persist().write.format("noop").mode("append").save()
+        else:
+            changed = materialize(changed).persist()
+        self.frame.unpersist()
+        self.frame = changed
 
     def emit(
         self, rows_of: Callable[[int, Block], Iterable[pa.RecordBatch]], schema: StructType | str
     ) -> DataFrame:
         """Turn each block, given with its number, into rows of a table."""
-        changes = self.pending
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part, block in _unpacked(batches, changes):
+            for part, block in _unpacked(batches):
                 yield from rows_of(part, block)
 
         return self.frame.mapInArrow(scan, schema)
 
-    def total(self, measure: Measure, merge: Merge = add_sums) -> Sums:
-        """One scan for a few sums. They are merged in each task and then level by level."""
-        changes, n_parts = self.pending, self.n_partitions
+    def total(self, measure: Measure, merge: Merge = add_sums, only: range | None = None) -> Sums:
+        """One scan for a few sums. They are merged in each task and then level by level.
+
+        ``only`` picks blocks by number; the sums are empty if none of them holds a row.
+        """
+        n_parts = self.n_partitions
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = None
-            for part, block in _unpacked(batches, changes):
+            for part, block in _unpacked(batches):
                 sums = measure(block) if sums is None else merge(sums, measure(block))
             if sums is not None:
                 yield _packed(part % n_parts, sums)
 
-        partials, remaining = self.frame.mapInArrow(scan, _PARTS), n_parts
-        while remaining > MERGE_FAN_IN:
+        chosen = self.frame.where(f"part BETWEEN {only[0]} AND {only[-1]}") if only else self.frame
+        partials, remaining = chosen.mapInArrow(scan, _PARTS), n_parts
+        while min(remaining, len(only) if only else n_parts) > MERGE_FAN_IN:
             groups = partials.selectExpr("*", f"part div {MERGE_FAN_IN} AS group").groupBy("group")
             partials = _reduce_groups(groups, lambda parts: reduce(merge, _in_order(parts)))
             remaining = math.ceil(remaining / MERGE_FAN_IN)
-        return reduce(merge, _in_order(partials.toArrow()))
+        gathered = partials.toArrow()
+        return reduce(merge, _in_order(gathered)) if len(gathered) else ()
 
     def total_by_cell(
         self, measure: Measure, n_stats: int, cells_per_group: int, conclude: Callable
@@ -207,17 +196,16 @@ class Blocks:
         return list(_in_order(_reduce_groups(groups, conclusion).toArrow()))
 
 
-@dataclass(frozen=True)
+@dataclass
 class OneBlock:
     """The same interface inside a task, for rows that Spark has already cut down to a bound."""
 
     block: Block
 
-    def then(self, change: Change) -> "OneBlock":
-        return OneBlock(change(self.block))
+    SCANS_PER_UPDATE = 1
 
-    def settled(self) -> "OneBlock":
-        return self
+    def update(self, change: Change) -> None:
+        self.block = change(self.block)
 
     def total(self, measure: Measure, merge: Merge = add_sums) -> Sums:
         return measure(self.block)
@@ -233,6 +221,30 @@ Predict = Callable[[np.ndarray, int], np.ndarray]
 """Scores rows of one held-out fold: one line of scores per candidate."""
 Train = Callable[[AnyBlocks, Sequence[int]], Predict]
 """Fits some candidates once per given fold, each time leaving that fold out."""
+Groups = Sequence[tuple[Sequence[int], Train]]
+"""Groups of candidates, each given by their numbers and one way to train them."""
+
+
+def lowest_keys(count: int, *parts: Sums) -> Sums:
+    """Of (keys, items) pairs, the items with the lowest distinct keys, in whatever order given."""
+    keys, items = map(np.concatenate, zip(*parts))
+    keys, first = np.unique(keys, return_index=True)
+    return keys[:count], items[first[:count]]
+
+
+def random_rows(blocks: AnyBlocks, draws: Sequence[tuple[int, int, int]]) -> list[np.ndarray]:
+    """Per (count, seed, fold to leave out), the features of the rows whose ids hash lowest."""
+    counts = [count for count, _, _ in draws]
+
+    def drawn(block: Block) -> Sums:
+        outside = [block["fold_no"] != fold_no for _, _, fold_no in draws]
+        return tuple(
+            lowest_keys(count, (mix(seed, block["id"][rows]), block["x"][rows]))
+            for (count, seed, _), rows in zip(draws, outside)
+        )
+
+    found = blocks.total(drawn, lambda one, other: tuple(map(lowest_keys, counts, one, other)))
+    return [rows for _, rows in found]
 
 
 def _scored_fold(
@@ -250,36 +262,28 @@ def _scored_fold(
     )
 
 
-def is_worth_copying(folds: Folds, n_candidates: int) -> bool:
-    """Many fits on few rows are best split by fit, and few fits on many rows by row."""
-    return folds.n_rows <= min(MAX_COPIED_ROWS, COPIED_ROWS_PER_RIVAL * max(n_candidates - 1, 1))
-
-
-def block_fold_scores(
-    folds: Folds, groups: Sequence[tuple[Sequence[int], Train]], values_per_row: int
-) -> DataFrame:
-    """Cross-validate groups of candidates, each given by their numbers and one way to train them.
-
-    A small sample is copied to a task per group and fold, so that thousands of small fits run side
-    by side. A larger one is split by rows, and a group's fits share each scan.
-    """
+def block_fold_scores(folds: Folds, groups: Groups, values_per_row: int) -> DataFrame:
+    """Cross-validate on partitioned rows. All fits of a group share each scan."""
     fold_numbers = range(folds.n_folds)
-    if is_worth_copying(folds, sum(len(candidates) for candidates, _ in groups)):
-        tasks = [(*group, fold_no) for group in groups for fold_no in fold_numbers]
-
-        def run_task(rows: pa.Table) -> pa.Table:
-            candidates, train, fold_no = tasks[rows["task"][0].as_py()]
-            block = _as_block(rows)
-            predict = train(OneBlock(block), [fold_no])
-            return pa.Table.from_batches([_scored_fold(block, fold_no, candidates, predict)])
-
-        copies = folds.rows.selectExpr("*", f"explode(sequence(0, {len(tasks) - 1})) AS task")
-        copies = copies.repartitionById(len(tasks), "task")
-        return copies.groupBy("task").applyInArrow(run_task, FOLD_SCORES)
-
     with Blocks.of(folds.rows, folds.n_rows, values_per_row) as blocks:
+        unchanged = Blocks(blocks.frame, blocks.n_partitions)
         fitted = [(candidates, train(blocks, fold_numbers)) for candidates, train in groups]
-    return blocks.emit(
+    return unchanged.emit(
         lambda _, block: (_scored_fold(block, no, *fit) for fit in fitted for no in fold_numbers),
         FOLD_SCORES,
     )
+
+
+def fold_scores_by_fit(folds: Folds, groups: Groups) -> DataFrame:
+    """The same scores for a sample of one block's size, with one task per group and fold."""
+    tasks = [(*group, fold_no) for group in groups for fold_no in range(folds.n_folds)]
+
+    def run_task(rows: pa.Table) -> pa.Table:
+        candidates, train, fold_no = tasks[rows["task"][0].as_py()]
+        block = _as_block(rows)
+        predict = train(OneBlock(block), [fold_no])
+        return pa.Table.from_batches([_scored_fold(block, fold_no, candidates, predict)])
+
+    copies = folds.rows.selectExpr("*", f"explode(sequence(0, {len(tasks) - 1})) AS task")
+    copies = copies.repartitionById(len(tasks), "task")
+    return copies.groupBy("task").applyInArrow(run_task, FOLD_SCORES)

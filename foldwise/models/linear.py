@@ -5,35 +5,23 @@ is why a whole cross-validation is done here, not as one MLlib fit per fold and
 thousands of features, wrap MLlib's own estimator in ``MLlibClassifier`` instead.
 """
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import logistic, softplus
 from foldwise.functions.values import finite, sigmoid
 from foldwise.models.base import Classifier, Folds, Scorer, Settings
-from foldwise.models.blocks import (
-    NO_FOLD,
-    AnyBlocks,
-    Block,
-    Blocks,
-    Predict,
-    Sums,
-    block_fold_scores,
-)
+from foldwise.models.blocks import NO_FOLD, Block, Blocks, Predict, Sums, block_fold_scores
 from foldwise.operators.splits import stratified_folds
 from foldwise.session import local_table
 
-log = logging.getLogger(__name__)
-
 STRENGTHS = tuple(10 ** (-4 + 8 * step / 9) for step in range(10))
-MAX_SCANS = 100
 JITTER = 1e-10
 
 
@@ -41,6 +29,10 @@ class OneLabelOnly(ValueError):
     """The training rows do not hold both labels, so the loss has no minimum."""
 
 
+class NotConverged(RuntimeError):
+    """Newton's method has used up its scans."""
+
+
 class Loss(NamedTuple):
     """softness * log(1 + exp((goal - margin) / softness)), for a margin signed by the label.
 
@@ -77,31 +69,33 @@ def newton_steps(gradients: np.ndarray, hessians: np.ndarray, ridge: np.ndarray)
 
 
 def minimise(
-    blocks: AnyBlocks,
+    scan: Callable[[np.ndarray, np.ndarray], Sums],
     c: np.ndarray,
-    held_out: np.ndarray,
     start: np.ndarray,
-    loss: Loss = LOG_LOSS,
+    max_scans: int,
     tolerance: float = 1e-11,
 ) -> np.ndarray:
     """For each fit, minimise half the squared weights plus c times the loss; the intercept is free.
 
-    A step that raises the objective is shortened and tried again.
+    ``scan(fits, weights)`` gives the ``derivatives`` of the fits that are still running. A step
+    that raises the objective is shortened and tried again. Each fit ends on its own, so it comes
+    out the same beside any others.
     """
-    ridge = np.append(np.ones(start.shape[1] - 1), 0) / c[:, None]
-    weights, lowest, step = start, np.full(len(c), np.inf), np.zeros_like(start)
-    for _ in range(MAX_SCANS):
-        trial = weights - step
-        value, gradients, hessians = blocks.total(partial(derivatives, loss, trial, held_out))
+    ridges = np.append(np.ones(start.shape[1] - 1), 0) / c[:, None]
+    weights, lowest, step = start.copy(), np.full(len(c), np.inf), np.zeros_like(start)
+    fits = np.arange(len(c))
+    for _ in range(max_scans):
+        trial, ridge = weights[fits] - step[fits], ridges[fits]
+        value, gradients, hessians = scan(fits, trial)
         value, gradients = value + (ridge * trial**2).sum(axis=1) / 2, gradients + ridge * trial
         newton = newton_steps(gradients, hessians, ridge + JITTER)
-        better = value <= lowest * (1 + 1e-12)
-        weights, lowest = np.where(better[:, None], trial, weights), np.where(better, value, lowest)
-        step = np.where(better[:, None], newton, step / 3)
-        if better.all() and ((newton * gradients).sum(axis=1) <= tolerance * value).all():
+        better = value <= lowest[fits] * (1 + 1e-12)
+        weights[fits[better]], lowest[fits[better]] = trial[better], value[better]
+        step[fits] = np.where(better[:, None], newton, step[fits] / 3)
+        fits = fits[~(better & ((newton * gradients).sum(axis=1) <= tolerance * value))]
+        if not len(fits):
             return weights - step
-    log.warning("Newton's method has not converged after %d scans", MAX_SCANS)
-    return weights
+    raise NotConverged(f"{len(fits)} fits have not converged; raise max_scans from {max_scans}")
 
 
 def _label_counts(held_out: np.ndarray, block: Block) -> Sums:
@@ -110,18 +104,28 @@ def _label_counts(held_out: np.ndarray, block: Block) -> Sums:
 
 
 def _fit_grid(
-    blocks: AnyBlocks, width: int, strengths: Sequence[float], folds: Sequence[int]
+    blocks: Blocks, width: int, strengths: Sequence[float], folds: Sequence[int], max_scans: int
 ) -> np.ndarray:
     """Weights by held-out fold and strength; NaN where the other folds lack a label."""
     weights = np.full((len(folds), len(strengths), width + 1), np.nan)
     has_both = np.all(blocks.total(partial(_label_counts, np.array(folds))), axis=0)
+    c, held_out = (axis.ravel() for axis in np.meshgrid(strengths, np.array(folds)[has_both]))
+
+    def scan(fits: np.ndarray, trial: np.ndarray) -> Sums:
+        return blocks.total(partial(derivatives, LOG_LOSS, trial, held_out[fits]))
+
     if has_both.any():
-        c, held_out = (axis.ravel() for axis in np.meshgrid(strengths, np.array(folds)[has_both]))
-        found = minimise(blocks, c, held_out, np.zeros((len(c), width + 1)))
+        found = minimise(scan, c, np.zeros((len(c), width + 1)), max_scans)
         weights[has_both] = found.reshape(-1, len(strengths), width + 1)
     return weights
 
 
+def _balanced_sum(terms: Sequence[Column]) -> Column:
+    """A sum that nests only a few levels deep, even over thousands of indicator columns."""
+    half = len(terms) // 2
+    return _balanced_sum(terms[:half]) + _balanced_sum(terms[half:]) if half else terms[0]
+
+
 @dataclass
 class LinearModel(Scorer):
     """The log-odds of 1 are a weighted sum of the features. Scoring is a plain expression."""
@@ -134,15 +138,19 @@ class LinearModel(Scorer):
         return {**dict(zip(self.features, self.weights)), "intercept": self.intercept}
 
     def _score(self, frame: DataFrame) -> DataFrame:
-        products = (finite(name) * weight for name, weight in zip(self.features, self.weights))
-        return frame.withColumn("score", sigmoid(sum(products, F.lit(self.intercept))))
+        products = [finite(name) * weight for name, weight in zip(self.features, self.weights)]
+        return frame.withColumn("score", sigmoid(_balanced_sum([*products, F.lit(self.intercept)])))
 
 
 @dataclass
 class Logistic(Classifier):
-    """Minimise half the squared weights plus ``c`` times the summed log loss, without rescaling."""
+    """Minimise half the squared weights plus ``c`` times the summed log loss, without rescaling.
+
+    A fit that has not reached its optimum after ``max_scans`` raises ``NotConverged``.
+    """
 
     c: float = 1.0
+    max_scans: int = 100
 
     SHARED_SETTINGS = frozenset({"c"})
 
@@ -160,7 +168,7 @@ class Logistic(Classifier):
         strengths, width = [self.with_settings(s).c for s in candidates], len(self.features)
         n_rows = self._count_examples(frame)
         with Blocks.of(self._examples(frame), n_rows, width + len(strengths)) as blocks:
-            (weights,) = _fit_grid(blocks, width, strengths, [NO_FOLD])
+            (weights,) = _fit_grid(blocks, width, strengths, [NO_FOLD], self.max_scans)
         if np.isnan(weights).any():
             raise OneLabelOnly("Logistic: the rows hold only one label")
         return [LinearModel(self.features, line[:-1], line[-1]) for line in weights.tolist()]
@@ -168,8 +176,9 @@ class Logistic(Classifier):
     def _shared_fold_scores(self, folds: Folds, variants: Sequence["Logistic"]) -> DataFrame:
         strengths, width = [variant.c for variant in variants], len(self.features)
 
-        def train(blocks: AnyBlocks, fold_numbers: Sequence[int]) -> Predict:
-            weights = dict(zip(fold_numbers, _fit_grid(blocks, width, strengths, fold_numbers)))
+        def train(blocks: Blocks, fold_numbers: Sequence[int]) -> Predict:
+            fitted = _fit_grid(blocks, width, strengths, fold_numbers, self.max_scans)
+            weights = dict(zip(fold_numbers, fitted))
             return lambda x, fold_no: logistic(margins(weights[fold_no], x))
 
         groups = [(range(len(variants)), train)]
@@ -221,6 +230,7 @@ class LogisticCV(Classifier):
     strengths: Sequence[float] = STRENGTHS
     n_folds: int = 5
     seed: int = 1
+    max_scans: int = 100
 
     def validate(self, frame: DataFrame) -> Validation:
         return self._fit_folds(frame)[0]
@@ -239,7 +249,7 @@ class LogisticCV(Classifier):
         dealt = stratified_folds(self._examples(frame), "y", "id", self.seed, self.n_folds)
         folds = [*range(self.n_folds), NO_FOLD]
         with Blocks.of(dealt, n_rows, width + len(folds) * len(self.strengths)) as blocks:
-            weights = _fit_grid(blocks, width, self.strengths, folds)
+            weights = _fit_grid(blocks, width, self.strengths, folds, self.max_scans)
             fold_rows, hits = blocks.total(partial(_held_out_hits, weights[:-1]))
         is_defined = (fold_rows > 0)[:, None] & ~np.isnan(weights[:-1, :, -1])
         accuracies = np.where(is_defined, hits / np.maximum(fold_rows, 1)[:, None], np.nan)

@@ -5,9 +5,9 @@ every training row counts in the loss. The hinge is smoothed so that Newton's me
 (Chapelle, 2007). A logistic curve turns margins into probabilities (Platt, 1999).
 """
 
+import math
 from collections.abc import Sequence
-from contextlib import suppress
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -15,20 +15,20 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import logistic, mix
+from foldwise.functions.arrays import logistic
 from foldwise.functions.checks import require_choice
 from foldwise.functions.values import decide, sigmoid
 from foldwise.models.base import Classifier, Folds, Scorer, by_batches
 from foldwise.models.blocks import (
     NO_FOLD,
-    AnyBlocks,
     Block,
     Blocks,
     Predict,
     Sums,
     block_fold_scores,
+    random_rows,
 )
-from foldwise.models.linear import LOG_LOSS, Loss, OneLabelOnly, minimise
+from foldwise.models.linear import LOG_LOSS, Loss, OneLabelOnly, derivatives, margins, minimise
 
 KERNELS = ("sigmoid", "linear", "poly", "rbf")
 POLY_DEGREE = 3
@@ -37,6 +37,7 @@ HINGE_TOLERANCE = 1e-3
 EIGENVALUE_FLOOR = 1e-10
 CALIBRATION_C = 100.0
 CALIBRATION_TOLERANCE = 1e-5
+HESSIAN_VALUES_PER_SCAN = 2_000_000
 
 
 @dataclass
@@ -81,31 +82,8 @@ class Machine:
         return (self.kernel(x) * self.weights).sum(axis=1) + self.intercept
 
 
-def _moments(block: Block) -> Sums:
-    x, y = block["x"], block["y"]
-    return len(y), y.sum(), x.mean(axis=1).sum(), (x**2).mean(axis=1).sum()
-
-
-def _landmarks(blocks: AnyBlocks, count: int, seed: int) -> np.ndarray:
-    """A random choice of rows: those whose ids hash lowest."""
-
-    def lowest(*parts: Sums) -> Sums:
-        hashes, rows = map(np.concatenate, zip(*parts))
-        kept = np.argsort(hashes)[:count]
-        return hashes[kept], rows[kept]
-
-    return blocks.total(lambda block: lowest((mix(seed, block["id"]), block["x"])), lowest)[1]
-
-
-def _minimise_one(
-    blocks: AnyBlocks, c: float, start: Sequence[float], loss: Loss, tolerance: float
-) -> np.ndarray:
-    every_row = np.array([NO_FOLD])
-    return minimise(blocks, np.array([c]), every_row, np.array([start]), loss, tolerance)[0]
-
-
 class _Setup(NamedTuple):
-    """The settings of one fit, in a form that can be sent to tasks."""
+    """The settings in which fits that share their scans may differ."""
 
     kernel: str
     c: float
@@ -113,45 +91,83 @@ class _Setup(NamedTuple):
     n_landmarks: int
     seed: int
 
-    def fit(self, blocks: AnyBlocks) -> Machine:
-        kernel = self._learn_kernel(blocks)
-        whitening = kernel.whitening()
-        mapped = blocks.then(lambda block: {**block, "x": kernel(block["x"]) @ whitening})
-        weights = np.zeros(whitening.shape[1] + 1)
-        for hinge in EVER_SHARPER_HINGES:
-            weights = _minimise_one(mapped, self.c, weights, hinge, HINGE_TOLERANCE)
-        machine = Machine(kernel, whitening @ weights[:-1], weights[-1])
-
-        by_margin = blocks.then(lambda block: {**block, "x": machine.margin(block["x"])[:, None]})
-        curve = _minimise_one(by_margin, CALIBRATION_C, [1.0, 0.0], LOG_LOSS, CALIBRATION_TOLERANCE)
-        return replace(machine, slope=float(curve[0]), offset=float(curve[1]))
-
-    def _learn_kernel(self, blocks: AnyBlocks) -> Kernel:
-        n_rows, positives, total, squares = blocks.total(_moments)
-        if positives in (0, n_rows):
-            raise OneLabelOnly("SupportVectors: the rows hold only one label")
-        landmarks, gamma = _landmarks(blocks, self.n_landmarks, self.seed), self.gamma
+    def kernel_around(self, landmarks: np.ndarray, variance: float) -> Kernel:
+        gamma = self.gamma
         if isinstance(gamma, str):
-            variance = squares / n_rows - (total / n_rows) ** 2
             gamma = 1 / landmarks.shape[1] / (variance if gamma == "scale" and variance > 0 else 1)
         return Kernel(self.kernel, gamma, landmarks)
 
 
-def _without_fold(fold_no: int, block: Block) -> Block:
-    return {name: values[block["fold_no"] != fold_no] for name, values in block.items()}
+def _moments(held_out: np.ndarray, block: Block) -> Sums:
+    x, y, counted = block["x"], block["y"], block["fold_no"] != held_out[:, None]
+    return tuple(counted @ own for own in (1 - y, y, x.mean(axis=1), (x**2).mean(axis=1)))
 
 
-def _train_on_folds(setups: Sequence[_Setup], blocks: AnyBlocks, folds: Sequence[int]) -> Predict:
-    machines = {}
-    for fold_no in folds:
-        others = blocks.then(partial(_without_fold, fold_no))
-        with suppress(OneLabelOnly):
-            machines[fold_no] = [setup.fit(others) for setup in setups]
+def _with_kernel_features(maps: Sequence[tuple[Kernel, np.ndarray]], block: Block) -> Block:
+    return {**block, "inputs": [kernel(block["x"]) @ whitening for kernel, whitening in maps]}
+
+
+def _with_margins(weights: np.ndarray, block: Block) -> Block:
+    inputs = [margins(own[None], x).T for own, x in zip(weights, block["inputs"])]
+    return {**block, "inputs": inputs}
+
+
+def _derivatives_of_each(
+    loss: Loss, held_out: np.ndarray, fits: np.ndarray, weights: np.ndarray, block: Block
+) -> Sums:
+    found = [
+        derivatives(loss, own[None], held_out[[fit]], {**block, "x": block["inputs"][fit]})
+        for fit, own in zip(fits, weights)
+    ]
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _fit_machines(
+    setups: Sequence[_Setup], max_scans: int, blocks: Blocks, folds: Sequence[int]
+) -> dict[tuple[int, _Setup], Machine]:
+    """Fit every setup without each fold whose other rows hold both labels, all in the same scans.
+
+    The rows are mapped through each kernel once, and stored.
+    """
+    negatives, positives, total, squares = blocks.total(partial(_moments, np.array(folds)))
+    n_rows = np.maximum(negatives + positives, 1)
+    variances = dict(zip(folds, squares / n_rows - (total / n_rows) ** 2))
+    usable = [fold_no for fold_no, n_pairs in zip(folds, negatives * positives) if n_pairs]
+    if not (fits := [(fold_no, setup) for fold_no in usable for setup in setups]):
+        return {}
+    drawn = random_rows(blocks, [(own.n_landmarks, own.seed, fold_no) for fold_no, own in fits])
+    kernels = [own.kernel_around(rows, variances[no]) for (no, own), rows in zip(fits, drawn)]
+    whitenings = [kernel.whitening() for kernel in kernels]
+    width = max(own.shape[1] for own in whitenings)
+    whitenings = [np.pad(own, ((0, 0), (0, width - own.shape[1]))) for own in whitenings]
+    held_out, c = np.array([no for no, _ in fits]), np.array([own.c for _, own in fits])
+
+    def scan(loss: Loss, *running: np.ndarray) -> Sums:
+        return blocks.total(partial(_derivatives_of_each, loss, held_out, *running))
+
+    blocks.update(partial(_with_kernel_features, list(zip(kernels, whitenings))))
+    weights = np.zeros((len(fits), width + 1))
+    for hinge in EVER_SHARPER_HINGES:
+        weights = minimise(partial(scan, hinge), c, weights, max_scans, HINGE_TOLERANCE)
+    blocks.update(partial(_with_margins, weights))
+    start, c = np.tile([1.0, 0.0], (len(fits), 1)), np.full(len(fits), CALIBRATION_C)
+    curves = minimise(partial(scan, LOG_LOSS), c, start, max_scans, CALIBRATION_TOLERANCE)
+    return {
+        fit: Machine(kernel, whitening @ own[:-1], own[-1], *curve.tolist())
+        for fit, kernel, whitening, own, curve in zip(fits, kernels, whitenings, weights, curves)
+    }
+
+
+def _train_on_folds(
+    setups: Sequence[_Setup], max_scans: int, blocks: Blocks, folds: Sequence[int]
+) -> Predict:
+    machines = _fit_machines(setups, max_scans, blocks, folds)
 
     def predict(x: np.ndarray, fold_no: int) -> np.ndarray:
-        if fold_no not in machines:
+        if (fold_no, setups[0]) not in machines:
             return np.full((len(setups), len(x)), np.nan)
-        return logistic(np.array([m.slope * m.margin(x) + m.offset for m in machines[fold_no]]))
+        fitted = (machines[fold_no, setup] for setup in setups)
+        return logistic(np.array([m.slope * m.margin(x) + m.offset for m in fitted]))
 
     return predict
 
@@ -176,6 +192,7 @@ class SupportVectors(Classifier):
     """A soft-margin classifier.
 
     ``gamma`` is a number, "auto" (1 / features) or "scale" (that over the variance of all cells).
+    A stage of the fit that needs more than ``max_scans`` raises ``NotConverged``.
     """
 
     kernel: str = "rbf"
@@ -183,6 +200,7 @@ class SupportVectors(Classifier):
     gamma: str | float = "scale"
     n_landmarks: int = 256
     seed: int = 1
+    max_scans: int = 100
 
     SHARED_SETTINGS = frozenset(_Setup._fields)
 
@@ -205,9 +223,16 @@ class SupportVectors(Classifier):
     def _fit(self, frame: DataFrame) -> SupportVectorModel:
         n_rows = self._count_examples(frame)
         with Blocks.of(self._examples(frame), n_rows, self._values_per_row) as blocks:
-            return SupportVectorModel(self.features, self._setup().fit(blocks))
+            machines = _fit_machines([self._setup()], self.max_scans, blocks, [NO_FOLD])
+        if not machines:
+            raise OneLabelOnly("SupportVectors: the rows hold only one label")
+        return SupportVectorModel(self.features, *machines.values())
 
     def _shared_fold_scores(self, folds: Folds, variants: Sequence["SupportVectors"]) -> DataFrame:
-        train = partial(_train_on_folds, [variant._setup() for variant in variants])
-        per_row = max(variant._values_per_row for variant in variants)
-        return block_fold_scores(folds, [(range(len(variants)), train)], per_row)
+        width = min(max(variant.n_landmarks for variant in variants), folds.n_rows)
+        per_group = max(1, HESSIAN_VALUES_PER_SCAN // (folds.n_folds * width**2))
+        numbers = np.array_split(range(len(variants)), math.ceil(len(variants) / per_group))
+        setups = [[variants[number]._setup() for number in own] for own in numbers]
+        trains = [partial(_train_on_folds, own, self.max_scans) for own in setups]
+        per_row = self._values_per_row + len(numbers[0]) * folds.n_folds * width
+        return block_fold_scores(folds, list(zip(numbers, trains)), per_row)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.values import column, decide, double
 from foldwise.models.base import Settings
+from foldwise.models.boosting import Boosting
 from foldwise.models.forest import RandomForest
 from foldwise.models.linear import LogisticCV
 from foldwise.models.network import Network
@@ -179,7 +180,7 @@ def compare_tree_models(
         methods = {
             "tuned_tree": presets.tree_search(columns),
             "forest": RandomForest(*columns),
-            "boosting": presets.untuned_boosting(columns),
+            "boosting": Boosting(*columns),
             "tuned_boosting": presets.boosting_search(columns),
             "penalised_boosting": presets.penalty_search(columns),
         }

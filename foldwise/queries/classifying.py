@@ -15,7 +15,6 @@ from foldwise.models.voting import NearestNeighbors
 from foldwise.operators import metrics
 from foldwise.operators.explaining import Explainer
 from foldwise.plans.outputs import job_outputs
-from foldwise.plans.presets import untuned_boosting
 from foldwise.plans.reports import report_thresholds, train_and_report
 from foldwise.queries import sql_parts as sql
 from foldwise.session import concurrently, local_table, materialize, scratch_folder
@@ -104,13 +103,13 @@ def _with_int_node_numbers(nodes: DataFrame) -> DataFrame:
 
 def decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """An entropy tree of depth 3, as a table of nodes."""
-    tree = DecisionTree(*MATRIX_COLUMNS, criterion="entropy", max_depth=3, n_bins=1024)
+    tree = DecisionTree(*MATRIX_COLUMNS, criterion="entropy", max_depth=3)
     return _with_int_node_numbers(tree.fit(_train(spark, folder)).nodes_table(spark))
 
 
 def boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Score every test row by 100 untuned gradient-boosted trees."""
-    return _scored(spark, folder, untuned_boosting(MATRIX_COLUMNS)).select(*_SCORES)
+    return _scored(spark, folder, Boosting(*MATRIX_COLUMNS)).select(*_SCORES)
 
 
 def boosted_regularized(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +172,7 @@ def model_threshold_reports(spark: SparkSession, folder: str) -> DataFrame:
     classifiers = {
         "logreg": Logistic(*MATRIX_COLUMNS, c=10_000.0),
         "knn": NearestNeighbors(*MATRIX_COLUMNS),
-        "boost": untuned_boosting(MATRIX_COLUMNS),
+        "boost": Boosting(*MATRIX_COLUMNS),
         "network": Network(*MATRIX_COLUMNS),
     }
     output = scratch_folder(spark, "thresholds")

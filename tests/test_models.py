@@ -8,11 +8,11 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 
 from foldwise.functions import layers
-from foldwise.models import blocks, forest, growing
+from foldwise.models import blocks, boosting, forest, growing
 from foldwise.models.base import Folds, Scorer
 from foldwise.models.boosting import Boosting
 from foldwise.models.forest import RandomForest
-from foldwise.models.linear import Logistic, LogisticCV, OneLabelOnly
+from foldwise.models.linear import Logistic, LogisticCV, NotConverged, OneLabelOnly
 from foldwise.models.mllib import MLlibClassifier
 from foldwise.models.network import Network
 from foldwise.models.svm import SupportVectors
@@ -68,6 +68,11 @@ def test_one_label_only(spark):
     assert (_scores(spark, RandomForest(*XOR_COLUMNS, n_estimators=3).fit(ones), TEST) == 1).all()
 
 
+def test_a_fit_that_runs_out_of_scans_says_so(spark):
+    with pytest.raises(NotConverged, match="max_scans"):
+        Logistic(*XOR_COLUMNS, max_scans=1).fit(to_spark(spark, TRAIN))
+
+
 def test_sums_are_right_when_blocks_share_partitions_and_merge_in_levels(spark, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 40)
     monkeypatch.setattr(blocks, "ENOUGH_PARTITIONS", 10)
@@ -77,14 +82,13 @@ def test_sums_are_right_when_blocks_share_partitions_and_merge_in_levels(spark,
     np.testing.assert_allclose(list(model.terms.values()), expected, atol=1e-9)
 
 
-def test_blocks_survive_the_loss_of_every_cache(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "REPEATED_VALUES", 0)
+def test_blocks_survive_the_loss_of_every_cache(spark):
     examples = spark.range(100).selectExpr("id", "array(1D) AS x", "0D AS y")
     with blocks.Blocks.of(examples, n_rows=100, values_per_row=1) as rows:
-        for _ in range(blocks.CACHES_PER_CHECKPOINT + 2):
-            rows = rows.then(lambda block: {**block, "y": block["y"] + 1}).settled()
+        for _ in range(n_updates := blocks.UPDATES_PER_CHECKPOINT + 2):
+            rows.update(lambda block: {**block, "y": block["y"] + 1})
         spark.catalog.clearCache()
-        assert rows.total(lambda block: (block["y"].sum(),)) == (100 * len(rows.stored),)
+        assert rows.total(lambda block: (block["y"].sum(),)) == (100 * n_updates,)
 
 
 def test_a_tree_is_the_same_when_spark_sums_its_histograms(spark, monkeypatch):
@@ -95,17 +99,52 @@ def test_a_tree_is_the_same_when_spark_sums_its_histograms(spark, monkeypatch):
     assert tree.fit(rows).nodes_table(spark).collect() == at_once
 
 
-def test_a_forest_is_the_same_wherever_its_crowns_end(spark, monkeypatch):
+def test_a_forest_is_the_same_however_its_work_is_divided(spark, monkeypatch):
     hot = TRAIN.copy()
     hot.loc[: len(hot) // 2, XOR_COLUMNS[0]] = 0.5
     learner, rows = RandomForest(*XOR_COLUMNS, n_estimators=4), to_spark(spark, hot)
-    shallow = learner.fit(rows)
-    monkeypatch.setattr(forest, "MAX_BRANCH_ROWS", 100)
-    monkeypatch.setattr(forest, "BRANCHES_PER_GROVE", 20)
-    deep = learner.fit(rows)
-    assert len(deep.groves) == 2
-    assert all(grove.crowns.n_rows[grove.is_branch].max() <= 100 for grove in deep.groves)
-    np.testing.assert_array_equal(_scores(spark, deep, TEST), _scores(spark, shallow, TEST))
+    at_once = _scores(spark, learner.fit(rows), TEST)
+    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 150)
+    monkeypatch.setattr(forest, "BRANCHES_PER_GROVE", 16)
+    monkeypatch.setattr(forest, "BUNDLE_ROWS", 100)
+    monkeypatch.setattr(forest, "SCORED_ROWS_PER_TASK", 70)
+    divided = learner.fit(rows)
+    assert len(divided.groves) == 2 and divided.groves[0].bundles.count() > 4
+    np.testing.assert_array_equal(_scores(spark, divided, TEST), at_once)
+
+
+TREE_LEARNERS = {
+    "tree": lambda *columns: DecisionTree(*columns, "entropy", max_depth=3),
+    "forest": lambda *columns: RandomForest(*columns, n_estimators=2, max_features="all"),
+    "boosting": lambda *columns: Boosting(*columns, n_estimators=1, max_depth=2),
+}
+
+
+@pytest.mark.parametrize("name", TREE_LEARNERS)
+def test_a_flag_in_one_of_ten_thousand_rows_is_split_on(spark, name):
+    rows = spark.range(200_000).selectExpr(
+        "id", "double(id % 10000 = 0) AS flag", "sin(id) AS noise", "int(flag) AS label"
+    )
+    model = TREE_LEARNERS[name](["noise", "flag"], "label", "id").fit(rows)
+    assert model.transform(rows.where("id % 100 = 0")).where("prediction != label").isEmpty()
+
+
+@pytest.mark.parametrize("name", TREE_LEARNERS)
+def test_a_node_is_split_inside_one_table_wide_bin(spark, name):
+    rows = spark.range(2_400_000).selectExpr(
+        "id",
+        "double(id % 2000 = 0) AS a",
+        "if(a = 1, 0.5001D + 0.0001D * (id div 2000 % 4), round(id * 7919 % 10007 / 10007, 4)) AS b",
+        "int(a = 1 AND id div 2000 % 4 >= 2) AS label",
+    )
+    model = TREE_LEARNERS[name](["a", "b"], "label", "id").fit(rows)
+    assert model.transform(rows.where("id % 500 = 0")).where("prediction != label").isEmpty()
+
+
+def test_two_bins_are_refined_to_the_best_threshold(spark):
+    rows = spark.range(5000).selectExpr("id", "exp(id / 500) AS a", "int(id >= 4321) AS label")
+    stump = DecisionTree(["a"], "label", "id", "entropy", max_depth=1, n_bins=2, tolerance=0.0)
+    assert stump.fit(rows).nodes.n_rows.tolist() == [5000, 4321, 679]
 
 
 SHARED_SEARCHES = {
@@ -127,7 +166,7 @@ SHARED_SEARCHES = {
 
 
 @pytest.mark.parametrize("name", SHARED_SEARCHES)
-def test_fits_that_share_scans_equal_single_fits(spark, monkeypatch, name):
+def test_fits_that_share_scans_equal_single_fits(spark, name):
     classifier, candidates = SHARED_SEARCHES[name]
     # Few distinct values, so that leaving a fold out does not move the trees' thresholds.
     table = TRAIN.assign(**TRAIN[XOR_COLUMNS[0]].clip(-2, 2).round(), fold_no=TRAIN.index % 2)
@@ -140,8 +179,24 @@ def test_fits_that_share_scans_equal_single_fits(spark, monkeypatch, name):
     alone = classifier.fit_each(folds.rows.where("fold_no = 0"), candidates)
     expected = [np.sort(_scores(spark, model, table[table.fold_no == 1])) for model in alone]
     np.testing.assert_allclose(second_fold(), np.ravel(expected), atol=1e-7)
-    monkeypatch.setattr(blocks, "MAX_COPIED_ROWS", 0)
-    np.testing.assert_allclose(second_fold(), np.ravel(expected), atol=1e-7)
+
+
+@pytest.mark.parametrize("name", ["logistic", "tree", "svm", "boosting"])
+def test_fold_scores_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch, name):
+    classifier, candidates = SHARED_SEARCHES[name]
+    table = xor_rows(6000, seed=2).assign(fold_no=np.arange(6000, dtype="int32") % 2)
+    table[XOR_COLUMNS[0]] += np.random.default_rng(0).normal(0, 0.01, (6000, 3))
+
+    def scores() -> np.ndarray:
+        scored = classifier.fold_scores(Folds(to_spark(spark, table), 6000, n_folds=2), candidates)
+        return to_pandas(scored, "candidate", "fold_no", "score").score.to_numpy()
+
+    in_two_blocks = scores()
+    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 800)
+    np.testing.assert_allclose(scores(), in_two_blocks, atol=1e-9)
+    if name == "boosting":
+        monkeypatch.setattr(boosting, "MAX_SCANS_OF_ONE_BLOCK", 0)
+        np.testing.assert_allclose(scores(), in_two_blocks, atol=1e-9)
 
 
 def test_dropping_trees_shares_their_weight_with_the_new_one(spark):
@@ -180,3 +235,20 @@ def test_a_network_stops_when_its_loss_no_longer_falls(spark):
     network = Network(*XOR_COLUMNS, learning_rate=0.0, patience=3)
     losses = network.fit(to_spark(spark, TRAIN)).losses
     assert len(losses) == np.argmin(losses) + 4 < network.max_epochs
+
+
+def test_a_network_follows_its_parameters_and_not_the_partitioning(spark, monkeypatch):
+    network = Network(*XOR_COLUMNS, batch_size=10, max_epochs=2, n_copies=3, steps_per_average=12)
+    model = network.fit(to_spark(spark, TRAIN))
+    monkeypatch.setattr(blocks, "ENOUGH_PARTITIONS", 2)
+    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 100)
+    again = network.fit(to_spark(spark, TRAIN).repartition(5))
+    np.testing.assert_allclose([again.losses, again.aucs], [model.losses, model.aucs], rtol=1e-6)
+
+
+def test_the_curve_ranks_scores_that_crowd_together(spark):
+    faint = TRAIN.assign(**TRAIN[XOR_COLUMNS[0]] * 1e-6, label=(TRAIN.a > 0).astype("int32"))
+    model = Network(*XOR_COLUMNS, learning_rate=0.0, max_epochs=1).fit(to_spark(spark, faint))
+    scores = _scores(spark, model, faint)
+    assert np.ptp(scores) < 1e-4
+    assert model.aucs == [pytest.approx(brute_force.auc(faint.label, scores))]
