@@ -17,10 +17,10 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a file. One that exists already is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, update: bool = False) -> None:
+    """Create a file. One that exists already is an error, unless it is meant to be updated."""
     system, location = _open(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, update)
     try:
         stream.write(content)
     finally:

@@ -3,18 +3,22 @@
 A result is written to a new numbered folder below its root, and a marker file then declares it
 complete. From that moment it replaces the earlier one for every reader. A job that stops half way
 leaves the earlier result in force, and nobody reads a half-written table.
+
+For other tools, the text file ``_CURRENT`` in the root holds the name of the newest folder.
 """
 
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from foldwise.sources import files
 
 MARKER = "_PUBLISHED"
+POINTER = "_CURRENT"
 
 
 def versions(spark: SparkSession, root: str) -> dict[int, str]:
@@ -34,11 +38,22 @@ def latest(spark: SparkSession, root: str) -> str:
     return found[max(found)]
 
 
+def recent(spark: SparkSession, root: str) -> dict[int, str]:
+    """The version that the pointer names, without listing the others. It may lag behind by one."""
+    if files.any_matches(spark, f"{root}/{POINTER}"):
+        with suppress(Py4JJavaError):  # A writer may be updating it just now.
+            name = files.read_bytes(spark, f"{root}/{POINTER}").decode()
+            if match := re.fullmatch(r"v(\d+)-\w{8}", name):
+                return {int(match[1]): f"{root}/{name}"}
+    return dict(list(versions(spark, root).items())[-1:])
+
+
 @contextmanager
 def publishing(spark: SparkSession, root: str, number: int | None = None) -> Iterator[str]:
     """Give a new folder to write into, and publish it if the block ends without an error."""
     if number is None:
         number = max(versions(spark, root), default=0) + 1
-    folder = f"{root}/v{number:08d}-{uuid.uuid4().hex[:8]}"
-    yield folder
-    files.write_bytes(spark, f"{folder}/{MARKER}", b"")
+    name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
+    yield f"{root}/{name}"
+    files.write_bytes(spark, f"{root}/{name}/{MARKER}", b"")
+    files.write_bytes(spark, f"{root}/{POINTER}", name.encode(), update=True)

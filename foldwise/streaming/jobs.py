@@ -1,22 +1,25 @@
 """What the streaming jobs share: starting and resuming, and upserting into Parquet tables."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
 from foldwise.functions.values import column
-from foldwise.session import local_table
-from foldwise.sources.published import publishing, versions
+from foldwise.session import STATE_ON_DISK, local_table, session_settings
+from foldwise.sources import files
+from foldwise.sources.published import publishing, recent, versions
 
 BATCHES_PER_SNAPSHOT = 16
+N_BUCKETS = 64
+ID_RUN_BITS = 20
+MANIFEST = "_buckets.json"
 
 
 def utc_day(frame: DataFrame, name: str) -> Column:
@@ -26,26 +29,13 @@ def utc_day(frame: DataFrame, name: str) -> Column:
     return column(name).cast("date")
 
 
-def first_deliveries(stream: DataFrame, id_column: str) -> DataFrame:
-    """Each integer id's first row in a stream.
-
-    Unlike an aggregation, Spark's streaming de-duplication shuffles every copy. So copies are
-    thinned out where they are read, and a row that is repeated very often cannot swamp one task.
-    """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[id_column], return_index=True)[1])
-
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([id_column])
-
-
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the batches of changes since.
+    """A table with one row per key, kept as a snapshot in buckets and the batches of changes since.
 
     An upsert costs as much as its changes, and repeating it after a crash does no harm. The row
-    highest in the ``newest`` columns wins, then that of the later batch.
+    highest in the ``newest`` columns wins, then that of the later batch. A new snapshot rewrites
+    only the buckets that have changed, and its manifest says where the others lie.
     """
 
     folder: str
@@ -55,28 +45,58 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch that has at most one row per key."""
-        spark = changes.sparkSession
-        with publishing(spark, f"{self.folder}/changes", batch_id) as folder:
+        spark, (period, place) = changes.sparkSession, divmod(batch_id, BATCHES_PER_SNAPSHOT)
+        with publishing(spark, f"{self.folder}/changes/{period}", batch_id) as folder:
             changes.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(folder)
-        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
-            with publishing(spark, f"{self.folder}/snapshots", batch_id) as folder:
-                self._merged(spark).write.parquet(folder)
+        if place == BATCHES_PER_SNAPSHOT - 1:
+            self._compact(spark, period)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table after the last complete batch. Safe to call while the stream runs."""
-        return self._merged(spark).drop("_batch")
+        buckets, changes = self._parts(spark)
+        rows = self._rows(spark, [*buckets.values(), *changes])
+        may_repeat = bool(buckets) + len(changes) > 1
+        return (self._winners(rows) if may_repeat else rows).drop("_batch")
+
+    def _parts(self, spark: SparkSession) -> tuple[dict[int, str], list[str]]:
+        """The folders of the snapshot's buckets and of later changes. No older ones are listed."""
+        buckets, period, changes = {}, -1, []
+        for period, snapshot in recent(spark, self._snapshots).items():
+            listed = json.loads(files.read_bytes(spark, f"{snapshot}/{MANIFEST}"))
+            buckets = {no: f"{self._snapshots}/{path}" for no, path in listed}
+        while later := versions(spark, f"{self.folder}/changes/{period + 1}"):
+            period, changes = period + 1, [*changes, *later.values()]
+        return buckets, changes
+
+    def _compact(self, spark: SparkSession, period: int) -> None:
+        buckets, changes = self._parts(spark)
+        changed = self._rows(spark, changes)
+        touched = [no for (no,) in changed.select(self._bucket(changed)).distinct().collect()]
+        rows = self._rows(spark, [*(buckets[no] for no in touched if no in buckets), *changes])
+        merged = self._winners(rows).withColumn("bucket_no", self._bucket(rows))
+        with publishing(spark, self._snapshots, period) as folder:
+            merged.hint("rebalance", "bucket_no").write.partitionBy("bucket_no").parquet(folder)
+            buckets |= {no: f"{folder}/bucket_no={no}" for no in touched}
+            listed = [(no, path.removeprefix(f"{self._snapshots}/")) for no, path in buckets.items()]
+            files.write_bytes(spark, f"{folder}/{MANIFEST}", json.dumps(listed).encode())
 
-    def _merged(self, spark: SparkSession) -> DataFrame:
-        snapshot = list(versions(spark, f"{self.folder}/snapshots").items())[-1:]
-        since = snapshot[0][0] if snapshot else -1
-        changes = versions(spark, f"{self.folder}/changes").items()
-        folders = [path for _, path in snapshot] + [path for no, path in changes if no > since]
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.folder}/snapshots"
+
+    def _bucket(self, rows: DataFrame) -> Column:
+        """Neighbouring ids share a bucket, as new and corrected ones tend to lie close together."""
+        types, keys = dict(rows.dtypes), [(name, column(name)) for name in self.keys]
+        runs = [F.shiftright(key, ID_RUN_BITS) if types[n] == "bigint" else key for n, key in keys]
+        return F.pmod(F.xxhash64(*runs), F.lit(N_BUCKETS))
+
+    def _rows(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, _batch bigint"
         if not folders:
             return local_table(spark, [], schema)
-        rows = spark.read.schema(schema).parquet(*folders)
-        if len(folders) == 1:
-            return rows
+        return spark.read.schema(schema).parquet(*folders)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
         winner = F.max_by(F.struct("*"), F.struct(*self.newest, "_batch"))
         return rows.groupBy(*map(column, self.keys)).agg(winner.alias("winner")).select("winner.*")
 
@@ -102,14 +122,20 @@ class StreamJob(ABC):
         """The current result."""
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any."""
+        """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any.
+
+        Its state goes to RocksDB, unless the session has chosen a state store itself.
+        """
         writer = (
             self.changes(stream)
             .writeStream.outputMode(self.OUTPUT_MODE)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.store)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        spark = stream.sparkSession
+        unchosen = {k: v for k, v in STATE_ON_DISK.items() if spark.conf.get(k, None) is None}
+        with session_settings(spark, unchosen):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and give the result."""

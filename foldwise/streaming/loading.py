@@ -13,19 +13,26 @@ from foldwise.sources.published import publishing, versions
 from foldwise.streaming.jobs import AggregatingJob, KeyedTable, StreamJob
 
 LINES_PER_BATCH = 2**40
+BYTES_PER_BATCH = 8 << 30
+"""A backlog is worked off in batches of this size, which also bounds what a hot key can bring."""
 
 
-def arriving_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, path: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The rows of a folder that gains Parquet files, or of a single file."""
     # A file stream takes a folder or a pattern, and only a pattern can match a single file.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def arriving_files(spark: SparkSession, path: str, per_batch: int | None = None) -> DataFrame:
     """The lines of the text files that appear, each whole, anywhere below a folder."""
     reader = spark.readStream.schema("value string").options(lineSep="\n", recursiveFileLookup=True)
-    return (reader.option("maxFilesPerTrigger", per_batch) if per_batch else reader).text(path)
+    if per_batch:
+        return reader.option("maxFilesPerTrigger", per_batch).text(path)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).text(path)
 
 
 @dataclass

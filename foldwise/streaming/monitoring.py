@@ -16,12 +16,12 @@ from foldwise.operators import metrics
 from foldwise.operators.joins import LookupTable
 from foldwise.operators.mapping import Keys, column_items, key_items
 from foldwise.session import materialize
-from foldwise.streaming.jobs import AggregatingJob, first_deliveries, utc_day
+from foldwise.streaming.jobs import AggregatingJob, utc_day
 
 
 def _distinct_scores(stream: DataFrame, *carried: Column) -> DataFrame:
     scores = metrics.usable(stream).select("score_id", "model_name", "label", "score", *carried)
-    return first_deliveries(scores, "score_id")
+    return scores.dropDuplicates(["score_id"])
 
 
 @dataclass
@@ -76,7 +76,7 @@ class UnknownValues(AggregatingJob):
         day = utc_day(stream, "sent_at").alias("day")
         requests = stream.select("request_id", day, *map(column, self.known))
         return (
-            column_items(first_deliveries(requests, "request_id"), self.known, "day")
+            column_items(requests.dropDuplicates(["request_id"]), self.known, "day")
             .groupBy(*self.KEYS)
             .agg(F.count("*").alias("n_requests"), F.min("day").alias("first_day"))
         )

@@ -10,9 +10,10 @@ from pyspark.ml.feature import SQLTransformer
 
 from foldwise.plans.preparation import PASSENGER_FILES
 from foldwise.queries import streams
-from foldwise.sources.tables import table_path
+from foldwise.sources.tables import SCHEMAS, table_path
 from foldwise.streaming import jobs, starters
-from foldwise.streaming.loading import CsvIngest, arriving_files
+from foldwise.streaming.loading import CsvIngest, arriving_files, arriving_rows
+from foldwise.streaming.monitoring import DailyMetrics
 from tests.helpers import assert_same_rows, rows_of, run_sql
 from tests.odd_tables import HEADER
 
@@ -84,6 +85,24 @@ def test_each_booking_keeps_its_latest_request(spark, odd_folder, load_by_load,
     assert_same_rows(job.set_aside.read(spark).toArrow(), run_sql(odd_folder, unbooked))
 
 
+def test_a_snapshot_rewrites_only_the_buckets_that_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "BATCHES_PER_SNAPSHOT", 2)
+    table = jobs.KeyedTable(str(tmp_path), "id bigint, batch int", ["id"])
+    for batch_id, n_keys in [(0, 20), (1, 2), (2, 1), (3, 1), (3, 1), (4, 0)]:
+        table.upsert(spark.range(n_keys).selectExpr("id << 30 AS id", f"{batch_id} batch"), batch_id)
+    assert [batch for _, batch in rows_of(table.read(spark), "id")] == [3, 1, *[0] * 18]
+    first, second = (list(tmp_path.glob(f"snapshots/v*{no}-*/bucket_no=*")) for no in (0, 1))
+    assert len(first) > 10 and len(second) == 1
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_with_state_on_disk(spark, odd_folder, tmp_path):
+    scores = arriving_rows(spark, table_path(odd_folder, "model_scores"), SCHEMAS["model_scores"], 1)
+    found = DailyMetrics(str(tmp_path)).catch_up(scores).toArrow()
+    assert_same_rows(found, run_sql(odd_folder, streams.STREAM_DAILY_METRICS_SQL))
+    logged = [path.read_text() for path in tmp_path.glob("checkpoint/offsets/[0-9]*")]
+    assert len(logged) > 1 and all("RocksDB" in entry for entry in logged)
+
+
 def test_files_are_ingested_once_and_the_tally_is_readable_meanwhile(spark, tmp_path):
     # The faulty lines are made up for the test.
     landing, state = tmp_path / "landing", str(tmp_path / "state")
