@@ -168,6 +168,22 @@ def cells_to_visit(
     return query[order], cell[order]
 
 
+def reaches_any(
+    lows: np.ndarray,
+    highs: np.ndarray,
+    queries: np.ndarray,
+    needs: np.ndarray | None,
+    radius: np.ndarray,
+    metric: Metric,
+) -> np.ndarray:
+    """Whether each query is within its radius of some box that has the feature it ``needs``."""
+    reached = np.zeros(len(queries), bool)
+    for low, high in zip(lows, highs):
+        bound = _distance(map(_gap, queries.T, low, high), metric)
+        reached |= _worth_opening(bound, radius, metric) & (needs is None or ~np.isnan(low[needs]))
+    return reached
+
+
 class Pages(NamedTuple):
     """One cell's points in id order, grouped into about sqrt(n) pages of points that lie close.
 
@@ -183,9 +199,12 @@ class Pages(NamedTuple):
     high: np.ndarray
     lacks: np.ndarray
     page_lacks: np.ndarray
+    tags: np.ndarray
 
     @classmethod
-    def of(cls, ids: np.ndarray, vectors: np.ndarray, values: np.ndarray) -> "Pages":
+    def of(
+        cls, ids: np.ndarray, vectors: np.ndarray, values: np.ndarray, tags: np.ndarray
+    ) -> "Pages":
         by_id = np.argsort(ids)
         ids, vectors, values = ids[by_id], vectors[by_id], values[by_id]
         length = max(MIN_PAGE_ROWS, int(0.6 * np.sqrt(len(ids))))
@@ -197,12 +216,12 @@ class Pages(NamedTuple):
         features = np.ascontiguousarray(np.where(rows >= 0, vectors.T[:, rows], np.nan))
         low, high = np.fmin.reduce(features, axis=2), np.fmax.reduce(features, axis=2)
         lacks = np.ascontiguousarray(np.isnan(values.T[:, rows]) | (rows < 0))
-        return cls(ids, values, rows, features, low, high, lacks, lacks.all(axis=2))
+        return cls(ids, values, rows, features, low, high, lacks, lacks.all(axis=2), tags[by_id])
 
     def nearest(
         self, queries: np.ndarray, wants: np.ndarray, radius: np.ndarray, k: int, metric: Metric
     ) -> tuple[np.ndarray, ...]:
-        """Up to k neighbours within the radius: their number per query, distances, ids, values."""
+        """Up to k neighbours in the radius: how many per query; distances, ids, values, tags."""
         best = np.empty((len(queries), k), complex)
         for start in range(0, len(queries), QUERY_BATCH):
             part = slice(start, start + QUERY_BATCH)
@@ -210,7 +229,7 @@ class Pages(NamedTuple):
         is_found = (best.real < np.inf) & (best.real <= radius[:, None])
         lengths, rows = is_found.sum(axis=1), best.imag[is_found].astype(int)
         values = self.values[rows, np.repeat(wants, lengths)]
-        return lengths, best.real[is_found], self.ids[rows], values
+        return lengths, best.real[is_found], self.ids[rows], values, *self.tags[rows].T
 
     def _best(
         self, queries: np.ndarray, wants: np.ndarray, radius: np.ndarray, k: int, metric: Metric
@@ -234,7 +253,7 @@ class Pages(NamedTuple):
             if not (active := active[is_in_reach & ~loses_tie]).size:
                 break
             # Start with pages enough for 2k points, and open more at a time as a search drags on.
-            wave = min(2 + 2 * k // length + opened // 3, 1 + MAX_PAIRS // (active.size * length))
+            wave = min(2 + 2 * k // length + opened // 3, 1 + MAX_PAIRS // (QUERY_BATCH * length))
             pages = order[active, opened : opened + wave]
             gaps = (self.features[j][pages] - queries[active, j, None, None] for j in features)
             candidates = np.empty((*pages.shape, length), complex)

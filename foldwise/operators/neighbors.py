@@ -4,6 +4,9 @@ Points are partitioned into cells of space. A query first visits the cells that
 tells it how far its k-th neighbour can be at most, and then only the other cells within that
 distance. The lists from all its visits are merged. The result is exact, with ties going to the
 lower id. Points that fit the broadcast threshold are searched where the queries lie instead.
+
+What an approximate search misses depends on the cells. It therefore always uses them, and they are
+cut from the data alone, so its result is the same on any cluster.
 """
 
 from dataclasses import dataclass
@@ -25,14 +28,16 @@ from foldwise.functions.nearest import (
     cells_to_visit,
     cut_into_cells,
     home_cells,
+    reaches_any,
 )
 from foldwise.operators.joins import LookupTable, meet_in_cells
-from foldwise.session import fits_broadcast, materialize, spread_out, task_count
+from foldwise.session import fits_broadcast, materialize, spread_out
 
-NEIGHBORS = "array<struct<distance: double, id: bigint, value: double>>"
 QUERY = ["_vector", "_wants"]
 CELL_ROWS = 65_536
+MIN_CELLS = 8
 MAX_CELLS = 500_000
+MAX_RARE_BOXES = 256
 MAX_SAMPLE_ROWS = 8 * MAX_CELLS
 SAMPLE_ROWS_PER_CELL = 128
 
@@ -44,6 +49,7 @@ class NeighborIndex:
     With ``n_values`` of 0 the points have no such column and offer their own features.
     A query has a ``_vector`` and ``_wants``, the position of the value that it needs from its
     neighbours. The answer ``_neighbors`` lists up to k (distance, id, value), nearest first.
+    Points may also have ``n_tags`` longs in ``tags``, which answers carry as ``tag_0``, ``tag_1``...
     """
 
     points: DataFrame
@@ -51,9 +57,12 @@ class NeighborIndex:
     n_points: int
     n_features: int
     n_values: int
+    n_tags: int = 0
 
     @classmethod
-    def build(cls, points: DataFrame, k: int, n_features: int, n_values: int = 0) -> Self:
+    def build(
+        cls, points: DataFrame, k: int, n_features: int, n_values: int = 0, n_tags: int = 0
+    ) -> Self:
         """Keep the k lowest ids of each set of equal points, as no other can ever be a neighbour.
 
         Spark applies that limit before the shuffle too, so heavy repeats never gather in one task.
@@ -65,25 +74,30 @@ class NeighborIndex:
         equal = Window.partitionBy(F.xxhash64("vector"), "vector", *lacks).orderBy("id")
         copies = points.withColumn("copy", F.row_number().over(equal))
         kept = materialize(copies.where(f"copy <= {k}").drop("copy"))
-        return cls(kept, k, kept.count(), n_features, n_values)
+        return cls(kept, k, kept.count(), n_features, n_values, n_tags)
 
     def attach(self, rows: DataFrame, metric: Metric) -> DataFrame:
         """Add ``_neighbors`` to rows that hold a query among other columns."""
-        if self._is_small:
+        if metric.exact and self._is_small:
             return self._search_in_place(rows, metric)
         answers = materialize(self.search(rows.select(*QUERY).distinct(), metric))
         return LookupTable.of(answers, QUERY).attach(rows)
 
     def search(self, queries: DataFrame, metric: Metric) -> DataFrame:
         """Add ``_neighbors`` to a table that holds nothing but distinct queries."""
-        if self._is_small:
+        if metric.exact and self._is_small:
             return self._search_in_place(queries, metric)
-        unanswered = queries.withColumn("_neighbors", F.array().cast(NEIGHBORS))
+        unanswered = queries.withColumn("_neighbors", F.array().cast(self._answer_type))
         return self._visit(self._visit(unanswered, metric, widen=False), metric, widen=True)
 
+    @property
+    def _answer_type(self) -> str:
+        tags = "".join(f", tag_{number}: bigint" for number in range(self.n_tags))
+        return f"array<struct<distance: double, id: bigint, value: double{tags}>>"
+
     @property
     def _is_small(self) -> bool:
-        n_bytes = 8 * self.n_points * (1 + self.n_features + self.n_values)
+        n_bytes = 8 * self.n_points * (1 + self.n_features + self.n_values + self.n_tags)
         return fits_broadcast(self.points.sparkSession, n_bytes)
 
     @cached_property
@@ -94,7 +108,7 @@ class NeighborIndex:
     def _search_in_place(self, rows: DataFrame, metric: Metric) -> DataFrame:
         arrays, k = self._pages, self.k
 
-        @F.arrow_udf(NEIGHBORS)
+        @F.arrow_udf(self._answer_type)
         def nearest(vectors: pa.Array, wants: pa.Array) -> pa.Array:
             anywhere = np.full(len(wants), np.inf)
             return _answers(Pages(*arrays.value), vectors, wants, anywhere, k, metric)
@@ -107,10 +121,11 @@ class NeighborIndex:
     def _partitioned(self) -> tuple[Cells, DataFrame, dict[int, int]]:
         """Cells cut from a bounded sample, the points with their ``cell``, and each cell's size."""
         n_features = self.n_features
-        n_cells = max(task_count(self.points.sparkSession), self.n_points // CELL_ROWS)
+        n_cells = max(MIN_CELLS, self.n_points // CELL_ROWS)
         n_cells = min(n_cells, MAX_CELLS, 1 + self.n_points // (4 * SAMPLE_ROWS_PER_CELL))
         n_sampled = min(n_cells * SAMPLE_ROWS_PER_CELL, MAX_SAMPLE_ROWS)
-        sample = self.points.sample(n_sampled / max(self.n_points, n_sampled), seed=0).toArrow()
+        is_drawn = F.xxhash64("id") / 2.0**64 + 0.5 <= n_sampled / max(self.n_points, 1)
+        sample = self.points.where(is_drawn).select("id", "vector").toArrow().sort_by("id")
         per_cell = n_sampled / n_cells
         cells, _ = cut_into_cells(
             as_matrix(sample["vector"], n_features),
@@ -125,10 +140,22 @@ class NeighborIndex:
         placed = materialize(self.points.withColumn("cell", home("vector")))
         return cells, placed, dict(placed.groupBy("cell").count().collect())
 
+    @cached_property
+    def _rare_boxes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The corners of a box around each pattern in the rare cell; past a bound, all of space."""
+        rare, places = self._partitioned[1].where(f"cell = {RARE_CELL}"), range(self.n_features)
+        corners = [F.array(*(end(rare.vector[at]) for at in places)) for end in (F.min, F.max)]
+        boxes = rare.groupBy(F.expr("transform(vector, x -> isnan(x))")).agg(*corners)
+        boxes = boxes.limit(MAX_RARE_BOXES + 1).toArrow()
+        if len(boxes) > MAX_RARE_BOXES:
+            return np.full((1, self.n_features), -np.inf), np.full((1, self.n_features), np.inf)
+        return as_matrix(boxes[1], self.n_features), as_matrix(boxes[2], self.n_features)
+
     def _visit(self, found: DataFrame, metric: Metric, widen: bool) -> DataFrame:
         """Send queries to the cells that they touch or, to ``widen``, to the others in range."""
         cells, placed, sizes = self._partitioned
         k, n_features, n_values = self.k, self.n_features, self.n_values
+        rare_boxes = self._rare_boxes if widen and RARE_CELL in sizes else None
 
         @F.arrow_udf("array<int>")
         def cells_of(vectors: pa.Array, wants: pa.Array, radius: pa.Array) -> pa.Array:
@@ -136,6 +163,10 @@ class NeighborIndex:
             within = radius.to_numpy() if widen else None
             queries = as_matrix(vectors, n_features)
             query, cell = cells_to_visit(cells, queries, needs, within, metric)
+            if rare_boxes:
+                asking = np.flatnonzero(reaches_any(*rare_boxes, queries, needs, within, metric))
+                at = np.searchsorted(query, asking)
+                query, cell = np.insert(query, at, asking), np.insert(cell, at, RARE_CELL)
             return as_lists(np.bincount(query, minlength=len(queries)), pa.array(cell, pa.int32()))
 
         def search_cell(queries: pa.Table, points: pa.Table) -> pa.Table:
@@ -145,25 +176,28 @@ class NeighborIndex:
 
         radius = F.expr(f"coalesce(get(_neighbors, {k - 1}).distance, double('Infinity'))")
         route = cells_of(*QUERY, "radius")
-        if not widen and RARE_CELL in sizes:
-            route = F.array_append(route, RARE_CELL)
         routed = materialize(found.withColumn("radius", radius).withColumn("cells", route))
         answers = meet_in_cells(
             routed.select(*QUERY, "radius", F.explode("cells").alias("cell")),
             placed,
             sizes,
             search_cell,
-            f"_vector array<double>, _wants int, _neighbors {NEIGHBORS}",
+            f"_vector array<double>, _wants int, _neighbors {self._answer_type}",
         )
         merged = f"slice(sort_array(flatten(collect_list(_neighbors))), 1, {k}) AS _neighbors"
-        lists = routed.select(*QUERY, "_neighbors").union(answers.where("size(_neighbors) > 0"))
-        return lists.groupBy(*QUERY).agg(F.expr(merged))
+        settled = routed.where("size(cells) = 0").select(*QUERY, "_neighbors")
+        travelling = routed.where("size(cells) > 0").select(*QUERY, "_neighbors")
+        lists = travelling.union(answers.where("size(_neighbors) > 0"))
+        return settled.union(lists.groupBy(*QUERY).agg(F.expr(merged)))
 
 
 def _pages_of(points: pa.Table, n_features: int, n_values: int) -> Pages:
     vectors = as_matrix(points["vector"], n_features)
     values = as_matrix(points["values"], n_values) if n_values else vectors
-    return Pages.of(points["id"].to_numpy(), vectors, values)
+    tags = np.zeros((len(points), 0), np.int64)
+    if "tags" in points.column_names:
+        tags = as_matrix(points["tags"], len(points["tags"][0]))
+    return Pages.of(points["id"].to_numpy(), vectors, values, tags)
 
 
 def _answers(
@@ -171,4 +205,5 @@ def _answers(
 ) -> pa.ListArray:
     queries = as_matrix(vectors, len(pages.features))
     lengths, *fields = pages.nearest(queries, wants.to_numpy(), radius, k, metric)
-    return as_lists(lengths, pa.StructArray.from_arrays(fields, ["distance", "id", "value"]))
+    names = ["distance", "id", "value", *(f"tag_{number}" for number in range(len(fields) - 3))]
+    return as_lists(lengths, pa.StructArray.from_arrays(fields, names))

@@ -2,8 +2,9 @@
 
 A neighbour search per seed would repeat the same work hundreds of times. Instead each row's nearest
 rows are found once, in a list long enough to hold k train rows under nearly any seed, and each row
-carries one bit per seed that says on which side it falls. Rows whose list proves too short are
-searched again with a longer one, so the result is exact.
+carries one bit per seed that says on which side it falls. The neighbours' bits come with the list,
+so it is put to the vote at once. Rows whose list proves too short are searched again with a longer
+one, so the result is exact.
 """
 
 from collections.abc import Sequence
@@ -14,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import as_lists, as_matrix
+from foldwise.functions.arrays import as_lists
 from foldwise.functions.checks import require_numeric
 from foldwise.functions.nearest import Metric
 from foldwise.functions.values import column, feature_vector, is_complete, is_label
 from foldwise.operators import metrics
-from foldwise.operators.joins import LookupTable
 from foldwise.operators.neighbors import NeighborIndex
 from foldwise.operators.splits import digest_cutoffs, held_out_quotas, label_counts
 from foldwise.session import local_table, materialize, spread_out
@@ -41,7 +41,7 @@ def _train_bits(seeds: Sequence[int], cutoffs: Sequence[Sequence[str]]) -> Colum
 
 
 def _majority_bits(n_seeds: int, k: int) -> Column:
-    """Per seed, whether most of the first k train rows in ``nearest`` have label 1.
+    """Per seed, whether most of the first k train rows in ``_neighbors`` have label 1.
 
     Null if the list holds fewer than k train rows under some seed.
     """
@@ -50,7 +50,8 @@ def _majority_bits(n_seeds: int, k: int) -> Column:
     @F.arrow_udf("array<bigint>")
     def majority(nearest: pa.Array) -> pa.Array:
         items, lengths = nearest.flatten(), nearest.value_lengths().to_numpy()
-        words, labels = as_matrix(items.field("in_train"), n_words), items.field("label").to_numpy()
+        words = np.column_stack([items.field(f"tag_{number}") for number in range(n_words)])
+        labels = items.field("value").to_numpy()
         starts = np.cumsum(lengths) - lengths
         taken, positives = np.zeros((2, len(nearest), n_words * WORD_BITS), np.int16)
         for place in range(lengths.max()):
@@ -64,28 +65,19 @@ def _majority_bits(n_seeds: int, k: int) -> Column:
         found = as_lists(np.full(len(bits), n_words), pa.array(bits.ravel()))
         return found.take(pa.array(np.arange(len(bits)), mask=~decided))
 
-    return majority("nearest")
+    return majority("_neighbors")
 
 
 def _predict_all(rows: DataFrame, width: int, n_seeds: int, k: int) -> DataFrame:
     """Add ``predicted``: the row's class under each seed, as bits."""
-    points = rows.selectExpr("id", "_vector AS vector", "array(double(label)) AS values")
-    sides = LookupTable.of(rows.selectExpr("id AS near_id", "in_train"), ["near_id"])
-    waiting, parts, length = rows, [], LIST_LENGTH_PER_NEIGHBOR * k
+    points = rows.selectExpr(
+        "id", "_vector AS vector", "array(double(label)) AS values", "in_train AS tags"
+    )
+    waiting, parts, length = rows.withColumn("_wants", F.lit(0)), [], LIST_LENGTH_PER_NEIGHBOR * k
     while not parts or not waiting.isEmpty():
-        index = NeighborIndex.build(points, length, width, n_values=1)
-        pairs = (
-            index.attach(waiting.selectExpr("id", "_vector", "0 AS _wants"), Metric())
-            .selectExpr("id", "posexplode(_neighbors) AS (place, near)")
-            .selectExpr("id", "place", "near.id AS near_id", "near.value AS label")
-        )
-        votes = (
-            sides.attach(pairs)
-            .groupBy("id")
-            .agg(F.expr("sort_array(collect_list(struct(place, label, in_train))) AS nearest"))
-            .select("id", _majority_bits(n_seeds, k).alias("predicted"))
-        )
-        voted = materialize(waiting.join(votes, "id"))
+        index = NeighborIndex.build(points, length, width, 1, n_tags=-(-n_seeds // WORD_BITS))
+        voted = index.attach(waiting, Metric()).withColumn("predicted", _majority_bits(n_seeds, k))
+        voted = materialize(voted.drop("_neighbors"))
         parts.append(voted.where("predicted IS NOT NULL"))
         waiting, length = voted.where("predicted IS NULL").drop("predicted"), 2 * length
     return reduce(DataFrame.union, parts)

@@ -100,7 +100,22 @@ def test_approximate_donors_are_mostly_the_true_ones(spark, folder, either_join)
     assert np.mean(right) > 0.95
 
 
-def test_seed_ratings_stay_exact_when_lists_run_short(spark, monkeypatch):
+def test_approximate_neighbors_are_the_same_on_any_cluster(spark, configure):
+    random = np.random.default_rng(0)
+    table = pd.DataFrame(random.normal(size=(6000, 4)), columns=FEATURES)
+    rows = to_spark(spark, table.assign(id=range(6000), label=1))
+
+    def lists(train) -> list:
+        model = NearestNeighbors(FEATURES, "label", "id", exact=False).fit(train)
+        return rows_of(model.transform(rows).select("id", "neighbor_ids"), "id")
+
+    usual = lists(rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "13")
+    assert lists(rows.repartition(3)) == usual
+
+
+def test_seed_ratings_stay_exact_when_lists_run_short(spark, either_join, monkeypatch):
     monkeypatch.setattr(seeds, "LIST_LENGTH_PER_NEIGHBOR", 1)
     rows, tried = _tied_rows(91, seed=5), range(3, 70)
     found = seeds.rate_split_seeds(to_spark(spark, rows), FEATURES, "label", "id", tried)
