@@ -9,8 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldwise.plans import scoring, studies
-from foldwise.plans.preparation import CUSTOMERS, PASSENGER_FILES, PASSENGERS, set_up
+from foldwise.plans import preparation, scoring, studies
+from foldwise.plans.outputs import job_outputs
+from foldwise.plans.preparation import PASSENGER_FILES, set_up
 from foldwise.session import build_session
 from foldwise.sources.csv_lines import read_lines
 from foldwise.sources.published import latest
@@ -28,12 +29,22 @@ def score(spark: SparkSession, source: str, output: str, model: str, id_column:
     return scoring.score_new_rows(spark.read.parquet(source), loaded, output, id_column)
 
 
+def give_reasons(
+    spark: SparkSession, source: str, output: str, model: str, id_column: str
+) -> DataFrame:
+    """Score Parquet rows by a published model and explainer, with their three strongest reasons."""
+    with job_outputs(spark, output) as outputs:
+        reasons = scoring.reasons_for(spark.read.parquet(source), model, id_column)
+        return outputs.write_rows("reasons", reasons)
+
+
 BATCH_JOBS = (
     ingest,
     set_up,
     studies.regress_fare,
     studies.train_logistic,
     studies.explain_logistic,
+    studies.weigh_features,
     studies.tune_neighbors,
     studies.tune_svm,
     studies.tune_tree,
@@ -44,6 +55,7 @@ BATCH_JOBS = (
     studies.train_network,
     studies.search_networks,
     score,
+    give_reasons,
 )
 STREAM_JOBS = (
     starters.watch_files,
@@ -63,8 +75,13 @@ REQUIRED_OPTIONS = {
     "passengers": {"help": "the Parquet files of the training passengers"},
     "row": {"help": "prepared features by name, as JSON", "type": json.loads},
 }
-RECIPES = {"passengers": PASSENGERS, "customers": CUSTOMERS}
-RECIPE_OPTIONS = {"label": str, "seed": int, "test_share": float}
+RECIPES = {
+    "passengers": preparation.PASSENGERS,
+    "customers": preparation.CUSTOMERS,
+    "customers-by-provider": preparation.CUSTOMERS_BY_PROVIDER,
+    "any": preparation.ANY_TABLE,
+}
+RECIPE_OPTIONS = {"label": str, "id_column": str, "seed": int, "test_share": float}
 
 
 def _flag(name: str) -> str:

@@ -42,6 +42,10 @@ def is_decimal(text: Column) -> Column:
     return text.rlike(_DECIMAL)
 
 
+def is_infinity(text: Column) -> Column:
+    return text.rlike(r"(?i)\A *+[+-]?inf(?:inity)? *+\z")
+
+
 def is_integer(text: Column) -> Column:
     """Whether the text is a whole number within 64 bits, without point or exponent."""
     return text.rlike(_INTEGER) & text.try_cast("bigint").isNotNull()

@@ -104,13 +104,17 @@ class Explainer(Saveable):
         id_column: str,
         n_samples: int = 5000,
         seed: int = 1234,
+        n_features: int | None = None,
     ) -> DataFrame:
         """How far each feature pushes each complete row's ``score`` towards 0 or 1.
 
         ``model`` is any transformer that adds a ``score`` from the features, which are bound by
         name. The result has one row per id and feature, ranked by absolute weight in ``place``.
+        ``n_features`` lists only so many of the strongest; the fit always uses all.
         """
         features = list(self.cuts)
+        if n_features is not None and n_features < 1:
+            raise ValueError(f"Explainer: n_features must be at least 1, not {n_features}")
         require_numeric(rows, features, "Explainer")
         require_columns(rows, [id_column], "Explainer")
         samples = (
@@ -132,10 +136,11 @@ class Explainer(Saveable):
             _bin_numbers(self.cuts).alias("bins"),
         )
         fitted = scored.mapInArrow(fit_batches, f"{scored.schema.toDDL()}, fit array<double>")
-        ranking = "transform(bins, (bin, at) -> struct(-abs(fit[at + 1]), at))"
+        strengths = "transform(bins, (bin, at) -> struct(-abs(fit[at + 1]), at))"
+        ranking = f"slice(sort_array({strengths}), 1, {n_features or len(features)})"
         conditions = F.lit([self._conditions(name) for name in features])
         at = F.col("entry.at")
-        return fitted.selectExpr("*", f"posexplode(sort_array({ranking})) AS (rank, entry)").select(
+        return fitted.selectExpr("*", f"posexplode({ranking}) AS (rank, entry)").select(
             F.col("id").alias(id_column),
             F.lit(features)[at].alias("feature"),
             F.expr("values[entry.at] AS feature_value"),

@@ -86,11 +86,7 @@ class AuditedMapValues(Learner):
 
     def _fit(self, frame: DataFrame) -> MapValues:
         stage = MapValues(self.mappings, self.unmapped)
-        findings = audit_mappings(frame, self.mappings)
-        worst = findings.orderBy(F.desc("issue"), F.desc("n_rows"), "column_name", "item")
-        shown = [tuple(finding) for finding in worst.limit(WARNED_FINDINGS).collect()]
-        if shown:
-            log.warning("mappings do not fit the data (audit_mappings lists all): %s", shown)
+        warn_of(audit_mappings(frame, self.mappings))
         return stage
 
 
@@ -161,3 +157,13 @@ def audit_mappings(frame: DataFrame, keys: Mapping[str, Keys]) -> DataFrame:
             "column_name", "if(is_key, 'unused_key', 'unmapped_value') AS issue", "item", "n_rows"
         )
     )
+
+
+def warn_of(findings: DataFrame) -> int:
+    """Log the number of an audit's findings and the commonest of them. Returns that number."""
+    worst = findings.orderBy(F.desc("issue"), F.desc("n_rows"), "column_name", "item")
+    shown = [tuple(finding) for finding in worst.limit(WARNED_FINDINGS).collect()]
+    n_findings = findings.count() if len(shown) == WARNED_FINDINGS else len(shown)
+    if shown:
+        log.warning("mappings do not fit the data in %d cases, among them %s", n_findings, shown)
+    return n_findings

@@ -234,11 +234,19 @@ def auc_from_tallies(
     then between the ranges. A caller who knows that no group exceeds ``group_rows`` can say so;
     small groups need no ranges.
     """
-    bounds = []
-    if group_rows is None or group_rows > SCORES_PER_WINDOW:
-        tallies, n_ranges = materialize(tallies), RANGES_PER_TASK * task_count(tallies.sparkSession)
-        shares = [step / n_ranges for step in range(1, n_ranges)]
-        bounds = tallies.approxQuantile("score", shares, relativeError=0.25 / n_ranges)
+    if group_rows is not None and group_rows <= SCORES_PER_WINDOW:
+        return _auc_by_ranges(tallies, by, bounds=[])
+    tallies = materialize(tallies)
+    return _auc_by_ranges(tallies, by, _score_bounds(tallies))
+
+
+def _score_bounds(tallies: DataFrame) -> list[float]:
+    n_ranges = RANGES_PER_TASK * task_count(tallies.sparkSession)
+    shares = [step / n_ranges for step in range(1, n_ranges)]
+    return tallies.approxQuantile("score", shares, relativeError=0.25 / n_ranges)
+
+
+def _auc_by_ranges(tallies: DataFrame, by: Sequence[str], bounds: Sequence[float]) -> DataFrame:
     ranges = _wins_within(with_range(tallies, "score", bounds, "range"), [*by, "range"])
     auc = F.expr("try_divide(wins, double(n_positive) * n_negative)")
     return _merge_ranges(ranges, by).withColumn("auc", auc).drop("wins")
@@ -274,10 +282,13 @@ def estimated_roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def scorecard(scored: DataFrame, model: str) -> DataFrame:
     """Per model: AUC, the best F1 and accuracy with their thresholds, and its place by AUC."""
-    scored = materialize(usable(scored).select(column(model), "label", "score"))
-    best = best_thresholds(threshold_table(scored, [model]), [model])
+    tallies = materialize(usable(scored).groupBy(column(model), "score").agg(*_label_tallies()))
+    sums = [F.sum(name).alias(name) for name in ("positives", "negatives")]
+    bins = with_range(tallies, "score", THRESHOLDS, "bin").groupBy(column(model), "bin").agg(*sums)
+    best = best_thresholds(thresholds_from_bins(bins, [model]), [model])
     n_rows = F.expr("n_positive + n_negative AS n_rows")
-    areas = roc_auc(scored, [model]).select(column(model), n_rows, "auc")
+    areas = _auc_by_ranges(tallies, [model], _score_bounds(tallies))
+    areas = areas.select(column(model), n_rows, "auc")
     card = materialize(areas.join(best, model))
     order = [F.round("auc", TIE_DECIMALS).desc_nulls_last(), column(model)]
     return numbered(card, order, "place").withColumn("place", F.col("place").cast("int"))

@@ -11,8 +11,6 @@ from foldwise.operators.joins import LookupTable
 from foldwise.operators.ranking import numbered
 from foldwise.operators.stages import Learner, Stage
 
-MAX_INDICATOR_COLUMNS = 10_000
-
 
 @dataclass
 class OneHotModel(Stage):
@@ -21,6 +19,8 @@ class OneHotModel(Stage):
     column: str
     indicators: LookupTable
     with_missing: bool
+    sparse: bool
+    max_columns: int
 
     @property
     def n_indicators(self) -> int:
@@ -45,11 +45,14 @@ class OneHotModel(Stage):
         return F.expr(f"transform({zeros}, (zero, place) -> int(place <=> hot_index))")
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        """The wide form: drop the source column and append one named 0/1 column per indicator."""
-        if self.n_indicators > MAX_INDICATOR_COLUMNS:
+        """Drop the source column, and append the sparse form or one 0/1 column per indicator."""
+        if self.sparse:
+            names = {f"hot_{part}": f"{self.column}_{part}" for part in ("index", "column")}
+            return self.locate(frame).drop(self.column).withColumnsRenamed(names)
+        if self.n_indicators > self.max_columns:
             raise ValueError(
                 f"OneHot: {self.n_indicators} indicators of {self.column!r} are too many to be "
-                "columns; use locate()"
+                "columns; set sparse or raise max_columns"
             )
         categories = self.indicators.frame.selectExpr("hot_index", "string(_category)").collect()
         suffixes = [category for _, category in sorted(categories)] + ["nan"] * self.with_missing
@@ -68,11 +71,18 @@ class OneHot(Learner):
     """Learn one indicator, named ``<column>_<value>``, per category in sorted order.
 
     ``drop_first`` leaves the first category out. ``with_missing`` appends ``<column>_nan``.
+    More than ``max_columns`` indicators are refused, unless ``sparse`` asks instead for the number
+    and name of the one that is 1, as ``<column>_index`` and ``<column>_column``.
+
+    Indicators may differ by case alone. Stages and studies cope with that; to write or query such
+    a table yourself, do so within ``session.exact_names``.
     """
 
     column: str
     with_missing: bool = False
     drop_first: bool = False
+    sparse: bool = False
+    max_columns: int = 10_000
 
     def _fit(self, frame: DataFrame) -> OneHotModel:
         require_columns(frame, [self.column], "OneHot")
@@ -83,4 +93,4 @@ class OneHot(Learner):
             .where("hot_index >= 0")
         )
         table = LookupTable.of(indicators, ["_category"])
-        return OneHotModel(self.column, table, self.with_missing)
+        return OneHotModel(self.column, table, self.with_missing, self.sparse, self.max_columns)

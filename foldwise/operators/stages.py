@@ -11,7 +11,8 @@ from functools import partial
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame
 
-from foldwise.session import concurrently
+from foldwise.functions.checks import require_columns
+from foldwise.session import concurrently, exact_names
 from foldwise.sources.saved import Saveable
 
 
@@ -22,6 +23,11 @@ class Stage(Saveable, Transformer):
     def __post_init__(self) -> None:
         Transformer.__init__(self)
 
+    def transform(self, dataset: DataFrame, params: dict | None = None) -> DataFrame:
+        require_columns(dataset, [], type(self).__name__)
+        with exact_names(dataset):
+            return super().transform(dataset, params)
+
 
 @dataclass
 class Learner(Saveable, Estimator):
@@ -30,6 +36,11 @@ class Learner(Saveable, Estimator):
     def __post_init__(self) -> None:
         Estimator.__init__(self)
 
+    def fit(self, dataset: DataFrame, params: dict | None = None) -> Transformer:
+        require_columns(dataset, [], type(self).__name__)
+        with exact_names(dataset):
+            return super().fit(dataset, params)
+
     def fit_transform(self, frame: DataFrame) -> DataFrame:
         return self.fit(frame).transform(frame)
 

@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldwise.session import exact_names
 from foldwise.sources import files
 from foldwise.sources.csv_files import write_csv
 from foldwise.sources.published import latest, publishing
@@ -36,8 +37,9 @@ class Outputs:
 
     def write_rows(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table as Parquet, and give it back as read from there."""
-        rows.write.parquet(f"{self.folder}/{name}")
-        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
+        with exact_names(rows):
+            rows.write.parquet(f"{self.folder}/{name}")
+            return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
 
     def write_summary(self, name: str, summary: DataFrame, order: Sequence[str]) -> None:
         """Write a table whose size follows from settings, not from data, as one sorted CSV file."""

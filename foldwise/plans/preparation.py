@@ -1,20 +1,25 @@
 """From a raw table to complete numeric train and test sides, learning from the train side only."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 
+from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.values import column
+from foldwise.functions.checks import is_numeric, require_columns, require_numeric
+from foldwise.functions.values import column, quoted
 from foldwise.operators.columns import DropColumns, RenameColumns, first_of_duplicates
 from foldwise.operators.imputing import KnnImputer
-from foldwise.operators.mapping import AuditedMapValues
+from foldwise.operators.mapping import MapValues, audit_mappings, warn_of
+from foldwise.operators.one_hot import OneHot
 from foldwise.operators.scaling import ClipAndScale
 from foldwise.operators.splits import Split, stratified_split
-from foldwise.operators.stages import Chain, FittedChain, SideBySide
+from foldwise.operators.stages import Chain, FittedChain, Learner, SideBySide
 from foldwise.operators.target_encoding import TargetEncoder
 from foldwise.plans.outputs import Outputs, job_outputs
+from foldwise.session import concurrently, exact_names, stored
 from foldwise.sources import files
 from foldwise.sources.csv_files import read_csv
 from foldwise.sources.csv_lines import Field, Layout, read_lines
@@ -22,6 +27,8 @@ from foldwise.sources.csv_lines import Field, Layout, read_lines
 Source = str | DataFrame
 """A path to CSV or Parquet files, or a table that is already loaded."""
 
+RESERVED_NAMES = ("side", "score", "prediction")
+
 # The codes of the binary and ordinal categories.
 GENDER_CODES = {"Male": 0, "Female": 1}
 CLASS_CODES = {"Crew": 0, "C3": 1, "C2": 2, "C1": 3}
@@ -78,30 +85,73 @@ class Prepared(Split):
 class Recipe:
     """How one kind of table is loaded, split and prepared. Vary it with ``dataclasses.replace``.
 
-    ``load`` is given the session, the source and a folder for anything that it writes.
+    ``load`` is given the session, the source, a folder for anything that it writes, and the recipe.
+    ``steps`` is given the recipe, by then with the ``features`` that the table really offers.
+
+    ``features`` are the raw columns to use, by default all, and ``optional_features`` join them
+    where the table has them. The label is never among them. A classifier gets every column that
+    the fitted steps leave. ``codes`` are the mappings to audit against the train side.
     """
 
-    load: Callable[[SparkSession, Source, str], DataFrame]
-    steps: Callable[["Recipe"], Chain]
-    features: Sequence[str]
+    load: Callable[[SparkSession, Source, str, "Recipe"], DataFrame]
+    steps: Callable[["Recipe"], Learner]
     label: str
     id_column: str
     seed: int
     test_share: float = 0.2
+    features: Sequence[str] = ()
+    optional_features: Sequence[str] = ()
+    codes: Mapping[str, dict] = field(default_factory=dict)
+    multi_line: bool = True
+    """Whether CSV fields may span lines. Without that, several tasks can read one large file."""
 
     def prepare(self, spark: SparkSession, source: Source, outputs: Outputs) -> Prepared:
-        """Split, fit the steps on the train side, and write both sides to ``prepared``."""
-        table = self.load(spark, source, f"{outputs.folder}/input")
-        split = stratified_split(table, self.label, self.id_column, self.seed, self.test_share)
+        """Split, fit the steps on the train side, and write both sides to ``prepared``.
+
+        The source is read twice to find the split and once to store it; all else reads that copy.
+        """
+        table = self.load(spark, source, f"{outputs.folder}/input", self)
+        recipe = self._fitted_to(table)
+        id_column, label = recipe.id_column, recipe.label
+        table = table.select(*map(column, [id_column, *recipe.features, label]))
+        split = stratified_split(table, label, id_column, self.seed, self.test_share)
+        split.rows = stored(split.rows, "split")
         outputs.note(n_train=split.n_train, n_test=split.n_test, n_unlabelled=split.n_unlabelled)
-        preparation = self.steps(self).fit(split.train)
-        kept = [self.id_column, "side", *self.features, self.label]
-        rows = preparation.transform(split.rows).select(*map(column, kept))
-        rows = outputs.write_rows("prepared", rows)
-        filled = rows.agg(*[F.count(column(name)) for name in self.features]).first()
-        features = [name for name, n_filled in zip(self.features, filled) if n_filled]
+        jobs = [recipe.steps(recipe).fit, partial(recipe._audit, outputs)]
+        preparation, _ = concurrently(spark, lambda job: job(split.train), jobs)
+
+        rows = preparation.transform(split.rows)
+        if "side" not in rows.columns:
+            train, test = (preparation.transform(side) for side in (split.train, split.test))
+            rows = train.selectExpr("*", "'train' AS side").union(test.selectExpr("*", "'test'"))
+        require_columns(rows, [id_column, label], "the prepared table")
+        features = [name for name in rows.columns if name not in (id_column, "side", label)]
+        require_numeric(rows, features, "the prepared table")
+        with exact_names(rows):
+            rows = rows.select(*map(column, [id_column, "side", *features, label]))
+            rows = outputs.write_rows("prepared", rows)
+            filled = rows.select(*[F.count(column(name)) for name in [*features, label]]).first()
+        features = [name for name, n_filled in zip(features, filled) if n_filled]
         counts = split.n_train, split.n_test, split.n_unlabelled
-        return Prepared(rows, *counts, preparation, features, self.label, self.id_column)
+        return Prepared(rows, *counts, preparation, features, label, id_column)
+
+    def _fitted_to(self, table: DataFrame) -> "Recipe":
+        spellings = [name for name in table.columns if name.lower() == self.label.lower()]
+        label = spellings[0] if len(spellings) == 1 else self.label
+        optional = [name for name in self.optional_features if name in table.columns]
+        offered = [*self.features, *optional] or table.columns
+        features = [name for name in offered if name not in (self.id_column, label)]
+        used = [self.id_column, *features, label]
+        require_columns(table, used, "Recipe")
+        if taken := [name for name in used if name.lower() in RESERVED_NAMES]:
+            raise ValueError(f"Recipe: the job adds columns named {taken} itself; rename them")
+        codes = {name: own for name, own in self.codes.items() if name in features}
+        return replace(self, label=label, features=features, optional_features=(), codes=codes)
+
+    def _audit(self, outputs: Outputs, train: DataFrame) -> None:
+        if self.codes:
+            findings = outputs.write_rows("mapping_audit", audit_mappings(train, self.codes))
+            outputs.note(n_audit_findings=warn_of(findings))
 
 
 def _is_csv(spark: SparkSession, path: str) -> bool:
@@ -114,64 +164,122 @@ def _with_plain_names(table: DataFrame, names: dict[str, str]) -> DataFrame:
     return RenameColumns(present).transform(table)
 
 
-def load_passengers(spark: SparkSession, source: Source, folder: str) -> DataFrame:
+def _passenger_files(label: str) -> Layout:
+    """The usual layout. A label that it does not know takes the place of its last field."""
+    fields = PASSENGER_FILES.fields
+    if any(label.lower() in (one.header.lower(), one.column) for one in fields):
+        return PASSENGER_FILES
+    return Layout([*fields[:-1], Field(label, label, "label", any_case=True)])
+
+
+def load_passengers(spark: SparkSession, source: Source, folder: str, recipe: Recipe) -> DataFrame:
     """Passengers from a typed table, or from CSV text whose bad lines are quarantined."""
     if isinstance(source, str):
         source = read_lines(spark, source) if _is_csv(spark, source) else spark.read.parquet(source)
     if "line_text" not in source.columns:
         return _with_plain_names(source, {f.header: f.column for f in PASSENGER_FILES.fields})
-    PASSENGER_FILES.ingest(source, folder)
-    rows = PASSENGER_FILES.rows(spark, folder)
-    return rows.drop("file_name").withColumnRenamed("line_id", "passenger_id")
+    layout = _passenger_files(recipe.label)
+    layout.ingest(source, folder)
+    return layout.rows(spark, folder).drop("file_name").withColumnRenamed("line_id", "passenger_id")
 
 
-def load_customers(spark: SparkSession, source: Source, folder: str) -> DataFrame:
+def load_customers(spark: SparkSession, source: Source, folder: str, recipe: Recipe) -> DataFrame:
     """The customer sheet without its own ID and without repeated entries."""
     if isinstance(source, str) and _is_csv(spark, source):
-        source = read_csv(spark, source, SHEET_SCHEMA, row_id="Entry")
+        is_known = recipe.label.lower() in SHEET_COLUMNS.values()
+        schema = SHEET_SCHEMA if is_known else SHEET_SCHEMA.replace("`Rating`", quoted(recipe.label))
+        source = read_csv(spark, source, schema, "Entry", recipe.multi_line)
     elif isinstance(source, str):
         source = spark.read.parquet(source)
     entries = DropColumns("customer_id").transform(_with_plain_names(source, SHEET_COLUMNS))
     return Outputs(folder).write_rows("rows", first_of_duplicates(entries, "entry_id"))
 
 
-def _standard_steps(
-    recipe: Recipe, codes: dict[str, dict], category: str, measures: Sequence[str], fence: str
-) -> Chain:
-    to_numbers = SideBySide(
-        [
-            ("map", AuditedMapValues(codes, unmapped="null")),
-            ("clip_and_scale", ClipAndScale(measures, fence)),
-            ("encode", TargetEncoder(category, recipe.label)),
-        ]
-    )
+def load_any(spark: SparkSession, source: Source, folder: str, recipe: Recipe) -> DataFrame:
+    """Any table. CSV types are inferred, and CSV rows are numbered if they lack the id column."""
+    if not isinstance(source, str):
+        return source
+    if _is_csv(spark, source):
+        return read_csv(spark, source, row_id=recipe.id_column, multi_line=recipe.multi_line)
+    return spark.read.parquet(source)
+
+
+def own_recipe(
+    id_column: str,
+    label: str,
+    stages: Sequence[tuple[str, Transformer | Estimator]] = (),
+    seed: int = 1,
+    test_share: float = 0.2,
+) -> Recipe:
+    """A recipe for any table: its named ``stages`` must leave all other columns numeric."""
+    return Recipe(load_any, lambda _: Chain(stages), label, id_column, seed, test_share)
+
+
+def _standard_steps(recipe: Recipe, category: str, measures: Sequence[str], fence: str) -> Chain:
+    steps = [("map", MapValues(dict(recipe.codes), unmapped="null"))]
+    if measures := [name for name in measures if name in recipe.features]:
+        steps.append(("clip_and_scale", ClipAndScale(measures, fence)))
+    if category in recipe.features:
+        steps.append(("encode", TargetEncoder(category, recipe.label)))
     impute = KnnImputer(recipe.features, recipe.id_column)
-    return Chain([("to_numbers", to_numbers), ("impute", impute)])
+    return Chain([("to_numbers", SideBySide(steps)), ("impute", impute)])
 
 
 def passenger_steps(recipe: Recipe) -> Chain:
-    return _standard_steps(recipe, PASSENGER_CODES, "joined", ["age", "fare"], "outer")
+    return _standard_steps(recipe, "joined", ["age", "fare"], "outer")
 
 
 def customer_steps(recipe: Recipe) -> Chain:
-    return _standard_steps(recipe, CUSTOMER_CODES, "isp", ["age", "time_spent"], "inner")
+    return _standard_steps(recipe, "isp", ["age", "time_spent"], "inner")
+
+
+def provider_indicator_steps(recipe: Recipe) -> Chain:
+    """As ``customer_steps``, but the provider is left alone and last becomes indicator columns."""
+    others = replace(recipe, features=[name for name in recipe.features if name != "isp"])
+    return Chain([*customer_steps(others).steps, ("indicators", OneHot("isp"))])
+
+
+@dataclass
+class StepsByType(Learner):
+    """For a table of which nothing is known: text becomes indicators and gaps are imputed."""
+
+    features: Sequence[str]
+    id_column: str
+
+    def _fit(self, frame: DataFrame) -> FittedChain:
+        numbers = [name for name in self.features if is_numeric(frame, name)]
+        steps = [("impute", KnnImputer(numbers, self.id_column))] if numbers else []
+        steps += [(f"encode {name}", OneHot(name)) for name in self.features if name not in numbers]
+        return Chain(steps).fit(frame)
 
 
 PASSENGERS = Recipe(
     load_passengers,
     passenger_steps,
-    features=("age", "gender", "travel_class", "joined", "married", "fare"),
     label="survived",
     id_column="passenger_id",
     seed=107,
+    features=("age", "gender", "travel_class", "joined", "married", "fare"),
+    optional_features=("survived",),
+    codes=PASSENGER_CODES,
 )
 CUSTOMERS = Recipe(
     load_customers,
     customer_steps,
-    features=("os", "isp", "experience_level", "gender", "age", "time_spent"),
     label="rating",
     id_column="entry_id",
     seed=113,
+    features=("os", "isp", "experience_level", "gender", "age", "time_spent"),
+    optional_features=("rating",),
+    codes=CUSTOMER_CODES,
+)
+CUSTOMERS_BY_PROVIDER = replace(CUSTOMERS, steps=provider_indicator_steps)
+ANY_TABLE = Recipe(
+    load_any,
+    lambda recipe: StepsByType(recipe.features, recipe.id_column),
+    label="label",
+    id_column="row_id",
+    seed=1,
 )
 
 
@@ -183,3 +291,11 @@ def set_up(
         data = recipe.prepare(spark, source, outputs)
         outputs.keep("preparation", data.preparation)
     return data.rows
+
+
+def publish_encoded(table: DataFrame, encoder: Estimator, output: str) -> Transformer:
+    """Fit one encoder and publish it with the ``encoded`` table. Returns the fitted encoder."""
+    with job_outputs(table.sparkSession, output) as outputs:
+        model = outputs.keep("encoder", encoder.fit(table))
+        outputs.write_rows("encoded", model.transform(table))
+    return model

@@ -1,16 +1,19 @@
 """Putting saved preparations and models to work on new rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldwise.functions.values import column
+from foldwise.operators.explaining import Explainer
 from foldwise.operators.stages import FittedChain
 from foldwise.plans.outputs import job_outputs
 from foldwise.plans.preparation import PASSENGERS, Recipe, Source
 from foldwise.plans.presets import Columns
-from foldwise.session import materialize
+from foldwise.session import materialize, stored
 from foldwise.sources.published import latest, publishing, versions
 
 
@@ -20,12 +23,15 @@ def publish_model(
     output: str,
     classifier: Callable[[Columns], Estimator],
     recipe: Recipe = PASSENGERS,
+    with_explainer: bool = False,
 ) -> None:
     """Fit a preparation and a classifier on the train side, and publish them as one ``model``."""
     with job_outputs(spark, output) as outputs:
         data = recipe.prepare(spark, source, outputs)
         model = classifier(data.columns).fit(data.train)
         outputs.keep("model", FittedChain([("prepare", data.preparation), ("classify", model)]))
+        if with_explainer:
+            outputs.keep("explainer", Explainer.fit(data.train, data.features))
 
 
 def load_model(spark: SparkSession, output: str) -> FittedChain:
@@ -38,19 +44,50 @@ def load_preparation(spark: SparkSession, output: str) -> FittedChain:
     return FittedChain.load(f"{latest(spark, output)}/preparation")
 
 
+def reasons_for(rows: DataFrame, output: str, id_column: str, n_features: int = 3) -> DataFrame:
+    """Score raw rows by a published model, and list for each the features that moved it most.
+
+    ``output`` must hold an explainer too. Each id gets ``n_features`` rows, with the ``condition``
+    that its prepared value meets and the ``weight`` by which that pushes the ``score``.
+    """
+    spark = rows.sparkSession
+    model, explainer = load_model(spark, output), Explainer.load(f"{latest(spark, output)}/explainer")
+    prepared = model["prepare"].transform(materialize(rows.dropDuplicates([id_column])))
+    explained = explainer.explain(prepared, model["classify"], id_column, n_features=n_features)
+    listed = [column(id_column), "place", "feature", "condition", "weight"]
+    return explained.select(*listed, F.col("model_score").alias("score"))
+
+
 def score_new_rows(
-    rows: DataFrame, model: Transformer, table: str, id_column: str, carried: Sequence[str] = ()
+    rows: DataFrame,
+    model: Transformer,
+    table: str,
+    id_column: str,
+    carried: Sequence[str] = (),
+    rows_per_part: int = 500_000_000,
 ) -> DataFrame:
     """Bring the predictions ``table`` up to date with the rows, and return all of it.
 
-    Only ids that the table lacks are scored, and they join it in one step. So a rerun, after a stop
-    or with more rows, leaves every id there exactly once.
+    Only ids that the table lacks are scored. They are dealt by id into parts of about
+    ``rows_per_part``, and each part joins the table as soon as it is done. So a stop loses one part
+    at most, and a rerun leaves every id there exactly once.
     """
     spark, waiting = rows.sparkSession, rows.dropDuplicates([id_column])
-    if parts := list(versions(spark, table).values()):
-        waiting = waiting.join(spark.read.parquet(*parts), id_column, "left_anti")
+    if versions(spark, table):
+        waiting = waiting.join(read_predictions(spark, table), id_column, "left_anti")
+    waiting = materialize(waiting)
+    n_parts, parts = math.ceil(waiting.count() / rows_per_part), [waiting]
+    if n_parts > 1:
+        dealt = waiting.withColumn("part_no", F.pmod(F.xxhash64(column(id_column)), F.lit(n_parts)))
+        dealt = stored(dealt, "waiting", one_folder_per=["part_no"])
+        parts = [dealt.where(F.col("part_no") == no).drop("part_no") for no in range(n_parts)]
     kept = [id_column, *carried, "score", "prediction"]
-    scored = model.transform(materialize(waiting)).select(*map(column, kept))
-    with publishing(spark, table) as folder:
-        scored.write.parquet(folder)
-    return spark.read.schema(scored.schema).parquet(*parts, folder)
+    for part in parts:
+        with publishing(spark, table) as folder:
+            model.transform(part).select(*map(column, kept)).write.parquet(folder)
+    return read_predictions(spark, table)
+
+
+def read_predictions(spark: SparkSession, table: str) -> DataFrame:
+    """All parts that ``score_new_rows`` has finished."""
+    return spark.read.parquet(*versions(spark, table).values())

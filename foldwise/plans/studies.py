@@ -6,7 +6,7 @@ prepared rows, ``model`` (preparation and classifier together), ``thresholds`` a
 """
 
 import dataclasses
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from foldwise.functions.values import column, decide, double
 from foldwise.models.base import Settings
 from foldwise.models.boosting import Boosting
 from foldwise.models.forest import RandomForest
-from foldwise.models.linear import LogisticCV
+from foldwise.models.linear import Logistic, LogisticCV
 from foldwise.models.network import Network
 from foldwise.operators import metrics
 from foldwise.operators.descent import EPOCH_SCHEMA, Descent, best_epoch
@@ -29,8 +29,8 @@ from foldwise.operators.stages import FittedChain
 from foldwise.operators.summaries import describe_groups
 from foldwise.plans import presets
 from foldwise.plans.outputs import Outputs, job_outputs
-from foldwise.plans.preparation import PASSENGERS, Prepared, Recipe, Source
-from foldwise.session import concurrently, local_table
+from foldwise.plans.preparation import PASSENGERS, Prepared, Recipe, Source, own_recipe
+from foldwise.session import concurrently, exact_names, local_table
 from foldwise.tuning.comparing import holdout_aucs, random_designs
 from foldwise.tuning.halving import HalvingSearch
 
@@ -101,7 +101,9 @@ class Study:
 @contextmanager
 def _study(spark: SparkSession, source: Source, output: str, recipe: Recipe) -> Iterator[Study]:
     with job_outputs(spark, output) as outputs:
-        yield Study(recipe.prepare(spark, source, outputs), outputs)
+        data = recipe.prepare(spark, source, outputs)
+        with exact_names(data.rows):
+            yield Study(data, outputs)
 
 
 def train_and_evaluate(
@@ -118,6 +120,22 @@ def train_and_evaluate(
         return study.run(method(study.data.columns))
 
 
+def train_on_own_table(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    id_column: str,
+    label: str,
+    stages: Sequence[tuple[str, Transformer | Estimator]],
+    method: Callable[[presets.Columns], Estimator | HalvingSearch],
+    seed: int = 1,
+    test_share: float = 0.2,
+) -> Outcome:
+    """The study of any table. Its features are whatever the fitted ``stages`` leave."""
+    recipe = own_recipe(id_column, label, stages, seed, test_share)
+    return train_and_evaluate(spark, source, output, method, recipe)
+
+
 def _tuned_scores(outcome: Outcome) -> DataFrame:
     return outcome.with_settings(outcome.scored.drop("prediction"))
 
@@ -221,6 +239,25 @@ def train_logistic(
     return outcome.with_settings(outcome.scored)
 
 
+def weigh_features(
+    spark: SparkSession, source: Source, output: str, recipe: Recipe = PASSENGERS
+) -> DataFrame:
+    """Fit plain logistic regression. Returns each term's weight and the train rows behind it."""
+    with _study(spark, source, output, recipe) as study:
+        data, outcome = study.data, study.run(Logistic(*study.data.columns))
+        raw = {*recipe.features, *recipe.optional_features} or data.features
+        indicators = [name for name in data.features if name not in raw]
+        ones = data.train.agg(F.count("*"), *[F.count_if(column(n) == 1) for n in indicators])
+        n_rows = dict(zip(["intercept", *indicators], ones.first()))
+        rows = [
+            (term, n_rows.get(term, data.n_train), weight, outcome.figures["auc"])
+            for term, weight in outcome.model.terms.items()
+        ]
+        schema = "term string, n_rows bigint, weight double, test_auc double"
+        study.outputs.write_summary("weights", table := local_table(spark, rows, schema), ["term"])
+    return table
+
+
 def explain_logistic(
     spark: SparkSession,
     source: Source,
@@ -243,6 +280,8 @@ def _run_network(study: Study, network: Network) -> Outcome:
     outcome = study.run(network)
     history = outcome.model.history(study.data.rows.sparkSession)
     study.outputs.write_summary("epochs", history, ["epoch"])
+    (penalty,) = study.data.test.select(outcome.model.penalty()).groupBy().avg().first()
+    outcome.figures["loss"] = None if penalty is None else outcome.figures["log_loss"] + penalty
     return outcome._replace(settings={"n_epochs": len(outcome.model.losses)})
 
 

@@ -7,8 +7,9 @@ from foldwise.operators.mapping import MapValues, MapValuesByTable, audit_mappin
 from foldwise.operators.one_hot import OneHot
 from foldwise.operators.stages import FunctionStage
 from foldwise.operators.target_encoding import TargetEncoder
-from foldwise.plans.preparation import PASSENGER_CODES
+from foldwise.plans.preparation import PASSENGER_CODES, publish_encoded
 from foldwise.queries import sql_parts as sql
+from foldwise.session import scratch_folder
 from foldwise.sources.tables import read_requests, read_table
 
 
@@ -105,9 +106,9 @@ FROM keys ANTI JOIN found USING (column_name, item)"""
 
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
-    """One indicator per travel class found, as a list. ``transform`` gives them as columns."""
+    """One indicator per travel class found, as a list. They are published as columns too."""
     passengers = read_table(spark, folder, "passengers")
-    model = OneHot("travel_class").fit(passengers)
+    model = publish_encoded(passengers, OneHot("travel_class"), scratch_folder(spark, "one_hot"))
     indicators = model.indicator_list().alias("indicators")
     return model.locate(passengers).select("passenger_id", indicators, "hot_column")
 

@@ -1,6 +1,6 @@
 """The end-to-end jobs of ``foldwise.plans``, run on the passenger and customer tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from foldwise.plans import scoring, studies
 from foldwise.plans.preparation import (
     CUSTOMER_CODES,
     CUSTOMERS,
+    CUSTOMERS_BY_PROVIDER,
     PASSENGER_CODES,
     PASSENGERS,
     set_up,
@@ -57,16 +58,14 @@ def customer_setup(spark: SparkSession, folder: str) -> DataFrame:
     return set_up(spark, source, scratch_folder(spark, "customers"), CUSTOMERS)
 
 
-CUSTOMER_SETUP_SQL = "FROM " + sql.prepared(
-    sql.split(f"({DROP_DUPLICATES_SQL})", "rating", "entry_id", 113),
-    "entry_id",
-    "rating",
-    CUSTOMERS.features,
-    CUSTOMER_CODES,
-    "isp",
-    ["age", "time_spent"],
-    1.5,
-)
+def _prepared_customers_sql(features: Sequence[str]) -> str:
+    sides = sql.split(f"({DROP_DUPLICATES_SQL})", "rating", "entry_id", 113)
+    return sql.prepared(
+        sides, "entry_id", "rating", features, CUSTOMER_CODES, "isp", ["age", "time_spent"], 1.5
+    )
+
+
+CUSTOMER_SETUP_SQL = f"FROM {_prepared_customers_sql(CUSTOMERS.features)}"
 
 
 def saved_preparation_apply(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,10 +85,10 @@ SELECT ((row_key - 1) // 2)::BIGINT AS request_id, * EXCLUDE (row_key, side, sur
 FROM {_prepared_sql(_TRAIN_AND_REQUESTS, "row_key")} WHERE side = 'new'"""
 
 
-def publish_logistic_model(spark: SparkSession, source: str) -> str:
+def publish_logistic_model(spark: SparkSession, source: str, **options: bool) -> str:
     """Publish the passenger preparation with a logistic model, and say where."""
     output = scratch_folder(spark, "model")
-    scoring.publish_model(spark, source, output, lambda columns: Logistic(*columns, c=1.0))
+    scoring.publish_model(spark, source, output, lambda columns: Logistic(*columns), **options)
     return output
 
 
@@ -102,6 +101,25 @@ def saved_model_batch_score(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.score_new_rows(requests, model, table, "request_id", ["booking_id"])
 
 
+def request_reasons_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every request with a saved model, and give its three strongest reasons in words."""
+    published = publish_logistic_model(spark, table_path(folder, "passengers"), with_explainer=True)
+    requests = read_table(spark, folder, "passenger_requests").drop("booking_id", "sent_at")
+    return scoring.reasons_for(requests, published, "request_id", n_features=3)
+
+
+def one_hot_study_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict ratings with one indicator per provider, and report every feature's weight."""
+    source, output = table_path(folder, "app_customers"), scratch_folder(spark, "weights")
+    return studies.weigh_features(spark, source, output, CUSTOMERS_BY_PROVIDER)
+
+
+CUSTOMERS_WITH_RAW_PROVIDERS_SQL = f"""
+SELECT prepared.* EXCLUDE (isp), app_customers.isp
+FROM {_prepared_customers_sql([name for name in CUSTOMERS.features if name != "isp"])} AS prepared
+JOIN app_customers USING (entry_id)"""
+
+
 def train_evaluate_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Go from raw CSV text to a saved 15-neighbour classifier and its threshold table."""
     outcome = studies.train_and_evaluate(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.functions.checks import require_columns
-from foldwise.functions.csv_text import field_value, narrowest_type
+from foldwise.functions.csv_text import field_value, is_infinity, narrowest_type
 from foldwise.functions.values import column, quoted
 from foldwise.operators.ranking import numbered_as_stored
 from foldwise.sources.published import latest, publishing
@@ -56,7 +56,7 @@ def read_csv(
         raw = numbered_as_stored(located.toDF(*names, *split), split, row_id)
     texts = raw.select(*map(column, added), *[field_value(column(n)).alias(n) for n in names])
     if schema is None:
-        kinds = texts.agg(*[F.max(narrowest_type(column(name))) for name in names]).first()
+        kinds = texts.agg(*[F.max(_loaded_type(column(name))) for name in names]).first()
         schema = ", ".join(f"{quoted(name)} {kind or 'double'}" for name, kind in zip(names, kinds))
     fields = [field for field in StructType.fromDDL(schema) if field.name not in added]
     require_columns(texts, [field.name for field in fields], "read_csv")
@@ -64,6 +64,11 @@ def read_csv(
     return texts.select(*map(column, added), *typed)
 
 
+def _loaded_type(value: Column) -> Column:
+    """Infinities are written as words, but are numbers all the same."""
+    return F.when(is_infinity(value), "double").otherwise(narrowest_type(value))
+
+
 def _parsed(name: str, kind: str) -> Column:
     text = column(name)
     if kind == "string":
@@ -72,10 +77,14 @@ def _parsed(name: str, kind: str) -> Column:
     return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), refusal)).alias(name)
 
 
-def export_csv(frame: DataFrame, output: str, one_folder_per: Sequence[str] = ()) -> None:
-    """Publish a table as CSV, in place of an earlier export to the same ``output``."""
+def export_csv(frame: DataFrame, output: str, one_folder_per: Sequence[str] = ()) -> str:
+    """Publish a table as CSV, in place of an earlier export to the same ``output``.
+
+    Returns the folder of the files, which any CSV reader can open. ``output/_CURRENT`` names it.
+    """
     with publishing(frame.sparkSession, output) as folder:
         write_csv(frame, folder, one_folder_per)
+    return folder
 
 
 def read_export(spark: SparkSession, output: str, schema: str | None = None) -> DataFrame:

@@ -30,11 +30,20 @@ _TYPES = {"text": "string", "number": "double", "label": "int"}
 
 
 class Field(NamedTuple):
-    """A header name, the column that it fills, and its kind: "text", "number" or "label"."""
+    """A header name, the column that it fills, and its kind: "text", "number" or "label".
+
+    With ``any_case``, the header may be spelled in upper or lower case.
+    """
 
     header: str
     column: str
     kind: str
+    any_case: bool = False
+
+    def place_in(self, header: Column) -> Column:
+        if not self.any_case:
+            return F.array_position(header, self.header)
+        return F.array_position(F.transform(header, lambda n: F.lower(n)), self.header.lower())
 
 
 def located_lines(text: DataFrame) -> DataFrame:
@@ -106,7 +115,7 @@ class Layout:
     def parse(self, lines: DataFrame) -> DataFrame:
         """Every data line with its ``status`` and, where that is "ok", its typed values."""
         width = len(self.fields)
-        places = F.array(*[F.array_position("header", field.header) for field in self.fields])
+        places = F.array(*[field.place_in(F.col("header")) for field in self.fields])
         header_fits = (F.array_size("header") == width) & (F.array_min(places) > 0)
         records = _under_headers(lines, F.when(header_fits, places).alias("places"))
         texts = {

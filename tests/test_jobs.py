@@ -11,6 +11,7 @@ import pytest
 from foldwise import cli
 from foldwise.models.linear import STRENGTHS
 from foldwise.operators.metrics import RATES
+from foldwise.operators.stages import FunctionStage
 from foldwise.plans import scoring, studies
 from foldwise.plans.outputs import read_report
 from foldwise.plans.preparation import CUSTOMERS, PASSENGERS, SHEET_COLUMNS, set_up
@@ -111,6 +112,38 @@ def test_saved_models_score_requests_in_batch_and_as_a_stream(spark, folder, sid
         np.testing.assert_allclose(found.score, expected, atol=1e-9)
 
 
+def test_a_stopped_scoring_run_is_completed_without_repeating_its_work(spark, tmp_path):
+    rows, seen = spark.range(90).union(spark.range(10)), []
+
+    def score_until_stopped(part):
+        seen.append(part.count())
+        if len(seen) == 3:
+            raise KeyboardInterrupt
+        return part.selectExpr("id", "id / 100 AS score", "0 AS prediction")
+
+    arguments = rows, FunctionStage(score_until_stopped), str(tmp_path), "id"
+    with pytest.raises(KeyboardInterrupt):
+        scoring.score_new_rows(*arguments, rows_per_part=30)
+    table = scoring.score_new_rows(*arguments)
+    assert list(to_pandas(table, "id").id) == list(range(90)) and seen[3:] == [seen[2]]
+
+
+def test_each_request_gets_its_three_strongest_reasons(spark, folder, sides):
+    requests = run_sql(folder, jobs.SAVED_PREPARATION_APPLY_SQL).to_pandas().set_index("request_id")
+    found = to_pandas(jobs.request_reasons_job(spark, folder), "request_id", "place")
+    assert list(found.place) == [1, 2, 3] * len(requests)
+    np.testing.assert_allclose(found.score, _logistic(sides[0], requests.loc[found.request_id]))
+    assert (np.diff(found.weight.abs().values.reshape(-1, 3)) <= 0).all()
+    assert set(found.feature[found.place == 1]) == {"gender"}
+    cuts = sides[0][FEATURES].quantile([0.25, 0.5, 0.75])
+    for row in found[::7].itertuples():
+        value, own = requests[row.feature][row.request_id], cuts[row.feature]
+        if (own == value).any() or (own - value).abs().min() > 1e-9:
+            above = own[own >= value]
+            ending = f"<= {above.min():.2f}" if len(above) else f"> {own.max():.2f}"
+            assert row.condition.endswith(f"{row.feature} {ending}")
+
+
 def test_a_new_passenger_is_explained_by_name(spark, folder, sides):
     train, _ = sides
     found = to_pandas(jobs.logistic_explain_job(spark, folder), "place").set_index("feature")
@@ -185,12 +218,17 @@ def test_the_tree_study_agrees_with_the_single_jobs(spark, folder, sides, linear
         assert report[name].get("best_settings", {}).items() <= found.iloc[0].to_dict().items()
 
 
-def test_the_network_studies(spark, folder, linear_auc):
-    queries = [jobs.network_job, jobs.network_search_job]
+def test_the_network_studies(spark, folder, linear_auc, tmp_path):
+    def study(spark, folder):
+        return studies.train_network(spark, table_path(folder, "passengers"), str(tmp_path))
+
+    queries = [study, jobs.network_search_job]
     scored, trials = concurrently(spark, lambda query: query(spark, folder), queries)
     scored, trials = to_pandas(scored, "passenger_id"), to_pandas(trials, "trial_no")
     assert brute_force.auc(scored.survived, scored.score) > linear_auc - 0.05
     assert 11 <= scored.n_epochs[0] <= 100
+    figures = read_report(spark, str(tmp_path))["test"]
+    assert figures["log_loss"] < figures["loss"] < figures["log_loss"] + 0.2
     best = trials.holdout_auc.idxmax()
     assert len(trials) == 40 and trials.test_auc[best] > linear_auc - 0.06
     assert list(trials.index[trials.is_best]) == list(trials.test_auc.dropna().index) == [best]

@@ -39,7 +39,9 @@ def test_a_declared_schema_binds_by_name_and_refuses_stray_words(spark, tmp_path
 def test_an_export_replaces_the_earlier_one_and_spares_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     export_csv(spark.range(5), str(tmp_path))
-    export_csv(spark.range(2), str(tmp_path))
+    folder = export_csv(spark.range(2), str(tmp_path))
+    assert folder == str(tmp_path / (tmp_path / "_CURRENT").read_text())
+    assert spark.read.csv(folder, header=True).count() == 2
     assert values_of(read_export(spark, str(tmp_path)), "id") == [0, 1]
     assert (tmp_path / "notes.txt").exists()
 
