@@ -2,6 +2,9 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import takewhile
 
 import duckdb
 import numpy as np
@@ -47,6 +50,23 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block ends, holds the plan of everything that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList().reverseIterator()
+        while executions.hasNext():
+            yield executions.next()
+
+    last_id = next((execution.executionId() for execution in newest_first()), -1)
+    yield plans
+    new = takewhile(lambda execution: execution.executionId() > last_id, newest_first())
+    plans += [execution.physicalPlanDescription() for execution in new]
+
+
 def _same(one: object, other: object) -> bool:
     if isinstance(one, list) and isinstance(other, list):
         return len(one) == len(other) and all(map(_same, one, other))

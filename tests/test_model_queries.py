@@ -1,5 +1,7 @@
 """The queries on the numeric data set, against brute force or by held-out accuracy."""
 
+import os
+
 import numpy as np
 import pytest
 
@@ -152,3 +154,11 @@ def test_each_model_is_reported_on_its_own_scores(spark, folder, train, held_out
     aucs = {name: brute_force.auc(held_out.label, own) for name, own in scores.items()}
     assert aucs["boost"] > aucs["logreg"]
     assert tables.get_group("network").f1.max() >= tables.get_group("logreg").f1.max() - 0.03
+
+
+def test_boosting_clearly_beats_a_linear_model_on_the_larger_table(spark, folder):
+    larger = os.path.join(os.path.dirname(folder), "sf0.1")
+    train, held_out = (read_pandas(larger, f"matrix_{side}") for side in ("train", "test"))
+    found = to_pandas(classifying.boosted_trees(spark, larger), "row_id")
+    linear = brute_force.auc(held_out.label, _logistic(train, held_out))
+    assert brute_force.auc(held_out.label, found.score) >= linear + 0.05

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from foldwise.operators import neighbors
-from foldwise.queries import encoding, evaluation, lines, measures, searching, splitting
-from tests.helpers import plan_of
+from foldwise.queries import encoding, evaluation, jobs, lines, measures, searching, splitting
+from tests.helpers import executed_plans, plan_of
 
 
 def test_a_metric_reads_only_its_columns_and_pushes_its_filter(spark, folder, configure):
@@ -37,7 +37,27 @@ def test_what_was_learned_is_applied_without_a_shuffle(spark, folder, query):
     [evaluation.roc_auc, lines.gd_mini_batch, searching.search_history, splitting.stratified_folds],
 )
 def test_ordered_work_never_goes_through_one_partition(spark, folder, query):
-    assert "SinglePartition" not in plan_of(query(spark, folder))
+    with executed_plans(spark) as plans:
+        result = query(spark, folder)
+        result.toArrow()
+    assert "SinglePartition" not in plan_of(result)
+    # Earlier steps may end in one partition only to add up partial counts.
+    assert not re.search(r"Sort \(\d+\)\n.*Exchange SinglePartition", _with_exchanges("".join(plans)))
+
+
+def _with_exchanges(plans: str) -> str:
+    """Formatted plans, with each exchange's number in the tree replaced by how it partitions."""
+    trees = []
+    for plan in plans.split("== Physical Plan =="):
+        kinds = dict(re.findall(r"\((\d+)\) Exchange\n.*\nArguments: (\w+)", plan))
+        trees.append(re.sub(r"\bExchange \((\d+)\)", lambda m: f"Exchange {kinds[m[1]]}", plan))
+    return "".join(trees)
+
+
+def test_preparation_reads_the_raw_table_three_times(spark, folder):
+    with executed_plans(spark) as plans:
+        jobs.passenger_setup(spark, folder).toArrow()
+    assert sum("passengers.parquet" in plan for plan in plans) == 3
 
 
 def test_equal_points_are_thinned_before_their_shuffle(spark, monkeypatch):

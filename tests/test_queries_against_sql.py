@@ -6,7 +6,7 @@ import pkgutil
 import pytest
 
 import foldwise.queries
-from tests.helpers import assert_same_rows, plan_of, run_sql
+from tests.helpers import assert_same_rows, executed_plans, run_sql
 
 
 def _pairs():
@@ -18,10 +18,11 @@ def _pairs():
 
 
 def _check(spark, folder, query, statement):
-    result = query(spark, folder)
-    assert_same_rows(result.toArrow(), run_sql(folder, statement))
+    with executed_plans(spark) as plans:
+        result = query(spark, folder).toArrow()
+    assert_same_rows(result, run_sql(folder, statement))
     for slow_step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan_of(result)
+        assert slow_step not in "".join(plans)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(_pairs()))
