@@ -1,13 +1,18 @@
 """Working through Arrow batches of texts inside a task, a bounded slice at a time."""
 
+import pickle
 from collections.abc import Callable, Hashable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+Model = TypeVar("Model")
+
 SLICE_BYTES = 1 << 21
 SLICE_ROWS = 4096
 MEMO_ENTRIES = 500_000
@@ -42,6 +47,12 @@ def text_function(
     return lambda text: function(text.cast("string"))
 
 
+def shipped(spark: SparkSession, model: Model) -> Callable[[], Model]:
+    """Broadcast a model of bounded size together with its code. Tasks call the result to get it."""
+    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    return lambda: pickle.loads(pickled.value)
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive items of these sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.arrays import as_matrix
 from foldwise.functions.values import column
-from foldwise.llm.batches import slices, text_function
+from foldwise.llm.batches import shipped, slices, text_function
 from foldwise.llm.letters import letters_of
 from foldwise.llm.samples import sample_by_class
 
@@ -158,8 +158,8 @@ class LanguageIdentifier:
         if not self.languages:
             return nothing
         # At most MAX_CLASSES languages, each with a few centroids of 64 KB by default.
-        shared = docs.sparkSession.sparkContext.broadcast(self)
-        nearest = text_function(lambda: shared.value.nearest, _VERDICT, TEXTS_PER_SLICE)
+        model = shipped(docs.sparkSession, self)
+        nearest = text_function(lambda: model().nearest, _VERDICT, TEXTS_PER_SLICE)
         return F.when(_has_letter(text), nearest(text)).otherwise(nothing)
 
     def nearest(self, texts: list[bytes]) -> pa.StructArray:

@@ -43,7 +43,8 @@ def sample_by_class(
 
     size = F.octet_length("text")
     found = texts.join(F.broadcast(chosen), "doc_id").where(size <= max_bytes)
-    distinct = found.groupBy("label", "text").agg(F.min("place").alias("place"))
+    one_per_id = found.groupBy("label", "place").agg(F.min("text").alias("text"))
+    distinct = one_per_id.groupBy("label", "text").agg(F.min("place").alias("place"))
     # Texts far above their share of the bytes come last, so they cannot crowd out the others.
     order = in_class.orderBy(size > 100 * max_bytes / max_rows, "place", "text")
     within = distinct.withColumn("bytes_so_far", F.sum(size).over(order))

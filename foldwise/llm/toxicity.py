@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.values import column, is_label
-from foldwise.llm.batches import slices, text_function
+from foldwise.llm.batches import shipped, slices, text_function
 from foldwise.llm.convolution import CnnSettings, TextCnn, word_rows
 from foldwise.llm.samples import MAX_CLASSES, sample_by_class
 from foldwise.llm.tables import row_key, without
@@ -21,19 +22,9 @@ DEFAULT_THRESHOLD = 0.7
 THRESHOLD_STEPS = 100
 
 
-def fit_classifier(
-    texts: DataFrame,
-    labels: DataFrame,
-    settings: CnnSettings = CnnSettings(),
-    max_rows_per_label: int = 3000,
-    max_bytes_per_label: int = 16 << 20,
-) -> TextCnn:
-    """Train on a sample of whole texts, bounded for each label by both ``max_`` parameters.
-
-    ``texts`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and a ``label`` of 0 or 1.
-    """
-    sample = sample_by_class(texts, labels, max_rows_per_label, max_bytes_per_label).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
+def fit_classifier(sample: DataFrame, settings: CnnSettings = CnnSettings()) -> TextCnn:
+    """Train on what ``sample_by_class`` has drawn: whole texts, each with a ``label`` of 0 or 1."""
+    sample = sample.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
     batches = slices(sample["text"].combine_chunks())
     words = [text for batch in batches for text in word_rows(batch, settings)]
     return TextCnn.fit(words, sample["label"].to_numpy().astype(np.int64), settings)
@@ -45,12 +36,12 @@ def toxicity_score(docs: DataFrame, classifier: TextCnn, text_column: str = "tex
     A null or empty text scores like any text without a telling word.
     """
     # The weights' size is fixed by the settings: 16 MB by default.
-    shared = docs.sparkSession.sparkContext.broadcast(classifier)
+    model = shipped(docs.sparkSession, classifier)
+    return text_function(lambda: partial(_scores, model()), "double")(column(text_column))
 
-    def score(texts: list[bytes]) -> pa.Array:
-        return pa.array(shared.value.scores(texts))
 
-    return text_function(lambda: score, "double")(column(text_column))
+def _scores(classifier: TextCnn, texts: list[bytes]) -> pa.Array:
+    return pa.array(classifier.scores(texts))
 
 
 @dataclass(frozen=True)
@@ -107,15 +98,19 @@ def judge_toxicity(
     language_column: str = "lang",
     label_column: str = "toxic",
     calibration_share: float = 0.2,
-    **training,
+    max_rows_per_label: int = 3000,
+    max_bytes_per_label: int = 16 << 20,
+    settings: CnnSettings = CnnSettings(),
 ) -> DataFrame:
     """Learn from ``labels``, then give every document its score, threshold and verdict.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text_hash``, ``lang``, ``score``,
-    ``threshold`` and ``rejected``. A ``calibration_share`` of the labelled ids is kept from the
-    classifier and sets the thresholds; ``training`` goes to ``fit_classifier``. Labels other than
-    0 and 1 and those of null or unknown ids are ignored, and an id labelled both ways is toxic.
-    With no toxic example nothing is rejected. Repeated rows get the same verdict.
+    ``threshold`` and ``rejected``. The classifier is fitted on a sample that both ``max_``
+    parameters bound, and from which a ``calibration_share`` of the labelled ids is always left out.
+    The thresholds come from every labelled document whose text is not in that sample.
+
+    Labels other than 0 and 1 and those of null or unknown ids are ignored, and an id labelled both
+    ways is toxic. With no toxic example nothing is rejected. Repeated rows get the same verdict.
     """
     texts = docs.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
     known = materialize(
@@ -125,7 +120,9 @@ def judge_toxicity(
         .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
     )
     calibrates = F.xxhash64(F.lit("calibration"), "doc_id") / 2.0**64 + 0.5 < calibration_share
-    classifier = fit_classifier(texts, known.where(~calibrates), **training)
+    bounds = max_rows_per_label, max_bytes_per_label
+    sample = sample_by_class(texts, known.where(~calibrates), *bounds)
+    classifier = fit_classifier(sample, settings)
 
     scored = materialize(
         docs.select(
@@ -134,8 +131,10 @@ def judge_toxicity(
             toxicity_score(docs, classifier, text_column).alias("score"),
         )
     )
-    unseen = LookupTable.of(known.where(calibrates), ["doc_id"])
-    threshold = Thresholds.calibrate(unseen.attach(scored, "inner")).of(F.col("lang"))
+    fitted_on = F.broadcast(sample.select(F.xxhash64("text").alias("text_hash")))
+    labelled = LookupTable.of(known, ["doc_id"]).attach(scored, "inner")
+    unseen = labelled.join(fitted_on, "text_hash", "left_anti")
+    threshold = Thresholds.calibrate(unseen).of(F.col("lang"))
     return scored.withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold})
 
 
