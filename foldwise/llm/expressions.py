@@ -26,6 +26,19 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def running_sums(numbers: Column) -> Column:
+    """Each element plus all before it. Reaching back 1, 2, 4... places takes n log n steps."""
+
+    def reach_back(sums: Column, bit: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), bit)
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    def summed(values: Column) -> Column:
+        return F.aggregate(positions(F.length(F.bin(F.size(values)))), values, reach_back)
+
+    return let(numbers, summed)
+
+
 def any_of(strings: Iterable[str]) -> str:
     """A regular expression for any of the strings, preferring the longest."""
     return "|".join(map(re.escape, sorted(strings, key=lambda string: (-len(string), string))))

@@ -14,11 +14,11 @@ from typing import Self
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.values import column
-from foldwise.llm.expressions import any_of, let, matches
+from foldwise.llm.expressions import any_of, let, matches, running_sums
 from foldwise.session import materialize
 
 # Common words of prose and of program text, from which identifiers and placeholders are made.
@@ -37,6 +37,7 @@ DICTIONARY = tuple(
     version view window with word work write your""".split()
 )
 CONTEXT_CHARS = 40
+_PARTS = ("value", "before", "after", "path")
 
 _CREDENTIAL = "pass(?:word|wd|phrase)?|pwd|secret|token|key|credentials?|auth"
 # How well-known services, signed web tokens and private keys begin.
@@ -165,8 +166,7 @@ class SecretScanner:
         That is what ``scan`` returns with ``reveal``, once someone has corrected ``is_secret``.
         Rows without it are ignored, and at most ``max_findings`` are used, chosen by their hash.
         """
-        parts = ("value", "before", "after", "path")
-        finding = F.struct(*(F.coalesce(part, F.lit("")).alias(part) for part in parts))
+        finding = F.struct(*(F.coalesce(part, F.lit("")).alias(part) for part in _PARTS))
         labelled = findings.select(
             finding.alias("finding"), F.col("is_secret").cast("double").alias("label")
         ).dropna()
@@ -201,30 +201,21 @@ class SecretScanner:
         """One row per candidate: ``doc_id``, ``start``, ``length``, ``score`` and ``is_secret``.
 
         ``start`` counts code points from 0. The value and its context are added only if asked to
-        ``reveal`` them. Only findings are shuffled, to add up their positions.
+        ``reveal`` them. Nothing is shuffled.
         """
-        rows = self._scored(docs, text_column, path_column).select(
+        sizes = F.expr("transform(findings, found -> bigint(length(found.gap || found.value)))")
+        rows = self._scored(docs, text_column, path_column).withColumn("ends", running_sums(sizes))
+        found = rows.select(
             F.col("document")[id_column].alias("doc_id"),
-            F.monotonically_increasing_id().alias("row"),
-            F.arrays_zip("findings", "scores").alias("found"),
+            F.inline(F.arrays_zip("findings", "scores", "ends")).alias("finding", "score", "end"),
         )
-        found = rows.select("doc_id", "row", F.posexplode_outer("found").alias("at", "found"))
-        revealed = [f"found.findings.{part}" for part in ("value", "before", "after", "path")]
-        sized = found.where("found.scores IS NOT NULL").selectExpr(
+        return found.where("score IS NOT NULL").select(
             "doc_id",
-            "row",
-            "at",
-            "length(found.findings.gap) AS gap",
-            "length(found.findings.value) AS length",
-            "found.scores AS score",
-            *revealed * reveal,
-        )
-        ends = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row").orderBy("at"))
-        return sized.select(
-            "doc_id",
-            (ends - F.col("length")).alias("start"),
-            *sized.columns[4:],
+            F.expr("`end` - length(finding.value) AS start"),
+            F.length("finding.value").alias("length"),
+            "score",
             (F.col("score") >= self.min_score).alias("is_secret"),
+            *(f"finding.{part}" for part in _PARTS if reveal),
         )
 
     def redact(

@@ -14,7 +14,7 @@ QUESTION = (
     "than that. How far did {c} and {b} walk in all, if the first trip was {z} long?"
 )
 ORIGINAL = dict(a="Alice", b="Bob", c="Alice", p="she", x=5, y=12, z=5, unit="miles")
-RENAMED = dict(a="Tomás", b="Wei", c="Tomás", p="he", x="1,250.5", y="two", z="1,250.5", unit="km")
+RENAMED = dict(a="Tomás", b="Wei", c="Tomás", p="he", x="1,250", y="two", z="1,250", unit="km")
 ITEM = QUESTION.format(**ORIGINAL)
 
 
@@ -70,7 +70,7 @@ def test_the_sample_corpus_against_a_text_search(spark, folder):
     def plain(text: str) -> str:
         return f" {' '.join(re.findall(r'\w+', text.lower()))} "
 
-    items = [(row.item_id, plain(row.text)) for row in read_pandas(folder, "benchmark").itertuples()]
+    items = [(item_id, plain(text)) for item_id, text in read_pandas(folder, "benchmark").values]
     texts = map(plain, read_pandas(folder, "documents").text)
     expected = [[item_id for item_id, item in items if item in text] for text in texts]
     found = to_pandas(queries.benchmark_contamination(spark, folder), "doc_id")

@@ -29,7 +29,8 @@ def identifier(examples):
 
 def _identified(spark, identifier, texts) -> list:
     docs = with_clashing_columns(documents(spark, texts))
-    return [found for _, found in rows_of(docs.select("doc_id", identifier.identify(docs)), "doc_id")]
+    identified = docs.select("doc_id", identifier.identify(docs))
+    return [found for _, found in rows_of(identified, "doc_id")]
 
 
 def test_held_out_documents_of_the_sample_corpus(spark, folder):

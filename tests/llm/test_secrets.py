@@ -108,7 +108,7 @@ def test_the_forest_follows_triaged_findings(spark, scanner):
 
 
 def test_features_of_a_worked_example(spark):
-    finding = F.expr("struct('userName12' AS value, 'pwd=' AS before, '' AS after, 'docs/' AS path)")
+    finding = F.expr("struct('userName12' value, 'pwd=' before, '' after, 'docs/' path)")
     named = (value.alias(name) for name, value in features(finding).items())
     found = spark.range(1).select(*named).first()
     assert (found.length, found.is_assigned, found.in_tests_or_docs) == (10, True, True)

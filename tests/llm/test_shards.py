@@ -29,7 +29,7 @@ def vocabulary(spark):
 @pytest.fixture(scope="module")
 def encoding(vocabulary):
     ranks = dict(vocabulary.ranks)
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")

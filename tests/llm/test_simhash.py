@@ -58,7 +58,9 @@ def test_odd_and_very_long_texts(spark):
 @pytest.mark.parametrize(
     ("max_distance", "segment_bits", "occupancy"), [(3, 2, 256), (3, 2, 1e-4), (5, 8, 256)]
 )
-def test_the_grid_finds_every_link(spark, configure, monkeypatch, max_distance, segment_bits, occupancy):
+def test_the_grid_finds_every_link(
+    spark, configure, monkeypatch, max_distance, segment_bits, occupancy
+):
     monkeypatch.setattr(hamming_grid, "CELL_OCCUPANCY", occupancy)
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     prints = _chained_fingerprints(900, max_distance + 1)

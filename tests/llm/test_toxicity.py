@@ -55,7 +55,7 @@ def test_gradients_match_finite_differences():
     def loss() -> float:
         return -np.log(np.abs(1 - labels - model.scores(encoded))).mean()
 
-    for weights, gradient in zip([*model.dense_weights, model.embeddings], [*dense, for_embeddings]):
+    for weights, gradient in [*zip(model.dense_weights, dense), (model.embeddings, for_embeddings)]:
         nudge, before = 1e-3 * gradient / np.linalg.norm(gradient), loss()
         weights += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=0.05)
@@ -101,7 +101,7 @@ def test_without_toxic_examples_nothing_is_rejected(spark):
 
 
 def test_a_sample_keeps_its_bounds_whatever_the_layout(spark):
-    rows = spark.range(3000).selectExpr("id AS doc_id", "int(id < 9) AS label", "md5(id || '') text")
+    rows = spark.range(3000).selectExpr("id doc_id", "int(id < 9) label", "md5(string(id)) text")
 
     def sample(table, max_bytes: int) -> list[tuple]:
         taken = sample_by_class(table.drop("label"), table.drop("text"), 50, max_bytes)

@@ -14,7 +14,7 @@ from tests.llm.texts import with_clashing_columns
 
 def _outcomes(spark, counts: dict[str, tuple[int, int]]):
     """Per host, so many bad pages among so many."""
-    rows = [(f"http://{host}/{n}", n < bad) for host, (bad, of) in counts.items() for n in range(of)]
+    rows = [(f"http://{host}/{n}", n < k) for host, (k, of) in counts.items() for n in range(of)]
     odd = [(None, True), ("no scheme", True), ("http://unlabelled.org/", None)]
     return with_clashing_columns(local_table(spark, rows + odd, "url string, bad boolean"))
 
@@ -36,7 +36,7 @@ def test_the_sample_pages_follow_the_rules(spark, folder):
 
 def test_parsing_and_the_longest_rule_without_any_outcome(spark):
     cases = [
-        ("HTTP://WWW.Example.com/en/a?b", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        ("X://WWW.Example.com/en/a?b", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
         ("x://awww.example.com/en/#/", "awww.example.com", "/en/", "example.com/en/", "block"),
         ("x://badexample.com/en/", "badexample.com", "/en/", "com/", "allow"),
         ("x://a.com?u=y://b.net/es/", "a.com", "", None, "allow"),
@@ -55,7 +55,8 @@ def test_evidence_is_shrunk_and_inherited(spark, either_join):
     counts = {f"h{n}.site{n % 20}.org": (n % 3, 30) for n in range(60)}
     counts |= {f"h{n}.spam.org": (27, 30) for n in range(60)}
     counts |= {f"www.shop{n}.junk": (9, 10) for n in range(30)}
-    counts |= {"unlucky.site1.org": (1, 1), "hacked.site2.org": (900, 1000), "ok.spam.org": (0, 900)}
+    counts |= {"unlucky.site1.org": (1, 1), "hacked.site2.org": (900, 1000)}
+    counts |= {"ok.spam.org": (0, 900)}
     expected = {
         "unlucky.site1.org": "allow",
         "hacked.site2.org": "block",

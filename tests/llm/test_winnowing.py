@@ -66,8 +66,8 @@ def test_odd_texts(spark):
 
 
 def test_likeness_and_digest(spark):
-    half, rest, other = (prose(name, 300) for name in "abc")
-    pairs = [(half, half.title()), (None, ""), (half, other), (half, None), (half, f"{half} {rest}")]
+    one, other = prose("a", 300), prose("b", 300)
+    pairs = [(one, one.title()), (None, ""), (one, other), (one, None), (one, f"{one} {other}")]
     table = local_table(spark, pairs, "a string, b string")
     prints = table.select(*(Winnowing().fingerprint(F.col(name)).alias(name) for name in "ab"))
     compared = prints.select(likeness(prints.a, prints.b), digest(prints.a) == digest(prints.b))
