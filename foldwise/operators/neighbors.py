@@ -49,7 +49,7 @@ class NeighborIndex:
     With ``n_values`` of 0 the points have no such column and offer their own features.
     A query has a ``_vector`` and ``_wants``, the position of the value that it needs from its
     neighbours. The answer ``_neighbors`` lists up to k (distance, id, value), nearest first.
-    Points may also have ``n_tags`` longs in ``tags``, which answers carry as ``tag_0``, ``tag_1``...
+    Points may also have ``n_tags`` longs in ``tags``, which answers carry as ``tag_0`` and so on.
     """
 
     points: DataFrame

@@ -186,8 +186,8 @@ def load_passengers(spark: SparkSession, source: Source, folder: str, recipe: Re
 def load_customers(spark: SparkSession, source: Source, folder: str, recipe: Recipe) -> DataFrame:
     """The customer sheet without its own ID and without repeated entries."""
     if isinstance(source, str) and _is_csv(spark, source):
-        is_known = recipe.label.lower() in SHEET_COLUMNS.values()
-        schema = SHEET_SCHEMA if is_known else SHEET_SCHEMA.replace("`Rating`", quoted(recipe.label))
+        last = "Rating" if recipe.label.lower() in SHEET_COLUMNS.values() else recipe.label
+        schema = SHEET_SCHEMA.replace("`Rating`", quoted(last))
         source = read_csv(spark, source, schema, "Entry", recipe.multi_line)
     elif isinstance(source, str):
         source = spark.read.parquet(source)

@@ -50,8 +50,8 @@ def reasons_for(rows: DataFrame, output: str, id_column: str, n_features: int =
     ``output`` must hold an explainer too. Each id gets ``n_features`` rows, with the ``condition``
     that its prepared value meets and the ``weight`` by which that pushes the ``score``.
     """
-    spark = rows.sparkSession
-    model, explainer = load_model(spark, output), Explainer.load(f"{latest(spark, output)}/explainer")
+    folder = latest(rows.sparkSession, output)
+    model, explainer = FittedChain.load(f"{folder}/model"), Explainer.load(f"{folder}/explainer")
     prepared = model["prepare"].transform(materialize(rows.dropDuplicates([id_column])))
     explained = explainer.explain(prepared, model["classify"], id_column, n_features=n_features)
     listed = [column(id_column), "place", "feature", "condition", "weight"]

@@ -77,7 +77,7 @@ class KeyedTable:
         with publishing(spark, self._snapshots, period) as folder:
             merged.hint("rebalance", "bucket_no").write.partitionBy("bucket_no").parquet(folder)
             buckets |= {no: f"{folder}/bucket_no={no}" for no in touched}
-            listed = [(no, path.removeprefix(f"{self._snapshots}/")) for no, path in buckets.items()]
+            listed = [(no, at.removeprefix(f"{self._snapshots}/")) for no, at in buckets.items()]
             files.write_bytes(spark, f"{folder}/{MANIFEST}", json.dumps(listed).encode())
 
     @property

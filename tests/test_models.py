@@ -134,7 +134,7 @@ def test_a_node_is_split_inside_one_table_wide_bin(spark, name):
     rows = spark.range(2_400_000).selectExpr(
         "id",
         "double(id % 2000 = 0) AS a",
-        "if(a = 1, 0.5001D + 0.0001D * (id div 2000 % 4), round(id * 7919 % 10007 / 10007, 4)) AS b",
+        "if(a = 1, 0.5001 + 0.0001 * (id div 2000 % 4), round(id * 7919 % 10007 / 10007, 4)) AS b",
         "int(a = 1 AND id div 2000 % 4 >= 2) AS label",
     )
     model = TREE_LEARNERS[name](["a", "b"], "label", "id").fit(rows)

@@ -42,13 +42,13 @@ def test_ordered_work_never_goes_through_one_partition(spark, folder, query):
         result.toArrow()
     assert "SinglePartition" not in plan_of(result)
     # Earlier steps may end in one partition only to add up partial counts.
-    assert not re.search(r"Sort \(\d+\)\n.*Exchange SinglePartition", _with_exchanges("".join(plans)))
+    assert not re.search(r"Sort \(\d+\)\n.*Exchange SinglePartition", _with_exchanges(plans))
 
 
-def _with_exchanges(plans: str) -> str:
+def _with_exchanges(plans: list[str]) -> str:
     """Formatted plans, with each exchange's number in the tree replaced by how it partitions."""
     trees = []
-    for plan in plans.split("== Physical Plan =="):
+    for plan in plans:
         kinds = dict(re.findall(r"\((\d+)\) Exchange\n.*\nArguments: (\w+)", plan))
         trees.append(re.sub(r"\bExchange \((\d+)\)", lambda m: f"Exchange {kinds[m[1]]}", plan))
     return "".join(trees)

@@ -89,14 +89,16 @@ def test_a_snapshot_rewrites_only_the_buckets_that_changed(spark, tmp_path, monk
     monkeypatch.setattr(jobs, "BATCHES_PER_SNAPSHOT", 2)
     table = jobs.KeyedTable(str(tmp_path), "id bigint, batch int", ["id"])
     for batch_id, n_keys in [(0, 20), (1, 2), (2, 1), (3, 1), (3, 1), (4, 0)]:
-        table.upsert(spark.range(n_keys).selectExpr("id << 30 AS id", f"{batch_id} batch"), batch_id)
+        changes = spark.range(n_keys).selectExpr("id << 30 AS id", f"{batch_id} AS batch")
+        table.upsert(changes, batch_id)
     assert [batch for _, batch in rows_of(table.read(spark), "id")] == [3, 1, *[0] * 18]
     first, second = (list(tmp_path.glob(f"snapshots/v*{no}-*/bucket_no=*")) for no in (0, 1))
     assert len(first) > 10 and len(second) == 1
 
 
 def test_a_backlog_is_worked_off_in_bounded_batches_with_state_on_disk(spark, odd_folder, tmp_path):
-    scores = arriving_rows(spark, table_path(odd_folder, "model_scores"), SCHEMAS["model_scores"], 1)
+    source = table_path(odd_folder, "model_scores")
+    scores = arriving_rows(spark, source, SCHEMAS["model_scores"], bytes_per_batch=1)
     found = DailyMetrics(str(tmp_path)).catch_up(scores).toArrow()
     assert_same_rows(found, run_sql(odd_folder, streams.STREAM_DAILY_METRICS_SQL))
     logged = [path.read_text() for path in tmp_path.glob("checkpoint/offsets/[0-9]*")]

@@ -30,7 +30,8 @@ def _about(*rows: tuple) -> list:
 def test_decisions_at_the_cutoffs(spark, given):
     scores = [(1, 0.5), (1, 0.5), (2, 0.2), (3, 7.0), (4, math.nan)]
     found = evaluation.apply_threshold(spark, given("model_scores", "score_id score", scores))
-    assert rows_of(found, "score_id") == [(1, 0, 1, 1), (2, 0, 0, 0), (3, 1, 1, 1), (4, *[None] * 3)]
+    decisions = [row[1:] for row in rows_of(found, "score_id")]
+    assert decisions == [(0, 1, 1), (0, 0, 0), (1, 1, 1), (None, None, None)]
 
 
 def test_accuracy_against_outcomes(spark, given):
@@ -102,7 +103,7 @@ def test_search_history_and_fold_summary(spark, given):
 def test_tail_holdout(spark, given):
     rows = [(10 * number, number % 2) for number in range(252, 0, -1)] + [(9999, None)]
     found = splitting.tail_holdout(spark, given("passengers", "passenger_id survived", rows))
-    assert rows_of(found.where("side = 'tune'"), "passenger_id") == [(10, 1, "tune"), (20, 0, "tune")]
+    assert sorted(rows_of(found.where("side = 'tune'"))) == [(10, 1, "tune"), (20, 0, "tune")]
     assert found.count() == 252
 
 
