@@ -1,7 +1,7 @@
 """Working through Arrow batches of texts inside a task, a bounded slice at a time."""
 
 import pickle
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Iterator, Sized
 from typing import TypeVar
 
 import numpy as np
@@ -16,6 +16,7 @@ Model = TypeVar("Model")
 SLICE_BYTES = 1 << 21
 SLICE_ROWS = 4096
 MEMO_ENTRIES = 500_000
+MEMO_KEY_LENGTH = 48
 
 
 def slices(texts: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[list[bytes]]:
@@ -71,15 +72,17 @@ def gather_bytes(items: pa.Array, picks: pa.Array, groups: np.ndarray) -> pa.Arr
 
 
 class Memo(dict):
-    """Remembers a function's results, and starts afresh when it holds ``MEMO_ENTRIES``."""
+    """Remembers a function's results for short keys, and starts afresh at ``MEMO_ENTRIES``."""
 
     def __init__(self, compute: Callable):
         self.compute = compute
 
-    def __missing__(self, key: Hashable):
+    def __missing__(self, key: Sized):
         if len(self) >= MEMO_ENTRIES:
             self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= MEMO_KEY_LENGTH:
+            self[key] = value
         return value
 
 
