@@ -7,11 +7,13 @@ for "Alice" in the first sentence must do so in the last, and may not also stand
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.values import column
+from foldwise.llm.bloom import possibly_among
 from foldwise.llm.expressions import WORD, let, matches, positions
 from foldwise.llm.tables import ROW_KEY, row_key, without
 from foldwise.operators.joins import LookupTable
@@ -32,8 +34,6 @@ UNITS = [*UNIT_NOUNS, *(f"{noun}s" for noun in UNIT_NOUNS), *UNIT_SYMBOLS]
 PRONOUNS = "he she him her his hers himself herself".split()
 
 TOKEN = rf"[0-9]++(?:[.,][0-9]++){{0,6}}|{WORD}|[$€£¥%°]"
-FILTER_WORDS = 1 << 20
-"""The Bloom filter that is broadcast has this many 64-bit words at most, for any benchmark."""
 
 
 def _template_token(token: Column, word: Column) -> Column:
@@ -77,15 +77,6 @@ def _windows(texts: DataFrame, keys: list[str], sizes: Column) -> DataFrame:
     )
 
 
-def _may_match(windows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, in the scan, nearly all windows whose hash is not wanted, and none whose hash is."""
-    word = F.expr(f"hash & {FILTER_WORDS - 1}")
-    bits = F.expr(" | ".join(f"(1L << int((hash >>> {shift}) & 63))" for shift in (40, 46, 52)))
-    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    passes = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
-    return windows.join(F.broadcast(bloom), passes, "left_semi")
-
-
 def _is_consistent(slots: Column) -> Column:
     """Whether each of the item's values has one substitute, and different names different ones."""
     names = F.filter(slots, lambda slot: slot["kind"] == NAME)
@@ -126,7 +117,7 @@ class Decontamination:
             F.inline(F.array(readings(column(self.text_column)))),
         )
         windows = _windows(texts, ROW_KEY, F.lit(sizes).cast("array<int>"))
-        seen = _may_match(windows, wanted).select(*ROW_KEY, "hash", "start", "words")
+        seen = possibly_among(windows, wanted, "hash").select(*ROW_KEY, "hash", "start", "words")
         seen = materialize(seen.toDF(*ROW_KEY, "hash", "found_at", "found"))
         return self._judged(LookupTable.of(wanted, ["hash"]).attach(seen, "inner"))
 
@@ -137,9 +128,9 @@ class Decontamination:
         ).withColumn("n_tokens", F.size("words"))
         items = items.where(F.col("n_tokens") >= max(self.min_item_tokens, 1))
         size = F.array(F.least("n_tokens", F.lit(self.window)))
-        n_slots = F.size(F.filter("tokens", lambda token: token.isin(*SLOTS)))
+        n_fixed = F.size(reduce(F.array_remove, SLOTS, F.col("tokens")))
         windows = _windows(items, ["item_id", "version", "n_tokens"], size)
-        return windows.where(3 * n_slots <= 2 * F.size("tokens"))
+        return windows.where(3 * n_fixed >= F.size("tokens"))
 
     def _judged(self, hits: DataFrame) -> DataFrame:
         """Line up windows at the same offset, check their slots, and add up what they cover.

@@ -2,7 +2,7 @@
 
 import re
 
-from foldwise.llm import decontamination, queries
+from foldwise.llm import bloom, queries
 from foldwise.llm.decontamination import Decontamination
 from foldwise.llm.tables import SCHEMAS
 from foldwise.session import local_table
@@ -53,7 +53,7 @@ def test_short_items_and_items_of_slots_alone(spark):
 
 def test_odd_rows_stay_and_an_item_at_the_end_of_a_long_text_goes(spark, monkeypatch):
     # With a filter this small nearly every window passes it, and the join must sort them out.
-    monkeypatch.setattr(decontamination, "FILTER_WORDS", 1)
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 1)
     texts = [*ODD_TEXTS, "twice", "twice", ITEM, ITEM, f"{prose(0, 60_000)} {ITEM}"]
     docs = with_clashing_columns(documents(spark, texts, [None, *range(10), 5, 5, 5, None, 99]))
     items = local_table(spark, [(None, ITEM), (None, ITEM), (None, None)], SCHEMAS["benchmark"])
