@@ -1,8 +1,8 @@
 """From raw documents to token ids that are fit for training.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables
-``documents``, ``labels`` and ``benchmark``. A stage learns what it needs from its own input. All
-but the last return the columns they were given, extra ones included. Empty tables stay empty.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns they were given,
+extra ones included. Empty tables stay empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +14,17 @@ from foldwise.llm.secret_examples import starter_findings
 from foldwise.llm.secrets import SecretScanner
 from foldwise.llm.simhash import drop_near_copies
 from foldwise.llm.tables import is_held_out, read_corpus_table
-from foldwise.llm.toxicity import drop_toxic
+from foldwise.llm.toxicity import ToxicityFilter
 from foldwise.session import scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what scores at its language's threshold or above. Null and empty texts stay."""
-    return drop_toxic(docs, read_corpus_table(spark, sf_dir, "labels").where(~is_held_out()))
+    """Drop what scores at its language's threshold or above. Null and empty texts stay.
+
+    The filter learns from the folder's ``documents``, as those are what its ``labels`` refer to.
+    """
+    known, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return ToxicityFilter.fit(known, labels.where(~is_held_out())).clean(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
