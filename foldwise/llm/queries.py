@@ -11,7 +11,7 @@ from foldwise.llm.secrets import SecretScanner
 from foldwise.llm.shards import write_training_shards
 from foldwise.llm.simhash import near_copy_groups
 from foldwise.llm.tables import is_held_out, read_corpus_table
-from foldwise.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
+from foldwise.llm.toxicity import DEFAULT_THRESHOLD, ToxicityFilter
 from foldwise.llm.urls import HostReputation, Rule, judge_urls, path_of
 from foldwise.llm.vocabularies import RankVocabulary
 from foldwise.operators.joins import LookupTable
@@ -61,8 +61,9 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's score, judged at 0.7 (``predicted``) and at its language's threshold."""
-    labels = read_corpus_table(spark, folder, "labels").where(~is_held_out())
-    return judge_toxicity(read_corpus_table(spark, folder, "documents"), labels).select(
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    verdicts = ToxicityFilter.fit(docs, labels.where(~is_held_out())).judge(docs)
+    return verdicts.select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

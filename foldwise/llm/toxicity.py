@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.values import column, is_label
 from foldwise.llm.batches import shipped, slices, text_function
+from foldwise.llm.bloom import possibly_among
 from foldwise.llm.convolution import CnnSettings, TextCnn, word_rows
 from foldwise.llm.samples import MAX_CLASSES, sample_by_class
-from foldwise.llm.tables import row_key, without
 from foldwise.operators.joins import LookupTable
 from foldwise.session import materialize
 
@@ -87,64 +87,78 @@ class Thresholds:
     def of(self, language: Column) -> Column:
         pairs = [F.lit(item) for pair in self.by_language.items() for item in pair]
         listed = F.create_map(*pairs).cast("map<string, double>")
-        return F.coalesce(listed[language], F.lit(self.default))
-
-
-def judge_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    language_column: str = "lang",
-    label_column: str = "toxic",
-    calibration_share: float = 0.2,
-    max_rows_per_label: int = 3000,
-    max_bytes_per_label: int = 16 << 20,
-    settings: CnnSettings = CnnSettings(),
-) -> DataFrame:
-    """Learn from ``labels``, then give every document its score, threshold and verdict.
-
-    Returns one row per row of ``docs``: ``doc_id``, ``text_hash``, ``lang``, ``score``,
-    ``threshold`` and ``rejected``. The classifier is fitted on a sample that both ``max_``
-    parameters bound, and from which a ``calibration_share`` of the labelled ids is always left out.
-    The thresholds come from every labelled document whose text is not in that sample.
-
-    Labels other than 0 and 1 and those of null or unknown ids are ignored, and an id labelled both
-    ways is toxic. With no toxic example nothing is rejected. Repeated rows get the same verdict.
-    """
-    texts = docs.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
-    known = materialize(
-        labels.where(is_label(label_column))
-        .groupBy(column(id_column).alias("doc_id"))
-        .agg(F.max(column(label_column)).cast("int").alias("label"))
-        .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
-    )
-    calibrates = F.xxhash64(F.lit("calibration"), "doc_id") / 2.0**64 + 0.5 < calibration_share
-    bounds = max_rows_per_label, max_bytes_per_label
-    sample = sample_by_class(texts, known.where(~calibrates), *bounds)
-    classifier = fit_classifier(sample, settings)
-
-    scored = materialize(
-        docs.select(
-            *row_key(id_column, text_column),
-            column(language_column).cast("string").alias("lang"),
-            toxicity_score(docs, classifier, text_column).alias("score"),
+        return F.coalesce(listed[language.cast("string")], F.lit(self.default))
+
+
+@dataclass(frozen=True)
+class ToxicityFilter:
+    """A classifier and its thresholds. Rows are judged on their own, so nothing is shuffled."""
+
+    classifier: TextCnn
+    thresholds: Thresholds
+
+    @classmethod
+    def fit(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        language_column: str = "lang",
+        label_column: str = "toxic",
+        calibration_share: float = 0.2,
+        max_rows_per_label: int = 3000,
+        max_bytes_per_label: int = 16 << 20,
+        settings: CnnSettings = CnnSettings(),
+    ) -> Self:
+        """Learn from the documents that have a row in ``labels``.
+
+        The classifier is fitted on a sample that both ``max_`` parameters bound, and from which a
+        ``calibration_share`` of the ids is always left out. The thresholds come from every labelled
+        document whose text is not in that sample.
+
+        Labels other than 0 and 1 and those of null or unknown ids are ignored, and an id labelled
+        both ways is toxic. A filter that has seen no toxic example rejects nothing.
+        """
+        texts = docs.select(column(id_column), column(text_column), column(language_column))
+        texts = texts.toDF("doc_id", "text", "lang")
+        known = materialize(
+            labels.where(is_label(label_column))
+            .groupBy(column(id_column).alias("doc_id"))
+            .agg(F.max(column(label_column)).cast("int").alias("label"))
+            .withColumn("doc_id", F.col("doc_id").try_cast(texts.schema["doc_id"].dataType))
+            .join(texts.select("doc_id").distinct(), "doc_id", "left_semi")
+        )
+        calibrates = F.xxhash64(F.lit("calibration"), "doc_id") / 2.0**64 + 0.5 < calibration_share
+        bounds = max_rows_per_label, max_bytes_per_label
+        sample = sample_by_class(texts, known.where(~calibrates), *bounds)
+        classifier = fit_classifier(sample, settings)
+
+        fitted_on = F.broadcast(sample.select(F.xxhash64("text").alias("text_hash")))
+        unseen = possibly_among(texts, known, "xxhash64(doc_id)").join(
+            fitted_on, F.xxhash64("text") == F.col("text_hash"), "left_anti"
         )
-    )
-    fitted_on = F.broadcast(sample.select(F.xxhash64("text").alias("text_hash")))
-    labelled = LookupTable.of(known, ["doc_id"]).attach(scored, "inner")
-    unseen = labelled.join(fitted_on, "text_hash", "left_anti")
-    threshold = Thresholds.calibrate(unseen).of(F.col("lang"))
-    return scored.withColumns({"threshold": threshold, "rejected": F.col("score") >= threshold})
-
-
-def drop_toxic(
-    docs: DataFrame,
-    labels: DataFrame,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    **options,
-) -> DataFrame:
-    """The documents that ``judge_toxicity`` does not reject."""
-    verdicts = judge_toxicity(docs, labels, id_column, text_column, **options)
-    return without(docs, verdicts.where("rejected"), id_column, text_column)
+        scored = unseen.select("doc_id", "lang", toxicity_score(unseen, classifier).alias("score"))
+        labelled = LookupTable.of(known, ["doc_id"]).attach(materialize(scored), "inner")
+        return cls(classifier, Thresholds.calibrate(labelled))
+
+    def judge(
+        self,
+        docs: DataFrame,
+        id_column: str = "doc_id",
+        text_column: str = "text",
+        language_column: str = "lang",
+    ) -> DataFrame:
+        """For every row, even a repeat: ``doc_id``, ``score``, ``threshold`` and ``rejected``."""
+        return docs.select(
+            column(id_column).alias("doc_id"),
+            toxicity_score(docs, self.classifier, text_column).alias("score"),
+            self.thresholds.of(column(language_column)).alias("threshold"),
+        ).withColumn("rejected", F.expr("score >= threshold"))
+
+    def clean(
+        self, docs: DataFrame, text_column: str = "text", language_column: str = "lang"
+    ) -> DataFrame:
+        """The documents that are not rejected."""
+        score = toxicity_score(docs, self.classifier, text_column)
+        return docs.where(score < self.thresholds.of(column(language_column)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from foldwise.llm import convolution, queries
 from foldwise.llm.convolution import CnnSettings, TextCnn, word_rows
 from foldwise.llm.samples import sample_by_class
-from foldwise.llm.toxicity import Thresholds, drop_toxic, judge_toxicity
+from foldwise.llm.toxicity import Thresholds, ToxicityFilter
 from foldwise.session import local_table
 from tests import brute_force
 from tests.helpers import read_pandas, rows_of, to_pandas
@@ -87,7 +87,10 @@ def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_goes(spark):
     docs = with_clashing_columns(documents(spark, known + new, ids))
     marks = [*((n, n % 2) for n in range(200)), (1, 0), (None, 1), (301, None), (302, 9), (999, 1)]
     labels = local_table(spark, marks, "doc_id bigint, toxic int")
-    kept = drop_toxic(docs.withColumn("lang", F.lit(None).cast("string")), labels, settings=SMALL)
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") > 9, "aa"))
+    fitted = ToxicityFilter.fit(docs, labels, settings=SMALL)
+    assert fitted.thresholds.by_language == {"aa": 0.7}
+    kept = fitted.clean(docs)
     assert kept.dtypes == docs.dtypes
     assert sorted((row.text for row in kept.collect()), key=repr) == sorted(
         known[::2] + new[:-2], key=repr
@@ -96,7 +99,8 @@ def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_goes(spark):
 
 def test_without_toxic_examples_nothing_is_rejected(spark):
     labels = local_table(spark, [], "doc_id bigint, toxic int")
-    verdicts = judge_toxicity(documents(spark, ["a", None]), labels, settings=SMALL)
+    docs = documents(spark, ["a", None])
+    verdicts = ToxicityFilter.fit(docs.limit(0), labels, settings=SMALL).judge(docs)
     assert rows_of(verdicts.select("score", "rejected")) == [(0.5, False)] * 2
 
 
