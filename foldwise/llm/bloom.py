@@ -12,8 +12,17 @@ def possibly_among(rows: DataFrame, wanted: DataFrame, hash_sql: str) -> DataFra
 
     ``hash_sql`` must hold in both tables. Past some ten million hashes, ever more rows get through.
     """
+    return _probed(rows, wanted, hash_sql, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, hash_sql: str) -> DataFrame:
+    """Exactly the rows that ``possibly_among`` leaves out."""
+    return _probed(rows, wanted, hash_sql, "left_anti")
+
+
+def _probed(rows: DataFrame, wanted: DataFrame, hash_sql: str, how: str) -> DataFrame:
     word = F.expr(f"{hash_sql} & {FILTER_WORDS - 1}")
     bits = F.expr(" | ".join(f"(1L << int(({hash_sql} >>> {at}) & 63))" for at in (40, 46, 52)))
     bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
     passes = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return rows.join(F.broadcast(bloom), passes, how)

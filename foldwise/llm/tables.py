@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.values import column
+from foldwise.llm.bloom import possibly_among, surely_not_among
 from foldwise.operators.joins import LookupTable
 from foldwise.session import materialize
 from foldwise.sources.tables import table_path
@@ -33,7 +34,12 @@ def row_key(id_column: str, text_column: str) -> list[Column]:
 
 
 def without(docs: DataFrame, unwanted: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """The documents whose ``ROW_KEY`` is not in ``unwanted``, with all their columns."""
+    """The documents whose ``ROW_KEY`` is not in ``unwanted``, with all their columns.
+
+    Only documents that may be unwanted enter the join, so the others are never shuffled.
+    """
     keys = LookupTable.of(materialize(unwanted.select(ROW_KEY).distinct()), ROW_KEY)
     keyed = docs.select(*row_key(id_column, text_column), F.struct("*").alias("document"))
-    return keys.attach(keyed, "left_anti").select("document.*")
+    probe = keyed, keys.frame, f"xxhash64({', '.join(ROW_KEY)})"
+    cleared = keys.attach(possibly_among(*probe), "left_anti")
+    return surely_not_among(*probe).union(cleared).select("document.*")
