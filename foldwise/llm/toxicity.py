@@ -1,5 +1,6 @@
 """Finding toxic documents with a convolutional classifier and a threshold for each language."""
 
+import pickle
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -23,11 +24,20 @@ THRESHOLD_STEPS = 100
 
 
 def fit_classifier(sample: DataFrame, settings: CnnSettings = CnnSettings()) -> TextCnn:
-    """Train on what ``sample_by_class`` has drawn: whole texts, each with a ``label`` of 0 or 1."""
-    sample = sample.toArrow().sort_by([("label", "ascending"), ("text", "ascending")])
-    batches = slices(sample["text"].combine_chunks())
-    words = [text for batch in batches for text in word_rows(batch, settings)]
-    return TextCnn.fit(words, sample["label"].to_numpy().astype(np.int64), settings)
+    """Train in one task on what ``sample_by_class`` has drawn. Only the weights come back."""
+
+    def train(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("label", "ascending"), ("text", "ascending")])
+        batches = slices(rows["text"].combine_chunks())
+        words = [text for batch in batches for text in word_rows(batch, settings)]
+        model = TextCnn.fit(words, rows["label"].to_numpy(), settings)
+        return pa.table({"weights": [pickle.dumps([model.embeddings, *model.dense_weights])]})
+
+    whole = sample.withColumn("model", F.lit(0)).groupBy("model")
+    trained = whole.applyInArrow(train, "weights binary").collect()
+    if not trained:
+        return TextCnn.fit([], np.zeros(0, int), settings)
+    return TextCnn(settings, *pickle.loads(trained[0].weights))
 
 
 def toxicity_score(docs: DataFrame, classifier: TextCnn, text_column: str = "text") -> Column:
