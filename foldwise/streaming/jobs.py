@@ -88,7 +88,7 @@ class KeyedTable:
         """Neighbouring ids share a bucket, as new and corrected ones tend to lie close together."""
         types, keys = dict(rows.dtypes), [(name, column(name)) for name in self.keys]
         runs = [F.shiftright(key, ID_RUN_BITS) if types[n] == "bigint" else key for n, key in keys]
-        return F.pmod(F.xxhash64(*runs), F.lit(N_BUCKETS))
+        return F.pmod(F.xxhash64(*runs), F.lit(N_BUCKETS)) if runs else F.lit(0)
 
     def _rows(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
         schema = f"{self.schema}, _batch bigint"
