@@ -87,6 +87,9 @@ def starter_findings(spark: SparkSession, n_findings: int = 4000) -> DataFrame:
     )
     told = _pick("told", ["Authorization: Bearer ", "my api key is ", "use the token ", "secret "])
     unfilled = _either("unfilled", _pick("placeholder", _PLACEHOLDERS), _words("name", "_", 2))
+    word = _random(string.ascii_lowercase, 6, 14)
+    sentence = F.concat(F.initcap(word), _random(string.ascii_lowercase + " " * 5, 1, 50))
+    plain = F.concat(_either("plain", word, F.initcap(word), sentence), _pick("stop", ["", "."]))
     kinds = [
         (True, as_key, opaque),
         (True, _either("lead", as_key, told), opaque),
@@ -95,7 +98,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 4000) -> DataFrame:
         (False, F.concat(prose, _pick("harmless", _HARMLESS_LEADS)), opaque),
         (False, prose, _either("bare", name, name, hexadecimal)),
         (False, _either("unfilled lead", as_key, as_password), unfilled),
-        (False, as_key, _either("plain", _random(string.ascii_lowercase, 6, 12), unfilled)),
+        (False, as_key, plain),
     ]
     finding = F.coalesce(
         *(

@@ -121,22 +121,24 @@ def _cut_at_candidates(text: Column, path: Column) -> Column:
     position, so the work stays linear however many candidates a text has.
     """
 
-    def finding(gaps: Column, match: Column, at: Column) -> Column:
-        gap = F.concat(gaps[at], F.regexp_extract(match, _LEAD, 0))
-        after = F.coalesce(F.get(gaps, at + 1), F.lit(""))
+    def finding(gaps: Column, found: Column, at: Column) -> Column:
+        gap = F.concat(gaps[at], F.regexp_extract(found[at], _LEAD, 0))
+        # A long name is a candidate itself, and must still count as its value's neighbour.
+        before = F.concat_ws("", F.get(found, at - 1), gap)
+        after = F.concat_ws("", F.get(gaps, at + 1), F.get(found, at + 1))
         return F.struct(
             gap.alias("gap"),
-            F.regexp_replace(match, _LEAD, "").alias("value"),
-            F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
+            F.regexp_replace(found[at], _LEAD, "").alias("value"),
+            F.right(before, F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(after, F.lit(CONTEXT_CHARS)).alias("after"),
             F.coalesce(path.cast("string"), F.lit("")).alias("path"),
         )
 
-    found = F.array_append(matches(text, CANDIDATE), "")
-    return let(
-        F.split(text, CANDIDATE),
-        lambda gaps: F.transform(found, lambda match, at: finding(gaps, match, at)),
-    )
+    def findings(both: Column) -> Column:
+        return F.transform(both[1], lambda _, at: finding(both[0], both[1], at))
+
+    gaps, found = F.split(text, CANDIDATE), F.array_append(matches(text, CANDIDATE), "")
+    return let(F.array(gaps, found), findings)
 
 
 @dataclass(frozen=True)

@@ -26,6 +26,7 @@ def _secrets() -> list[tuple[str, str]]:
     body = "\n".join(_random(ALPHANUMERIC + "+/", 64) for _ in range(4))
     return [
         ('token = "{}"', _random(HEX, 40)),
+        ("storageSecretAccessKey = '{}'", _random(HEX, 32)),
         ("export SERVICE_API_KEY={}", _random(ALPHANUMERIC, 32)),
         ('{{"client_secret": "{}"}}', _random(ALPHANUMERIC + "+/", 42) + "=="),
         ("curl -H 'Authorization: Bearer {}'", _random(ALPHANUMERIC, 48)),
@@ -47,6 +48,7 @@ def _lookalikes() -> list[str]:
         "password = os.environ['PASSWORD']",
         "token: ${ACCESS_TOKEN}",
         'secret = "xxxxxxxxxxxxxxxxxxxxxxxx"',
+        'her secret: "Patience and a sharp knife"',
         "call DefaultConnectionFactoryManager first",
         "https://example.org/news/2021/04/page-title-here",
     ]
