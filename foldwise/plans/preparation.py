@@ -27,8 +27,6 @@ from foldwise.sources.csv_lines import Field, Layout, read_lines
 Source = str | DataFrame
 """A path to CSV or Parquet files, or a table that is already loaded."""
 
-RESERVED_NAMES = ("side", "score", "prediction")
-
 # The codes of the binary and ordinal categories.
 GENDER_CODES = {"Male": 0, "Female": 1}
 CLASS_CODES = {"Crew": 0, "C3": 1, "C2": 2, "C1": 3}
@@ -127,6 +125,7 @@ class Recipe:
         require_columns(rows, [id_column, label], "the prepared table")
         features = [name for name in rows.columns if name not in (id_column, "side", label)]
         require_numeric(rows, features, "the prepared table")
+        _require_free(rows.columns, "score", "prediction")
         with exact_names(rows):
             rows = rows.select(*map(column, [id_column, "side", *features, label]))
             rows = outputs.write_rows("prepared", rows)
@@ -143,8 +142,7 @@ class Recipe:
         features = [name for name in offered if name not in (self.id_column, label)]
         used = [self.id_column, *features, label]
         require_columns(table, used, "Recipe")
-        if taken := [name for name in used if name.lower() in RESERVED_NAMES]:
-            raise ValueError(f"Recipe: the job adds columns named {taken} itself; rename them")
+        _require_free(used, "side")
         codes = {name: own for name, own in self.codes.items() if name in features}
         return replace(self, label=label, features=features, optional_features=(), codes=codes)
 
@@ -154,6 +152,11 @@ class Recipe:
             outputs.note(n_audit_findings=warn_of(findings))
 
 
+def _require_free(columns: Sequence[str], *added: str) -> None:
+    if taken := [name for name in columns if name.lower() in added]:
+        raise ValueError(f"Recipe: the job adds columns named {taken} itself; rename yours")
+
+
 def _is_csv(spark: SparkSession, path: str) -> bool:
     name = path.rstrip("/").rpartition("/")[2]
     return ".csv" in name or files.any_matches(spark, f"{path}/*.csv*")
