@@ -1,9 +1,9 @@
 """Encoding texts with a SentencePiece model, and decoding them, as column functions."""
 
 import struct
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -17,10 +17,13 @@ from foldwise.functions.arrays import as_lists
 from foldwise.functions.values import column
 from foldwise.llm.batches import Memo, encode_by_chunks, gather_bytes, offsets_of, text_function
 from foldwise.llm.viterbi import StreamingViterbi
-from foldwise.llm.vocabularies import read_vocabulary
+from foldwise.llm.vocabularies import id_type, read_vocabulary
 
 SPACE = "▁"
-# The model file's codes for kinds of model and of piece.
+# The model file's field numbers, and its codes for kinds of model and of piece.
+PIECES, TRAINER, NORMALIZER = 1, 2, 3
+PIECE_TEXT, PIECE_SCORE, PIECE_KIND = 1, 2, 3
+MODEL_KIND, END_ID, ADDS_SPACE = 3, 42, 3
 UNIGRAM, BYTE_PAIR = 1, 2
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 
@@ -57,6 +60,7 @@ class PieceModel:
     kinds: tuple[int, ...]
     by_merges: bool
     adds_space: bool
+    end_id: int
 
     @classmethod
     def read(cls, spark: SparkSession, path: str = "piece_bpe_32k.model") -> Self:
@@ -65,23 +69,25 @@ class PieceModel:
 
     @classmethod
     def parse(cls, content: bytes) -> Self:
-        sections = {1: [], 2: [], 3: []}
+        sections = {PIECES: [], TRAINER: [], NORMALIZER: []}
         for number, value in _fields(content):
             sections.get(number, []).append(value)
-        entries = [dict(_fields(entry)) for entry in sections[1]]
-        trainer, normalizer = (dict(_fields(b"".join(sections[number]))) for number in (2, 3))
-        kinds = tuple(entry.get(3, NORMAL) for entry in entries)
-        if trainer.get(3, UNIGRAM) not in (UNIGRAM, BYTE_PAIR):
+        entries = [dict(_fields(entry)) for entry in sections[PIECES]]
+        trainer, normalizer = (dict(_fields(b"".join(sections[n]))) for n in (TRAINER, NORMALIZER))
+        scores = (struct.unpack("<f", entry.get(PIECE_SCORE, bytes(4)))[0] for entry in entries)
+        kinds = tuple(entry.get(PIECE_KIND, NORMAL) for entry in entries)
+        if trainer.get(MODEL_KIND, UNIGRAM) not in (UNIGRAM, BYTE_PAIR):
             raise ValueError("only unigram and byte-pair models are supported")
         if not set(kinds) <= {NORMAL, UNKNOWN, CONTROL, BYTE}:
             raise ValueError("models with user-defined or unused pieces are not supported")
         return cls(
             content,
-            pieces=tuple(entry[1].decode() for entry in entries),
-            scores=tuple(struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries),
+            pieces=tuple(entry[PIECE_TEXT].decode() for entry in entries),
+            scores=tuple(scores),
             kinds=kinds,
-            by_merges=trainer.get(3) == BYTE_PAIR,
-            adds_space=bool(normalizer.get(3, True)),
+            by_merges=trainer.get(MODEL_KIND) == BYTE_PAIR,
+            adds_space=bool(normalizer.get(ADDS_SPACE, True)),
+            end_id=trainer.get(END_ID, 2),
         )
 
     def encode(self, text: Column) -> Column:
@@ -103,6 +109,14 @@ class PieceModel:
         encoded = docs.select(column(id_column).alias("doc_id"), found)
         return encoded.selectExpr("doc_id", "found.*", "size(found.token_ids) AS n_tokens")
 
+    @property
+    def dtype(self) -> np.dtype:
+        return id_type(len(self.pieces))
+
+    def packed_ids(self, text: Column) -> Column:
+        """A whole text's ids as binary in ``dtype``, for training shards. Null counts as empty."""
+        return text_function(partial(self._packer, self.dtype), "binary")(text)
+
     def decode(self, token_ids: Column) -> Column:
         """The text of an array of ids; null for null. Control ids, null ids and ids outside the
         vocabulary give nothing, and byte pieces that are not UTF-8 give U+FFFD."""
@@ -126,7 +140,19 @@ class PieceModel:
         return encode_and_check
 
     def encoder(self) -> Callable[[list[bytes]], pa.ListArray]:
-        """What a task uses to turn texts into ids.
+        """What a task uses to turn texts into lists of ids."""
+        pack = self._packer(np.dtype(np.int32))
+
+        def encode(texts: list[bytes]) -> pa.ListArray:
+            packed = pack(texts)
+            lengths = pc.binary_length(packed).to_numpy() // 4
+            ids = np.frombuffer(packed.buffers()[2], np.int32, lengths.sum())
+            return as_lists(lengths, pa.array(ids))
+
+        return encode
+
+    def _packer(self, dtype: np.dtype) -> Callable[[list[bytes]], pa.Array]:
+        """Turns texts into the bytes of their ids.
 
         All paths converge between two bytes that no piece holds side by side. Texts are cut at such
         places, and the search runs once for each distinct stretch between them.
@@ -136,27 +162,24 @@ class PieceModel:
         viterbi = StreamingViterbi({p: self.scores[n] for p, n in ids.items()}, self.by_merges)
         byte_ids = [number for number, kind in enumerate(self.kinds) if kind == BYTE]
 
-        def packed_ids(piece: str) -> bytes:
+        def bytes_of(piece: str) -> bytes:
             if piece in ids or not byte_ids:
-                return array("i", [ids.get(piece, self.kinds.index(UNKNOWN))]).tobytes()
-            return array("i", [byte_ids[byte] for byte in piece.encode()]).tobytes()
+                return np.array([ids.get(piece, self.kinds.index(UNKNOWN))], dtype).tobytes()
+            return np.array([byte_ids[byte] for byte in piece.encode()], dtype).tobytes()
 
-        packed = Memo(packed_ids).__getitem__
+        packed = Memo(bytes_of).__getitem__
         stretches = Memo(lambda stretch: b"".join(map(packed, viterbi.pieces(stretch.decode()))))
         inside = np.frombuffer(b"\xff".join(piece.encode() for piece in ids), np.uint8)
         may_cut = np.ones((256, 256), bool)
         may_cut[inside[:-1], inside[1:]] = may_cut[:, 0x80:0xC0] = False
         normalize = sentencepiece.SentencePieceProcessor(model_proto=self.content).normalize
 
-        def encode(texts: list[bytes]) -> pa.ListArray:
+        def pack(texts: list[bytes]) -> pa.Array:
             normalized = [normalize(text.decode(errors="replace")) for text in texts]
             texts = [text.replace(SPACE, " ").encode() for text in normalized]
-            encoded = encode_by_chunks(texts, may_cut, stretches)
-            lengths = pc.binary_length(encoded).to_numpy() // 4
-            found = np.frombuffer(encoded.buffers()[2], np.int32, lengths.sum())
-            return as_lists(lengths, pa.array(found))
+            return encode_by_chunks(texts, may_cut, stretches).cast(pa.binary())
 
-        return encode
+        return pack
 
     def decoder(self) -> Callable[[pa.ListArray], list[bytes]]:
         """What a task uses to turn lists of ids into UTF-8."""

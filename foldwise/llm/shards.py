@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from foldwise.functions.values import column
 from foldwise.llm.feistel import FeistelPermutation
-from foldwise.llm.vocabularies import RankVocabulary
+from foldwise.llm.vocabularies import Vocabulary
 from foldwise.session import arrow_schema, local_table, scratch_folder, session_settings
 from foldwise.sources import files
 
@@ -99,7 +99,7 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 def write_training_shards(
     docs: DataFrame,
     folder: str,
-    vocabulary: RankVocabulary,
+    vocabulary: Vocabulary,
     sequence_length: int = 2048,
     key: int = 0,
     sequences_per_shard: int | None = None,
@@ -134,18 +134,18 @@ def write_training_shards(
 
 
 def _token_stream(
-    docs: DataFrame, vocabulary: RankVocabulary, id_column: str, text_column: str
+    docs: DataFrame, vocabulary: Vocabulary, id_column: str, text_column: str
 ) -> tuple[DataFrame, int]:
     """Each document's ``ids`` with their ``start`` in the stream, and the stream's length.
 
     Documents are ordered by a hash, which mixes their sources. A running sum within each of a fixed
     number of buckets, plus the totals of the buckets before, places them without a global sort.
     """
-    spark = docs.sparkSession
+    spark, end = docs.sparkSession, np.array([vocabulary.end_id], vocabulary.dtype).tobytes()
     tokenized = docs.select(
         column(id_column).alias("doc_id"),
         F.xxhash64(column(id_column), column(text_column)).alias("draw"),
-        vocabulary.packed_ids(column(text_column)).alias("ids"),
+        F.concat(vocabulary.packed_ids(column(text_column)), F.lit(end)).alias("ids"),
     ).withColumn("bucket", F.pmod("draw", F.lit(STREAM_BUCKETS)))
     size = F.expr(f"octet_length(ids) div {vocabulary.dtype.itemsize}")
     earlier = Window.partitionBy("bucket").orderBy("draw", "doc_id")

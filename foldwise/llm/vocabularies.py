@@ -5,13 +5,12 @@ import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from pathlib import Path
-from typing import Self
+from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
 from foldwise.llm.batches import Memo, encode_by_chunks, text_function
 from foldwise.sources import files
@@ -30,6 +29,21 @@ def read_vocabulary(spark: SparkSession, path: str) -> bytes:
     return files.read_bytes(spark, path)
 
 
+def id_type(n_ids: int) -> np.dtype:
+    """The narrowest little-endian type that holds so many ids."""
+    return np.dtype("<u2" if n_ids <= 1 << 16 else "<u4")
+
+
+class Vocabulary(Protocol):
+    """What training shards need of a tokenizer."""
+
+    end_id: int
+    dtype: np.dtype
+
+    def packed_ids(self, text: Column) -> Column:
+        """A whole text's ids as binary in ``dtype``. Null counts as empty."""
+
+
 @dataclass(frozen=True)
 class RankVocabulary:
     """A byte-level byte-pair vocabulary. The first id after its ranks ends a document."""
@@ -47,12 +61,10 @@ class RankVocabulary:
 
     @property
     def dtype(self) -> np.dtype:
-        return np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
+        return id_type(self.end_id + 1)
 
     def packed_ids(self, text: Column) -> Column:
-        """A whole text's ids and then ``end_id``, as binary in ``dtype``. Null counts as empty."""
-        end = np.array([self.end_id], self.dtype).tobytes()
-        return F.concat(text_function(self._encoder, "binary")(text), F.lit(end))
+        return text_function(self._encoder, "binary")(text)
 
     def _encoder(self) -> Callable[[list[bytes]], pa.Array]:
         encoding = tiktoken.Encoding(

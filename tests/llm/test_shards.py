@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from foldwise.llm import shards
 from foldwise.llm.feistel import FeistelPermutation
+from foldwise.llm.pieces import PieceModel
 from foldwise.llm.shards import ShardLayout, read_sequences, write_training_shards
 from foldwise.llm.vocabularies import SPLIT_PATTERN, RankVocabulary
 from tests.helpers import to_pandas
@@ -103,6 +104,13 @@ def test_the_bytes_depend_on_neither_partitioning_nor_waves(spark, vocabulary, w
         write_training_shards(docs, str(tmp_path), vocabulary)
 
 
+def test_a_piece_model_can_fill_the_shards(spark, tmp_path):
+    model, docs = PieceModel.read(spark), documents(spark, ["two words"])
+    write_training_shards(docs, str(tmp_path), model, sequence_length=4)
+    (sequence,) = read_sequences(str(tmp_path))
+    assert [model.pieces[number] for number in sequence] == ["▁two", "▁words", "</s>", "</s>"]
+
+
 def test_a_task_that_dies_leaves_no_shard_and_its_retry_does(tmp_path):
     layout, row = ShardLayout(3, 2, 5, "<u2", end_id=9, key=0), (0, 0, 1, 7, b"\1\0")
 
