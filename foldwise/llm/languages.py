@@ -6,8 +6,9 @@ The centroid with the highest cosine names the language, and a text that lies fa
 nearly all of that centroid's own texts is rejected as being in none of the known languages.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -20,6 +21,7 @@ from foldwise.functions.values import column
 from foldwise.llm.batches import shipped, slices, text_function
 from foldwise.llm.letters import letters_of
 from foldwise.llm.samples import sample_by_class
+from foldwise.sources.saved import Saveable
 
 UNDETERMINED = "und"
 TEXTS_PER_SLICE = 64
@@ -79,13 +81,13 @@ def spherical_k_means(vectors: np.ndarray, k: int, min_members: int) -> np.ndarr
 
 
 @dataclass(frozen=True)
-class LanguageIdentifier:
+class LanguageIdentifier(Saveable):
     """Centroids, each with its language and the cosine distance up to which it accepts a text."""
 
     ngrams: NGrams
     idf: np.ndarray
     centroids: np.ndarray
-    languages: tuple[str, ...]
+    languages: Sequence[str]
     radii: np.ndarray
 
     @classmethod
@@ -158,20 +160,29 @@ class LanguageIdentifier:
         if not self.languages:
             return nothing
         # At most MAX_CLASSES languages, each with a few centroids of 64 KB by default.
-        model = shipped(docs.sparkSession, self)
-        nearest = text_function(lambda: model().nearest, _VERDICT, TEXTS_PER_SLICE)
+        parts = self.ngrams, self.idf, self.centroids, self.languages, self.radii
+        prepare = shipped(docs.sparkSession, partial(_nearest, *parts))
+        nearest = text_function(prepare, _VERDICT, TEXTS_PER_SLICE)
         return F.when(_has_letter(text), nearest(text)).otherwise(nothing)
 
-    def nearest(self, texts: list[bytes]) -> pa.StructArray:
-        cosines = self.ngrams.vectors(texts, self.idf) @ self.centroids.T
-        best, scores = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1).astype(np.float64)
-        fields = {
-            "lang": pa.array(self.languages).take(best),
-            "score": scores,
-            "rejected": 1 - scores > self.radii[best],
-            "centroid": best.astype(np.int32),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+def _nearest(
+    ngrams: NGrams,
+    idf: np.ndarray,
+    centroids: np.ndarray,
+    languages: Sequence[str],
+    radii: np.ndarray,
+    texts: list[bytes],
+) -> pa.StructArray:
+    cosines = ngrams.vectors(texts, idf) @ centroids.T
+    best, scores = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1).astype(np.float64)
+    fields = {
+        "lang": pa.array(languages).take(best),
+        "score": scores,
+        "rejected": 1 - scores > radii[best],
+        "centroid": best.astype(np.int32),
+    }
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _has_letter(text: Column) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from foldwise.functions.values import column
 from foldwise.llm.expressions import any_of, let, matches, running_sums
 from foldwise.session import materialize
+from foldwise.sources.saved import Saveable
 
 # Common words of prose and of program text, from which identifiers and placeholders are made.
 DICTIONARY = tuple(
@@ -142,7 +143,7 @@ def _cut_at_candidates(text: Column, path: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class SecretScanner:
+class SecretScanner(Saveable):
     """A forest as SQL for the share of its trees that vote "secret", and the share that is needed.
 
     Rows are judged on their own, so repeated rows get the same findings. A null or empty text has

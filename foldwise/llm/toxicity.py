@@ -18,6 +18,7 @@ from foldwise.llm.convolution import CnnSettings, TextCnn, word_rows
 from foldwise.llm.samples import MAX_CLASSES, sample_by_class
 from foldwise.operators.joins import LookupTable
 from foldwise.session import materialize
+from foldwise.sources.saved import Saveable
 
 DEFAULT_THRESHOLD = 0.7
 THRESHOLD_STEPS = 100
@@ -101,7 +102,7 @@ class Thresholds:
 
 
 @dataclass(frozen=True)
-class ToxicityFilter:
+class ToxicityFilter(Saveable):
     """A classifier and its thresholds. Rows are judged on their own, so nothing is shuffled."""
 
     classifier: TextCnn

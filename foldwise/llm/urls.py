@@ -19,6 +19,7 @@ from foldwise.functions.values import column
 from foldwise.llm.expressions import any_of
 from foldwise.operators.joins import LookupTable
 from foldwise.session import materialize
+from foldwise.sources.saved import Saveable
 
 LEVELS = ("suffix", "domain", "site")
 # Labels under which many country codes register domains, and hosts that lend out subdomains.
@@ -104,7 +105,7 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
 
 
 @dataclass(frozen=True)
-class HostReputation:
+class HostReputation(Saveable):
     """Beta posteriors for all pages together and, as tables, for each of the ``LEVELS``."""
 
     overall: tuple[float, float]

@@ -7,7 +7,7 @@ from foldwise.llm import languages, queries
 from foldwise.llm.languages import LanguageIdentifier, NGrams
 from foldwise.session import local_table
 from tests.helpers import read_pandas, rows_of, to_pandas
-from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.texts import ODD_TEXTS, documents, prose, reloaded, with_clashing_columns
 
 EXAMPLES = "doc_id bigint, text string, lang string"
 # The language "two" is written in two scripts.
@@ -23,8 +23,8 @@ def examples(spark):
 
 
 @pytest.fixture(scope="module")
-def identifier(examples):
-    return LanguageIdentifier.fit(examples)
+def identifier(examples, tmp_path_factory):
+    return reloaded(LanguageIdentifier.fit(examples), tmp_path_factory.mktemp("languages"))
 
 
 def _identified(spark, identifier, texts) -> list:

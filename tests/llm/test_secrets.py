@@ -12,7 +12,7 @@ from foldwise.llm.secrets import SecretScanner, features
 from foldwise.llm.tables import SCHEMAS, read_corpus_table
 from foldwise.session import local_table
 from tests.helpers import plan_of, read_pandas, rows_of
-from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.texts import ODD_TEXTS, documents, prose, reloaded, with_clashing_columns
 
 DRAW = random.Random(7)
 HEX, ALPHANUMERIC = "0123456789abcdef", string.ascii_letters + string.digits
@@ -55,8 +55,8 @@ def _lookalikes() -> list[str]:
 
 
 @pytest.fixture(scope="module")
-def scanner(spark):
-    return SecretScanner.fit(starter_findings(spark))
+def scanner(spark, tmp_path_factory):
+    return reloaded(SecretScanner.fit(starter_findings(spark)), tmp_path_factory.mktemp("scanner"))
 
 
 def test_secrets_are_redacted_and_lookalikes_stay(spark, scanner):

@@ -11,7 +11,7 @@ from foldwise.llm.toxicity import Thresholds, ToxicityFilter
 from foldwise.session import local_table
 from tests import brute_force
 from tests.helpers import read_pandas, rows_of, to_pandas
-from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.texts import ODD_TEXTS, documents, prose, reloaded, with_clashing_columns
 
 SMALL = CnnSettings(bucket_bits=16, steps=150)
 
@@ -80,7 +80,7 @@ def test_thresholds_follow_each_language(spark):
     assert rows_of(languages.select(found.of(F.col("lang")))) == [(0.35,), (0.7,), (0.7,)]
 
 
-def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_goes(spark):
+def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_goes(spark, tmp_path):
     known = [f"{prose(n, 20)} {'zumble' * (n % 2)} {prose(-n, 20)}" for n in range(200)]
     new = [*ODD_TEXTS, "twice", "twice", "ZUMBLE!", f"{prose('long', 400_000)} zumble"]
     ids = [*range(200), None, *range(300, 310), 400, 400, None, 400]
@@ -88,7 +88,7 @@ def test_odd_rows_stay_and_an_insult_at_the_end_of_a_long_text_goes(spark):
     marks = [*((n, n % 2) for n in range(200)), (1, 0), (None, 1), (301, None), (302, 9), (999, 1)]
     labels = local_table(spark, marks, "doc_id bigint, toxic int")
     docs = docs.withColumn("lang", F.when(F.col("doc_id") > 9, "aa"))
-    fitted = ToxicityFilter.fit(docs, labels, settings=SMALL)
+    fitted = reloaded(ToxicityFilter.fit(docs, labels, settings=SMALL), tmp_path)
     assert fitted.thresholds.by_language == {"aa": 0.7}
     kept = fitted.clean(docs)
     assert kept.dtypes == docs.dtypes

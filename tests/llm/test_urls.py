@@ -9,7 +9,7 @@ from foldwise.llm import queries
 from foldwise.llm.urls import SHARED_HOSTS, HostReputation, _lineage, beta_lower_bound, judge_urls
 from foldwise.session import local_table
 from tests.helpers import read_pandas, rows_of, to_pandas
-from tests.llm.texts import with_clashing_columns
+from tests.llm.texts import reloaded, with_clashing_columns
 
 
 def _outcomes(spark, counts: dict[str, tuple[int, int]]):
@@ -51,7 +51,7 @@ def test_parsing_and_the_longest_rule_without_any_outcome(spark):
     assert _judged(spark, reputation, []) == []
 
 
-def test_evidence_is_shrunk_and_inherited(spark, either_join):
+def test_evidence_is_shrunk_and_inherited(spark, either_join, tmp_path):
     counts = {f"h{n}.site{n % 20}.org": (n % 3, 30) for n in range(60)}
     counts |= {f"h{n}.spam.org": (27, 30) for n in range(60)}
     counts |= {f"www.shop{n}.junk": (9, 10) for n in range(30)}
@@ -68,7 +68,7 @@ def test_evidence_is_shrunk_and_inherited(spark, either_join):
         "new.unknown.org": "allow",
         "new.unknown.test": "allow",
     }
-    reputation = HostReputation.fit(_outcomes(spark, counts))
+    reputation = reloaded(HostReputation.fit(_outcomes(spark, counts)), tmp_path)
     found = _judged(spark, reputation, [f"https://{host}/" for host in expected])
     assert {row.host: row.verdict for row in found} == expected
     assert found[0].bad_rate < 0.5

@@ -1,11 +1,13 @@
-"""Made-up documents for the tests of the corpus operators."""
+"""Made-up documents, and other helpers for the tests of the corpus operators."""
 
 import random
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.llm.tables import SCHEMAS
 from foldwise.session import local_table
+from foldwise.sources.saved import Saveable
 
 SYLLABLES = {
     "aa": "ka ti mo ru ne so ha".split(),
@@ -45,3 +47,8 @@ def documents(spark: SparkSession, texts: list[str | None], ids: list | None = N
 
 def with_clashing_columns(frame: DataFrame) -> DataFrame:
     return frame.selectExpr("*", *(f"'kept' AS {name}" for name in CLASHING_NAMES), "1 AS `a.b`")
+
+
+def reloaded(model: Saveable, folder: Path) -> Saveable:
+    model.save(f"{folder}/model")
+    return type(model).load(f"{folder}/model")
