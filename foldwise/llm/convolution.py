@@ -5,6 +5,7 @@ unseen inflections share what their stem has learned. Filters of several widths
 embeddings, each keeps its highest response in the whole text, and a logistic unit weighs those.
 """
 
+import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,6 +21,7 @@ PREFIX_LENGTHS = (4, 5, 6, 7)
 SUFFIX_LENGTH = 6
 WORDS_PER_BLOCK = 1 << 14
 PRIOR_TEXTS = 40
+EMBEDDING_STEP = 1 / 128
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -183,6 +185,25 @@ class TextCnn:
         return cls(settings, embeddings, *(np.array(weights, np.float32) for weights in dense))
 
 
+@dataclass(frozen=True)
+class PackedCnn:
+    """A network as it is kept and sent to tasks: compressed, at about a twentieth of its size."""
+
+    settings: CnnSettings
+    archive: np.ndarray
+
+    @classmethod
+    def of(cls, model: TextCnn) -> Self:
+        """Embeddings are rounded, which makes most of them zero."""
+        archive, rounded = io.BytesIO(), np.rint(model.embeddings / EMBEDDING_STEP).astype(np.int16)
+        np.savez_compressed(archive, np.asfortranarray(rounded), *model.dense_weights)
+        return cls(model.settings, np.frombuffer(archive.getvalue(), np.uint8))
+
+    def unpacked(self) -> TextCnn:
+        rounded, *dense = np.load(io.BytesIO(self.archive.tobytes())).values()
+        return TextCnn(self.settings, rounded.astype(np.float32, "C") * EMBEDDING_STEP, *dense)
+
+
 def _initial_embeddings(
     texts: Sequence[np.ndarray],
     labels: np.ndarray,

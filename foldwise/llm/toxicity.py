@@ -1,6 +1,5 @@
 """Finding toxic documents with a convolutional classifier and a threshold for each language."""
 
-import pickle
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -12,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.values import column, is_label
-from foldwise.llm.batches import shipped, slices, text_function
+from foldwise.llm.batches import slices, text_function
 from foldwise.llm.bloom import possibly_among
-from foldwise.llm.convolution import CnnSettings, TextCnn, word_rows
+from foldwise.llm.convolution import CnnSettings, PackedCnn, TextCnn, word_rows
 from foldwise.llm.samples import MAX_CLASSES, sample_by_class
 from foldwise.operators.joins import LookupTable
 from foldwise.session import materialize
@@ -24,31 +23,29 @@ DEFAULT_THRESHOLD = 0.7
 THRESHOLD_STEPS = 100
 
 
-def fit_classifier(sample: DataFrame, settings: CnnSettings = CnnSettings()) -> TextCnn:
+def fit_classifier(sample: DataFrame, settings: CnnSettings = CnnSettings()) -> PackedCnn:
     """Train in one task on what ``sample_by_class`` has drawn. Only the weights come back."""
 
     def train(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("label", "ascending"), ("text", "ascending")])
         batches = slices(rows["text"].combine_chunks())
         words = [text for batch in batches for text in word_rows(batch, settings)]
-        model = TextCnn.fit(words, rows["label"].to_numpy(), settings)
-        return pa.table({"weights": [pickle.dumps([model.embeddings, *model.dense_weights])]})
+        packed = PackedCnn.of(TextCnn.fit(words, rows["label"].to_numpy(), settings))
+        return pa.table({"archive": [packed.archive.tobytes()]})
 
     whole = sample.withColumn("model", F.lit(0)).groupBy("model")
-    trained = whole.applyInArrow(train, "weights binary").collect()
+    trained = whole.applyInArrow(train, "archive binary").collect()
     if not trained:
-        return TextCnn.fit([], np.zeros(0, int), settings)
-    return TextCnn(settings, *pickle.loads(trained[0].weights))
+        return PackedCnn.of(TextCnn.fit([], np.zeros(0, int), settings))
+    return PackedCnn(settings, np.frombuffer(trained[0].archive, np.uint8))
 
 
-def toxicity_score(docs: DataFrame, classifier: TextCnn, text_column: str = "text") -> Column:
+def toxicity_score(text: Column, classifier: PackedCnn) -> Column:
     """The chance that a text is toxic, from all of its words and from nothing else.
 
     A null or empty text scores like any text without a telling word.
     """
-    # The weights' size is fixed by the settings: 16 MB by default.
-    model = shipped(docs.sparkSession, classifier)
-    return text_function(lambda: partial(_scores, model()), "double")(column(text_column))
+    return text_function(lambda: partial(_scores, classifier.unpacked()), "double")(text)
 
 
 def _scores(classifier: TextCnn, texts: list[bytes]) -> pa.Array:
@@ -105,7 +102,7 @@ class Thresholds:
 class ToxicityFilter(Saveable):
     """A classifier and its thresholds. Rows are judged on their own, so nothing is shuffled."""
 
-    classifier: TextCnn
+    classifier: PackedCnn
     thresholds: Thresholds
 
     @classmethod
@@ -149,7 +146,7 @@ class ToxicityFilter(Saveable):
         unseen = possibly_among(texts, known, "xxhash64(doc_id)").join(
             fitted_on, F.xxhash64("text") == F.col("text_hash"), "left_anti"
         )
-        scored = unseen.select("doc_id", "lang", toxicity_score(unseen, classifier).alias("score"))
+        scored = unseen.withColumn("score", toxicity_score(F.col("text"), classifier)).drop("text")
         labelled = LookupTable.of(known, ["doc_id"]).attach(materialize(scored), "inner")
         return cls(classifier, Thresholds.calibrate(labelled))
 
@@ -163,7 +160,7 @@ class ToxicityFilter(Saveable):
         """For every row, even a repeat: ``doc_id``, ``score``, ``threshold`` and ``rejected``."""
         return docs.select(
             column(id_column).alias("doc_id"),
-            toxicity_score(docs, self.classifier, text_column).alias("score"),
+            toxicity_score(column(text_column), self.classifier).alias("score"),
             self.thresholds.of(column(language_column)).alias("threshold"),
         ).withColumn("rejected", F.expr("score >= threshold"))
 
@@ -171,5 +168,5 @@ class ToxicityFilter(Saveable):
         self, docs: DataFrame, text_column: str = "text", language_column: str = "lang"
     ) -> DataFrame:
         """The documents that are not rejected."""
-        score = toxicity_score(docs, self.classifier, text_column)
+        score = toxicity_score(column(text_column), self.classifier)
         return docs.where(score < self.thresholds.of(column(language_column)))
