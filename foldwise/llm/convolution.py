@@ -2,7 +2,8 @@
 
 A word's embedding is the sum of hashed rows for the word and for its beginnings and its ending, so
 unseen inflections share what their stem has learned. Filters of several widths slide over the
-embeddings, each keeps its highest response in the whole text, and a logistic unit weighs those.
+embeddings, max pooling keeps the few highest responses of each in the whole text (Kalchbrenner et
+al. 2014), and a logistic unit weighs those. The runners-up tell one ambiguous word from several.
 """
 
 import io
@@ -33,6 +34,7 @@ class CnnSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    peaks_per_filter: int = 3
     steps: int = 300
     batch_size: int = 32
     learning_rate: float = 0.02
@@ -73,7 +75,10 @@ def word_rows(texts: list[bytes], settings: CnnSettings) -> list[np.ndarray]:
 
 @dataclass
 class TextCnn:
-    """The weights. ``kernels`` is taps by filters by dimensions; narrow filters have zero taps."""
+    """The weights. ``kernels`` is taps by filters by dimensions; narrow filters have zero taps.
+
+    ``weights`` is peaks by filters, the highest peak first.
+    """
 
     settings: CnnSettings
     embeddings: np.ndarray
@@ -85,14 +90,18 @@ class TextCnn:
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The chance of label 1 for each text, from all of its words."""
         rows, bounds = self._padded(word_rows(texts, self.settings))
-        pooled = np.zeros((len(self.weights), len(texts)), np.float32)
+        n_peaks, n_filters = self.weights.shape
+        pooled = np.zeros((len(texts), n_filters, n_peaks), np.float32)
         for first in range(0, bounds[-1], WORDS_PER_BLOCK):
             last = min(first + WORDS_PER_BLOCK, bounds[-1])
             responses = self._responses(rows[first : last + len(self.kernels) - 1])
-            inside = slice(bounds.searchsorted(first, "right") - 1, bounds.searchsorted(last))
-            highest = np.maximum.reduceat(responses, np.maximum(bounds[inside] - first, 0), axis=1)
-            pooled[:, inside] = np.maximum(pooled[:, inside], highest)
-        return logistic(self.weights.astype(np.float64) @ pooled + self.bias)
+            for text in range(bounds.searchsorted(first, "right") - 1, bounds.searchsorted(last)):
+                own = responses[:, max(bounds[text] - first, 0) : bounds[text + 1] - first]
+                pooled[text] = np.partition(np.hstack([pooled[text], own]), -n_peaks)[:, -n_peaks:]
+        return self._chances(np.sort(pooled)[:, :, ::-1].transpose(2, 0, 1))
+
+    def _chances(self, pooled: np.ndarray) -> np.ndarray:
+        return logistic(np.einsum("pbf,pf->b", pooled, self.weights, dtype=float) + self.bias)
 
     def _padded(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """All words in one matrix, with enough padding that no filter sees two texts at once."""
@@ -114,13 +123,11 @@ class TextCnn:
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """The mean log loss's gradients: for ``dense_weights``, then embedding rows and theirs."""
         rows, bounds = self._padded(texts)
-        responses = self._responses(rows)
-        peaks = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(bounds)])
-        pooled = np.maximum(responses[np.arange(len(self.weights)), peaks], 0)
-        errors = (logistic(pooled @ self.weights + self.bias) - labels) / len(labels)
-        at_peaks = np.outer(errors, self.weights) * (pooled > 0)
+        peaks, pooled = _peaks(self._responses(rows), bounds, len(self.weights))
+        errors = (self._chances(pooled) - labels) / len(labels)
+        at_peaks = np.vstack(errors[:, None] * self.weights[:, None] * (pooled > 0))
 
-        used = rows[peaks[:, :, None] + np.arange(len(self.kernels))]
+        used = rows[np.vstack(peaks)[:, :, None] + np.arange(len(self.kernels))]
         for_kernels = np.einsum("bf,bftd->tfd", at_peaks, self.embeddings[used].sum(axis=3))
         for_words = np.einsum("bf,tfd->bftd", at_peaks, self.kernels)
         touched, slots = np.unique(used[used > 0], return_inverse=True)
@@ -181,7 +188,8 @@ class TextCnn:
         kernels = random.normal(0, 0.1, (widths.max(), len(widths), settings.dimensions))
         kernels[:, :, 0] += 1 / widths
         kernels *= (np.arange(widths.max())[:, None] < widths)[:, :, None]
-        dense = kernels, np.full(len(widths), 0.01), np.full(len(widths), 2 / len(widths)), [-2]
+        evenly = np.ones((settings.peaks_per_filter, len(widths)))
+        dense = kernels, np.full(len(widths), 0.01), 2 * evenly / evenly.size, [-2]
         return cls(settings, embeddings, *(np.array(weights, np.float32) for weights in dense))
 
 
@@ -204,6 +212,16 @@ class PackedCnn:
         return TextCnn(self.settings, rounded.astype(np.float32, "C") * EMBEDDING_STEP, *dense)
 
 
+def _peaks(responses: np.ndarray, bounds: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the highest responses lie and how far above zero, as peaks by texts by filters."""
+    filters, places, heights = np.arange(len(responses)), [], []
+    for _ in range(count):
+        places.append(np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(bounds)]))
+        heights.append(np.maximum(responses[filters, places[-1]], 0))
+        responses[filters, places[-1]] = -np.inf
+    return np.stack(places), np.stack(heights)
+
+
 def _initial_embeddings(
     texts: Sequence[np.ndarray],
     labels: np.ndarray,

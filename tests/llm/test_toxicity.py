@@ -42,6 +42,17 @@ def test_wider_filters_learn_word_order():
     assert ((model.scores([text.encode() for text in texts]) > 0.5) == labels).mean() > 0.95
 
 
+def test_one_ambiguous_word_is_told_from_several():
+    def texts(numbers: range) -> list[str]:
+        times = {n: 1 + 2 * (n % 2) for n in numbers}
+        return [" zumble ".join(prose((n, at), 8) for at in range(times[n] + 1)) for n in numbers]
+
+    clean = [prose(n, 30) for n in range(400)]
+    model = _fit(texts(range(400)) + clean, np.pad(np.arange(400) % 2, (0, 400)))
+    scores = model.scores([text.encode() for text in texts(range(1000, 1200))])
+    assert ((scores >= 0.7) == np.arange(200) % 2).mean() > 0.95
+
+
 def test_gradients_match_finite_differences():
     texts, labels = _phrases(0, 12)
     model = _fit(texts, labels, CnnSettings(bucket_bits=10, steps=3))
