@@ -6,7 +6,9 @@ file of fixed-stride records. A trainer reads the files front to back and resume
 
     manifest.json        the ShardLayout; written last, so it marks the folder as complete
     shard-000000.bin     little-endian ids, one sequence after the other
-    index/               Parquet: slot, sequence_no, shard, byte_offset, n_tokens, crc32, doc_ids
+    index/               Parquet: slot, sequence_no, shard, byte_offset, n_tokens, crc32, doc_ids;
+                         one file per shard, which marks that shard as complete
+    _started.json        the layout and a digest of the tokens, by which a rerun knows its own work
 """
 
 import json
@@ -14,7 +16,8 @@ import math
 import os
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate, batched, groupby
@@ -23,8 +26,9 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from foldwise.functions.values import column
@@ -37,6 +41,7 @@ STREAM_BUCKETS = 1 << 16
 MIN_SEQUENCES_PER_SHARD = 1024
 MAX_DEFAULT_SHARDS = 1 << 17
 INDEX_ROWS_PER_BATCH = 4096
+STARTED = "_started.json"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -81,8 +86,12 @@ class ShardLayout:
         return FeistelPermutation(self.n_sequences, self.key)
 
 
-def shard_path(folder: str, shard: int) -> str:
-    return f"{folder}/shard-{shard:06d}.bin"
+def shard_name(shard: int) -> str:
+    return f"shard-{shard:06d}.bin"
+
+
+def _index_name(shard: int) -> str:
+    return f"shard-{shard:06d}.parquet"
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
@@ -90,7 +99,7 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     layout, (system, path) = ShardLayout.read(folder), _file_system(folder)
     first_shard, skipped = divmod(first_slot, layout.sequences_per_shard)
     for shard in range(first_shard, layout.n_shards):
-        with system.open_input_file(shard_path(path, shard)) as file:
+        with system.open_input_file(f"{path}/{shard_name(shard)}") as file:
             file.seek(min(skipped * layout.stride, file.size()) if shard == first_shard else 0)
             while record := file.read(layout.stride):
                 yield np.frombuffer(record, layout.dtype)
@@ -114,29 +123,68 @@ def write_training_shards(
     alone, not on partitioning or retries. Shards hold 1,024 sequences by default, or more if that
     would make over 131,072 files. They are written in ``waves``, each of which shuffles only its
     own share of the tokens, so that scratch disks never hold a second copy of the corpus.
+
+    The folder of a run that stopped may be given again: waves that it finished are skipped. Other
+    tokens or another layout are refused there, as is a folder that holds anything else.
     """
     spark = docs.sparkSession
     if min(sequence_length, waves, 1 if sequences_per_shard is None else sequences_per_shard) < 1:
         raise ValueError("sequence_length, sequences_per_shard and waves must be positive")
-    folder = files.new_folder(spark, folder)
+    folder = _stopped_run(spark, folder) or files.new_folder(spark, folder)
     with session_settings(spark, _FREE_SHUFFLE_FILES):
-        stream, n_tokens = _token_stream(docs, vocabulary, id_column, text_column)
+        stream, n_tokens, digest = _token_stream(docs, vocabulary, id_column, text_column)
         sequences_per_shard = sequences_per_shard or max(
             MIN_SEQUENCES_PER_SHARD, math.ceil(n_tokens / sequence_length / MAX_DEFAULT_SHARDS)
         )
         shape = sequence_length, sequences_per_shard, vocabulary.dtype.str
         layout = ShardLayout(n_tokens, *shape, vocabulary.end_id, key)
-        fragments = _fragments(stream, layout)
-        for wave in np.array_split(range(layout.n_shards), max(min(waves, layout.n_shards), 1)):
-            _written(fragments, folder, layout, wave).write.parquet(f"{folder}/index", "append")
-    files.write_bytes(spark, f"{folder}/manifest.json", json.dumps(asdict(layout)).encode())
-    return spark.read.parquet(f"{folder}/index")
+        finished, fragments = _start(folder, layout, digest), _fragments(stream, layout)
+        for wave in batched(range(layout.n_shards), max(math.ceil(layout.n_shards / waves), 1)):
+            if not finished.issuperset(map(_index_name, wave)):
+                _write_wave(fragments, folder, layout, wave)
+    _write_whole(folder, "manifest.json", asdict(layout))
+    return spark.read.schema(_index_schema(fragments)).parquet(f"{folder}/index")
+
+
+def _stopped_run(spark: SparkSession, folder: str) -> str | None:
+    """The folder's full URI, if a run has started in it and not ended."""
+    started = files.matching(spark, f"{folder}/{STARTED}")
+    if not started or files.any_matches(spark, f"{folder}/manifest.json"):
+        return None
+    return started[0].removesuffix(f"/{STARTED}")
+
+
+def _start(folder: str, layout: ShardLayout, digest: int) -> set[str]:
+    """Claim the folder for these tokens, and give the names of the index files that it has."""
+    (system, path), run = _file_system(folder), {**asdict(layout), "digest": digest}
+    if not system.get_file_info(f"{path}/{STARTED}").is_file:
+        _write_whole(folder, STARTED, run)
+    with system.open_input_stream(f"{path}/{STARTED}") as started:
+        if json.loads(started.read()) != run:
+            raise FileExistsError(f"{folder} holds a stopped run with other tokens or settings")
+    system.create_dir(f"{path}/index")
+    return {file.base_name for file in system.get_file_info(FileSelector(f"{path}/index"))}
+
+
+@contextmanager
+def _appearing_whole(folder: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream into a file that gets its name only when it is complete."""
+    system, path = _file_system(folder)
+    unfinished = f"{path}/.unfinished-{uuid.uuid4().hex}"
+    with system.open_output_stream(unfinished, buffer_size=1 << 20) as file:
+        yield file
+    system.move(unfinished, f"{path}/{name}")
+
+
+def _write_whole(folder: str, name: str, content: dict) -> None:
+    with _appearing_whole(folder, name) as file:
+        file.write(json.dumps(content).encode())
 
 
 def _token_stream(
     docs: DataFrame, vocabulary: Vocabulary, id_column: str, text_column: str
-) -> tuple[DataFrame, int]:
-    """Each document's ``ids`` with their ``start`` in the stream, and the stream's length.
+) -> tuple[DataFrame, int, int]:
+    """Each document's ``ids`` with their ``start`` in the stream; the stream's length and digest.
 
     Documents are ordered by a hash, which mixes their sources. A running sum within each of a fixed
     number of buckets, plus the totals of the buckets before, places them without a global sort.
@@ -151,15 +199,17 @@ def _token_stream(
     earlier = Window.partitionBy("bucket").orderBy("draw", "doc_id")
     through = F.sum(size).over(earlier.rowsBetween(Window.unboundedPreceding, 0))
     placed = tokenized.withColumns({"size": size, "start": through - size}).drop("draw")
+    placed = placed.withColumn("digest", F.xxhash64("doc_id", "start", "ids"))
     path = scratch_folder(spark, "tokens")
     placed.write.parquet(path, compression="zstd")
     placed = spark.read.schema(placed.schema).parquet(path)
 
-    totals = dict(sorted(placed.groupBy("bucket").sum("size").collect()))
+    buckets = sorted(placed.groupBy("bucket").agg(F.sum("size"), F.bit_xor("digest")).collect())
+    totals = {bucket: n_tokens for bucket, n_tokens, _ in buckets}
     before = zip(totals, accumulate(totals.values(), initial=0))
     shifts = F.broadcast(local_table(spark, before, "bucket bigint, shift bigint"))
     stream = placed.join(shifts, "bucket").withColumn("start", F.expr("start + shift"))
-    return stream, sum(totals.values())
+    return stream, sum(totals.values()), sum(digest for *_, digest in buckets) % 2**63
 
 
 def _fragments(stream: DataFrame, layout: ShardLayout) -> DataFrame:
@@ -186,17 +236,22 @@ def _fragments(stream: DataFrame, layout: ShardLayout) -> DataFrame:
     return slotted.withColumn("shard", F.expr(f"int(slot div {layout.sequences_per_shard})"))
 
 
-def _written(fragments: DataFrame, folder: str, layout: ShardLayout, wave: np.ndarray) -> DataFrame:
-    """The index of a run of shards, which are written when it is computed: one task for each."""
-    first = int(wave[0]) if len(wave) else 0
-    own = fragments.where(F.col("shard").between(first, first + len(wave) - 1))
-    ranges = own.repartitionById(max(len(wave), 1), "shard").sortWithinPartitions("slot", "start")
-    schema = (
+def _index_schema(fragments: DataFrame) -> str:
+    return (
         "slot bigint, sequence_no bigint, shard bigint, byte_offset bigint, n_tokens bigint, "
         f"crc32 bigint, doc_ids array<{dict(fragments.dtypes)['doc_id']}>"
     )
+
+
+def _write_wave(
+    fragments: DataFrame, folder: str, layout: ShardLayout, wave: Sequence[int]
+) -> None:
+    """Write a run of shards and their index files, with one task for each."""
+    own = fragments.where(F.col("shard").between(wave[0], wave[-1]))
+    ranges = own.repartitionById(len(wave), "shard").sortWithinPartitions("slot", "start")
     rows = ranges.select("shard", "slot", "sequence_no", "doc_id", "ids")
-    return rows.mapInArrow(partial(_write_shards, folder, layout, arrow_schema(schema)), schema)
+    write = partial(_write_shards, folder, layout, arrow_schema(_index_schema(fragments)))
+    rows.mapInArrow(write, "shard bigint").collect()
 
 
 def _write_shards(
@@ -204,22 +259,22 @@ def _write_shards(
 ) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*(values.to_pylist() for values in batch)))
     for shard, fragments in groupby(rows, key=lambda row: row[0]):
-        index = _write_shard(folder, layout, shard, fragments)
-        for entries in batched(index, INDEX_ROWS_PER_BATCH):
-            yield pa.record_batch(list(zip(*entries)), schema=schema)
+        index, name = _write_shard(folder, layout, shard, fragments), f"index/{_index_name(shard)}"
+        with _appearing_whole(folder, name) as file, pq.ParquetWriter(file, schema) as writer:
+            for entries in batched(index, INDEX_ROWS_PER_BATCH):
+                writer.write_batch(pa.record_batch(list(zip(*entries)), schema=schema))
+        yield pa.record_batch({"shard": [shard]})
 
 
 def _write_shard(
     folder: str, layout: ShardLayout, shard: int, fragments: Iterable[tuple]
 ) -> Iterator[tuple]:
-    """Stream sorted fragments into a file, which gets its name only when it is complete.
+    """Stream sorted fragments into a shard's file, and give the rows of its index.
 
     A retried or duplicate task produces the same bytes, so it does no harm whichever ends last.
     """
-    system, path = _file_system(folder)
-    unfinished = f"{path}/.unfinished-{uuid.uuid4().hex}"
     end = np.array([layout.end_id], layout.dtype).tobytes()
-    with system.open_output_stream(unfinished, buffer_size=1 << 20) as file:
+    with _appearing_whole(folder, shard_name(shard)) as file:
         for (slot, sequence_no), rows in groupby(fragments, key=lambda row: row[1:3]):
             *_, doc_ids, parts = zip(*rows)
             record = b"".join(parts)
@@ -228,4 +283,3 @@ def _write_shard(
             file.write(record)
             offset = slot % layout.sequences_per_shard * layout.stride
             yield slot, sequence_no, shard, offset, n_tokens, zlib.crc32(record), doc_ids
-    system.move(unfinished, shard_path(path, shard))

@@ -104,6 +104,30 @@ def test_the_bytes_depend_on_neither_partitioning_nor_waves(spark, vocabulary, w
         write_training_shards(docs, str(tmp_path), vocabulary)
 
 
+def test_a_rerun_writes_only_the_missing_waves(spark, vocabulary, written, tmp_path, monkeypatch):
+    write_wave, first_shards, folder = shards._write_wave, [], f"{tmp_path}/stopped run"
+
+    def stopping_once(*arguments):
+        first_shards.append(arguments[-1][0])
+        if len(first_shards) == 3:
+            raise OSError("stopped")
+        write_wave(*arguments)
+
+    def run(texts):
+        return write_training_shards(documents(spark, texts, IDS), folder, vocabulary, 64, 3, 100)
+
+    monkeypatch.setattr(shards, "_write_wave", stopping_once)
+    with pytest.raises(OSError, match="stopped"):
+        run(TEXTS)
+    with pytest.raises(FileExistsError, match="other tokens"):
+        run(TEXTS[::-1])
+    index = to_pandas(run(TEXTS), "slot")
+    assert len(first_shards) == 5 and first_shards[2] == first_shards[3]
+    assert _contents(folder) == _contents(written[0])
+    assert index.crc32.equals(written[1].crc32)
+    assert set(index.doc_ids.explode().dropna()) == set(IDS) - {None}
+
+
 def test_a_piece_model_can_fill_the_shards(spark, tmp_path):
     model, docs = PieceModel.read(spark), documents(spark, ["two words"])
     write_training_shards(docs, str(tmp_path), model, sequence_length=4)
