@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -13,7 +14,6 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from foldwise.functions.values import quoted
 from foldwise.session import fits_broadcast, local_table, task_count
 
-MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 20_000
 HOT_KEY_PROBE = 0.01
 SALTS_PER_TASK = 4
@@ -22,6 +22,9 @@ MIN_VISITORS_PER_TASK = 10_000
 VISITORS_PER_PARTITION = 50_000
 HOST_COPIES_PER_VISITOR = 8
 
+HotKeys = Mapping[int, Sequence[int]]
+"""Hashes of keys, by the number of salts that each of them gets."""
+
 
 def _bytes_sql(value: str, kind: DataType) -> str:
     """SQL for roughly the bytes that a value takes in a row."""
@@ -74,29 +77,42 @@ class LookupTable:
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, key_names: Mapping[str, str], hot_keys: Sequence[int]
+    rows: DataFrame, table: DataFrame, key_names: Mapping[str, str], hot_keys: HotKeys
 ) -> tuple[DataFrame, DataFrame]:
     """Give the rows of hot keys a ``_salt``, and the table a ``_copy`` of those keys per salt.
 
     The salt is the partition that a row comes from, which spreads even identical rows and is the
     same when a task is retried.
     """
-    n_salts, types = SALTS_PER_TASK * task_count(rows.sparkSession), dict(rows.dtypes)
-    hot = ", ".join(f"{key}L" for key in hot_keys)
+    listed = {count: ", ".join(f"{key}L" for key in keys) for count, keys in hot_keys.items()}
+
+    def n_salts(key_hash: str) -> str:
+        cases = (f"WHEN {key_hash} IN ({keys}) THEN {count}" for count, keys in listed.items())
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
+    types = dict(rows.dtypes)
     as_in_rows = ", ".join(f"try_cast({own} AS {types[key]})" for key, own in key_names.items())
-    salt = f"if({_hash_sql(key_names)} IN ({hot}), spark_partition_id() % {n_salts}, 0)"
-    copies = f"sequence(0, if(xxhash64({as_in_rows}) IN ({hot}), {n_salts - 1}, 0))"
+    salt = f"spark_partition_id() % {n_salts(_hash_sql(key_names))}"
+    copies = f"sequence(0, {n_salts(f'xxhash64({as_in_rows})')} - 1)"
     return (
         rows.withColumn("_salt", F.expr(salt)),
         table.withColumn("_copy", F.explode(F.expr(copies))),
     )
 
 
-def _hot_keys(rows: DataFrame, key_hash: str) -> list[int]:
-    """Hashes of the most frequent keys. They steer the salting only, never the result."""
+def _hot_keys(rows: DataFrame, key_hash: str) -> HotKeys:
+    """The most frequent keys. They steer the salting only, never the result.
+
+    ``SALTS_PER_TASK`` of them are taken per task, so on a cluster of any size a key that is left
+    out fills only a fraction of an average task.
+    """
+    most, per_salt = SALTS_PER_TASK * task_count(rows.sparkSession), MIN_HOT_ROWS * HOT_KEY_PROBE
     counts = rows.sample(HOT_KEY_PROBE, seed=0).groupBy(F.expr(key_hash)).count()
-    hot = counts.where(F.col("count") >= MIN_HOT_ROWS * HOT_KEY_PROBE)
-    return [key for key, _ in hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()]
+    hot = counts.where(F.col("count") >= per_salt).orderBy(F.desc("count")).limit(most)
+    by_salts = defaultdict(list)
+    for key, count in hot.collect():
+        by_salts[min(2 ** int(count / per_salt).bit_length(), most)].append(key)
+    return by_salts
 
 
 def meet_in_cells(

@@ -53,6 +53,20 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, no_broadcast, no_coalescing, m
     assert "Broadcast" not in plan_of(joined)
 
 
+def test_many_tasks_salt_thousands_of_keys_by_size(spark, no_broadcast, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", "1000")
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(joins, "HOT_KEY_PROBE", 1.0)
+    rows = spark.range(0, 45_000, numPartitions=8)
+    rows = rows.selectExpr("id", "if(id % 3 = 0, -1, id % 4500) AS key")
+    hot_keys = joins._hot_keys(rows, "xxhash64(key)")
+    assert {n_salts: len(keys) for n_salts, keys in hot_keys.items()} == {2: 3000, 2048: 1}
+    table = LookupTable.of(spark.range(-1, 4500).selectExpr("id AS key", "-id AS value"), ["key"])
+    found = to_pandas(table.attach(rows), "id")
+    assert list(found) == ["id", "key", "value"] and len(found) == 45_000
+    assert (found.value == -found.key).all() and table.attach(rows, "left_anti").isEmpty()
+
+
 def test_a_table_is_broadcast_by_its_bytes_not_its_rows(spark):
     narrow = spark.range(100).selectExpr("id", "'x' AS text")
     wide = spark.range(100).selectExpr("id", "array(repeat(string(id), 200000)) AS text")
