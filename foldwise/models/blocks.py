@@ -10,7 +10,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
@@ -99,6 +99,7 @@ class Blocks:
     frame: DataFrame
     n_partitions: int
     n_updates: int = 0
+    superseded: list[DataFrame] = field(default_factory=list)
 
     SCANS_PER_UPDATE = 6
     """Storing a cheap change costs about as much as repeating it in this many scans."""
@@ -120,17 +121,25 @@ class Blocks:
             yield blocks
         finally:
             blocks.frame.unpersist()
+            blocks._release_superseded()
 
     def update(self, change: Change) -> None:
-        """Change every block and persist the result in place of the old blocks."""
+        """Change every block. The next scan persists the result and releases the old blocks."""
         changed = self.emit(lambda part, block: [_packed(part, change(block))], _PARTS)
         self.n_updates += 1
-        if self.n_updates % UPDATES_PER_CHECKPOINT:
-            changed.persist().write.format("noop").mode("append").save()
-        else:
-            changed = materialize(changed).persist()
-        self.frame.unpersist()
-        self.frame = changed
+        if not self.n_updates % UPDATES_PER_CHECKPOINT:
+            changed = materialize(changed)
+        self.superseded.append(self.frame)
+        self.frame = changed.persist()
+
+    def _release_superseded(self) -> None:
+        while self.superseded:
+            self.superseded.pop().unpersist()
+
+    def _gathered(self, parts: DataFrame) -> list:
+        table = parts.toArrow()
+        self._release_superseded()
+        return list(_in_order(table))
 
     def emit(
         self, rows_of: Callable[[int, Block], Iterable[pa.RecordBatch]], schema: StructType | str
@@ -163,8 +172,8 @@ class Blocks:
             groups = partials.selectExpr("*", f"part div {MERGE_FAN_IN} AS group").groupBy("group")
             partials = _reduce_groups(groups, lambda parts: reduce(merge, _in_order(parts)))
             remaining = math.ceil(remaining / MERGE_FAN_IN)
-        gathered = partials.toArrow()
-        return reduce(merge, _in_order(gathered)) if len(gathered) else ()
+        gathered = self._gathered(partials)
+        return reduce(merge, gathered) if gathered else ()
 
     def total_by_cell(
         self, measure: Measure, n_stats: int, cells_per_group: int, conclude: Callable
@@ -193,7 +202,7 @@ class Blocks:
             .repartition(task_count(self.frame.sparkSession), "group")
             .groupBy("group")
         )
-        return list(_in_order(_reduce_groups(groups, conclusion).toArrow()))
+        return self._gathered(_reduce_groups(groups, conclusion))
 
 
 @dataclass

@@ -91,6 +91,24 @@ def test_blocks_survive_the_loss_of_every_cache(spark):
         assert rows.total(lambda block: (block["y"].sum(),)) == (100 * n_updates,)
 
 
+def test_a_change_runs_once_and_its_old_blocks_are_released(spark):
+    examples = spark.range(100).selectExpr("id", "array(1D) AS x", "0D AS y")
+    n_changed = spark.sparkContext.accumulator(0)
+
+    def change(block):
+        n_changed.add(len(block["y"]))
+        return {**block, "y": block["y"] + 1}
+
+    with blocks.Blocks.of(examples, n_rows=100, values_per_row=1) as rows:
+        for n_updates in range(1, blocks.UPDATES_PER_CHECKPOINT + 2):
+            old = rows.frame
+            rows.update(change)
+            sums = [rows.total(lambda block: (block["y"].sum(),)) for _ in range(2)]
+            assert sums == [(100 * n_updates,)] * 2 and n_changed.value == 100 * n_updates
+            assert rows.frame.storageLevel.useMemory and not old.storageLevel.useMemory
+    assert not rows.frame.storageLevel.useMemory
+
+
 def test_a_tree_is_the_same_when_spark_sums_its_histograms(spark, monkeypatch):
     tree, rows = DecisionTree(*XOR_COLUMNS, max_depth=4, n_bins=8), to_spark(spark, TRAIN)
     at_once = tree.fit(rows).nodes_table(spark).collect()
