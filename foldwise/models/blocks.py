@@ -6,6 +6,7 @@ than the arithmetic. In a scan every block reports sums, such as gradients or hi
 those are shuffled and merged. Many models can share a scan.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -26,11 +27,13 @@ from foldwise.session import materialize, task_count
 BLOCK_ROWS = 65_536
 BLOCK_VALUES = 1_000_000
 MIN_PARTITION_ROWS = 4096
-MAX_PARTITION_ROWS = 32 * BLOCK_ROWS
+BLOCKS_PER_TASK = 32
+MAX_PARTITION_ROWS = BLOCKS_PER_TASK * BLOCK_ROWS
 PARTITIONS_PER_WAVE = 8
 ENOUGH_PARTITIONS = 4096
 MERGE_FAN_IN = 32
 UPDATES_PER_CHECKPOINT = 4
+MIN_LIBRARY_OBJECTS = 10_000
 NO_FOLD = -1
 _PARTS = StructType().add("part", LongType()).add("payload", BinaryType())
 
@@ -53,6 +56,13 @@ def partition_count(n_rows: int) -> int:
     return max(min(in_waves, ENOUGH_PARTITIONS), math.ceil(n_rows / MAX_PARTITION_ROWS))
 
 
+def _scan_tasks(n_rows: int, block_rows: float, n_cores: int) -> int:
+    """Starting a task costs more than scanning a block, so a scan takes as few waves as it can."""
+    wave = max(n_cores, PARTITIONS_PER_WAVE)
+    n_waves = max(1, math.ceil(n_rows / (wave * BLOCKS_PER_TASK * block_rows)))
+    return min(partition_count(n_rows), wave * n_waves)
+
+
 def add_sums(first: Sums, second: Sums) -> Sums:
     return tuple(one + other for one, other in zip(first, second))
 
@@ -72,6 +82,12 @@ def _packed(part: int, value: object) -> pa.RecordBatch:
     return pa.record_batch({"part": [part], "payload": [pickle.dumps(value)]})
 
 
+def _exempt_libraries_from_collection() -> None:
+    """A worker collects garbage after each task, and walking its imports outlasts a short scan."""
+    if gc.get_freeze_count() < MIN_LIBRARY_OBJECTS:
+        gc.freeze()
+
+
 def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for part, payload in zip(batch["part"].to_pylist(), batch["payload"]):
@@ -87,6 +103,7 @@ def _reduce_groups(groups: GroupedData, summary_of: Callable[[pa.Table], object]
     """Turn each group into one packed value, numbered by its ``group`` column."""
 
     def summarise(group: pa.Table) -> pa.Table:
+        _exempt_libraries_from_collection()
         return pa.Table.from_batches([_packed(group["group"][0].as_py(), summary_of(group))])
 
     return groups.applyInArrow(summarise, _PARTS)
@@ -110,8 +127,11 @@ class Blocks:
         cls, examples: DataFrame, n_rows: int, values_per_row: int, n_blocks: int | None = None
     ) -> Iterator["Blocks"]:
         """Deal the rows to ``n_blocks``, or to blocks small enough to hold ``values_per_row``."""
-        n_partitions = min(n_blocks, ENOUGH_PARTITIONS) if n_blocks else partition_count(n_rows)
+        n_cores = examples.sparkSession.sparkContext.defaultParallelism
         block_rows = min(BLOCK_ROWS, BLOCK_VALUES / values_per_row)
+        n_partitions = _scan_tasks(n_rows, block_rows, n_cores)
+        if n_blocks:
+            n_partitions = min(n_blocks, max(n_partitions, n_cores), ENOUGH_PARTITIONS)
         n_blocks = n_blocks or n_partitions * math.ceil(n_rows / n_partitions / block_rows)
         dealt = examples.withColumn("group", F.expr(f"pmod(xxhash64(id), {n_blocks})"))
         dealt = dealt.withColumn("place", F.expr(f"int(group % {n_partitions})"))
@@ -160,6 +180,7 @@ class Blocks:
         n_parts = self.n_partitions
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _exempt_libraries_from_collection()
             sums = None
             for part, block in _unpacked(batches):
                 sums = measure(block) if sums is None else merge(sums, measure(block))
