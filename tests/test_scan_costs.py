@@ -1,8 +1,29 @@
 """What scans of the training rows cost in tasks, jobs and gathered bytes."""
 
 import numpy as np
+import pytest
 
 from foldwise.models import blocks
+from foldwise.models.network import Network
+from tests import brute_force
+from tests.helpers import XOR_COLUMNS, to_pandas, to_spark, xor_rows
+
+TRAIN, TEST = xor_rows(900, seed=0), xor_rows(300, seed=1)
+
+
+@pytest.fixture
+def gathered(spark, monkeypatch) -> list[int]:
+    """The bytes of each Arrow table that is collected from now on."""
+    sizes, frame_type = [], type(spark.range(1))
+    to_arrow = frame_type.toArrow
+
+    def measured(frame):
+        table = to_arrow(frame)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", measured)
+    return sizes
 
 
 def test_a_scan_of_many_blocks_takes_one_wave_of_tasks(spark, monkeypatch):
@@ -13,3 +34,11 @@ def test_a_scan_of_many_blocks_takes_one_wave_of_tasks(spark, monkeypatch):
     with blocks.Blocks.of(examples, n_rows, values_per_row=1) as rows:
         assert rows.frame.rdd.getNumPartitions() == wave
         assert rows.total(lambda block: (np.sum(block["y"]), 1)) == (n_rows, 5 * wave)
+
+
+def test_an_epoch_is_one_scan_however_many_blocks_it_has(spark, gathered):
+    network = Network(*XOR_COLUMNS, batch_size=10, max_epochs=12, steps_per_average=12)
+    (model,) = network.fit_each(to_spark(spark, TRAIN), [{"learning_rate": 0.02}])
+    assert len(gathered) == len(model.losses) == 12
+    scores = to_pandas(model.transform(to_spark(spark, TEST)), "id").score
+    assert brute_force.auc(TEST.label, scores.to_numpy()) > 0.85
