@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from foldwise.functions import histograms
 from foldwise.models import blocks
 from foldwise.models.network import Network
 from tests import brute_force
@@ -42,3 +43,20 @@ def test_an_epoch_is_one_scan_however_many_blocks_it_has(spark, gathered):
     assert len(gathered) == len(model.losses) == 12
     scores = to_pandas(model.transform(to_spark(spark, TEST)), "id").score
     assert brute_force.auc(TEST.label, scores.to_numpy()) > 0.85
+
+
+@pytest.mark.parametrize("max_dense_cells", [0, 10**6])
+def test_the_blocks_of_a_task_count_into_one_histogram(monkeypatch, max_dense_cells):
+    monkeypatch.setattr(histograms, "MAX_DENSE_CELLS", max_dense_cells)
+    random, slot_of, n_bins = np.random.default_rng(0), np.array([0, -1, 1]), 200
+    parts, expected = [], np.zeros((2, 2 * 2 * n_bins))
+    for n_rows in (20, 0, 20, 300, 5):
+        node, bins = random.integers(-1, 3, n_rows), random.integers(0, n_bins, (n_rows, 2))
+        stats = np.array([np.ones(n_rows), random.integers(0, 9, n_rows)])
+        parts.append({"node": node, "row": np.arange(n_rows), "bins": bins, "stats": stats})
+        for (row, feature), bin_no in np.ndenumerate(bins):
+            if node[row] in (0, 2):
+                expected[:, (2 * slot_of[node[row]] + feature) * n_bins + bin_no] += stats[:, row]
+    cells, sums = histograms.histogram(slot_of, np.array([[0, 1], [0, 1]]), n_bins, parts)
+    np.testing.assert_array_equal(cells, np.flatnonzero(expected[0]))
+    np.testing.assert_array_equal(sums, expected[:, cells])
