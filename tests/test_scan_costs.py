@@ -60,3 +60,17 @@ def test_the_blocks_of_a_task_count_into_one_histogram(monkeypatch, max_dense_ce
     cells, sums = histograms.histogram(slot_of, np.array([[0, 1], [0, 1]]), n_bins, parts)
     np.testing.assert_array_equal(cells, np.flatnonzero(expected[0]))
     np.testing.assert_array_equal(sums, expected[:, cells])
+
+
+def test_pieces_are_merged_in_levels_and_concluded_once_each(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 10)
+    monkeypatch.setattr(blocks, "MERGE_FAN_IN", 3)
+
+    def by_remainder(own):
+        ids = np.concatenate([block["id"] for block in own])
+        return [(piece, (ids[ids % 3 == piece].sum(),)) for piece in range(3)]
+
+    examples = spark.range(100).selectExpr("id", "array(1D) AS x", "0D AS y")
+    with blocks.Blocks.of(examples, n_rows=100, values_per_row=1) as rows:
+        found = rows.tally_in_pieces(by_remainder, 3, blocks.add_sums, lambda sums: -sums[0])
+    assert found == [-sum(range(piece, 100, 3)) for piece in range(3)]
