@@ -5,7 +5,9 @@ import pytest
 
 from foldwise.functions import histograms
 from foldwise.models import blocks
+from foldwise.models.boosting import Boosting
 from foldwise.models.network import Network
+from foldwise.models.tree import DecisionTree
 from tests import brute_force
 from tests.helpers import XOR_COLUMNS, to_pandas, to_spark, xor_rows
 
@@ -74,3 +76,27 @@ def test_pieces_are_merged_in_levels_and_concluded_once_each(spark, monkeypatch)
     with blocks.Blocks.of(examples, n_rows=100, values_per_row=1) as rows:
         found = rows.tally_in_pieces(by_remainder, 3, blocks.add_sums, lambda sums: -sums[0])
     assert found == [-sum(range(piece, 100, 3)) for piece in range(3)]
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [
+        DecisionTree(*XOR_COLUMNS, max_features="sqrt", max_depth=4, tolerance=0.0),
+        Boosting(*XOR_COLUMNS, n_estimators=2, max_depth=3, reg_alpha=1.0),
+    ],
+    ids=["tree", "boosting"],
+)
+def test_histograms_of_many_tasks_are_not_gathered(spark, monkeypatch, gathered, learner):
+    table = xor_rows(4000, seed=2)
+    table[XOR_COLUMNS[0]] += np.random.default_rng(0).normal(0, 0.01, (4000, 3))
+
+    def nodes_and_bytes() -> tuple[list, int]:
+        gathered.clear()
+        nodes = learner.fit(to_spark(spark, table)).nodes_table(spark).collect()
+        _, _, *after_binning = gathered
+        return nodes, sum(after_binning)
+
+    from_two, bytes_of_two = nodes_and_bytes()
+    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 100)
+    from_eight, bytes_of_eight = nodes_and_bytes()
+    assert from_eight == from_two and bytes_of_eight < bytes_of_two / 2
