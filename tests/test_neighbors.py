@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from foldwise.functions import nearest
 from foldwise.models.voting import NearestNeighbors
@@ -49,6 +50,26 @@ def test_neighbors_and_votes_are_exact(spark, either_join, tiny_cells, k, p, wei
     np.testing.assert_allclose(found.score, votes)
 
 
+@pytest.mark.parametrize("p", [1, 2])
+def test_summaries_are_exact_and_most_lists_never_travel(spark, no_broadcast, monkeypatch, p):
+    monkeypatch.setattr(neighbors, "SAMPLE_ROWS_PER_CELL", 32)
+    search, n_travelling = neighbors.NeighborIndex.search, []
+
+    def counted(index, queries, metric):
+        n_travelling.append(queries.count())
+        return search(index, queries, metric)
+
+    monkeypatch.setattr(neighbors.NeighborIndex, "search", counted)
+    table = _tied_rows(2400, seed=6).sort_values("id")
+    points = to_spark(spark, table).selectExpr("id", "array(a, b, c, d) AS vector")
+    queries = points.selectExpr("id", "vector AS _vector", "0 AS _wants")
+    index = neighbors.NeighborIndex.build(points, k=20, n_features=4)
+    found = index.attach_summary(queries, nearest.Metric(p), "ids", F.col("_neighbors.id"))
+    order, _ = brute_force.nearest(table[FEATURES].values, table[FEATURES].values, table.id, 20, p)
+    np.testing.assert_array_equal(np.stack(to_pandas(found, "id").ids), table.id.values[order])
+    assert 0 < sum(n_travelling) < len(table) / 8
+
+
 def test_imputing_is_exact_for_every_pattern_of_gaps(spark, either_join, tiny_cells):
     train = _tied_rows(2400, seed=3, missing=0.15)
     new = _tied_rows(400, seed=4, missing=0.5).sort_values("id")
