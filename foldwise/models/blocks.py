@@ -17,6 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
@@ -35,6 +36,7 @@ ENOUGH_PARTITIONS = 4096
 MERGE_FAN_IN = 32
 UPDATES_PER_CHECKPOINT = 4
 MIN_LIBRARY_OBJECTS = 10_000
+BATCH_BYTES = 1_000_000
 NO_FOLD = -1
 _PARTS = StructType().add("part", LongType()).add("payload", BinaryType())
 
@@ -114,6 +116,18 @@ def _reduce_groups(groups: GroupedData, summary_of: Callable[[pa.Table], object]
     return groups.applyInArrow(summarise, _PARTS)
 
 
+@contextmanager
+def _small_batches(context: SparkContext) -> Iterator[None]:
+    """Have this thread's tasks hand blocks over one by one, not gather them in a growing buffer."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = context.getLocalProperty(setting)
+    context.setLocalProperty(setting, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(setting, before)
+
+
 @dataclass
 class Blocks:
     """A persisted DataFrame with one row per block, on top of a reliable checkpoint."""
@@ -167,7 +181,8 @@ class Blocks:
             self.superseded.pop().unpersist()
 
     def _gathered(self, parts: DataFrame) -> list:
-        table = parts.toArrow()
+        with _small_batches(parts.sparkSession.sparkContext):
+            table = parts.toArrow()
         self._release_superseded()
         return list(_in_order(table))
 

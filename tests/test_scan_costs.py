@@ -100,3 +100,20 @@ def test_histograms_of_many_tasks_are_not_gathered(spark, monkeypatch, gathered,
     monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 100)
     from_eight, bytes_of_eight = nodes_and_bytes()
     assert from_eight == from_two and bytes_of_eight < bytes_of_two / 2
+
+
+def test_a_scan_is_handed_large_blocks_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BATCH_BYTES", 100)
+    monkeypatch.setattr(blocks, "ENOUGH_PARTITIONS", 2)
+    n_batches, unpacked = spark.sparkContext.accumulator(0), blocks._unpacked
+
+    def counted(batches):
+        for batch in batches:
+            n_batches.add(1)
+            yield from unpacked([batch])
+
+    monkeypatch.setattr(blocks, "_unpacked", counted)
+    examples = spark.range(600).selectExpr("id", "array(1D) AS x", "0D AS y")
+    with blocks.Blocks.of(examples, n_rows=600, values_per_row=1, n_blocks=6) as rows:
+        assert rows.total(lambda block: (len(block["y"]),)) == (600,)
+    assert n_batches.value == 6
