@@ -142,8 +142,9 @@ def _fit_machines(
     whitenings = [np.pad(own, ((0, 0), (0, width - own.shape[1]))) for own in whitenings]
     held_out, c = np.array([no for no, _ in fits]), np.array([own.c for _, own in fits])
 
-    def scan(loss: Loss, *running: np.ndarray) -> Sums:
-        return blocks.total(partial(_derivatives_of_each, loss, held_out, *running))
+    def scan(loss: Loss, running: np.ndarray, trial: np.ndarray) -> Sums:
+        measure = partial(_derivatives_of_each, loss, held_out, running, trial)
+        return blocks.large_total(measure, trial.size * trial.shape[1])
 
     blocks.update(partial(_with_kernel_features, list(zip(kernels, whitenings))))
     weights = np.zeros((len(fits), width + 1))

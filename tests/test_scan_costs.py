@@ -6,6 +6,7 @@ import pytest
 from foldwise.functions import histograms
 from foldwise.models import blocks
 from foldwise.models.boosting import Boosting
+from foldwise.models.linear import Logistic
 from foldwise.models.network import Network
 from foldwise.models.tree import DecisionTree
 from tests import brute_force
@@ -117,3 +118,15 @@ def test_a_scan_is_handed_large_blocks_one_by_one(spark, monkeypatch):
     with blocks.Blocks.of(examples, n_rows=600, values_per_row=1, n_blocks=6) as rows:
         assert rows.total(lambda block: (len(block["y"]),)) == (600,)
     assert n_batches.value == 6
+
+
+def test_a_wide_fit_gathers_one_hessian_per_scan(spark, monkeypatch, gathered):
+    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 100)
+    names = [f"is_{number}" for number in range(120)]
+    indicators = [f"double(id % 120 = {number}) AS {name}" for number, name in enumerate(names)]
+    rows = spark.range(1200).selectExpr("id", "int(id % 7 < 3) AS label", *indicators)
+    model = Logistic(names, "label", "id").fit(rows)
+    assert max(gathered) < 1.5 * 8 * len(names) ** 2
+    table = to_pandas(rows, "id")
+    expected = brute_force.logistic_weights(table[names], table.label, 1.0)
+    np.testing.assert_allclose(list(model.terms.values()), expected, atol=1e-7)
