@@ -7,15 +7,15 @@ so it is put to the vote at once. Rows whose list proves too short are searched
 one, so the result is exact.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import as_lists
+from foldwise.functions.arrays import as_lists, as_matrix
 from foldwise.functions.checks import require_numeric
 from foldwise.functions.nearest import Metric
 from foldwise.functions.values import column, feature_vector, is_complete, is_label
@@ -26,6 +26,7 @@ from foldwise.session import local_table, materialize, spread_out
 
 WORD_BITS = 64
 LIST_LENGTH_PER_NEIGHBOR = 5
+_COUNTS = ("tp", "fp", "fn", "tn")
 
 
 def _train_bits(seeds: Sequence[int], cutoffs: Sequence[Sequence[str]]) -> Column:
@@ -76,13 +77,31 @@ def _predict_all(rows: DataFrame, width: int, n_seeds: int, k: int) -> DataFrame
     waiting, parts, length = rows.withColumn("_wants", F.lit(0)), [], LIST_LENGTH_PER_NEIGHBOR * k
     while not parts or not waiting.isEmpty():
         index = NeighborIndex.build(points, length, width, 1, n_tags=-(-n_seeds // WORD_BITS))
-        voted = index.attach(waiting, Metric()).withColumn("predicted", _majority_bits(n_seeds, k))
-        voted = materialize(voted.drop("_neighbors"))
+        majority = _majority_bits(n_seeds, k)
+        voted = materialize(index.attach_summary(waiting, Metric(), "predicted", majority))
         parts.append(voted.where("predicted IS NOT NULL"))
         waiting, length = voted.where("predicted IS NULL").drop("predicted"), 2 * length
     return reduce(DataFrame.union, parts)
 
 
+def _confusion_counts(n_seeds: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's counts per seed and side, taken from the bits without a row for each seed."""
+    n_words = -(-n_seeds // WORD_BITS)
+
+    def ones(words: np.ndarray) -> np.ndarray:
+        bits = np.unpackbits(words.view(np.uint8), axis=1, count=n_seeds, bitorder="little")
+        return bits.sum(axis=0, dtype=np.int64)
+
+    for batch in batches:
+        in_train, said = (as_matrix(batch[name], n_words) for name in ("in_train", "predicted"))
+        positive = batch["label"].to_numpy() == 1
+        for is_train, side in enumerate([~in_train, in_train]):
+            verdicts = side & said, side & ~said
+            counts = [ones(words[rows]) for words in verdicts for rows in (positive, ~positive)]
+            keys = {"number": np.arange(n_seeds), "is_train": np.full(n_seeds, is_train)}
+            yield pa.record_batch(keys | dict(zip(_COUNTS, counts)))
+
+
 def _f1_scores(
     rows: DataFrame, width: int, seeds: Sequence[int], k: int, test_share: float
 ) -> list[tuple[float, float]]:
@@ -95,15 +114,16 @@ def _f1_scores(
     cutoffs = digest_cutoffs(rows, "label", "id", seeds, sizes, quotas)
     rows = materialize(rows.withColumn("in_train", _train_bits(seeds, cutoffs)))
 
-    def bit_of_seed(words: str) -> Column:
-        return F.expr(f"bit_get({words}[number div {WORD_BITS}], number % {WORD_BITS})")
-
-    outcomes = (
-        _predict_all(rows, width, len(seeds), min(k, n_train))
-        .selectExpr("*", f"explode(sequence(0, {len(seeds) - 1})) AS number")
-        .withColumns({"is_train": bit_of_seed("in_train"), "score": bit_of_seed("predicted")})
+    outcomes = _predict_all(rows, width, len(seeds), min(k, n_train))
+    schema = ", ".join(f"{name} bigint" for name in ("number", "is_train", *_COUNTS))
+    sides = (
+        outcomes.select("label", "in_train", "predicted")
+        .mapInArrow(partial(_confusion_counts, len(seeds)), schema)
+        .groupBy("number", "is_train")
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
+        .withColumns(metrics.rates())
+        .collect()
     )
-    sides = metrics.confusion(outcomes, ["number", "is_train"]).collect()
     f1 = {(side.number, side.is_train): side.f1 for side in sides}
     return [(f1[number, 1], f1[number, 0]) for number in range(len(seeds))]
 

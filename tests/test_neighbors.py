@@ -14,7 +14,7 @@ from foldwise.session import local_table
 from foldwise.sources.tables import MATRIX_FEATURES
 from foldwise.tuning import seeds
 from tests import brute_force
-from tests.helpers import read_pandas, rows_of, to_pandas, to_spark
+from tests.helpers import executed_plans, read_pandas, rows_of, to_pandas, to_spark
 
 FEATURES = ["a", "b", "c", "d"]
 
@@ -150,3 +150,10 @@ def test_seed_ratings_stay_exact_when_lists_run_short(spark, either_join, monkey
     found = to_pandas(found, "seed")
     np.testing.assert_allclose(found[["train_f1", "test_f1"]], expected)
     assert list(found.index[found.is_chosen]) == [(found.ratio - found.ratio.mean()).abs().idxmin()]
+
+
+def test_seed_outcomes_are_counted_without_a_row_per_seed(spark):
+    with executed_plans(spark) as plans:
+        seeds.rate_split_seeds(to_spark(spark, _tied_rows(91, seed=5)), FEATURES, "label", "id")
+    (counting,) = [plan for plan in plans if "is_train" in plan]
+    assert "Generate" not in counting
