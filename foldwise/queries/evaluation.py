@@ -8,7 +8,7 @@ from foldwise.operators import metrics
 from foldwise.operators.summaries import describe_groups
 from foldwise.plans.reports import report_thresholds
 from foldwise.queries import sql_parts as sql
-from foldwise.session import scratch_folder
+from foldwise.session import materialize_from, scratch_folder
 from foldwise.sources.tables import read_scores, read_table
 
 MODEL = ["model_name"]
@@ -40,7 +40,8 @@ def accuracy_against_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Each model's accuracy at two cut-offs, against what became of the passengers it scored."""
     scores = read_scores(spark, folder, "model_name", "passenger_id", "score")
     outcomes = read_table(spark, folder, "passengers").withColumnRenamed("survived", "label")
-    return metrics.accuracy_by_outcomes(scores, outcomes, "passenger_id", MODEL, (0.2, 0.5))
+    judged = metrics.accuracy_by_outcomes(scores, outcomes, "passenger_id", MODEL, (0.2, 0.5))
+    return materialize_from(_log(spark, folder).count(), judged)
 
 
 ACCURACY_AGAINST_OUTCOMES_SQL = f"""

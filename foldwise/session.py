@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -32,6 +33,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 5
+SHUFFLED_ROWS_PER_TASK = 500_000
+STORED_BYTES_PER_TASK = "16m"
 
 
 def build_session(
@@ -92,6 +95,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_from(n_rows: int, frame: DataFrame) -> DataFrame:
+    """As ``materialize``, in tasks whose size does not grow with the ``n_rows`` that are read.
+
+    Unlike ``repartition``, this keeps the partial aggregates that thin hot keys before a shuffle.
+    """
+    spark = frame.sparkSession
+    n_tasks = max(task_count(spark), math.ceil(n_rows / SHUFFLED_ROWS_PER_TASK))
+    small_tasks = {
+        "spark.sql.shuffle.partitions": str(n_tasks),
+        "spark.sql.files.maxPartitionBytes": STORED_BYTES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": STORED_BYTES_PER_TASK,
+    }
+    with session_settings(spark, small_tasks):
+        return materialize(frame)
+
+
 def stored(frame: DataFrame, purpose: str, one_folder_per: Sequence[str] = ()) -> DataFrame:
     """As ``materialize``, but in Parquet, for readers that each need only some columns or rows."""
     folder = scratch_folder(frame.sparkSession, purpose)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from foldwise import session
 from foldwise.operators import neighbors
 from foldwise.queries import encoding, evaluation, jobs, lines, measures, searching, splitting
 from tests.helpers import executed_plans, plan_of
@@ -66,3 +67,17 @@ def test_equal_points_are_thinned_before_their_shuffle(spark, monkeypatch):
     index = neighbors.NeighborIndex.build(points, k=3, n_features=1)
     assert index.n_points == 6
     assert re.search(r"Exchange .*WindowGroupLimit .*Partial", plan_of(index.points), re.DOTALL)
+
+
+def test_a_longer_score_log_is_judged_in_more_partitions(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "SHUFFLED_ROWS_PER_TASK", 10)
+    usual, n_tasks = spark.conf.get("spark.sql.shuffle.partitions"), 3 * session.task_count(spark)
+    scores = "id AS score_id", "'m' AS model_name", "id % 2 AS passenger_id", "0.9D AS score"
+    spark.range(10 * n_tasks).selectExpr(*scores).write.parquet(f"{tmp_path}/model_scores.parquet")
+    outcomes = spark.range(2).selectExpr("id AS passenger_id", "int(id) AS survived")
+    outcomes.write.parquet(f"{tmp_path}/passengers.parquet")
+    with executed_plans(spark) as plans:
+        judged = evaluation.accuracy_against_outcomes(spark, str(tmp_path)).collect()
+    assert [(row.n_judged, row.accuracy) for row in judged] == [(10 * n_tasks, 0.5)] * 2
+    assert re.search(rf"hashpartitioning\(score_id.*, {n_tasks}\)", "".join(plans))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
