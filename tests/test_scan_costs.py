@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from foldwise.functions import histograms
 from foldwise.models import blocks
@@ -110,7 +111,7 @@ def test_a_scan_is_handed_large_blocks_one_by_one(spark, monkeypatch):
 
     def counted(batches):
         for batch in batches:
-            n_batches.add(1)
+            n_batches.add(int(TaskContext.get() is not None))
             yield from unpacked([batch])
 
     monkeypatch.setattr(blocks, "_unpacked", counted)
