@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from foldwise.functions import histograms
+from foldwise.functions import histograms, layers
 from foldwise.models import blocks
+from foldwise.models import network as networks
 from foldwise.models.boosting import Boosting
 from foldwise.models.linear import Logistic
 from foldwise.models.network import Network
@@ -131,3 +132,26 @@ def test_a_wide_fit_gathers_one_hessian_per_scan(spark, monkeypatch, gathered):
     table = to_pandas(rows, "id")
     expected = brute_force.logistic_weights(table[names], table.label, 1.0)
     np.testing.assert_allclose(list(model.terms.values()), expected, atol=1e-7)
+
+
+def test_the_copies_of_a_task_step_together_and_train_as_they_would_alone(monkeypatch):
+    random, n_calls, one_step = np.random.default_rng(0), [], layers.loss_and_gradient
+    own = [
+        {"id": np.arange(n) + n, "x": random.normal(size=(n, 3)), "y": random.integers(0, 2, n)}
+        for n in (200, 207, 215, 230)
+    ]
+    leaky = Network(*XOR_COLUMNS, units=(5, 3), activations=("leaky_relu", "relu"))
+    stack, state = networks._stack_of([Network(*XOR_COLUMNS), leaky])
+
+    def counted(*arguments):
+        n_calls[-1] += 1
+        return one_step(*arguments)
+
+    def trained(some: list) -> tuple:
+        n_calls.append(0)
+        return networks._trained_copies([stack], [state], 7, 10, (1, 0), some)
+
+    monkeypatch.setattr(layers, "loss_and_gradient", counted)
+    for together, *alone in zip(trained(own), *[trained([block]) for block in own]):
+        np.testing.assert_array_equal(together, sum(alone))
+    assert n_calls == [26, 20, 21, 22, 23]
