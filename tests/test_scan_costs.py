@@ -7,6 +7,8 @@ from pyspark import TaskContext
 from foldwise.functions import histograms, layers
 from foldwise.models import blocks
 from foldwise.models import network as networks
+from foldwise.models.base import Folds
+from foldwise.models.binning import Bins
 from foldwise.models.boosting import Boosting
 from foldwise.models.linear import Logistic
 from foldwise.models.network import Network
@@ -155,3 +157,31 @@ def test_the_copies_of_a_task_step_together_and_train_as_they_would_alone(monkey
     for together, *alone in zip(trained(own), *[trained([block]) for block in own]):
         np.testing.assert_array_equal(together, sum(alone))
     assert n_calls == [26, 20, 21, 22, 23]
+
+
+def test_histograms_of_many_fits_are_not_gathered_from_few_tasks(spark, monkeypatch, gathered):
+    table = TRAIN.assign(fold_no=np.arange(len(TRAIN), dtype="int32") % 5)
+    folds = Folds(to_spark(spark, table), len(table), n_folds=5)
+    candidates = [{"reg_alpha": alpha / 10} for alpha in range(12)]
+    learner = Boosting(*XOR_COLUMNS, n_estimators=1, max_depth=2)
+
+    def scores_and_bytes() -> tuple[list, int]:
+        gathered.clear()
+        scored = learner.fold_scores(folds, candidates)
+        _, _, *after_binning = gathered
+        return sorted(scored.collect()), sum(after_binning)
+
+    scores, n_bytes = scores_and_bytes()
+    monkeypatch.setattr(blocks, "MAX_GATHERED_VALUES", 10**9)
+    from_whole, bytes_of_whole = scores_and_bytes()
+    assert scores == from_whole and n_bytes < bytes_of_whole / 50
+
+
+def test_one_sample_for_the_bins_is_gathered_from_many_tasks(spark, gathered):
+    examples = spark.range(40_000).selectExpr("id", "array(sqrt(id)) AS x", "0D AS y")
+    with blocks.Blocks.of(examples, n_rows=40_000, values_per_row=1) as rows:
+        bins = Bins.learn(rows, n_bins=256)
+    assert max(gathered) < 200_000
+    ids = np.arange(40_000)
+    whole = Bins.learn(blocks.OneBlock({"id": ids, "x": np.sqrt(ids)[:, None]}), n_bins=256)
+    np.testing.assert_array_equal(bins.cuts, whole.cuts)
