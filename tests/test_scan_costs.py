@@ -185,3 +185,17 @@ def test_one_sample_for_the_bins_is_gathered_from_many_tasks(spark, gathered):
     ids = np.arange(40_000)
     whole = Bins.learn(blocks.OneBlock({"id": ids, "x": np.sqrt(ids)[:, None]}), n_bins=256)
     np.testing.assert_array_equal(bins.cuts, whole.cuts)
+
+
+def test_a_learning_curve_gathers_one_table_of_ranks(spark, monkeypatch, gathered):
+    monkeypatch.setattr(blocks, "MIN_PARTITION_ROWS", 100)
+    model = Network(*XOR_COLUMNS, max_epochs=4, n_copies=8).fit(to_spark(spark, TRAIN))
+    assert max(gathered) < 1.5 * 8 * 4 * 2 * (2 * len(TRAIN) + 1)
+    scores = to_pandas(model.transform(to_spark(spark, TRAIN)), "id").score.to_numpy()
+    assert model.aucs[-1] == pytest.approx(brute_force.auc(TRAIN.label, scores))
+
+
+def test_scores_on_a_repeated_edge_are_counted_once():
+    edges, scores = np.array([0.2, 0.2, 0.6]), np.array([0.9, 0.2, 0.1, 0.2, 0.4, 0.6, 0.5])
+    assert networks._counts_around(edges, scores).tolist() == [1, 2, 0, 0, 2, 1, 1]
+    assert networks._counts_around(edges, scores[:0]).tolist() == [0] * 7
