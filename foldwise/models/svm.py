@@ -3,19 +3,22 @@
 The kernel is approximated through a fixed number of landmark rows (Williams and Seeger, 2001), and
 every training row counts in the loss. The hinge is smoothed so that Newton's method applies
 (Chapelle, 2007). A logistic curve turns margins into probabilities (Platt, 1999).
+
+On a large table the solver finds its starting point on growing shares of the rows. Its last stage
+always runs on all rows, until it has converged there.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrays import logistic
+from foldwise.functions.arrays import logistic, uniform
 from foldwise.functions.checks import require_choice
 from foldwise.functions.values import decide, sigmoid
 from foldwise.models.base import Classifier, Folds, Scorer, by_batches
@@ -23,12 +26,14 @@ from foldwise.models.blocks import (
     NO_FOLD,
     Block,
     Blocks,
+    Measure,
     Predict,
     Sums,
+    add_sums,
     block_fold_scores,
     random_rows,
 )
-from foldwise.models.linear import LOG_LOSS, Loss, OneLabelOnly, derivatives, margins, minimise
+from foldwise.models.linear import LOG_LOSS, Loss, OneLabelOnly, derivatives, minimise
 
 KERNELS = ("sigmoid", "linear", "poly", "rbf")
 POLY_DEGREE = 3
@@ -38,6 +43,11 @@ EIGENVALUE_FLOOR = 1e-10
 CALIBRATION_C = 100.0
 CALIBRATION_TOLERANCE = 1e-5
 HESSIAN_VALUES_PER_SCAN = 2_000_000
+MAX_STORED_ROWS = 65_536
+"""Kernel features are far larger than their rows, so they are stored for about this many only."""
+SHARE_GROWTH = 6
+ROWS_MAPPED_AT_ONCE = 512
+_SHARE_DRAW = -2
 
 
 @dataclass
@@ -52,10 +62,13 @@ class Kernel:
         # Unlike a BLAS product, einsum gives equal rows equal results wherever they lie in a batch.
         products = np.einsum("ij,jk->ik", x, np.ascontiguousarray(self.landmarks.T))
         if self.name == "rbf":
-            squares = (x**2).sum(axis=1)[:, None] + (self.landmarks**2).sum(axis=1)
-            return np.exp(self.gamma * (2 * products - squares))
+            products *= 2
+            products -= (x**2).sum(axis=1)[:, None] + (self.landmarks**2).sum(axis=1)
+            products *= self.gamma
+            return np.exp(products, out=products)
         if self.name == "poly":
-            return (self.gamma * products) ** POLY_DEGREE
+            products *= self.gamma
+            return reduce(np.multiply, [products] * POLY_DEGREE)
         return np.tanh(self.gamma * products) if self.name == "sigmoid" else products
 
     def whitening(self) -> np.ndarray:
@@ -103,13 +116,46 @@ def _moments(held_out: np.ndarray, block: Block) -> Sums:
     return tuple(counted @ own for own in (1 - y, y, x.mean(axis=1), (x**2).mean(axis=1)))
 
 
-def _with_kernel_features(maps: Sequence[tuple[Kernel, np.ndarray]], block: Block) -> Block:
+Maps = Sequence[tuple[Kernel, np.ndarray]]
+"""Each fit's kernel and whitening."""
+
+
+def _rows_of(block: Block, rows: np.ndarray | slice) -> Block:
+    return {name: block[name][rows] for name in ("id", "x", "y", "fold_no")}
+
+
+def _share_of(share: float, block: Block) -> Block:
+    return _rows_of(block, uniform(_SHARE_DRAW, block["id"]) < share)
+
+
+def _growing_shares(n_rows: float) -> list[float]:
+    """Shares of the rows, from one whose kernel features may be stored up to all of them."""
+    shares = [1.0]
+    while shares[0] * n_rows > MAX_STORED_ROWS:
+        shares.insert(0, shares[0] / SHARE_GROWTH)
+    return shares
+
+
+def _with_kernel_features(maps: Maps, block: Block) -> Block:
     return {**block, "inputs": [kernel(block["x"]) @ whitening for kernel, whitening in maps]}
 
 
-def _with_margins(weights: np.ndarray, block: Block) -> Block:
-    inputs = [margins(own[None], x).T for own, x in zip(weights, block["inputs"])]
-    return {**block, "inputs": inputs}
+def _mapped_pieces(maps: Maps, block: Block) -> Iterator[Block]:
+    """The block in small pieces with their kernel features; an empty block is one piece."""
+    for start in range(0, len(block["y"]) or 1, ROWS_MAPPED_AT_ONCE):
+        piece = _rows_of(block, slice(start, start + ROWS_MAPPED_AT_ONCE))
+        yield _with_kernel_features(maps, piece)
+
+
+def _with_stored_share(maps: Maps, share: float, block: Block) -> Block:
+    return {**block, "stored": _with_kernel_features(maps, _share_of(share, block))}
+
+
+def _with_stored_margins(maps: Maps, weights: np.ndarray, block: Block) -> Block:
+    summing = [(kernel, to @ own[:-1, None]) for (kernel, to), own in zip(maps, weights)]
+    sums = np.hstack([piece["inputs"] for piece in _mapped_pieces(summing, block)])
+    stored = {"y": block["y"], "fold_no": block["fold_no"], "inputs": sums + weights[:, -1:, None]}
+    return {**block, "stored": stored}
 
 
 def _derivatives_of_each(
@@ -122,12 +168,21 @@ def _derivatives_of_each(
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _on_stored(measure: Measure, block: Block) -> Sums:
+    return measure(block["stored"])
+
+
+def _on_mapped_share(maps: Maps, share: float, measure: Measure, block: Block) -> Sums:
+    return reduce(add_sums, map(measure, _mapped_pieces(maps, _share_of(share, block))))
+
+
 def _fit_machines(
     setups: Sequence[_Setup], max_scans: int, blocks: Blocks, folds: Sequence[int]
 ) -> dict[tuple[int, _Setup], Machine]:
     """Fit every setup without each fold whose other rows hold both labels, all in the same scans.
 
-    The rows are mapped through each kernel once, and stored.
+    The first share of the rows is mapped through each kernel once, and stored. Larger ones need
+    few scans, and are mapped anew in each.
     """
     negatives, positives, total, squares = blocks.total(partial(_moments, np.array(folds)))
     n_rows = np.maximum(negatives + positives, 1)
@@ -142,17 +197,21 @@ def _fit_machines(
     whitenings = [np.pad(own, ((0, 0), (0, width - own.shape[1]))) for own in whitenings]
     held_out, c = np.array([no for no, _ in fits]), np.array([own.c for _, own in fits])
 
-    def scan(loss: Loss, running: np.ndarray, trial: np.ndarray) -> Sums:
+    def scan(on_rows: Callable, loss: Loss, running: np.ndarray, trial: np.ndarray) -> Sums:
         measure = partial(_derivatives_of_each, loss, held_out, running, trial)
-        return blocks.large_total(measure, trial.size * trial.shape[1])
+        return blocks.large_total(partial(on_rows, measure), trial.size * trial.shape[1])
 
-    blocks.update(partial(_with_kernel_features, list(zip(kernels, whitenings))))
+    maps, (first_share, *shares) = list(zip(kernels, whitenings)), _growing_shares(n_rows.max())
+    blocks.update(partial(_with_stored_share, maps, first_share))
+    stages = [(_on_stored, hinge) for hinge in EVER_SHARPER_HINGES]
+    stages += [(partial(_on_mapped_share, maps, own), EVER_SHARPER_HINGES[-1]) for own in shares]
     weights = np.zeros((len(fits), width + 1))
-    for hinge in EVER_SHARPER_HINGES:
-        weights = minimise(partial(scan, hinge), c, weights, max_scans, HINGE_TOLERANCE)
-    blocks.update(partial(_with_margins, weights))
+    for stage in stages:
+        weights = minimise(partial(scan, *stage), c, weights, max_scans, HINGE_TOLERANCE)
+    blocks.update(partial(_with_stored_margins, maps, weights))
     start, c = np.tile([1.0, 0.0], (len(fits), 1)), np.full(len(fits), CALIBRATION_C)
-    curves = minimise(partial(scan, LOG_LOSS), c, start, max_scans, CALIBRATION_TOLERANCE)
+    on_margins = partial(scan, _on_stored, LOG_LOSS)
+    curves = minimise(on_margins, c, start, max_scans, CALIBRATION_TOLERANCE)
     return {
         fit: Machine(kernel, whitening @ own[:-1], own[-1], *curve.tolist())
         for fit, kernel, whitening, own, curve in zip(fits, kernels, whitenings, weights, curves)

@@ -5,7 +5,7 @@ import pytest
 from pyspark import TaskContext
 
 from foldwise.functions import histograms, layers
-from foldwise.models import blocks
+from foldwise.models import blocks, svm
 from foldwise.models import network as networks
 from foldwise.models.base import Folds
 from foldwise.models.binning import Bins
@@ -199,3 +199,23 @@ def test_scores_on_a_repeated_edge_are_counted_once():
     edges, scores = np.array([0.2, 0.2, 0.6]), np.array([0.9, 0.2, 0.1, 0.2, 0.4, 0.6, 0.5])
     assert networks._counts_around(edges, scores).tolist() == [1, 2, 0, 0, 2, 1, 1]
     assert networks._counts_around(edges, scores[:0]).tolist() == [0] * 7
+
+
+def test_a_large_kernel_fit_stores_few_features_and_learns_from_all_rows(spark, monkeypatch):
+    rows, stored, update = to_spark(spark, xor_rows(6000, seed=2)), [], blocks.Blocks.update
+
+    def measured(own, change):
+        update(own, change)
+        stored.append(own.frame.selectExpr("sum(length(payload))").first()[0])
+
+    def scores_and_bytes() -> tuple[np.ndarray, int]:
+        stored.clear()
+        model = svm.SupportVectors(*XOR_COLUMNS, n_landmarks=64).fit(rows)
+        return to_pandas(model.transform(to_spark(spark, TEST)), "id").score, max(stored)
+
+    monkeypatch.setattr(blocks.Blocks, "update", measured)
+    expected, bytes_of_all = scores_and_bytes()
+    monkeypatch.setattr(svm, "MAX_STORED_ROWS", 500)
+    scores, n_bytes = scores_and_bytes()
+    assert n_bytes < bytes_of_all / 5
+    assert np.abs(scores - expected).mean() < 0.002
