@@ -5,7 +5,7 @@ import pytest
 from pyspark import TaskContext
 
 from foldwise.functions import histograms, layers
-from foldwise.models import blocks, svm
+from foldwise.models import blocks, forest, svm
 from foldwise.models import network as networks
 from foldwise.models.base import Folds
 from foldwise.models.binning import Bins
@@ -219,3 +219,27 @@ def test_a_large_kernel_fit_stores_few_features_and_learns_from_all_rows(spark,
     scores, n_bytes = scores_and_bytes()
     assert n_bytes < bytes_of_all / 5
     assert np.abs(scores - expected).mean() < 0.002
+
+
+@pytest.mark.parametrize("width", [2, 12])
+def test_a_branch_counts_entries_with_equal_levels_as_one(width):
+    random = np.random.default_rng(0)
+    levels = (255 * random.integers(0, 2, (40, width)))[random.integers(0, 40, 500)]
+    node, times, label = random.integers([0, 1, 0], [3, 5, 2], (500, 3)).T
+    expected = {}
+    for key, count, is_positive in zip(zip(node, *levels.T), times, label):
+        expected[key] = np.add(expected.get(key, 0), [count, count * is_positive]).tolist()
+    rows = np.column_stack([levels, 2 * times + label]).astype(np.uint8)
+    merged = forest._merged_entries(node, rows)
+    assert len(merged["row"]) == len(expected)
+    assert dict(zip(zip(merged["node"], *merged["x"].T), merged["stats"].T.tolist())) == expected
+
+
+def test_a_forest_keeps_its_resamples_as_a_byte_per_row_and_tree():
+    ids, seeds = np.arange(20_000), np.arange(5)
+    block = forest._with_draws(seeds, {"id": ids, "x": None, "bins": None, "y": ids % 2.0})
+    times = np.searchsorted(forest._POISSON_CDF, forest.uniform(seeds[:, None], ids), "right")
+    assert block["times"].nbytes == times.size
+    entries, (node, row) = forest._resampled(block), np.nonzero(times)
+    np.testing.assert_array_equal([entries["node"], entries["row"]], [node, row])
+    np.testing.assert_array_equal(entries["stats"], [times[node, row], row % 2 * times[node, row]])
